@@ -1,0 +1,28 @@
+"""Circular block bootstrap of a Sharpe ratio (Politis and Romano 1992)."""
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+
+def resampled_sharpe(returns: np.ndarray, starts: np.ndarray, block_days: int) -> np.ndarray:
+    """The daily Sharpe ratio of each resample; NaN where its returns are all equal.
+
+    A row of `starts` holds the first days of one resample's blocks, of which the last is cut so
+    that the resample is as long as `returns`. Blocks are summarized once, so a resample costs one
+    lookup per block instead of one per day.
+    """
+    days, centre = len(returns), returns.mean()
+    blocks = sliding_window_view(np.resize(returns - centre, days + block_days - 1), block_days)
+    cut = days - (starts.shape[1] - 1) * block_days
+    picks = starts.copy()
+    picks[:, -1] += days
+
+    def per_block(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.concatenate([combine.reduce(values, 1), combine.reduce(values[:, :cut], 1)])
+
+    mean = per_block(np.add, blocks)[picks].sum(axis=1) / days
+    squares = per_block(np.add, blocks * blocks)[picks].sum(axis=1)
+    highest = per_block(np.maximum, blocks)[picks].max(axis=1)
+    lowest = per_block(np.minimum, blocks)[picks].min(axis=1)
+    variance = np.where(lowest < highest, (squares - days * mean * mean) / (days - 1), np.nan)
+    return (centre + mean) / np.sqrt(variance)
