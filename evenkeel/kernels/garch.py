@@ -17,23 +17,29 @@ from evenkeel.kernels.newton import minimize
 _LOWER, _UPPER = np.array([1e-12, 0.0, 0.0]), np.array([10.0, 1.0, 1.0])
 _TOLERANCE = 2e-4
 
-# (alpha, beta) pairs. A fit begins at the best usual start; a doubtful one also tries the others.
-_USUAL_STARTS = [
-    (0.10, 0.55),
-    (0.16, 0.72),
-    (0.26, 0.72),
-    (0.06, 0.82),
-    (0.11, 0.82),
-    (0.16, 0.82),
-    (0.07, 0.89),
-    (0.10, 0.89),
-    (0.04, 0.94),
-]
-_REMOTE_STARTS = [(0.15, 0.0), (0.68, 0.30), (0.02, 0.72), (0.0015, 0.998)]
-_DOUBT_PER_KURTOSIS = 1.5
+# Where searches may start: for each beta, from short memory to long, three values of alpha.
+_GRID = {
+    0.10: (0.09, 0.18, 0.40),
+    0.45: (0.11, 0.25, 0.41),
+    0.65: (0.10, 0.21, 0.30),
+    0.78: (0.066, 0.132, 0.187),
+    0.87: (0.058, 0.098, 0.124),
+    0.94: (0.027, 0.045, 0.057),
+    0.99: (0.002, 0.005, 0.009),
+}
+_GRID_BETAS, _GRID_ALPHAS = np.array(list(_GRID)), np.array(list(_GRID.values()))
+# More (alpha, beta) starts, for windows on which no point of the grid does much good.
+_REMOTE_STARTS = np.array([(0.10, 0.0), (0.665, 0.30), (0.028, 0.72), (0.0015, 0.998)])
 
 # So many days of so many windows are worked on at a time, to stay in the processor's cache.
 _TILE_DAYS, _TILE_WINDOWS = 14, 1200
+_DAYS_PER_LOGARITHM = 8
+
+
+def _tiles(count: int) -> list[slice]:
+    """Slices of nearly equal length that cover so many windows."""
+    edges = np.linspace(0, count, count // _TILE_WINDOWS + 2).astype(int)
+    return [slice(start, stop) for start, stop in zip(edges, edges[1:])]
 
 
 def next_variance(
@@ -107,9 +113,8 @@ def misfit_derivatives(
     """Misfit, gradient and Hessian of each chosen window at its (omega, persistence, share)."""
     count, parameters = len(points), to_parameters(points)
     value, gradient, hessian = np.empty(count), np.empty((count, 3)), np.empty((count, 3, 3))
-    for rows in np.array_split(np.arange(count), count // _TILE_WINDOWS + 1):
-        # NumPy adds up a lone column in another order; doubling it keeps results bit for bit.
-        rows = rows.repeat(2) if len(rows) == 1 else rows
+    # NumPy adds up a lone column in another order; doubling it keeps results the same to the bit.
+    for rows in _tiles(count) if count > 1 else [[0, 0]]:
         tile = windows.take(chosen[rows], axis=1)
         value[rows], gradient[rows], hessian[rows] = _derivatives(tile, parameters[rows])
 
@@ -123,37 +128,54 @@ def misfit_derivatives(
     return value, np.einsum("ni,nij->nj", gradient, jacobian), hessian
 
 
-def _climb(windows: np.ndarray, chosen: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    alpha, beta = starts.T
-    start = np.column_stack([1 - alpha - beta, alpha + beta, alpha / (alpha + beta)])
+def _grid_misfit(windows: np.ndarray) -> np.ndarray:
+    """Misfit by beta, alpha and window, with the omega that keeps the long-run variance at 1."""
+    alphas = _GRID_ALPHAS[:, :, None].astype(windows.dtype)
+    betas = _GRID_BETAS[:, None, None].astype(windows.dtype)
+    # The variance is then 1 + alpha * excess, and one recursion serves all alphas of a beta.
+    excess, total = np.zeros_like(betas * windows[0]), 0.0
+    for start in range(0, len(windows), _DAYS_PER_LOGARITHM):
+        product = 1.0
+        for square in windows[start : start + _DAYS_PER_LOGARITHM]:
+            variance = 1 + alphas * excess
+            product *= variance
+            total += square / variance
+            excess = betas * excess + (square - 1)
+        total += np.log(product)
+    return total / 2
 
-    def objective(problems: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
-        return misfit_derivatives(windows, chosen[problems], points)
 
-    return minimize(objective, start, _LOWER, _UPPER, _TOLERANCE)
+def _starts(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One or more starting points per window, and the window that each belongs to.
 
+    The likelihood can have several peaks, mostly at different lengths of memory. So a search
+    starts from every beta of the grid that beats its neighbours and is not far behind the best.
+    Differences in misfit are judged against the window's kurtosis, which their noise grows with.
+    """
+    grid = np.concatenate([_grid_misfit(windows[:, tile]) for tile in _tiles(windows.shape[1])], 2)
+    profile, kurtosis = grid.min(axis=1), (windows * windows).mean(axis=0, dtype=float)
+    best = profile.min(axis=0)
+    fenced = np.pad(profile, [(1, 1), (0, 0)], constant_values=np.inf)
+    peaks = (profile <= fenced[:-2]) & (profile < fenced[2:]) & (profile <= best + kurtosis)
+    level, owner = np.nonzero(peaks)
+    on_grid = np.column_stack([_GRID_ALPHAS[level, grid.argmin(axis=1)[peaks]], _GRID_BETAS[level]])
 
-def fit(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum-likelihood (omega, alpha, beta) of each window, and whether the search converged.
+    unexplained = np.flatnonzero(best > (len(windows) - kurtosis) / 2)
+    alpha, beta = np.concatenate([on_grid, np.tile(_REMOTE_STARTS, (len(unexplained), 1))]).T
+    points = np.column_stack([1 - alpha - beta, alpha + beta, alpha / (alpha + beta)])
+    return points, np.concatenate([owner, unexplained.repeat(len(_REMOTE_STARTS))])
 
-    Where the model explains little more than a constant variance does, measured against the
-    weight of the window's tails, the likelihood tends to have several peaks. Those windows are
-    searched again from remote starts.
-    """
+
+def fit(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood (omega, alpha, beta) of each window, and whether the search converged."""
     # Single precision halves the work, and still resolves the misfit finer than the tolerance.
     windows = np.ascontiguousarray(windows, dtype=np.float32)
-    nearest = np.argmin([misfit(windows, 1 - a - b, a, b) for a, b in _USUAL_STARTS], axis=0)
-    owner = np.arange(windows.shape[1])
-    found = _climb(windows, owner, np.array(_USUAL_STARTS)[nearest])
-
-    explained, kurtosis = len(windows) / 2 - found[1], (windows * windows).mean(axis=0)
-    doubtful = np.flatnonzero((explained < _DOUBT_PER_KURTOSIS * kurtosis) | ~found[2])
-    if doubtful.size:
-        retried = doubtful.repeat(len(_REMOTE_STARTS))
-        again = _climb(windows, retried, np.tile(_REMOTE_STARTS, (doubtful.size, 1)))
-        owner = np.concatenate([owner, retried])
-        found = [np.concatenate(both) for both in zip(found, again)]
-    point, value, converged = found
+    starts, owner = _starts(windows)
+
+    def objective(searches: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
+        return misfit_derivatives(windows, owner[searches], points)
+
+    point, value, converged = minimize(objective, starts, _LOWER, _UPPER, _TOLERANCE)
     ranked = np.lexsort((value - _TOLERANCE * converged, owner))
     best = ranked[np.searchsorted(owner[ranked], np.arange(windows.shape[1]))]
     return to_parameters(point[best]), converged[best]
