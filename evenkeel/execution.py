@@ -8,10 +8,12 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def _work_root(spark: SparkSession) -> str:
@@ -52,13 +54,27 @@ def frozen(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache `frame` for the length of the block. Lost partitions are rebuilt from lineage."""
+    """Compute `frame` once and keep it for the block. Lost partitions are rebuilt from lineage."""
     try:
-        yield frame.persist()
+        frame.persist().select().write.format("noop").mode("overwrite").save()
+        yield frame
     finally:
         frame.unpersist()
 
 
+@contextmanager
+def session_default(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a session setting a value for the block, unless the session has chosen one itself."""
+    unset = spark.conf.get(name, None) is None
+    if unset:
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, and raise the first failure after all end."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
@@ -67,6 +83,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
         action.result()
 
 
+def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of short key columns, for picking rows out of a large table.
+
+    They are counted first. Few enough are broadcast, which spares that table a shuffle; more are
+    left to an ordinary join.
+    """
+    keys = rows.select(*columns).distinct()
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to every core, evenly or by `keys`.
 

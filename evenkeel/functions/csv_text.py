@@ -4,6 +4,8 @@ Spark's own casts accept far more than a delivery may contain (`1d` as a number,
 so a field has to match its type's pattern before it is cast.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,23 +46,32 @@ def header_names(line: Column) -> Column:
     return F.transform(fields(line), lambda name: F.trim(name))
 
 
+def index_of(header: Column | str, name: str) -> Column:
+    """The zero-based index of a name's first occurrence in a header, or -1."""
+    return (F.array_position(header, name) - 1).cast("int")
+
+
 def field(line_fields: Column | str, index: Column | int) -> Column:
-    """The field at a zero-based index, trimmed of spaces; null if it is empty or absent."""
-    return F.nullif(F.trim(F.get(line_fields, index)), F.lit(""))
+    """One of a line's `fields` by zero-based index, trimmed of spaces; null if it is absent."""
+    return F.trim(F.get(line_fields, index))
 
 
-def named_field(line_fields: Column | str, header: Column | str, name: str) -> Column:
-    """The field under the first header name that equals `name`; null if there is none."""
-    return field(line_fields, (F.array_position(header, name) - 1).cast("int"))
+def nth_field(line: Column, index: Column | int) -> Column:
+    """Like `field`, straight from the line, and empty if it is absent."""
+    return F.trim(F.split_part(line, F.lit(","), F.lit(index) + 1))
 
 
 def is_malformed(text: Column, kind: str) -> Column:
-    """Whether a field holds something other than a value of the type. Null is well-formed."""
-    matches = text.rlike(rf"\A(?:{PATTERNS[kind]})\z")
-    return text.isNotNull() & ~(matches & text.try_cast(kind).isNotNull())
+    """Whether a field is neither empty nor a match for the type's pattern."""
+    return ~fits_patterns(text, [kind])
+
+
+def fits_patterns(line: Column, kinds: Iterable[str]) -> Column:
+    """Whether a line has one field per type, each empty or matching its type's pattern."""
+    return line.rlike(r"\A" + ",".join(f" *+(?:{PATTERNS[kind]})? *+" for kind in kinds) + r"\z")
 
 
 def typed(text: Column, kind: str) -> Column:
-    """A well-formed field as a value of the type. Non-finite numbers become null."""
-    value = text.try_cast(kind)
+    """A well-formed field as a value of the type. Empty fields and non-finite numbers are null."""
+    value = F.nullif(text, F.lit("")).try_cast(kind)
     return finite(value) if kind == "double" else value

@@ -1,22 +1,22 @@
 """Jobs that go all the way to scored runs. After a stop, call them again with the same arguments."""
 
 import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.checks import require_at_least
 from evenkeel.defaults import HISTORY_START, REFIT_EVERY, TARGET_VOL, TRAINING_WINDOW, WEIGHT_CLIP
-from evenkeel.execution import frozen, run_together
+from evenkeel.execution import cached, run_together
 from evenkeel.functions.finance import ticker_too_long
-from evenkeel.functions.series import RUN
 from evenkeel.jobs import baseline, forecast, ingest, loading
 from evenkeel.jobs.runs import RUN_SCORES, store_scores, weighted_forecasts
 from evenkeel.operators import backtest, bars, registry
-from evenkeel.sources.csv_files import read_csv, write_csv
-from evenkeel.sources.deliveries import FORECAST_LAYOUT
+from evenkeel.sources.csv_files import write_csv
 from evenkeel.sources.store import Store, append, upsert
-from evenkeel.sources.tables import FORECASTS, PRICES, Table, ddl
+from evenkeel.sources.tables import FORECASTS, PRICES, Table
 
 # The runs that each study made, a study being one set of arguments to `bars_to_evaluation`.
 STUDY_RUNS = Table(
@@ -42,15 +42,16 @@ def store_scored_runs(
 ) -> None:
     """Size and score new runs, and store them with their forecasts, weights and metrics at once."""
     runs = registry.set_sizing(new.runs, target_vol, weight_clip)
-    scores = backtest.evaluate(runs, new.forecasts, store.read(PRICES, within=runs.select("ticker")))
-    weights = append(FORECASTS, weighted_forecasts(runs, new.forecasts))
-    store_scores(store, runs, scores, weights, *new.records, step=step)
+    prices = store.read(PRICES, within=runs.select("ticker"))
+    with cached(new.forecasts) as forecasts:
+        scores = backtest.evaluate(runs, forecasts, prices)
+        weights = append(FORECASTS, weighted_forecasts(runs, forecasts))
+        store_scores(store, runs, scores, weights, *new.records, step=step)
 
 
-def scores_by_file(store: Store, files: DataFrame | None = None) -> DataFrame:
-    """The stored scores of the runs that forecast files became; by default of all such files."""
-    loaded = store.read(loading.LOADED_FILES, within=files and files.select("file_id"))
-    scores = loaded.join(store.read(RUN_SCORES), "run_id")
+def scores_by_file(store: Store) -> DataFrame:
+    """The stored scores of the runs that forecast files became."""
+    scores = store.read(loading.LOADED_FILES).join(store.read(RUN_SCORES), "run_id")
     return scores.select("file_id", *RUN_SCORES.columns)
 
 
@@ -71,7 +72,7 @@ def files_to_evaluation(
     store = Store(spark, location)
     with loading.new_runs_from_files(store, forecast_files) as new:
         store_scored_runs(store, new, target_vol, weight_clip)
-    return scores_by_file(store, forecast_files)
+    return scores_by_file(store).join(forecast_files, "file_id", "left_semi")
 
 
 def bars_to_evaluation(
@@ -100,39 +101,43 @@ def bars_to_evaluation(
     study = f"{model}/target_{target_vol}_clip_{weight_clip}"
 
     if not store.finished(period):
-        _prepare_prices(store, deliveries, f"{output}/{period}", start, end)
-        store.commit(step=period)
+        _store_prices(store, bars.prices_from_bars(deliveries, start=start, end=end), output, period)
     if not store.finished(model):
-        prices = read_csv(spark, f"{output}/{period}/prices", PRICES.schema)
-        storable = prices.where(~ticker_too_long())
-        forecast.walk_forward_garch(storable, f"{output}/{model}", window, refit_every)
+        prices = ingest.read_price_files(spark, f"{output}/{period}")
+        with cached(prices.where(~ticker_too_long())) as storable:
+            forecast.walk_forward_garch(storable, f"{output}/{model}", window, refit_every)
         store.commit(step=model)
     if not store.finished(study):
-        schema = ddl({"ticker": "string", **FORECAST_LAYOUT})
-        forecasts = read_csv(spark, f"{output}/{model}/garch_forecasts", schema)
+        forecasts = forecast.read_forecasts(spark, f"{output}/{model}", PRICES.columns)
         labels = {"study": study, "window_size": window, "refit_every": refit_every}
-        spans = registry.forecast_spans(forecasts, "ticker")
-        candidates = spans.withColumns({name: F.lit(value) for name, value in labels.items()})
-        numbering = registry.assign_run_ids(candidates, "ticker", loading.highest_run_id(store))
-        with frozen(numbering) as numbered:
-            new = loading.NewRuns(
-                runs=registry.as_new_runs(numbered),
-                forecasts=forecasts.join(numbered, "ticker").select(*FORECASTS.columns),
-                records=[append(STUDY_RUNS, numbered.select(*STUDY_RUNS.columns))],
-            )
+        with _one_run_per_ticker(store, forecasts, labels) as new:
             store_scored_runs(store, new, target_vol, weight_clip, step=study)
     made = store.read(STUDY_RUNS).where(F.col("study") == study).drop("study")
-    return made.join(store.read(RUN_SCORES), RUN[::-1])
+    return made.join(store.read(RUN_SCORES), ["ticker", "run_id"])
 
 
-def _prepare_prices(
-    store: Store, deliveries: DataFrame, folder: str, start: datetime.date, end: datetime.date | None
-) -> None:
+def _store_prices(store: Store, prices: DataFrame, output: str, step: str) -> None:
     """Write the price and baseline files with their reports, and upsert the storable prices."""
-    prices = ingest.ingest_prices(deliveries, folder, start=start, end=end)
-    run_together(
-        store.spark,
-        lambda: baseline.baseline_from_prices(prices, folder),
-        lambda: write_csv(bars.overlong_tickers(prices), f"{folder}/left_out_tickers"),
-        lambda: store.commit(upsert(PRICES, prices.where(~ticker_too_long()))),
-    )
+    folder = f"{output}/{step}"
+    with cached(prices):
+        run_together(
+            store.spark,
+            lambda: ingest.write_price_files(prices, folder),
+            lambda: baseline.baseline_from_prices(prices, folder),
+            lambda: write_csv(bars.overlong_tickers(prices), f"{folder}/left_out_tickers"),
+        )
+        store.commit(upsert(PRICES, prices.where(~ticker_too_long())), step=step)
+
+
+@contextmanager
+def _one_run_per_ticker(
+    store: Store, forecasts: DataFrame, labels: dict[str, str | int]
+) -> Iterator[loading.NewRuns]:
+    spans = registry.forecast_spans(forecasts, "ticker")
+    candidates = spans.withColumns({name: F.lit(value) for name, value in labels.items()})
+    with loading.numbered_runs(store, candidates, order="ticker") as numbered:
+        yield loading.NewRuns(
+            runs=registry.as_new_runs(numbered),
+            forecasts=forecasts.join(numbered, "ticker").select(*FORECASTS.columns),
+            records=[append(STUDY_RUNS, numbered.select(*STUDY_RUNS.columns))],
+        )

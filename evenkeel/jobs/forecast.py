@@ -12,9 +12,9 @@ from evenkeel.operators.forecast_reports import convergence_report, garch_report
 from evenkeel.sources.csv_files import read_csv, write_csv, write_csv_per_series
 from evenkeel.sources.deliveries import FORECAST_LAYOUT, PRICE_LAYOUT
 from evenkeel.sources.store import Store, append, upsert
-from evenkeel.sources.tables import FORECASTS, PRICES, RUNS
+from evenkeel.sources.tables import FORECASTS, PRICES, RUNS, ddl
 
-MODEL_COLUMNS = [name for name in FORECAST_LAYOUT if name not in PRICE_LAYOUT]
+MODEL_COLUMNS = {name: kind for name, kind in FORECAST_LAYOUT.items() if name not in PRICE_LAYOUT}
 
 
 def walk_forward_garch(
@@ -43,7 +43,13 @@ def walk_forward_garch(
             lambda: write_csv(convergence_report(fits), f"{output}/convergence_report"),
             lambda: write_csv(short.select("ticker", "n_returns"), f"{output}/short_history"),
         )
-    return read_csv(spark, f"{output}/garch_forecasts", rows.schema)
+    return read_forecasts(spark, output, dict(prices.drop(*MODEL_COLUMNS).dtypes))
+
+
+def read_forecasts(spark: SparkSession, output: str, price_columns: dict[str, str]) -> DataFrame:
+    """The forecasts that `walk_forward_garch` wrote under `output` for prices with these columns."""
+    columns = dict.fromkeys(TICKER_DAY) | price_columns | MODEL_COLUMNS
+    return read_csv(spark, f"{output}/garch_forecasts", ddl(columns))
 
 
 def extend_runs(spark: SparkSession, location: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.defaults import HISTORY_START
 from evenkeel.execution import cached, run_together
@@ -42,15 +42,24 @@ def ingest_prices(
     Replaces `prices`, `quality_report` and `extreme_returns` under `output`, and returns the
     written prices. If no bar is selected it raises ValueError and leaves `output` alone.
     """
-    selected = bars.scan_bars(deliveries, tickers, start, end)
-    with cached(bars.log_returns(selected).select(*PRICES.columns)) as prices:
-        run_together(
-            deliveries.sparkSession,
-            lambda: write_csv(prices, f"{output}/prices"),
-            lambda: write_csv(quality_report(prices), f"{output}/quality_report"),
-            lambda: write_csv(extreme_returns(prices), f"{output}/extreme_returns"),
-        )
-    return read_csv(deliveries.sparkSession, f"{output}/prices", PRICES.schema)
+    with cached(bars.prices_from_bars(deliveries, tickers, start, end)) as prices:
+        write_price_files(prices, output)
+    return read_price_files(deliveries.sparkSession, output)
+
+
+def write_price_files(prices: DataFrame, output: str) -> None:
+    """Replace `prices`, `quality_report` and `extreme_returns` under `output`."""
+    run_together(
+        prices.sparkSession,
+        lambda: write_csv(prices, f"{output}/prices"),
+        lambda: write_csv(quality_report(prices), f"{output}/quality_report"),
+        lambda: write_csv(extreme_returns(prices), f"{output}/extreme_returns"),
+    )
+
+
+def read_price_files(spark: SparkSession, output: str) -> DataFrame:
+    """The prices that `write_price_files` wrote under `output`."""
+    return read_csv(spark, f"{output}/prices", PRICES.schema)
 
 
 def append_new_bars(

@@ -1,11 +1,11 @@
 """Jobs that fill the store: with existing tables, delivered files and staged corrections."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from evenkeel.execution import cached, frozen
 from evenkeel.operators import corrections, registry
@@ -52,6 +52,13 @@ def compact_store(spark: SparkSession, location: str) -> None:
         store.compact(table)
 
 
+def export_tables(spark: SparkSession, location: str, data_dir: str) -> None:
+    """Copy the store's current rows to new plain Parquet tables, one per table, in `data_dir`."""
+    store = Store(spark, location)
+    for table in store.tables():
+        store.read(table).write.parquet(table.path(data_dir))
+
+
 def delivered_prices(checked: DataFrame) -> DataFrame:
     """The price rows of checked files; where accepted files overlap, the highest `file_id` wins."""
     rows = deliveries.rows_by_position(checked, deliveries.PRICE_LAYOUT)
@@ -90,16 +97,20 @@ def log_price_revisions(staged: DataFrame, location: str) -> DataFrame:
     """Record in `price_revisions` what staged batches will change. Run it before merging them."""
     store = Store(staged.sparkSession, location)
     accepted = corrections.accepted_rows(corrections.check_batches(staged))
-    revisions = corrections.price_revisions(store.read(PRICES), accepted)
+    stored = store.read(PRICES, within=staged.select(*PRICES.key))
+    revisions = corrections.price_revisions(stored, accepted)
     log = Table("price_revisions", dict(revisions.dtypes), ("ticker", "date", "batch_id"))
     store.commit(upsert(log, revisions))
     return store.last_written(log)
 
 
-def highest_run_id(store: Store) -> int | None:
-    """The highest id that the store knows, even if only forecasts or a deleted run had it."""
-    runs, forecasts, loaded = (store.read(t).select("run_id") for t in (RUNS, FORECASTS, LOADED_FILES))
-    return registry.latest_run_id(runs.union(forecasts).union(loaded))
+def numbered_runs(store: Store, candidates: DataFrame, order: str) -> AbstractContextManager:
+    """The candidates with new run ids that rise with the column `order`, fixed for the block.
+
+    The ids exceed all that the store knows, even one that only forecasts or a deleted run had.
+    """
+    known = [store.read(table).select("run_id") for table in (RUNS, FORECASTS, LOADED_FILES)]
+    return frozen(registry.assign_run_ids(candidates, order, reduce(DataFrame.union, known)))
 
 
 class NewRuns(NamedTuple):
@@ -119,7 +130,7 @@ def new_runs_from_files(store: Store, files: DataFrame) -> Iterator[NewRuns]:
         labels = deliveries.accepted(checked).select("file_id", "ticker", "window_size", "refit_every")
         spans = labels.join(registry.forecast_spans(lines, "file_id"), "file_id", "left")
         candidates = spans.fillna(0, subset="n_forecasts")
-        with frozen(registry.assign_run_ids(candidates, "file_id", highest_run_id(store))) as numbered:
+        with numbered_runs(store, candidates, order="file_id") as numbered:
             loaded = numbered.select(*LOADED_FILES.columns)
             yield NewRuns(
                 runs=registry.as_new_runs(numbered),
@@ -140,4 +151,4 @@ def load_forecasts(files: DataFrame, location: str) -> DataFrame:
     store = Store(files.sparkSession, location)
     with new_runs_from_files(store, files) as new:
         store.commit(append(RUNS, new.runs), append(FORECASTS, new.forecasts), *new.records)
-    return store.read(LOADED_FILES, within=files.select("file_id"))
+    return store.read(LOADED_FILES).join(files, "file_id", "left_semi")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.defaults import TARGET_VOL, WEIGHT_CLIP
 from evenkeel.execution import cached
+from evenkeel.functions.series import RUN
 from evenkeel.jobs.loading import correction_changes
 from evenkeel.jobs.reporting import show
 from evenkeel.operators import backtest, registry, sizing
@@ -43,10 +44,14 @@ def store_scores(
         )
 
 
-def _latest(store: Store) -> tuple[DataFrame, DataFrame]:
-    """The registry row and the forecasts of the run with the highest id."""
-    is_latest = F.col("run_id") == registry.latest_run_id(store.read(RUNS))
-    return store.read(RUNS).where(is_latest), store.read(FORECASTS).where(is_latest)
+def _latest(store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The registry row, the forecasts and the prices of the run with the highest id.
+
+    Its id and ticker are filtered on as literals, which lets the scans skip all other data.
+    """
+    run_id, ticker = registry.latest_run(store.read(RUNS)).select(*RUN).first() or (None, None)
+    run, forecasts = (store.read(t).where(F.col("run_id") == run_id) for t in (RUNS, FORECASTS))
+    return run, forecasts, store.read(PRICES).where(F.col("ticker") == ticker)
 
 
 def size_latest_run(
@@ -57,7 +62,7 @@ def size_latest_run(
 ) -> DataFrame:
     """Give the latest run this target and cap, store its weights and return its forecasts."""
     store = Store(spark, location)
-    run, forecasts = _latest(store)
+    run, forecasts, _ = _latest(store)
     run = registry.set_sizing(run, target_vol, weight_clip)
     store_sizing(store, run, forecasts)
     stored = store.last_written(FORECASTS)
@@ -84,7 +89,8 @@ def size_all_runs(spark: SparkSession, location: str) -> DataFrame:
 def resize_runs(edits: DataFrame, location: str) -> DataFrame:
     """Apply resize requests, and return the edited runs' forecasts with settings and weights."""
     store = Store(edits.sparkSession, location)
-    store_sizing(store, registry.resized_runs(store.read(RUNS), edits), store.read(FORECASTS))
+    with cached(registry.resized_runs(store.read(RUNS), edits)) as runs:
+        store_sizing(store, runs, store.read(FORECASTS, within=runs.select("run_id")))
     settings = store.last_written(RUNS).select("run_id", *SIZING)
     return store.last_written(FORECASTS).join(settings, "run_id")
 
@@ -100,8 +106,7 @@ def delete_runs(edits: DataFrame, location: str) -> Store:
 def evaluate_latest_run(spark: SparkSession, location: str) -> DataFrame:
     """Score the latest run, store its unrounded metrics and return its rounded report."""
     store = Store(spark, location)
-    run, forecasts = _latest(store)
-    prices = store.read(PRICES, within=run.select("ticker"))
+    run, forecasts, prices = _latest(store)
     store_scores(store, run, backtest.evaluate(run, forecasts, prices))
     show("Latest run", registry.latest_run(store.read(RUNS)))
     return backtest.rounded(store.last_written(RUN_SCORES))

@@ -6,7 +6,7 @@ installed there. They import nothing but NumPy, Arrow and each other.
 
 from pyspark import cloudpickle
 
-from evenkeel.kernels import batches, bootstrap, garch, newton
+from evenkeel.kernels import arrow, fitting, garch, newton, strategy
 
-for _module in (batches, bootstrap, garch, newton):
+for _module in (arrow, fitting, garch, newton, strategy):
     cloudpickle.register_pickle_by_value(_module)

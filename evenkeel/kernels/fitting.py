@@ -1,51 +1,18 @@
-"""What a task does with one Arrow batch: unpack its arrays, compute, and pack the result.
+"""What a task does with one Arrow batch of returns: lay out its windows, fit them and forecast."""
 
-Undefined figures leave as NaN, and the calling operator turns them into null.
-"""
-
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from evenkeel.kernels.bootstrap import resampled_sharpe
+from evenkeel.kernels.arrow import chunks, columns_except, numbers, unnest
 from evenkeel.kernels.garch import fit, misfit, misfit_derivatives, next_variance, to_parameters
 
 PARAMETER_NAMES = ("omega", "alpha", "beta")
 
-# Bounds a task's memory: at most this many days, over all windows, are laid out at a time.
-MAX_CELLS = 8_000_000
-
-
-def each_batch(compute: Callable[..., dict], **settings) -> Callable:
-    """A function for `mapInArrow` that calls `compute(batch, **settings)` for result columns."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                with np.errstate(all="ignore"):
-                    columns = compute(batch, **settings)
-                yield pa.RecordBatch.from_pydict(columns)
-
-    return run
-
-
-def _numbers(array: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return array.to_numpy(zero_copy_only=False)
-
-
-def _unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All elements of a list column, and each list's end and length among them."""
-    lengths = _numbers(lists.value_lengths()).astype(np.int64)
-    return lists.flatten(), np.cumsum(lengths), lengths
-
-
-def _columns_except(batch: pa.RecordBatch, dropped: str) -> dict:
-    return {name: batch[name] for name in batch.schema.names if name != dropped}
-
 
 def _stored_parameters(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return np.column_stack([_numbers(rows[name]) for name in PARAMETER_NAMES])
+    return np.column_stack([numbers(rows[name]) for name in PARAMETER_NAMES])
 
 
 def _unit_windows(squares: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
@@ -53,7 +20,7 @@ def _unit_windows(squares: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> I
     for size in np.unique(sizes):
         view = np.lib.stride_tricks.sliding_window_view(squares, size)
         same_size = np.flatnonzero(sizes == size)
-        for rows in np.array_split(same_size, len(same_size) * int(size) // MAX_CELLS + 1):
+        for rows in chunks(same_size, size):
             windows = view[ends[rows] - size]
             scale = windows.mean(axis=1)
             usable = (scale > 0) & np.isfinite(scale)
@@ -72,15 +39,15 @@ def _fit_windows(squares: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> tu
 
 def forecast_blocks(batch: pa.RecordBatch, series: list[str]) -> dict:
     """One row per forecast day of each block. A block's `days` begin with one whole window."""
-    days, block_ends, lengths = _unnest(batch["days"])
-    squares = _numbers(days.field("log_return")) ** 2
-    window_sizes = _numbers(batch["window_size"])
+    days, block_ends, lengths = unnest(batch["days"])
+    squares = numbers(days.field("log_return")) ** 2
+    window_sizes = numbers(batch["window_size"])
     first_forecast = block_ends - lengths + window_sizes
     ends = np.flatnonzero(np.arange(len(days)) >= first_forecast.repeat(lengths))
     block = np.searchsorted(block_ends, ends, side="right")
     sizes, forecast_days = window_sizes[block], days.take(ends)
 
-    refit = _numbers(forecast_days.field("refit_day"))
+    refit = numbers(forecast_days.field("refit_day"))
     parameters, converged = _stored_parameters(batch)[block], np.zeros(len(ends), bool)
     parameters[refit], converged[refit] = _fit_windows(squares, ends[refit], sizes[refit])
     sets_parameters = refit | (ends == first_forecast[block])
@@ -96,8 +63,8 @@ def forecast_blocks(batch: pa.RecordBatch, series: list[str]) -> dict:
 
 def fit_histories(batch: pa.RecordBatch) -> dict:
     """One fit and one next-day variance on each row's `returns`."""
-    returns, ends, sizes = _unnest(batch["returns"])
-    squares = _numbers(returns) ** 2
+    returns, ends, sizes = unnest(batch["returns"])
+    squares = numbers(returns) ** 2
     parameters, converged = _fit_windows(squares, ends, sizes)
     log_likelihood = np.full(len(ends), np.nan)
     for rows, scale, windows in _unit_windows(squares, ends, sizes):
@@ -116,19 +83,19 @@ def fit_histories(batch: pa.RecordBatch) -> dict:
 
 def forecast_histories(batch: pa.RecordBatch) -> dict:
     """Each row with the variance after its last `window_size` returns, under its own parameters."""
-    returns, ends, _ = _unnest(batch["returns"])
-    sizes, parameters = _numbers(batch["window_size"]), _stored_parameters(batch)
-    variance = next_variance(_numbers(returns) ** 2, ends, sizes, parameters)
-    return {**_columns_except(batch, "returns"), "variance": variance}
+    returns, ends, _ = unnest(batch["returns"])
+    sizes, parameters = numbers(batch["window_size"]), _stored_parameters(batch)
+    variance = next_variance(numbers(returns) ** 2, ends, sizes, parameters)
+    return {**columns_except(batch, "returns"), "variance": variance}
 
 
 def forecast_with_parameters(requests: pa.Table, history: pa.Table) -> pa.Table:
     """The requests of one ticker that have a full window before their date, with its variance."""
     history = history.sort_by("date")
-    ends = np.searchsorted(_numbers(history["date"]), _numbers(requests["date"]))
-    sizes = _numbers(requests["window_size"])
+    ends = np.searchsorted(numbers(history["date"]), numbers(requests["date"]))
+    sizes = numbers(requests["window_size"])
     full = ends >= sizes
-    requests, squares = requests.filter(full), _numbers(history["log_return"]) ** 2
+    requests, squares = requests.filter(full), numbers(history["log_return"]) ** 2
     with np.errstate(all="ignore"):
         variance = next_variance(squares, ends[full], sizes[full], _stored_parameters(requests))
     return requests.append_column("variance", pa.array(variance))
@@ -140,11 +107,10 @@ def _padded_histories(batch: pa.RecordBatch) -> Iterator[tuple]:
     Shorter ones are padded in front with ones. When omega is tied to the mean square, such a day
     leaves the variance at its starting value and adds a constant 1/2 to the misfit.
     """
-    returns, ends, lengths = _unnest(batch["returns"])
-    squares = _numbers(returns) ** 2
+    returns, ends, lengths = unnest(batch["returns"])
+    squares = numbers(returns) ** 2
     scales = np.add.reduceat(squares, ends - lengths) / lengths
-    groups = min(len(ends), len(ends) * int(lengths.max()) // MAX_CELLS + 1)
-    for rows in np.array_split(np.argsort(lengths), groups):
+    for rows in chunks(np.argsort(lengths), lengths.max()):
         days_back = np.arange(lengths[rows].max(), 0, -1)[:, None]
         scaled = squares.take(ends[rows] - days_back, mode="clip") / scales[rows]
         yield rows, scales[rows], np.where(days_back <= lengths[rows], scaled, 1.0)
@@ -182,7 +148,7 @@ def pooled_derivatives(batch: pa.RecordBatch, points: np.ndarray) -> dict:
 
 def pooled_forecasts(batch: pa.RecordBatch, alpha: float, beta: float) -> dict:
     """Each history's omega, log-likelihood and next-day variance under a shared alpha and beta."""
-    _, _, lengths = _unnest(batch["returns"])
+    _, _, lengths = unnest(batch["returns"])
     omega, log_likelihood, variance = np.empty((3, batch.num_rows))
     level = 1 - alpha - beta
     for rows, scale, windows in _padded_histories(batch):
@@ -197,22 +163,3 @@ def pooled_forecasts(batch: pa.RecordBatch, alpha: float, beta: float) -> dict:
         "log_likelihood": log_likelihood,
         "variance": variance,
     }
-
-
-def sharpe_gain_bounds(
-    batch: pa.RecordBatch, block_days: int, resamples: int, levels: list[float], seed: int
-) -> dict:
-    """Quantiles of each run's resampled daily Sharpe gain. A run's draws depend only on its id."""
-    bounds = np.full((batch.num_rows, 2), np.nan)
-    for row, run_id in enumerate(batch["run_id"].to_pylist()):
-        days = batch["days"][row].values
-        random = np.random.default_rng([seed, run_id % 2**64])
-        starts = random.integers(len(days), size=(resamples, -(-len(days) // block_days)))
-        strategy, benchmark = (
-            resampled_sharpe(_numbers(days.field(leg)), starts, block_days)
-            for leg in ("strat_log_return", "bh_log_return")
-        )
-        gains = strategy - benchmark
-        if np.isfinite(gains).any():
-            bounds[row] = np.quantile(gains[np.isfinite(gains)], levels)
-    return {**_columns_except(batch, "days"), "gain_low": bounds[:, 0], "gain_high": bounds[:, 1]}

@@ -172,10 +172,11 @@ def rescore(
     """New scores of the runs with a day that `corrections` adds or gives another return.
 
     `corrections` has each ticker and date once. `n_changed` counts such days, and `old_sharpe` is
-    the strategy's Sharpe ratio before them. Only corrected tickers' rows are gathered by run.
+    the strategy's Sharpe ratio before them. Only runs that cover a corrected day are evaluated.
     """
-    tickers = corrections.select("ticker").distinct()
-    runs, prices = (rows.join(tickers, "ticker", "left_semi") for rows in (runs, prices))
+    covering = forecasts.join(corrections, TICKER_DAY, "left_semi").select(*RUN).distinct()
+    runs = runs.join(covering, RUN, "left_semi")
+    prices = prices.join(corrections.select("ticker").distinct(), "ticker", "left_semi")
     before, after = (
         daily_returns(rows).select(*TICKER_DAY, F.struct("log_return").alias(version))
         for version, rows in {"old": prices, "new": corrections}.items()

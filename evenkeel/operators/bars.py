@@ -108,6 +108,16 @@ def log_returns(bars: DataFrame, price: str = "close", drop_undefined: bool = Tr
     return (returns.dropna(subset="log_return") if drop_undefined else returns).drop("_previous")
 
 
+def prices_from_bars(
+    deliveries: DataFrame,
+    tickers: Sequence[str] | None = None,
+    start: datetime.date = HISTORY_START,
+    end: datetime.date | None = None,
+) -> DataFrame:
+    """Price rows for the bars that `scan_bars` selects and that have a return."""
+    return log_returns(scan_bars(deliveries, tickers, start, end)).select(*PRICES.columns)
+
+
 def new_prices(
     deliveries: DataFrame, prices: DataFrame, start: datetime.date = HISTORY_START
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Distributions over all runs at once, from sketches of bounded size that tasks build and merge."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,54 +16,63 @@ TAIL_PERCENTILES = (1, 5, 95, 99)
 
 # A HyperLogLog sketch of 2^15 buckets has a standard error of 0.6%.
 _SKETCH_BITS = 15
+# A KLL sketch of size k misses a rank by about 1.1 / k. This keeps the allowed error 7 times that.
+_SKETCH_SIZE_TIMES_ERROR = 8
+# Tasks' sketches of a period are merged in so many lots first, so that no task merges them all.
+_LOTS = 256
 
 
-def _period(start: str, pattern: str) -> Column:
-    """The label of a rolled-up period: its first day in a pattern, or `all` for the total."""
-    return F.coalesce(F.date_format(start, pattern), F.lit("all")).alias("period")
+def _lot() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(_LOTS))
 
 
-def _quantiles(value: str, percentiles: Sequence[int], rank_error: float) -> Column:
-    levels = [percentile / 100 for percentile in percentiles]
-    return F.percentile_approx(value, levels, round(1 / rank_error))
+def _period(pattern: str) -> Column:
+    """The label of a rolled-up period: its `start` in a pattern, or `all` for the total."""
+    return F.coalesce(F.date_format("start", pattern), F.lit("all")).alias("period")
 
 
-def _one_column_each(quantiles: str, percentiles: Sequence[int]) -> list[Column]:
-    return [F.col(quantiles)[i].alias(f"p{level:02d}") for i, level in enumerate(percentiles)]
+def _percentiles(
+    values: DataFrame, groups: list[str], percentiles: Sequence[int], rank_error: float
+) -> DataFrame:
+    """The count `n` and percentiles of `value` per group and period `start`, and per group."""
+    size = math.ceil(_SKETCH_SIZE_TIMES_ERROR / rank_error)
+    lots = (
+        values.dropna(subset="value")
+        .withColumn("lot", _lot())
+        .groupBy(*groups, "start", "lot")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", size).alias("sketch"))
+    )
+    periods = lots.groupingSets([[*groups, "start"], groups], *groups, "start").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", size).alias("sketch")
+    )
+    levels = {
+        f"p{level:02d}": F.kll_sketch_get_quantile_double("sketch", F.lit(level / 100))
+        for level in percentiles
+    }
+    return periods.withColumns(levels).drop("sketch")
 
 
 def forecast_quantiles(
-    forecasts: DataFrame, percentiles: Sequence[int] = FORECAST_PERCENTILES, rank_error: float = 0.002
+    forecasts: DataFrame, percentiles: Sequence[int] = FORECAST_PERCENTILES, rank_error: float = 0.005
 ) -> DataFrame:
     """Percentiles of all finite forecasts, per month and overall, to within `rank_error`."""
     vols = forecasts.select(
-        F.trunc("date", "month").alias("month"), finite("forecasted_vol").alias("vol")
-    )
-    sketched = (
-        vols.dropna()
-        .rollup("month")
-        .agg(F.count("*").alias("n_forecasts"), _quantiles("vol", percentiles, rank_error).alias("q"))
-    )
-    return sketched.select(
-        _period("month", "yyyy-MM"), "n_forecasts", *_one_column_each("q", percentiles)
+        F.trunc("date", "month").alias("start"), finite("forecasted_vol").alias("value")
     )
+    periods = _percentiles(vols, [], percentiles, rank_error).withColumnRenamed("n", "n_forecasts")
+    return periods.select(_period("yyyy-MM"), *periods.columns[1:])
 
 
 def return_tail_quantiles(
-    days: DataFrame, percentiles: Sequence[int] = TAIL_PERCENTILES, rank_error: float = 0.0004
+    days: DataFrame, percentiles: Sequence[int] = TAIL_PERCENTILES, rank_error: float = 0.001
 ) -> DataFrame:
     """Percentiles of each leg's daily returns in the result of `run_days`, per year and overall."""
     legs = [F.col(returns).alias(leg.rstrip("_")) for leg, returns in BOTH_LEGS.items()]
-    returns = days.select(F.trunc("date", "year").alias("year"), *legs)
-    sketched = (
-        returns.unpivot("year", None, "leg", "value")
-        .dropna()
-        .groupingSets([["leg", "year"], ["leg"]], "leg", "year")
-        .agg(F.count("*").alias("n_returns"), _quantiles("value", percentiles, rank_error).alias("q"))
-    )
-    return sketched.select(
-        "leg", _period("year", "yyyy"), "n_returns", *_one_column_each("q", percentiles)
-    )
+    wide = days.select(F.trunc("date", "year").alias("start"), *legs)
+    returns = wide.unpivot("start", None, "leg", "value")
+    periods = _percentiles(returns, ["leg"], percentiles, rank_error)
+    periods = periods.withColumnRenamed("n", "n_returns")
+    return periods.select("leg", _period("yyyy"), *periods.columns[2:])
 
 
 def forecast_coverage(forecasts: DataFrame) -> DataFrame:
@@ -72,11 +82,12 @@ def forecast_coverage(forecasts: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS).alias(name)
         for name, columns in counted.items()
     ]
-    years = (
+    lots = (
         positive_forecasts(forecasts)
-        .groupBy(F.trunc("date", "year").alias("year"))
+        .withColumn("lot", _lot())
+        .groupBy(F.trunc("date", "year").alias("start"), "lot")
         .agg(F.count("*").alias("n_forecasts"), *sketches)
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    periods = years.rollup("year").agg(F.sum("n_forecasts").alias("n_forecasts"), *estimates)
-    return periods.select(_period("year", "yyyy"), "n_forecasts", *counted)
+    periods = lots.rollup("start").agg(F.sum("n_forecasts").alias("n_forecasts"), *estimates)
+    return periods.select(_period("yyyy"), "n_forecasts", *counted)

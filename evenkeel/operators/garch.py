@@ -12,7 +12,8 @@ from evenkeel.defaults import TRADING_DAYS, TRAINING_WINDOW
 from evenkeel.execution import cached, spread
 from evenkeel.functions.numeric import finite
 from evenkeel.functions.series import RUN, TICKER, in_date_order, newest_first
-from evenkeel.kernels import batches, newton
+from evenkeel.kernels import fitting, newton
+from evenkeel.kernels.arrow import each_batch
 from evenkeel.operators.hot_groups import salt, with_group_totals
 from evenkeel.operators.volatility import usable_returns
 from evenkeel.operators.walk_forward import has_parameters, with_forecast
@@ -49,7 +50,7 @@ def next_day_garch(
         "log_likelihood": "double",
         "variance": "double",
     }
-    fits = windows.mapInArrow(batches.each_batch(batches.fit_histories), ddl(columns))
+    fits = windows.mapInArrow(each_batch(fitting.fit_histories), ddl(columns))
     return with_forecast(fits, trading_days)
 
 
@@ -66,7 +67,7 @@ def next_day_forecasts(
     windows = runs.join(parameters, RUN).join(_histories(usable_returns(prices)), "ticker")
     full = windows.where(F.col("window_size").between(1, F.size("returns")))
     schema = ddl({**dict(full.drop("returns").dtypes), "variance": "double"})
-    variances = full.mapInArrow(batches.each_batch(batches.forecast_histories), schema)
+    variances = full.mapInArrow(each_batch(fitting.forecast_histories), schema)
     return with_forecast(variances, trading_days)
 
 
@@ -90,7 +91,7 @@ def forecast_with_parameters(
     history = history.toDF(*history.columns)
     lanes = [spread(side, "ticker", "lane").groupBy("ticker", "lane") for side in (wanted, history)]
     schema = ddl({**dict(wanted.dtypes), "variance": "double"})
-    variances = lanes[0].cogroup(lanes[1]).applyInArrow(batches.forecast_with_parameters, schema)
+    variances = lanes[0].cogroup(lanes[1]).applyInArrow(fitting.forecast_with_parameters, schema)
     return with_forecast(variances.drop("lane"), trading_days)
 
 
@@ -112,7 +113,7 @@ def pooled_garch(prices: DataFrame, trading_days: int = TRADING_DAYS) -> DataFra
     histories = _histories(spread(usable_returns(prices), "ticker")).where(largest > 0)
     with cached(histories.select("returns")) as returns:
         alpha, beta = _fit_pooled(returns)
-    compute = batches.each_batch(batches.pooled_forecasts, alpha=alpha, beta=beta)
+    compute = each_batch(fitting.pooled_forecasts, alpha=alpha, beta=beta)
     schema = "ticker string, n_returns bigint, omega double, log_likelihood double, variance double"
     fits = histories.mapInArrow(compute, schema)
     return with_forecast(fits.withColumns({"alpha": F.lit(alpha), "beta": F.lit(beta)}), trading_days)
@@ -120,16 +121,16 @@ def pooled_garch(prices: DataFrame, trading_days: int = TRADING_DAYS) -> DataFra
 
 def _fit_pooled(histories: DataFrame) -> tuple[float, float]:
     def add_up(compute: Callable, points: np.ndarray) -> np.ndarray:
-        parts = histories.mapInArrow(batches.each_batch(compute, points=points), "terms array<double>")
+        parts = histories.mapInArrow(each_batch(compute, points=points), "terms array<double>")
         sums = parts.select(F.posexplode("terms")).groupBy("pos").agg(F.sum("col")).collect()
         return np.array([total for _, total in sorted(sums)])
 
     def objective(_: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
-        terms = add_up(batches.pooled_derivatives, points).reshape(len(points), 7)
+        terms = add_up(fitting.pooled_derivatives, points).reshape(len(points), 7)
         return terms[:, 0], terms[:, 1:3], terms[:, 3:].reshape(-1, 2, 2)
 
     grid = np.array(_POOLED_GRID)
-    on_grid = add_up(batches.pooled_misfit, grid)
+    on_grid = add_up(fitting.pooled_misfit, grid)
     if not on_grid.size:
         return 0.0, 0.0
     n_returns, misfits = on_grid[0], on_grid[1:]

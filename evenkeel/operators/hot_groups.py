@@ -18,7 +18,8 @@ _ID_RANGE_BITS = (21, 42, None)
 
 def salt(spread_by: Sequence[str], salts: Column | int = SALTS) -> Column:
     """A repeatable part number below `salts`, so that a retried task deals its rows out alike."""
-    return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
+    # It is never null. Saying so spares a join the null filter that would prevent shuffle reuse.
+    return F.coalesce(F.pmod(F.xxhash64(*spread_by), F.lit(salts)), F.lit(0))
 
 
 def with_group_totals(

@@ -1,15 +1,15 @@
 """Closer looks at backtest results. Operators named `days` take the result of `run_days`."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.checks import require_at_least
 from evenkeel.defaults import REPORT_DECIMALS, TRADING_DAYS
 from evenkeel.functions.finance import annualize, sharpe_ratio, simple_return, volatility
-from evenkeel.functions.series import RUN, TICKER, by_date, position, so_far
+from evenkeel.functions.series import RUN, TICKER, by_date, so_far
 from evenkeel.operators.backtest import BOTH_LEGS, STRATEGY_ONLY, equity_drawdowns, with_log_equity
 from evenkeel.operators.hot_groups import top_of_group
-from evenkeel.operators.rolling import rolling_summary
+from evenkeel.operators.rolling import falls, moments, with_rolling
 
 QUARTER = 63
 
@@ -112,37 +112,20 @@ def regime_performance(days: DataFrame, regimes: int = 5) -> DataFrame:
     )
 
 
-def _join_stretches(earlier: Column, later: Column) -> Column:
-    """The highest and lowest log equity of two adjacent stretches, and the worst fall in them."""
-    return F.struct(
-        F.greatest(earlier.high, later.high).alias("high"),
-        F.least(earlier.low, later.low).alias("low"),
-        F.least(earlier.fall, later.fall, later.low - earlier.high).alias("fall"),
-    )
-
-
 def rolling_performance(days: DataFrame, window: int = QUARTER) -> DataFrame:
     """The strategy's volatility, Sharpe ratio and worst drawdown over its last `window` days."""
     require_at_least(2, window=window)
-    frame = by_date(RUN).rowsBetween(1 - window, 0)
-    rolled = days.dropna(subset="strat_log_return").select(
-        *RUN,
-        "date",
-        position(RUN).alias("position"),
-        F.sum("strat_log_return").over(so_far(RUN)).alias("level"),
-        F.avg("strat_log_return").over(frame).alias("mean"),
-        annualize(F.stddev_samp("strat_log_return").over(frame)).alias("vol"),
-    )
-    level = F.col("level")
-    one_day = F.struct(level.alias("high"), level.alias("low"), F.lit(0.0).alias("fall"))
-    rolled = rolled.withColumn("stretch", one_day)
-    rolled = rolling_summary(rolled, by_date(RUN), window, "stretch", _join_stretches)
-    return rolled.where(F.col("position") >= window - 1).select(
+    curve = with_log_equity(days.dropna(subset="strat_log_return"), RUN, STRATEGY_ONLY)
+    summaries = moments("strat_log_return"), falls("log_equity")
+    rolled = with_rolling(curve, by_date(RUN), [window], *summaries)
+    mean, scatter, fall = (F.col(f"{figure}_{window}") for figure in ("mean", "scatter", "fall"))
+    vol = annualize(F.sqrt(scatter / (window - 1)))
+    return rolled.where(mean.isNotNull()).select(
         "run_id",
         "date",
-        "vol",
-        F.try_divide(F.col("mean") * TRADING_DAYS, "vol").alias("sharpe"),
-        simple_return("stretch.fall").alias("max_drawdown"),
+        vol.alias("vol"),
+        F.try_divide(mean * TRADING_DAYS, vol).alias("sharpe"),
+        simple_return(fall).alias("max_drawdown"),
     )
 
 

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.defaults import TARGET_VOL, WEIGHT_CLIP
@@ -17,9 +17,9 @@ METRICS = {
 }
 
 
-def latest_run_id(runs: DataFrame) -> int | None:
-    """The highest run id. As a literal in a filter, it lets scans skip the other runs' files."""
-    return runs.agg(F.max("run_id")).first()[0]
+def latest_run_id(runs: DataFrame) -> Column:
+    """The highest run id as a scalar subquery; null if there is no run."""
+    return runs.agg(F.max("run_id")).scalar()
 
 
 def latest_run(runs: DataFrame) -> DataFrame:
@@ -39,13 +39,13 @@ def select_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return rows.join(runs.select("run_id"), "run_id", "left_semi")
 
 
-def assign_run_ids(candidates: DataFrame, order: str, above: int | None) -> DataFrame:
-    """Add a `run_id` that rises with the unique column `order` and exceeds `above`.
+def assign_run_ids(candidates: DataFrame, order: str, known: DataFrame) -> DataFrame:
+    """Add a `run_id` that rises with the unique column `order` and exceeds those in `known`.
 
     The sort is spread over tasks, which leaves gaps between their ids. Write the result before
     using it twice: another evaluation may put the gaps elsewhere.
     """
-    run_id = F.monotonically_increasing_id() + ((above or 0) + 1)
+    run_id = F.monotonically_increasing_id() + F.coalesce(latest_run_id(known), F.lit(0)) + 1
     return candidates.orderBy(order).withColumn("run_id", run_id)
 
 

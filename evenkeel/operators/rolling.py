@@ -1,45 +1,126 @@
-"""Summaries over long rolling windows.
+"""Summaries over rolling windows, at a cost that barely grows with the window.
 
 Spark recomputes a sliding frame for every row, which costs the window's length per row, and
-differences of running sums lose precision after a large value. Here a few rows are summarized
-first, then a few of those summaries, and so on, for a cost that grows with the length's logarithm.
+differences of running sums lose precision after one large value. Here a window is stitched from a
+few shorter ones instead, fetched with `lag`: 252 rows are 4 x 63, those are 3 x 21, and so on down
+to single rows. All steps share one shuffle and one sort.
 """
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-Merge = Callable[[Column, Column], Column]
+Figures = dict[str, Column]
 
-_FAN_IN = 8
+_MAX_SINGLE_ROWS = 7
 
 
-def rolling_summary(
-    rows: DataFrame, order: WindowSpec, window: int, column: str, merge: Merge
+class Summary(NamedTuple):
+    """How to summarize a column: for one value, and for adjacent stretches with their lengths."""
+
+    column: str
+    of_value: Callable[[Column], Figures]
+    of_stretches: Callable[[list[Figures], list[int]], Figures]
+
+
+def moments(column: str) -> Summary:
+    """`mean`, and `scatter`: the sum of squared deviations from it.
+
+    Both are null if any value is. Equal values have a scatter of exactly 0.
+    """
+
+    def of_stretches(stretches: list[Figures], lengths: list[int]) -> Figures:
+        origin = stretches[0]["mean"]
+        offsets = [(s["mean"] - origin, length) for s, length in zip(stretches[1:], lengths[1:])]
+        shift = _total([offset * length for offset, length in offsets]) / sum(lengths)
+        between = _total([offset * offset * length for offset, length in offsets])
+        within = [stretch["scatter"] for stretch in stretches if "scatter" in stretch]
+        scatter = _total([between - shift * shift * sum(lengths), *within])
+        return {"mean": origin + shift, "scatter": scatter}
+
+    return Summary(column, lambda value: {"mean": value}, of_stretches)
+
+
+def totals(column: str) -> Summary:
+    """`total`, which is null if any value is."""
+    return Summary(
+        column,
+        lambda value: {"total": value},
+        lambda stretches, _: {"total": _total([stretch["total"] for stretch in stretches])},
+    )
+
+
+def falls(column: str) -> Summary:
+    """`high` and `low`, and `fall`: the deepest drop from a value to a later one, zero or less."""
+
+    def of_stretches(stretches: list[Figures], _: list[int]) -> Figures:
+        high, drops = stretches[0]["high"], [s["fall"] for s in stretches if "fall" in s]
+        for stretch in stretches[1:]:
+            drops.append(stretch["low"] - high)
+            high = F.greatest(high, stretch["high"])
+        low = F.least(*[stretch["low"] for stretch in stretches])
+        return {"high": high, "low": low, "fall": F.least(F.lit(0.0), *drops)}
+
+    return Summary(column, lambda value: {"high": value, "low": value}, of_stretches)
+
+
+def with_rolling(
+    rows: DataFrame, order: WindowSpec, windows: Sequence[int], *summaries: Summary
 ) -> DataFrame:
-    """Replace `column`, a summary of one row, with the summary of the last `window` rows.
+    """Add `<figure>_<window>` for each summary and window, over the rows ending with each row.
 
-    `merge(earlier, later)` joins the summaries of two adjacent stretches and must be associative.
-    Where a window reaches back beyond the first row, it is given nulls.
+    Windows have at least two rows. Before the start of a series, values count as null.
     """
-    digits = []
-    while window:
-        window, digit = divmod(window, _FAN_IN)
-        digits.insert(0, digit)
-    rows, covered = rows.withColumn("_single", F.col(column)), 0
-    for extra in digits:
-        stretches = [(column, i * covered) for i in range(_FAN_IN) if covered]
-        stretches += [("_single", covered * _FAN_IN + i) for i in range(extra)]
-        covered = covered * _FAN_IN + extra
-        lagged = {f"_back_{back}": F.lag(name, back).over(order) for name, back in stretches}
-        merged = _merge_all([F.col(name) for name in reversed(lagged)], merge)
-        rows = rows.withColumns(lagged).withColumn(column, merged).drop(*lagged)
-    return rows.drop("_single")
-
-
-def _merge_all(stretches: list[Column], merge: Merge) -> Column:
-    if len(stretches) == 1:
-        return stretches[0]
-    half = len(stretches) // 2
-    return merge(_merge_all(stretches[:half], merge), _merge_all(stretches[half:], merge))
+    kept, figure_names = list(rows.columns), {}
+    for sizes in _stages(windows):
+        lagged, stitched = {}, {}
+
+        def back(name: str, distance: int) -> Column:
+            if not distance:
+                return F.col(name)
+            lagged[f"{name}_back_{distance}"] = F.lag(name, distance).over(order)
+            return F.col(f"{name}_back_{distance}")
+
+        def stretch(summary: Summary, length: int, distance: int) -> Figures:
+            if length == 1:
+                return summary.of_value(back(summary.column, distance))
+            return {name: back(f"{name}_{length}", distance) for name in figure_names[summary]}
+
+        for size in sizes:
+            lengths = _split(size)
+            for summary in summaries:
+                parts = [stretch(summary, n, sum(lengths[i + 1 :])) for i, n in enumerate(lengths)]
+                figures = summary.of_stretches(parts, lengths)
+                figure_names[summary] = list(figures)
+                stitched |= {f"{name}_{size}": value for name, value in figures.items()}
+                kept += [f"{name}_{size}" for name in figures if size in windows]
+        rows = rows.withColumns(lagged).withColumns(stitched)
+    return rows.drop(*[name for name in rows.columns if name not in kept])
+
+
+def _total(terms: list[Column]) -> Column:
+    return reduce(operator.add, terms)
+
+
+def _split(size: int) -> list[int]:
+    """The lengths of the stretches that a window is stitched from, earliest first."""
+    if size <= _MAX_SINGLE_ROWS:
+        return [1] * size
+    count = min((4, 3, 2), key=lambda count: size % count)
+    return [1] * (size % count) + [size // count] * count
+
+
+def _stages(windows: Sequence[int]) -> list[list[int]]:
+    """All sizes that the windows need, grouped so that each group builds on the one before it."""
+    stages: dict[int, set[int]] = {}
+    for size in windows:
+        chain = [size]
+        while (part := _split(chain[0])[-1]) > 1:
+            chain.insert(0, part)
+        for stage, needed in enumerate(chain):
+            stages.setdefault(stage, set()).add(needed)
+    return [sorted(sizes) for sizes in stages.values()]

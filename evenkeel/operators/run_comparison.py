@@ -1,13 +1,17 @@
 """Runs of one ticker against each other, without ever pairing all of them."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numeric import finite
-from evenkeel.functions.series import RUN, TICKER, in_date_order
+from evenkeel.functions.series import RUN, TICKER
 from evenkeel.operators.hot_groups import with_group_totals, with_previous
 from evenkeel.sources.tables import PARAMETERS
 
+_HALVES = ("first_half", "second_half")
+
 
 def compare_runs(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
     """How far each run's forecasts lie from those of its ticker's previous run, on shared dates."""
@@ -28,22 +32,20 @@ def compare_runs(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
 def duplicate_runs(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The registered runs whose forecasts equal another's, with the first run of their group.
 
-    Each run is reduced to the SHA-256 digest of its rows in date order, and runs are grouped by it.
+    Each run is reduced to a 128-bit fingerprint of its rows that does not depend on their order,
+    so it is summed up while the table is scanned, and only one row per run is shuffled.
     """
-    # Adding zero turns -0.0 into 0.0, which is the same number but prints differently.
-    numbers = {name: finite(name) + 0.0 for name in ("forecasted_vol", *PARAMETERS, "persistence")}
-    content = in_date_order(*numbers, "refit_day").cast("string")
-    digests = (
-        forecasts.withColumns(numbers)
-        .groupBy(*RUN)
-        .agg(F.count("*").alias("n_forecasts"), F.sha2(content, 256).alias("digest"))
-        .join(runs.select(*RUN), RUN, "left_semi")
-    )
+    # Hashing skips nulls, which would let a value pass for its neighbour; NaN stands in for them.
+    numbers = ("forecasted_vol", *PARAMETERS, "persistence")
+    row = [F.col("date"), *[F.coalesce(finite(name), F.lit(math.nan)) for name in numbers]]
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), *row, "refit_day")).alias(half) for half in _HALVES]
+    fingerprints = forecasts.groupBy(*RUN).agg(F.count("*").alias("n_forecasts"), *halves)
     groups = with_group_totals(
-        digests,
-        ["ticker", "digest", "n_forecasts"],
+        fingerprints.join(runs.select(*RUN), RUN),
+        ["ticker", "n_forecasts", *_HALVES],
         ["run_id"],
         first_run_id=(F.min, "run_id"),
         n_copies=(F.sum, F.lit(1)),
     )
-    return groups.where(F.col("n_copies") > 1).select(*RUN, "first_run_id", "n_copies", "n_forecasts")
+    copies = groups.where(F.col("n_copies") > 1)
+    return copies.select(*RUN, "first_run_id", "n_copies", "n_forecasts")

@@ -7,7 +7,8 @@ from evenkeel.execution import spread
 from evenkeel.functions.finance import annualize, sharpe_ratio
 from evenkeel.functions.numeric import finite
 from evenkeel.functions.series import in_date_order
-from evenkeel.kernels import batches
+from evenkeel.kernels.arrow import each_batch
+from evenkeel.kernels.strategy import sharpe_gain_bounds
 from evenkeel.operators.backtest import BOTH_LEGS
 
 
@@ -35,8 +36,8 @@ def sharpe_gain_interval(
         )
         .where((F.col("n_days") >= min_days) & F.col("sharpe_gain").isNotNull())
     )
-    compute = batches.each_batch(
-        batches.sharpe_gain_bounds,
+    compute = each_batch(
+        sharpe_gain_bounds,
         block_days=block_days,
         resamples=resamples,
         levels=[(1 - confidence) / 2, (1 + confidence) / 2],

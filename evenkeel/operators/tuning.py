@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from evenkeel.defaults import REPORT_DECIMALS, TARGET_VOL, TRADING_DAYS
 from evenkeel.functions.finance import (
     annualize,
+    calmar_ratio,
     sharpe_ratio,
     simple_return,
     strategy_log_return,
     target_weight,
 )
+from evenkeel.functions.numeric import finite
 from evenkeel.functions.series import RUN, by_date
-from evenkeel.operators.backtest import STRATEGY_ONLY, positions, score, strategy_returns
+from evenkeel.kernels import strategy
+from evenkeel.operators.backtest import positions, strategy_returns
 from evenkeel.operators.hot_groups import salt
-from evenkeel.sources.tables import SIZING
+from evenkeel.sources.tables import SIZING, ddl
 
 SETTINGS_PER_PAGE = 64
 LOWEST_TARGET, HIGHEST_TARGET = 0.01, 1.0
@@ -41,19 +44,28 @@ def _trials(runs: DataFrame, grid: DataFrame) -> DataFrame:
     return wanted.join(pages, "page").select(*RUN, F.inline("settings"))
 
 
-def _trial_days(days: DataFrame, trials: DataFrame) -> DataFrame:
-    """Each day's `strat_log_return` per setting. Days multiply only once they lie with their run."""
-    tried = days.drop("weight_clip").join(trials, RUN)
-    return tried.withColumn("strat_log_return", strategy_log_return(target_weight("signal")))
-
-
 def sizing_sweep(
     runs: DataFrame, forecasts: DataFrame, prices: DataFrame, grid: DataFrame
 ) -> DataFrame:
-    """The strategy's scores for every run under every target and cap of the grid."""
+    """The strategy's scores for every run under every target and cap of the grid.
+
+    The drawdown needs days in order, and windows would sort every day again for each setting. So
+    a run's days, already in one place, are tried under all settings at once as a matrix.
+    """
+    days = _sizing_days(runs, forecasts, prices).drop("weight_clip")
     trials = _trials(runs, grid)
-    scores = score(_trial_days(_sizing_days(runs, forecasts, prices), trials), _TRIAL, STRATEGY_ONLY)
-    return trials.select(*_TRIAL).join(scores, _TRIAL, "left").fillna(0, subset="n_days")
+    added = {"n_days": "bigint", "mean": "double", "deviation": "double", "fall": "double"}
+    walked = days.groupBy(*RUN).cogroup(trials.toDF(*trials.columns).groupBy(*RUN))
+    paths = walked.applyInArrow(strategy.try_settings, ddl(dict(trials.dtypes) | added))
+    yearly, worst = simple_return(F.col("mean") * TRADING_DAYS), simple_return("fall")
+    return paths.select(
+        *_TRIAL,
+        "n_days",
+        finite(annualize(F.try_divide("mean", "deviation"))).alias("sharpe"),
+        worst.alias("max_drawdown"),
+        yearly.alias("annualized_return"),
+        calmar_ratio(yearly, worst).alias("calmar"),
+    )
 
 
 def sizing_walk_forward(
@@ -64,7 +76,8 @@ def sizing_walk_forward(
     Ratios are compared as reported, and ties go to the lowest setting. The days are read once:
     each year is reduced to its moments, and earlier years' moments are pooled.
     """
-    days = _trial_days(_sizing_days(runs, forecasts, prices), _trials(runs, grid))
+    tried = _sizing_days(runs, forecasts, prices).drop("weight_clip").join(_trials(runs, grid), RUN)
+    days = tried.withColumn("strat_log_return", strategy_log_return(target_weight("signal")))
     returns = F.col("strat_log_return")
     years = days.groupBy(*_TRIAL, F.year("date").alias("year")).agg(
         F.count("*").alias("n_days"),

@@ -10,7 +10,8 @@ from evenkeel.defaults import BASELINE_WINDOW, TRADING_DAYS
 from evenkeel.execution import spread
 from evenkeel.functions.finance import rolling_volatility, squared_error
 from evenkeel.functions.numeric import correlation, finite
-from evenkeel.functions.series import TICKER, TICKER_DAY, by_date, position, so_far
+from evenkeel.functions.series import TICKER, TICKER_DAY, by_date
+from evenkeel.operators.rolling import moments, with_rolling
 
 SWEPT_WINDOWS = (5, 10, 21, 63, 126, 252)
 
@@ -112,20 +113,20 @@ def baseline_window_sweep(
     shorter window.
     """
     require_at_least(2, window=min(windows))
+    in_order = by_date(TICKER)
+    days = spread(daily_returns(prices), "ticker")
+    # Each row stands for the day after it, whose return its windows have not seen.
+    days = days.withColumns({"seen": F.col("log_return"), "log_return": F.lead("log_return").over(in_order)})
     variances = [
         F.struct(
-            F.lit(size).alias("window_size"),
-            F.var_samp("log_return").over(by_date(TICKER).rowsBetween(-size, -1)).alias("variance"),
+            F.lit(size).alias("window_size"), (F.col(f"scatter_{size}") / (size - 1)).alias("variance")
         )
-        for size in windows
+        for size in sorted(set(windows))
     ]
-    days = spread(daily_returns(prices), "ticker").withColumn("position", position(TICKER))
-    last_missing = F.max(F.when(F.col("log_return").isNull(), F.col("position")))
-    unbroken = F.col("position") - F.coalesce(last_missing.over(so_far(TICKER)), F.lit(-1))
     scores = (
-        days.withColumns({"unbroken": unbroken, "variances": F.array(*variances)})
-        .where(F.col("unbroken") > max(windows))
-        .select("ticker", "log_return", F.inline("variances"))
+        with_rolling(days, in_order, windows, moments("seen"))
+        .dropna(subset=["log_return", f"mean_{max(windows)}"])
+        .select("ticker", "log_return", F.inline(F.array(*variances)))
         .groupBy("ticker", "window_size")
         .agg(
             F.count("*").alias("n_days"),

@@ -3,7 +3,7 @@
 Fits do not depend on each other, so the work is split along time as well as by series. Spark
 numbers the returns, marks the refit days and cuts each series into blocks that start on a refit
 day and bring their own history. Tasks then fit the windows of many blocks at once. A return is
-copied about `1 + window / block_days` times, and no result depends on the block size.
+copied to a few blocks instead of to every window, and no result depends on the block size.
 """
 
 from collections.abc import Sequence
@@ -17,12 +17,13 @@ from evenkeel.execution import spread
 from evenkeel.functions.finance import quasi_likelihood
 from evenkeel.functions.numeric import finite, nullify_non_finite
 from evenkeel.functions.series import RUN, TICKER, before, by_date, in_date_order, position, so_far
-from evenkeel.kernels import batches
-from evenkeel.operators.rolling import rolling_summary
+from evenkeel.kernels import fitting
+from evenkeel.kernels.arrow import each_batch
+from evenkeel.operators.rolling import totals, with_rolling
 from evenkeel.operators.volatility import daily_returns, usable_returns
 from evenkeel.sources.tables import PARAMETERS, ddl
 
-BLOCK_DAYS = 256
+BLOCK_FITS = 256
 SEARCHED_WINDOWS = (252, 504, 756)
 SEARCH_REFIT_EVERY = 21
 
@@ -71,6 +72,7 @@ def training_windows(
     prices: DataFrame, window: int = TRAINING_WINDOW, refit_every: int = REFIT_EVERY
 ) -> DataFrame:
     """Every forecast day's window and the date of the fit it uses, without fitting anything."""
+    require_at_least(2, window=window)
     schedule = refit_schedule(prices, window, refit_every)
     yesterday = F.lag("log_return").over(by_date(TICKER))
     laid_out = schedule.withColumns(
@@ -78,31 +80,31 @@ def training_windows(
             "window_start": F.lag("date", window).over(by_date(TICKER)),
             "window_end": F.lag("date").over(by_date(TICKER)),
             "fit_date": F.max(F.when(F.col("refit_day"), F.col("date"))).over(so_far(TICKER)),
-            "squares": yesterday * yesterday,
+            "square": yesterday * yesterday,
         }
     )
-    summed = rolling_summary(laid_out, by_date(TICKER), window, "squares", lambda a, b: a + b)
+    summed = with_rolling(laid_out, by_date(TICKER), [window], totals("square"))
     return summed.where(F.col("step") >= 0).select(
         "ticker",
         "date",
         "step",
         "window_start",
         "window_end",
-        (F.col("squares") / window).alias("mean_square"),
+        (F.col(f"total_{window}") / window).alias("mean_square"),
         "refit_day",
         "fit_date",
     )
 
 
 def _forecast(
-    schedule: DataFrame, series: Sequence[str], trading_days: int, block_days: int
+    schedule: DataFrame, series: Sequence[str], trading_days: int, block_fits: int
 ) -> DataFrame:
     """Fit and forecast the rows of a schedule from `first_step` on; earlier rows are history.
 
     Besides a refit schedule's columns, each series states its `window_size`, `refit_every` and
     `first_step`, and the omega, alpha and beta that hold until its first refit day.
     """
-    span = F.col("refit_every") * F.ceil(block_days / F.col("refit_every"))
+    span = F.col("refit_every").cast("bigint") * block_fits
     last_served = F.col("step").cast("bigint") + F.col("window_size")
     served = F.sequence(F.floor(F.greatest("step", "first_step") / span), F.floor(last_served / span))
     blocks = (
@@ -121,7 +123,7 @@ def _forecast(
         "converged": "boolean",
         "variance": "double",
     }
-    compute = batches.each_batch(batches.forecast_blocks, series=list(series))
+    compute = each_batch(fitting.forecast_blocks, series=list(series))
     return with_forecast(spread(blocks).mapInArrow(compute, ddl(columns)), trading_days)
 
 
@@ -136,7 +138,7 @@ def walk_forward_garch(
     window: int = TRAINING_WINDOW,
     refit_every: int = REFIT_EVERY,
     trading_days: int = TRADING_DAYS,
-    block_days: int = BLOCK_DAYS,
+    block_fits: int = BLOCK_FITS,
     strict: bool = False,
 ) -> DataFrame:
     """A one-day-ahead forecast for every return that has `window` returns before it.
@@ -150,7 +152,7 @@ def walk_forward_garch(
     if strict and (short := history_check(prices, window).where(~F.col("enough")).first()):
         raise ValueError(f"{short.ticker} has {short.n_returns} returns but needs over {window}.")
     schedule = _from_scratch(schedule, F.lit(window), refit_every)
-    return _forecast(schedule, TICKER, trading_days, block_days)
+    return _forecast(schedule, TICKER, trading_days, block_fits)
 
 
 def window_search(
@@ -165,7 +167,7 @@ def window_search(
     require_at_least(1, window=min(windows))
     schedule = refit_schedule(prices, max(windows), refit_every)
     candidates = _from_scratch(schedule, F.explode(F.lit(sorted(set(windows)))), refit_every)
-    forecasts = _forecast(candidates, ["ticker", "window_size"], 1, BLOCK_DAYS)
+    forecasts = _forecast(candidates, ["ticker", "window_size"], 1, BLOCK_FITS)
     loss = quasi_likelihood(F.col("forecasted_vol") * F.col("forecasted_vol"))
     scores = forecasts.groupBy("ticker", "window_size").agg(
         F.count("omega").alias("n_days"), finite(F.avg(loss)).alias("qlike")
@@ -180,7 +182,7 @@ def continue_runs(
     forecasts: DataFrame,
     prices: DataFrame,
     trading_days: int = TRADING_DAYS,
-    block_days: int = BLOCK_DAYS,
+    block_fits: int = BLOCK_FITS,
 ) -> DataFrame:
     """Forecasts for the returns after each run's last one. `runs` has one run per ticker.
 
@@ -208,4 +210,4 @@ def continue_runs(
     fitted = (F.max(fittable).over(before(TICKER)) >= cycle_start).eqNullSafe(True)
     inherited = has_parameters() & (cycle_start < F.col("first_step"))
     schedule = days.withColumn("refit_day", ~(fitted | inherited))
-    return _forecast(schedule, RUN, trading_days, block_days)
+    return _forecast(schedule, RUN, trading_days, block_fits)

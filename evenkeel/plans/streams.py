@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.execution import work_folder
 from evenkeel.jobs.end_to_end import scores_by_file
 from evenkeel.operators.backtest import strategy_figures
 from evenkeel.plans.inputs import trial_store
@@ -64,7 +63,7 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for moves beyond three forecast deviations, from arriving prices and forecasts."""
-    output = work_folder(spark, "alerts")
+    location = trial_store(spark, data_dir)
     prices, forecasts = PRICES.read_stream(spark, data_dir), FORECASTS.read_stream(spark, data_dir)
-    runs.stream_forecast_breaches(prices, forecasts, output).awaitTermination()
-    return runs.BREACHES.read(spark, output)
+    runs.stream_forecast_breaches(prices, forecasts, location).awaitTermination()
+    return Store(spark, location).read(runs.BREACHES)

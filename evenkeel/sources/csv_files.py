@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.checks import require_columns
+from evenkeel.execution import session_default
 from evenkeel.functions.numeric import nullify_non_finite
 from evenkeel.sources.deliveries import FORECAST_LAYOUT
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DIALECT = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -42,7 +44,9 @@ def write_csv_per_series(rows: DataFrame, path: str, series: Sequence[str]) -> N
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` or `write_csv_per_series` wrote."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    # Left alone, Spark lists thousands of small folders with one task each.
+    with session_default(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
+        return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
 
 
 def read_returns_csv(spark: SparkSession, path: str, ticker: str | None = None) -> DataFrame:

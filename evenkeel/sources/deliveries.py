@@ -4,8 +4,7 @@ A file is judged where it lies, from its own row, so accepting or rejecting it a
 no shuffle.
 """
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ def read_delivery(
     """One single-ticker CSV file as a delivery. A forecast file also states its model settings."""
     return spark.read.text(path, wholetext=True).select(
         F.lit(file_id).cast("bigint").alias("file_id"),
-        F.lit(ticker).alias("ticker"),
+        F.lit(ticker).cast("string").alias("ticker"),
         *[F.lit(value).cast("int").alias(name) for name, value in settings.items()],
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("csv_text"),
@@ -47,31 +46,38 @@ def _status(faults: Mapping[str, Column]) -> Column:
 
 
 def _check_by_position(files: DataFrame, layout: Layout, **label_faults: Column) -> DataFrame:
-    def any_malformed(fields: Column) -> Column:
-        checks = [
-            csv_text.is_malformed(csv_text.field(fields, index), kind)
-            for index, kind in enumerate(layout.values())
-        ]
-        return reduce(lambda a, b: a | b, checks)
-
-    records = F.transform(csv_text.data_lines("csv_text"), lambda line: csv_text.fields(line))
-    dates = F.transform("records", lambda fields: csv_text.field(fields, 0))
+    def column(index: int) -> Column:
+        return F.transform("lines", lambda line: csv_text.nth_field(line, index))
+
+    def uncastable(kind: str) -> Callable[[Column], Column]:
+        return lambda text: (text != "") & text.try_cast(kind).isNull()
+
+    # One pattern settles most of a line. It cannot tell if a date exists or a number is in range.
+    odd_lines = F.filter("lines", lambda line: ~csv_text.fits_patterns(line, layout.values()))
+    impossible = F.exists("dates", uncastable("date")) | F.exists(
+        column(list(layout).index("volume")), uncastable("bigint")
+    )
     faults = {
         "no_text": F.col("csv_text").isNull(),
         "bad_ticker": F.col("ticker").isNull() | ticker_too_long(),
         **label_faults,
-        "field_count": F.exists("records", lambda fields: F.size(fields) != len(layout)),
-        "bad_value": F.exists("records", any_malformed),
-        "missing_date": F.exists(dates, lambda date: date.isNull()),
-        "repeated_date": F.size(F.array_distinct(dates)) < F.size("records"),
+        "field_count": F.exists("odd", lambda line: F.size(csv_text.fields(line)) != len(layout)),
+        "bad_value": (F.size("odd") > 0) | impossible,
+        "missing_date": F.array_contains("dates", ""),
+        "repeated_date": F.size(F.array_distinct(F.col("dates").try_cast("array<date>"))) < F.size("dates"),
     }
     header = csv_text.header_names(F.lower(csv_text.header_line("csv_text")))
     verdict = {
-        "n_lines": F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint"),
+        "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"),
         "header_ok": header.eqNullSafe(F.lit(list(layout))),
         "status": _status(faults),
     }
-    return files.withColumn("records", records).withColumns(verdict).drop("records")
+    return (
+        files.withColumn("lines", csv_text.data_lines("csv_text"))
+        .withColumns({"odd": odd_lines, "dates": column(0)})
+        .withColumns(verdict)
+        .drop("lines", "odd", "dates")
+    )
 
 
 def check_price_files(files: DataFrame) -> DataFrame:
@@ -115,16 +121,20 @@ def check_return_files(files: DataFrame) -> DataFrame:
     Such a file names `date` and `log_return` anywhere in its header. Only the returns are checked.
     """
 
-    def bad_return(line: Column) -> Column:
-        text = csv_text.named_field(csv_text.fields(line), "header", "log_return")
-        return csv_text.is_malformed(text, "double")
+    def holds_text(index: Column) -> Column:
+        def malformed(line: Column) -> Column:
+            return csv_text.is_malformed(csv_text.nth_field(line, index), "double")
+
+        return F.exists(csv_text.data_lines("csv_text"), malformed)
 
+    # Passing the index through a one-element array has it worked out per file, not per line.
+    return_index = F.array(csv_text.index_of("header", "log_return"))
     faults = {
         "no_text": F.col("csv_text").isNull(),
         "no_header": F.col("header").isNull(),
         "no_date_column": ~F.array_contains("header", "date"),
         "no_log_return_column": ~F.array_contains("header", "log_return"),
-        "bad_value": F.exists(csv_text.data_lines("csv_text"), bad_return),
+        "bad_value": F.exists(return_index, holds_text),
     }
     header = csv_text.header_names(csv_text.header_line("csv_text"))
     return files.withColumn("header", header).withColumn("status", _status(faults))
@@ -137,7 +147,8 @@ def rows_by_name(checked: DataFrame) -> DataFrame:
     """
     numbered = F.posexplode(csv_text.data_lines("csv_text")).alias("index", "line")
     lines = accepted(checked).select("file_id", "ticker", "header", numbered)
-    date, log_return = (csv_text.named_field("fields", "header", n) for n in ("date", "log_return"))
+    date = csv_text.field("fields", csv_text.index_of("header", "date"))
+    log_return = csv_text.field("fields", csv_text.index_of("header", "log_return"))
     return lines.withColumn("fields", csv_text.fields("line")).select(
         "file_id",
         (F.col("index") + 1).alias("line_no"),

@@ -48,7 +48,7 @@ def _versions_behind(result: Table) -> Table:
 def _revised_histories(store: Store, versions: Table, arrived: DataFrame) -> DataFrame:
     """Every bar of the tickers in a micro-batch: its `old` and `new` version, and their returns."""
     keyed = nullify_non_finite(arrived.dropna(subset=TICKER_DAY)).withColumn("withdrawn", is_blank())
-    stored = store.read(versions, within=keyed.select("ticker").distinct())
+    stored = store.read(versions, within=keyed.select("ticker"))
     version = F.struct(*_VERSION)
     both = keyed.select(*versions.columns, F.lit(False).alias("stored")).unionByName(
         stored.withColumn("stored", F.lit(True))

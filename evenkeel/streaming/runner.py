@@ -3,20 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from evenkeel.execution import session_default
 from evenkeel.sources.store import Store
 
-
-def writer(rows: DataFrame, location: str, name: str, interval: str | None) -> DataStreamWriter:
-    """A writer that keeps its progress under `location`.
-
-    With an `interval` such as "5 minutes" the stream keeps running. Without one it takes in what
-    has arrived and stops.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = f"{location}/checkpoints/{name}"
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+# Spark's default keeps operator state on the heap, which state without a watermark would outgrow.
+_STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def maintain(
@@ -26,12 +20,17 @@ def maintain(
     apply: Callable[[Store, DataFrame], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Call `apply` with the store and each micro-batch.
+    """Call `apply` with the store and each micro-batch, keeping progress beside the store.
 
-    After a stop Spark repeats the last micro-batch, so applying one twice must change nothing.
+    With an `interval` such as "5 minutes" the stream keeps running. Without one it takes in what
+    has arrived and stops. After a failure Spark repeats the last micro-batch, so applying one
+    twice must change nothing.
     """
 
     def on_batch(batch: DataFrame, _: int) -> None:
         apply(Store(batch.sparkSession, location), batch)
 
-    return writer(rows, location, name, interval).outputMode("update").foreachBatch(on_batch).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    with session_default(rows.sparkSession, _STATE_SETTING, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{location}/checkpoints/{name}").start()

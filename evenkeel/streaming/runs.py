@@ -1,7 +1,5 @@
 """Streams that follow runs: their next weights, their scores and the moves they did not foresee."""
 
-import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +8,9 @@ from evenkeel.functions.series import RUN, TICKER_DAY
 from evenkeel.operators import backtest, registry, sizing
 from evenkeel.operators.forecast_accuracy import ALERT_DEVIATIONS, forecast_breaches
 from evenkeel.operators.garch import next_day_forecasts
-from evenkeel.sources.store import Store, upsert
+from evenkeel.sources.store import Store, append, upsert
 from evenkeel.sources.tables import FORECASTS, PRICES, RUNS, Table
-from evenkeel.streaming.runner import maintain, writer
+from evenkeel.streaming.runner import maintain
 
 NEXT_DAY_WEIGHTS = Table(
     "next_day_weights",
@@ -35,21 +33,23 @@ BREACHES = Table(
     "forecast_breaches",
     {"run_id": "bigint", "ticker": "string", "date": "date"}
     | dict.fromkeys(["forecasted_vol", "log_return", "z"], "double"),
-)
-
-_ARRIVED_RETURNS = Table(
-    "arrived_returns", {"ticker": "string", "date": "date", "log_return": "double"}, (*TICKER_DAY,)
-)
-_ARRIVED_FORECASTS = Table(
-    "arrived_forecasts",
-    {"run_id": "bigint", "ticker": "string", "date": "date", "forecasted_vol": "double"},
     (*RUN, "date"),
 )
 
 
-def _with_history(store: Store, history: Table, arrived: DataFrame, touched: DataFrame) -> DataFrame:
-    """The arrived rows, and the earlier rows of the touched series that they do not replace."""
-    earlier = store.read(history, within=touched)
+def _returns_behind(result: Table) -> Table:
+    columns = {"ticker": "string", "date": "date", "log_return": "double"}
+    return Table(f"{result.name}_returns", columns, (*TICKER_DAY,))
+
+
+def _forecasts_behind(result: Table) -> Table:
+    columns = {"run_id": "bigint", "ticker": "string", "date": "date", "forecasted_vol": "double"}
+    return Table(f"{result.name}_forecasts", columns, (*RUN, "date"))
+
+
+def _with_history(store: Store, history: Table, arrived: DataFrame, within: DataFrame) -> DataFrame:
+    """The arrived rows, and those earlier rows `within` some keys that they do not replace."""
+    earlier = store.read(history, within)
     return earlier.join(arrived, list(history.key), "left_anti").unionByName(arrived)
 
 
@@ -61,17 +61,21 @@ def stream_next_day_weights(
     Nothing is fitted. A ticker uses the window, settings and last parameters of its latest run in
     the store, so a new run takes over with the ticker's next return.
     """
+    history = _returns_behind(NEXT_DAY_WEIGHTS)
 
     def refresh(store: Store, batch: DataFrame) -> None:
-        arrived = batch.select(*_ARRIVED_RETURNS.columns)
+        arrived = batch.select(*history.columns)
         tickers = arrived.select("ticker").distinct()
-        runs = registry.latest_per_ticker(store.read(RUNS)).join(tickers, "ticker", "left_semi")
-        returns = _with_history(store, _ARRIVED_RETURNS, arrived, tickers)
-        forecasts = next_day_forecasts(runs, store.read(FORECASTS, runs.select("run_id")), returns)
+        runs = registry.latest_per_ticker(store.read(RUNS))
+        forecasts = next_day_forecasts(
+            runs,
+            registry.select_runs(store.read(FORECASTS), runs),
+            _with_history(store, history, arrived, within=tickers),
+        )
         weights = sizing.target_weights(registry.with_default_sizing(forecasts))
         rows = tickers.join(weights, "ticker", "left").select(*NEXT_DAY_WEIGHTS.columns)
         store.commit(
-            upsert(_ARRIVED_RETURNS, arrived),
+            upsert(history, arrived),
             upsert(NEXT_DAY_WEIGHTS, rows, delete_if=F.col("run_id").isNull()),
         )
 
@@ -85,17 +89,17 @@ def stream_run_metrics(
 
     A late forecast shifts the weights after it, so a touched run is scored from its first day.
     """
+    history = _forecasts_behind(LIVE_SCORES)
 
     def refresh(store: Store, batch: DataFrame) -> None:
-        arrived = batch.select(*_ARRIVED_FORECASTS.columns)
-        touched = arrived.select(*RUN).distinct()
+        arrived = batch.select(*history.columns)
         days = backtest.run_days(
             store.read(RUNS),
-            _with_history(store, _ARRIVED_FORECASTS, arrived, touched),
-            store.read(PRICES, within=touched.select("ticker")),
+            _with_history(store, history, arrived, within=arrived.select("run_id")),
+            store.read(PRICES, within=arrived.select("ticker")),
         )
         scores = backtest.score(days, legs=backtest.STRATEGY_ONLY)
-        store.commit(upsert(_ARRIVED_FORECASTS, arrived), upsert(LIVE_SCORES, scores))
+        store.commit(upsert(history, arrived), upsert(LIVE_SCORES, scores))
 
     return maintain(forecasts, location, LIVE_SCORES.name, refresh, interval)
 
@@ -103,13 +107,32 @@ def stream_run_metrics(
 def stream_forecast_breaches(
     prices: DataFrame,
     forecasts: DataFrame,
-    output: str,
+    location: str,
     deviations: float = ALERT_DEVIATIONS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append an alert to the `forecast_breaches` table in `output` for each move beyond a forecast.
+    """Append an alert to `forecast_breaches` for each move of over so many forecast deviations.
 
-    A price and a forecast meet whichever comes first, so both sides stay in the join's state.
+    A price and a forecast meet whichever comes first, however far apart. A stream-to-stream join
+    would hold both tables in operator state for that; here they wait in Parquet.
     """
-    alerts = forecast_breaches(forecasts, prices, deviations)
-    return writer(alerts, output, BREACHES.name, interval).format("parquet").start(BREACHES.path(output))
+    known_returns, known_forecasts = _returns_behind(BREACHES), _forecasts_behind(BREACHES)
+
+    def alert(store: Store, batch: DataFrame) -> None:
+        new_returns = batch.where(F.col("run_id").isNull()).select(*known_returns.columns)
+        new_forecasts = batch.where(F.col("run_id").isNotNull()).select(*known_forecasts.columns)
+        alerts = forecast_breaches(
+            _with_history(store, known_forecasts, new_forecasts, new_returns.select(*TICKER_DAY)),
+            _with_history(store, known_returns, new_returns, new_forecasts.select(*TICKER_DAY)),
+            deviations,
+        )
+        store.commit(
+            upsert(known_returns, new_returns),
+            upsert(known_forecasts, new_forecasts),
+            append(BREACHES, alerts.join(store.read(BREACHES), list(BREACHES.key), "left_anti")),
+        )
+
+    both = forecasts.select(*known_forecasts.columns).unionByName(
+        prices.select(*known_returns.columns), allowMissingColumns=True
+    )
+    return maintain(both, location, BREACHES.name, alert, interval)

@@ -1,6 +1,10 @@
+import contextlib
+import itertools
+
 import pytest
 
 from evenkeel.session import get_session
+from evenkeel.sources.filesystem import Folder
 from tests.awkward_data import write_awkward_tables
 from tests.support import INPUT_TABLES, add_file, sample_data
 
@@ -39,3 +43,30 @@ def empty_data(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["awkward", "sf0.01"])
 def data_dir(request, awkward_data) -> str:
     return awkward_data if request.param == "awkward" else sample_data(request.param)
+
+
+@pytest.fixture
+def location(tmp_path) -> str:
+    return str(tmp_path / "store")
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A context in which the job is cut off at its nth commit, just before or after it is public."""
+
+    @contextlib.contextmanager
+    def stopping(nth: int, published: bool = False):
+        calls, publish = itertools.count(1), Folder.publish_text
+
+        def publish_or_stop(folder, name, text):
+            stop = next(calls) == nth
+            if published or not stop:
+                publish(folder, name, text)
+            if stop:
+                raise OSError("cut off for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="cut off for the test"):
+            patch.setattr(Folder, "publish_text", publish_or_stop)
+            yield
+
+    return stopping

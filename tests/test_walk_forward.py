@@ -89,7 +89,7 @@ def test_a_return_changes_no_forecast_up_to_its_own_day(spark):
 def test_results_do_not_depend_on_blocks_or_other_tickers(spark):
     own = price_rows("A", garch_returns(150, seed=1))
     others = price_rows("B", garch_returns(300, seed=2)) + price_rows("C", [0.01] * 20)
-    alone = walk_forward_garch(frame(spark, PRICES, own), 100, refit_every=3, block_days=1)
+    alone = walk_forward_garch(frame(spark, PRICES, own), 100, refit_every=3, block_fits=1)
     in_company = walk_forward_garch(frame(spark, PRICES, others + own), 100, refit_every=3)
     assert sorted(alone.collect()) == sorted(in_company.where("ticker = 'A'").collect())
 
@@ -141,8 +141,8 @@ def continued_by_hand(returns, window, refit_every, n_stored, last_day, has_para
     return expected
 
 
-@pytest.mark.parametrize("block_days", [1, 256])
-def test_runs_continue_on_their_own_schedule(spark, block_days):
+@pytest.mark.parametrize("block_fits", [1, 256])
+def test_runs_continue_on_their_own_schedule(spark, block_fits):
     returns = garch_returns(30, seed=6) + [0.0] * 19 + garch_returns(30, seed=7)
     cases = [
         (10, 5, 3, 20, 0.1),
@@ -164,7 +164,7 @@ def test_runs_continue_on_their_own_schedule(spark, block_days):
             for back in range(n_stored)
         ]
     tables = frame(spark, RUNS, runs), frame(spark, FORECASTS, stored), frame(spark, PRICES, prices)
-    added = continue_runs(*tables, block_days=block_days).orderBy("date").collect()
+    added = continue_runs(*tables, block_fits=block_fits).orderBy("date").collect()
 
     for run_id, (window, *schedule, alpha) in enumerate(cases):
         rows = [row for row in added if row.run_id == run_id]
