@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+import csv
 import datetime
 import math
 import os
@@ -66,6 +67,12 @@ def add_file(data_dir: Path, table: Table, rows: Iterable[Mapping] | pa.Table) -
     pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of all headed CSV files in a folder, as text."""
+    parts = sorted(folder.glob("*.csv"))
+    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:

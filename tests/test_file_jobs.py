@@ -1,8 +1,6 @@
 """Jobs that write files: what they leave in the output folder."""
 
-import csv
 import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,16 +10,11 @@ from evenkeel.operators.bars import scan_bars
 from evenkeel.sources import deliveries
 from evenkeel.sources.csv_files import read_returns_csv
 from evenkeel.sources.tables import BAR_DOWNLOADS, DAILY_BARS, FORECASTS, PRICE_FILES, PRICES
-from tests.support import day, frame, garch_returns, price_rows
+from tests.support import csv_rows, day, frame, garch_returns, price_rows
 
 FETCHED = datetime.datetime(2024, 6, 1, tzinfo=datetime.UTC)
 
 
-def csv_rows(folder: Path) -> list[dict]:
-    parts = sorted(folder.glob("*.csv"))
-    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-
-
 def bar_rows(ticker, closes, first_id=0):
     return [
         {"bar_id": first_id + i, "ticker": ticker, "date": day(i), "close": c, "fetched_at": FETCHED}

@@ -12,7 +12,7 @@ from evenkeel.plans.inputs import read_tables, trial_store
 from evenkeel.sources import tables
 from evenkeel.sources.store import Store
 from evenkeel.sources.tables import FORECASTS, PRICES, RUNS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, csv_rows, run_sql
 
 
 @pytest.fixture
@@ -181,7 +181,8 @@ def test_bars_to_evaluation_keeps_finished_steps(spark, given, tmp_path, stop_at
     assert scores.count() > 5
     assert_same_rows(scores.select(*rescored.columns), rescored)
     assert all(row.n_days == row.n_forecasts - 1 for row in scores.collect())
-    assert "FAR-TOO-LONG" in next(tmp_path.rglob("left_out_tickers/*.csv")).read_text()
+    (left_out,) = tmp_path.rglob("left_out_tickers")
+    assert [row["ticker"] for row in csv_rows(left_out)] == ["FAR-TOO-LONG"]
 
     assert study(target_vol=0.2).join(scores, "run_id").isEmpty()
     assert csv_files() == written
