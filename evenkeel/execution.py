@@ -15,6 +15,8 @@ from evenkeel.sources.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_KEYS = 1_000_000
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def _work_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -52,16 +54,6 @@ def frozen(frame: DataFrame) -> Iterator[DataFrame]:
         Folder(frame.sparkSession, path).remove()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Compute `frame` once and keep it for the block. Lost partitions are rebuilt from lineage."""
-    try:
-        frame.persist().select().write.format("noop").mode("overwrite").save()
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 @contextmanager
 def session_default(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Give a session setting a value for the block, unless the session has chosen one itself."""
@@ -75,6 +67,19 @@ def session_default(spark: SparkSession, name: str, value: object) -> Iterator[N
             spark.conf.unset(name)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute `frame` once and keep it for the block. Lost partitions are rebuilt from lineage."""
+    # Otherwise the cache keeps every shuffle partition, and its writers make a file of each.
+    with session_default(frame.sparkSession, _COALESCE_CACHES, True):
+        frame.persist()
+    try:
+        frame.select().write.format("noop").mode("overwrite").save()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, and raise the first failure after all end."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Series compress well and cost much per byte, so small partitions are still worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The steps of a job share most of their generated code; the default cache holds 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
