@@ -10,37 +10,53 @@ from evenkeel.kernels.garch import fit, misfit, misfit_derivatives, next_varianc
 
 PARAMETER_NAMES = ("omega", "alpha", "beta")
 
+# Of the fits within so many days, only the first searches from scratch.
+SEQUENCE_DAYS = 8
+
+
+def _squares(returns: pa.Array) -> np.ndarray:
+    """Squared returns for fitting. Absurd ones are kept within what a float can add up."""
+    squares = numbers(returns) ** 2
+    return np.where(numbers(returns) == 0, 0.0, squares.clip(1e-290, 1e290))
+
 
 def _stored_parameters(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([numbers(rows[name]) for name in PARAMETER_NAMES])
 
 
-def _unit_windows(squares: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
-    """The windows that are not all zero, in groups: their rows, mean squares and scaled days."""
-    for size in np.unique(sizes):
-        view = np.lib.stride_tricks.sliding_window_view(squares, size)
-        same_size = np.flatnonzero(sizes == size)
-        for rows in chunks(same_size, size):
-            windows = view[ends[rows] - size]
-            scale = windows.mean(axis=1)
-            usable = (scale > 0) & np.isfinite(scale)
-            if usable.any():
-                windows /= scale[:, None]
-                yield rows[usable], scale[usable], (windows if usable.all() else windows[usable]).T
+def _unit_windows(squares: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows `squares[end - size:end]` side by side, divided by their means, and the means."""
+    windows = np.lib.stride_tricks.sliding_window_view(squares, size)[ends - size]
+    scale = windows.mean(axis=1)
+    windows /= scale[:, None]
+    return windows.T, scale
 
 
-def _fit_windows(squares: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> tuple:
+def _fit_windows(
+    squares: np.ndarray, ends: np.ndarray, sizes: np.ndarray, sequences: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's parameters, NaN if it is all zero, and whether its fit converged.
+
+    Neighbours with the same number in `sequences` overlap almost wholly and are fitted together.
+    """
     parameters, converged = np.full((len(ends), 3), np.nan), np.zeros(len(ends), bool)
-    for rows, scale, windows in _unit_windows(squares, ends, sizes):
-        parameters[rows], converged[rows] = fit(windows)
-        parameters[rows, 0] *= scale
+    moves = np.concatenate([[0], np.cumsum(squares > 0)])
+    fittable = moves[ends] > moves[ends - sizes]
+    for size in np.unique(sizes[fittable]):
+        candidates = np.flatnonzero(fittable & (sizes == size))
+        distinct, counts = np.unique(sequences[candidates], return_counts=True)
+        for chosen in chunks(distinct, size * counts.max()):
+            rows = candidates[np.isin(sequences[candidates], chosen)]
+            windows, scale = _unit_windows(squares, ends[rows], size)
+            parameters[rows], converged[rows] = fit(windows, np.diff(sequences[rows], prepend=-1) == 0)
+            parameters[rows, 0] *= scale
     return parameters, converged
 
 
 def forecast_blocks(batch: pa.RecordBatch, series: list[str]) -> dict:
     """One row per forecast day of each block. A block's `days` begin with one whole window."""
     days, block_ends, lengths = unnest(batch["days"])
-    squares = numbers(days.field("log_return")) ** 2
+    squares = _squares(days.field("log_return"))
     window_sizes = numbers(batch["window_size"])
     first_forecast = block_ends - lengths + window_sizes
     ends = np.flatnonzero(np.arange(len(days)) >= first_forecast.repeat(lengths))
@@ -49,7 +65,9 @@ def forecast_blocks(batch: pa.RecordBatch, series: list[str]) -> dict:
 
     refit = numbers(forecast_days.field("refit_day"))
     parameters, converged = _stored_parameters(batch)[block], np.zeros(len(ends), bool)
-    parameters[refit], converged[refit] = _fit_windows(squares, ends[refit], sizes[refit])
+    sequences = ends - (ends - first_forecast[block]) % SEQUENCE_DAYS
+    fits = _fit_windows(squares, ends[refit], sizes[refit], sequences[refit])
+    parameters[refit], converged[refit] = fits
     sets_parameters = refit | (ends == first_forecast[block])
     parameters = parameters[np.maximum.accumulate(np.arange(len(ends)) * sets_parameters)]
     return {
@@ -61,16 +79,14 @@ def forecast_blocks(batch: pa.RecordBatch, series: list[str]) -> dict:
     }
 
 
-def fit_histories(batch: pa.RecordBatch) -> dict:
-    """One fit and one next-day variance on each row's `returns`."""
+def fit_histories(batch: pa.RecordBatch, window: int) -> dict:
+    """One fit and one next-day variance on each row's `returns`, of which there are `window`."""
     returns, ends, sizes = unnest(batch["returns"])
-    squares = numbers(returns) ** 2
-    parameters, converged = _fit_windows(squares, ends, sizes)
-    log_likelihood = np.full(len(ends), np.nan)
-    for rows, scale, windows in _unit_windows(squares, ends, sizes):
-        omega, alpha, beta = parameters[rows].T
-        unit_misfit = misfit(windows, omega / scale, alpha, beta)
-        log_likelihood[rows] = -unit_misfit - len(windows) / 2 * np.log(2 * np.pi * scale)
+    squares = _squares(returns)
+    parameters, converged = _fit_windows(squares, ends, sizes, sequences=ends)
+    (omega, alpha, beta), (windows, scale) = parameters.T, _unit_windows(squares, ends, window)
+    unit_misfit = misfit(windows, omega / scale, alpha, beta)
+    log_likelihood = -unit_misfit - window / 2 * np.log(2 * np.pi * scale)
     return {
         "ticker": batch["ticker"],
         "as_of": batch["as_of"],
@@ -108,7 +124,7 @@ def _padded_histories(batch: pa.RecordBatch) -> Iterator[tuple]:
     leaves the variance at its starting value and adds a constant 1/2 to the misfit.
     """
     returns, ends, lengths = unnest(batch["returns"])
-    squares = numbers(returns) ** 2
+    squares = _squares(returns)
     scales = np.add.reduceat(squares, ends - lengths) / lengths
     for rows in chunks(np.argsort(lengths), lengths.max()):
         days_back = np.arange(lengths[rows].max(), 0, -1)[:, None]

@@ -16,6 +16,7 @@ from evenkeel.kernels.newton import minimize
 
 _LOWER, _UPPER = np.array([1e-12, 0.0, 0.0]), np.array([10.0, 1.0, 1.0])
 _TOLERANCE = 2e-4
+_KURTOSIS_JUMP = 0.05
 
 # Where searches may start: for each beta, from short memory to long, three values of alpha.
 _GRID = {
@@ -32,7 +33,7 @@ _GRID_BETAS, _GRID_ALPHAS = np.array(list(_GRID)), np.array(list(_GRID.values())
 _REMOTE_STARTS = np.array([(0.10, 0.0), (0.665, 0.30), (0.028, 0.72), (0.0015, 0.998)])
 
 # So many days of so many windows are worked on at a time, to stay in the processor's cache.
-_TILE_DAYS, _TILE_WINDOWS = 14, 1200
+_TILE_DAYS, _TILE_WINDOWS = 21, 900
 _DAYS_PER_LOGARITHM = 8
 
 
@@ -145,16 +146,15 @@ def _grid_misfit(windows: np.ndarray) -> np.ndarray:
     return total / 2
 
 
-def _starts(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One or more starting points per window, and the window that each belongs to.
+def _grid_starts(windows: np.ndarray, kurtosis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One or more starting points per window: the window that each belongs to, and the points.
 
     The likelihood can have several peaks, mostly at different lengths of memory. So a search
     starts from every beta of the grid that beats its neighbours and is not far behind the best.
     Differences in misfit are judged against the window's kurtosis, which their noise grows with.
     """
     grid = np.concatenate([_grid_misfit(windows[:, tile]) for tile in _tiles(windows.shape[1])], 2)
-    profile, kurtosis = grid.min(axis=1), (windows * windows).mean(axis=0, dtype=float)
-    best = profile.min(axis=0)
+    profile, best = grid.min(axis=1), grid.min(axis=(0, 1))
     fenced = np.pad(profile, [(1, 1), (0, 0)], constant_values=np.inf)
     peaks = (profile <= fenced[:-2]) & (profile < fenced[2:]) & (profile <= best + kurtosis)
     level, owner = np.nonzero(peaks)
@@ -163,19 +163,46 @@ def _starts(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     unexplained = np.flatnonzero(best > (len(windows) - kurtosis) / 2)
     alpha, beta = np.concatenate([on_grid, np.tile(_REMOTE_STARTS, (len(unexplained), 1))]).T
     points = np.column_stack([1 - alpha - beta, alpha + beta, alpha / (alpha + beta)])
-    return points, np.concatenate([owner, unexplained.repeat(len(_REMOTE_STARTS))])
+    return np.concatenate([owner, unexplained.repeat(len(_REMOTE_STARTS))]), points
 
 
-def fit(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum-likelihood (omega, alpha, beta) of each window, and whether the search converged."""
-    # Single precision halves the work, and still resolves the misfit finer than the tolerance.
-    windows = np.ascontiguousarray(windows, dtype=np.float32)
-    starts, owner = _starts(windows)
+def _climb(windows: np.ndarray, owner: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct peaks that the starts lead to, by window and best first, and if they converged."""
 
     def objective(searches: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
         return misfit_derivatives(windows, owner[searches], points)
 
     point, value, converged = minimize(objective, starts, _LOWER, _UPPER, _TOLERANCE)
     ranked = np.lexsort((value - _TOLERANCE * converged, owner))
-    best = ranked[np.searchsorted(owner[ranked], np.arange(windows.shape[1]))]
-    return to_parameters(point[best]), converged[best]
+    same_peak = np.abs(np.diff(value[ranked], prepend=np.inf)) < _TOLERANCE
+    kept = ranked[(np.diff(owner[ranked], prepend=-1) > 0) | ~same_peak]
+    return owner[kept], point[kept], converged[kept]
+
+
+def fit(windows: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood (omega, alpha, beta) of each window, and whether the search converged.
+
+    `follows` marks windows that are the previous one moved on by a few days. Their peaks are near
+    those of the window that leads their sequence, so they start from there and need a step or two.
+    When an outlier enters or leaves, which shows in the kurtosis, a window is searched afresh.
+    """
+    # Single precision halves the work, and still resolves the misfit finer than the tolerance.
+    windows = np.ascontiguousarray(windows, dtype=np.float32)
+    kurtosis = (windows * windows).mean(axis=0, dtype=float)
+    leads = ~follows | (np.abs(np.diff(np.log(kurtosis), prepend=np.inf)) > _KURTOSIS_JUMP)
+    leaders, followers = np.flatnonzero(leads), np.flatnonzero(~leads)
+    points, converged = np.empty((len(leads), 3)), np.empty(len(leads), bool)
+
+    def search(rows: np.ndarray, owner: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        owner, peaks, reached = _climb(windows, rows[owner], starts)
+        best = np.searchsorted(owner, rows)
+        points[rows], converged[rows] = peaks[best], reached[best]
+        return owner, peaks
+
+    owner, peaks = search(leaders, *_grid_starts(windows.take(leaders, axis=1), kurtosis[leaders]))
+    if followers.size:
+        leader = leaders[np.searchsorted(leaders, followers) - 1]
+        first, last = np.searchsorted(owner, [leader, leader + 1])
+        follower, nth = np.nonzero(np.arange((last - first).max()) < (last - first)[:, None])
+        search(followers, follower, peaks[first[follower] + nth])
+    return to_parameters(points), converged

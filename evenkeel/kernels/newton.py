@@ -9,6 +9,7 @@ Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.
 
 MAX_STEPS = 50
 _SMALLEST_STRIDE = 1e-7
+_UNCHECKED_GAIN, _UNCHECKED_STEP = 0.02, 0.02
 
 
 def _solve(gradient: np.ndarray, hessian: np.ndarray, free: np.ndarray) -> np.ndarray:
@@ -47,6 +48,13 @@ def minimize(
     direction, gain = _direction(gradient, hessian, point <= lower, point >= upper)
     stride = np.ones(len(point))
     for _ in range(MAX_STEPS):
+        # Convergence is quadratic, so a short step that promises little needs no checking.
+        last = (gain < _UNCHECKED_GAIN) & (np.abs(direction).max(axis=1) < _UNCHECKED_STEP)
+        last &= ((point + direction >= lower) & (point + direction <= upper)).all(axis=1)
+        point[last] += direction[last]
+        value[last] -= gain[last]
+        direction[last], gain[last] = 0, 0
+
         active = np.flatnonzero((gain > tolerance) & (stride > _SMALLEST_STRIDE))
         if not active.size:
             break

@@ -50,7 +50,7 @@ def next_day_garch(
         "log_likelihood": "double",
         "variance": "double",
     }
-    fits = windows.mapInArrow(each_batch(fitting.fit_histories), ddl(columns))
+    fits = windows.mapInArrow(each_batch(fitting.fit_histories, window=window), ddl(columns))
     return with_forecast(fits, trading_days)
 
 

@@ -1,11 +1,12 @@
 """Walk-forward GARCH(1,1): each day's forecast comes from a window of the returns before it.
 
-Fits do not depend on each other, so the work is split along time as well as by series. Spark
+A fit needs nothing but its window, so the work is split along time as well as by series. Spark
 numbers the returns, marks the refit days and cuts each series into blocks that start on a refit
 day and bring their own history. Tasks then fit the windows of many blocks at once. A return is
 copied to a few blocks instead of to every window, and no result depends on the block size.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,7 +105,8 @@ def _forecast(
     Besides a refit schedule's columns, each series states its `window_size`, `refit_every` and
     `first_step`, and the omega, alpha and beta that hold until its first refit day.
     """
-    span = F.col("refit_every").cast("bigint") * block_fits
+    whole_sequences = math.ceil(block_fits / fitting.SEQUENCE_DAYS) * fitting.SEQUENCE_DAYS
+    span = F.col("refit_every").cast("bigint") * whole_sequences
     last_served = F.col("step").cast("bigint") + F.col("window_size")
     served = F.sequence(F.floor(F.greatest("step", "first_step") / span), F.floor(last_served / span))
     blocks = (
