@@ -20,6 +20,7 @@ from evenkeel.sources.store import Store
 from evenkeel.streaming import bars as bar_streams
 from evenkeel.streaming import files as file_streams
 from evenkeel.streaming import runs as run_streams
+from evenkeel.streaming.weights import stream_next_day_weights
 
 # Each stream, with the tables that it reads.
 STREAMS = {
@@ -28,7 +29,7 @@ STREAMS = {
     "log-returns": (bar_streams.stream_log_returns, tables.DAILY_BARS),
     "realized-volatility": (bar_streams.stream_realized_volatility, tables.DAILY_BARS),
     "feed-health": (bar_streams.stream_feed_health, tables.DAILY_BARS),
-    "next-day-weights": (run_streams.stream_next_day_weights, tables.PRICES),
+    "next-day-weights": (stream_next_day_weights, tables.PRICES),
     "run-metrics": (run_streams.stream_run_metrics, tables.FORECASTS),
     "forecast-breaches": (run_streams.stream_forecast_breaches, tables.PRICES, tables.FORECASTS),
 }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from evenkeel.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -88,14 +88,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
         action.result()
 
 
-def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of short key columns, for picking rows out of a large table.
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if there are few, which spares a large table its shuffle.
 
-    They are counted first. Few enough are broadcast, which spares that table a shuffle; more are
-    left to an ordinary join.
+    They are counted unless `count` is given. More of them are left to an ordinary join.
     """
-    keys = rows.select(*columns).distinct()
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -94,11 +94,15 @@ def upsert_prices(staged: DataFrame, location: str) -> DataFrame:
 
 
 def log_price_revisions(staged: DataFrame, location: str) -> DataFrame:
-    """Record in `price_revisions` what staged batches will change. Run it before merging them."""
+    """Record in `price_revisions` what staged batches will change, before they are merged.
+
+    Rows that an earlier merge has already taken in are not logged again.
+    """
     store = Store(staged.sparkSession, location)
     accepted = corrections.accepted_rows(corrections.check_batches(staged))
     stored = store.read(PRICES, within=staged.select(*PRICES.key))
-    revisions = corrections.price_revisions(stored, accepted)
+    pending = corrections.newer_than_stored(accepted, stored, "batch_id")
+    revisions = corrections.price_revisions(stored, pending)
     log = Table("price_revisions", dict(revisions.dtypes), ("ticker", "date", "batch_id"))
     store.commit(upsert(log, revisions))
     return store.last_written(log)

@@ -1,12 +1,12 @@
 """NumPy arithmetic that runs inside tasks, on blocks of bounded size that Spark has laid out.
 
 These modules travel to the executors inside the task closures, so the package need not be
-installed there. They import nothing but NumPy, Arrow and each other.
+installed there. They import no other part of it.
 """
 
 from pyspark import cloudpickle
 
-from evenkeel.kernels import arrow, fitting, garch, newton, strategy
+from evenkeel.kernels import arrow, fitting, garch, history, newton, strategy
 
-for _module in (arrow, fitting, garch, newton, strategy):
+for _module in (arrow, fitting, garch, history, newton, strategy):
     cloudpickle.register_pickle_by_value(_module)

@@ -45,6 +45,15 @@ def last_delivered(rows: DataFrame, delivery_id: str) -> DataFrame:
     return rows.groupBy(*TICKER_DAY).agg(*newest, F.max(delivery_id).alias(delivery_id))
 
 
+def newer_than_stored(rows: DataFrame, stored: DataFrame, delivery_id: str) -> DataFrame:
+    """The rows of a higher delivery than the one, if any, that wrote their key's stored row."""
+    if delivery_id not in stored.columns:
+        return rows
+    written = stored.select(*TICKER_DAY, F.col(delivery_id).alias("written_by")).dropna()
+    is_newer = F.col("written_by").isNull() | (F.col(delivery_id) > F.col("written_by"))
+    return rows.join(written, TICKER_DAY, "left").where(is_newer).drop("written_by")
+
+
 def merge_prices(prices: DataFrame, incoming: DataFrame) -> DataFrame:
     """The prices with `incoming`, which has each key once, in place of the rows it matches."""
     untouched = prices.join(incoming.select(*TICKER_DAY), TICKER_DAY, "left_anti")

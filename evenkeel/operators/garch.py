@@ -14,7 +14,7 @@ from evenkeel.functions.numeric import finite
 from evenkeel.functions.series import RUN, TICKER, in_date_order, newest_first
 from evenkeel.kernels import fitting, newton
 from evenkeel.kernels.arrow import each_batch
-from evenkeel.operators.hot_groups import salt, with_group_totals
+from evenkeel.operators.hot_groups import copy_to_parts, salt, with_group_totals
 from evenkeel.operators.volatility import usable_returns
 from evenkeel.operators.walk_forward import has_parameters, with_forecast
 from evenkeel.sources.tables import PARAMETERS, ddl
@@ -55,16 +55,17 @@ def next_day_garch(
 
 
 def next_day_forecasts(
-    runs: DataFrame, forecasts: DataFrame, prices: DataFrame, trading_days: int = TRADING_DAYS
+    runs: DataFrame, forecasts: DataFrame, histories: DataFrame, trading_days: int = TRADING_DAYS
 ) -> DataFrame:
     """The runs, one per ticker, with a forecast for the day after `as_of`, their last return.
 
-    Nothing is fitted: a run keeps the parameters of its last forecast that has usable ones. Runs
-    without any, or without a full window of returns, are left out.
+    `histories` has each ticker's `returns` as an array in date order. Nothing is fitted: a run
+    keeps the parameters of its last forecast that has usable ones. Runs without any, or without a
+    full window of returns, are left out.
     """
     last_used = [F.max_by(name, "date").alias(name) for name in PARAMETERS]
     parameters = forecasts.where(has_parameters()).groupBy(*RUN).agg(*last_used)
-    windows = runs.join(parameters, RUN).join(_histories(usable_returns(prices)), "ticker")
+    windows = runs.join(parameters, RUN).join(histories, "ticker")
     full = windows.where(F.col("window_size").between(1, F.size("returns")))
     schema = ddl({**dict(full.drop("returns").dtypes), "variance": "double"})
     variances = full.mapInArrow(each_batch(fitting.forecast_histories), schema)
@@ -87,7 +88,8 @@ def forecast_with_parameters(
     lane = salt(["run_id"], F.ceil(F.col("n_runs") / RUNS_PER_LANE))
     dealt = counted.withColumn("lane", lane).drop("n_runs")
     wanted = requests.where(has_parameters()).join(dealt, RUN)
-    history = usable_returns(prices).join(dealt.select("ticker", "lane").distinct(), "ticker")
+    history = copy_to_parts(usable_returns(prices), dealt, TICKER, "lane")
+    # Both sides descend from `dealt`; renaming gives one of them columns of its own.
     history = history.toDF(*history.columns)
     lanes = [spread(side, "ticker", "lane").groupBy("ticker", "lane") for side in (wanted, history)]
     schema = ddl({**dict(wanted.dtypes), "variance": "double"})

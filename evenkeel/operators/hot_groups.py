@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 4096
+_PARTS_PER_BUNDLE = 256
 
 # Ids are cut into ranges of 2^21, those into ranges of 2^42, and then the rest is taken together.
 _ID_RANGE_BITS = (21, 42, None)
@@ -41,6 +42,19 @@ def with_group_totals(
     return salted.join(parts.withColumns(combined), [*group, "_salt"]).drop("_salt")
 
 
+def copy_to_parts(rows: DataFrame, parts: DataFrame, group: Sequence[str], part: str) -> DataFrame:
+    """Each row once for every value that the whole-number column `part` takes in its group.
+
+    One join would make all of a group's copies in one task. So rows are copied to bundles of parts
+    first, and each bundle makes the rest where it lands.
+    """
+    parts = parts.select(*group, part).distinct()
+    parts = parts.withColumn("_bundle", F.floor(F.col(part) / _PARTS_PER_BUNDLE))
+    bundle = [*group, "_bundle"]
+    bundled = rows.join(parts.select(*bundle).distinct(), list(group)).repartition(*bundle)
+    return bundled.join(parts, bundle).drop("_bundle")
+
+
 def with_previous(rows: DataFrame, group: Sequence[str], id_column: str, *names: str) -> DataFrame:
     """Add `previous`: a struct of the named columns in the group's row with the next lower id.
 

@@ -1,29 +1,26 @@
 """Reports on what is missing, extreme or impossible in a price table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.defaults import EXTREME_RETURN, TRADING_DAYS
 from evenkeel.functions.finance import is_extreme, log_return, volatility
 from evenkeel.functions.numeric import nullify_non_finite, sample_deviation
-from evenkeel.functions.series import TICKER, TICKER_DAY, by_date
+from evenkeel.functions.series import TICKER, TICKER_DAY, by_date, so_far
 from evenkeel.sources.tables import PRICE_VALUES
 
 RETURN_TOLERANCE = 1e-6
+SPLIT_TOLERANCE = 0.05
+STALE_DAYS = 5
 
 
 def quality_report(
-    prices: DataFrame,
-    threshold: float = EXTREME_RETURN,
-    trading_days: int = TRADING_DAYS,
-    series: Sequence[str] = TICKER,
+    prices: DataFrame, threshold: float = EXTREME_RETURN, trading_days: int = TRADING_DAYS
 ) -> DataFrame:
     """Per ticker: its span, missing returns, mean and spread, and number of extreme days."""
     return (
         nullify_non_finite(prices)
-        .groupBy(*series)
+        .groupBy("ticker")
         .agg(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
@@ -63,6 +60,50 @@ def price_issues(prices: DataFrame, tolerance: float = RETURN_TOLERANCE) -> Data
     return rows.select(*TICKER_DAY, F.explode(found).alias("issue")).dropna(subset="issue")
 
 
+def suspected_splits(prices: DataFrame, tolerance: float = SPLIT_TOLERANCE) -> DataFrame:
+    """The days on which the price was divided or multiplied by nearly a whole number of 2 or more.
+
+    An unadjusted split reads as a crash, and distorts every window that holds it.
+    `shares_per_share` is below 1 for a reverse split, and `adjusted_return` is what would remain
+    of the day's log return. Days where that is beyond `tolerance` are not listed.
+    """
+    factor = F.round(F.exp(F.abs("log_return")))
+    shares = F.when(F.col("log_return") < 0, factor).otherwise(1 / factor)
+    return (
+        nullify_non_finite(prices)
+        .where(factor >= 2)
+        .select(*TICKER_DAY, "log_return", shares.alias("shares_per_share"))
+        .withColumn("adjusted_return", F.col("log_return") + F.log("shares_per_share"))
+        .where(F.abs("adjusted_return") <= tolerance)
+    )
+
+
+def stale_stretches(prices: DataFrame, min_days: int = STALE_DAYS) -> DataFrame:
+    """The unbroken stretches of at least `min_days` zero returns, as in a halt or a stuck feed.
+
+    They drive forecasts towards zero, and so the position to its cap, just before trading resumes.
+    `next_return` is the return of the row after the stretch.
+    """
+    stale = F.col("log_return").eqNullSafe(0.0)
+    days = nullify_non_finite(prices).withColumns(
+        {
+            "stretch": F.count_if(~stale).over(so_far(TICKER)),
+            "next_return": F.lead("log_return").over(by_date(TICKER)),
+        }
+    )
+    stretches = (
+        days.where(stale)
+        .groupBy("ticker", "stretch")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("n_days"),
+            F.max_by("next_return", "date").alias("next_return"),
+        )
+    )
+    return stretches.where(F.col("n_days") >= min_days).drop("stretch")
+
+
 def calendar_gaps(prices: DataFrame) -> DataFrame:
     """The stretches of market days that a ticker skips. Market days are all dates in the table."""
     # One row per date: the calendar bounds this frame, so it is ordered at once and broadcast.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.defaults import REPORT_DECIMALS, TARGET_VOL, TRADING_DAYS
+from evenkeel.execution import broadcast_if_few
 from evenkeel.functions.finance import (
     annualize,
     calmar_ratio,
@@ -36,12 +37,14 @@ def _sizing_days(runs: DataFrame, forecasts: DataFrame, prices: DataFrame) -> Da
 
 def _trials(runs: DataFrame, grid: DataFrame) -> DataFrame:
     """One row per run and setting. The grid is packed into pages of bounded size, however large."""
-    n_pages = max(1, math.ceil(grid.count() / SETTINGS_PER_PAGE))
+    n_settings = grid.count()
+    n_pages = max(1, math.ceil(n_settings / SETTINGS_PER_PAGE))
     pages = grid.groupBy(salt(["setting_id"], n_pages).alias("page")).agg(
         F.collect_list(F.struct("setting_id", *SIZING)).alias("settings")
     )
     wanted = runs.select(*RUN, F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))).alias("page"))
-    return wanted.join(pages, "page").select(*RUN, F.inline("settings"))
+    paired = wanted.join(broadcast_if_few(pages, n_settings), "page")
+    return paired.select(*RUN, F.inline("settings"))
 
 
 def sizing_sweep(

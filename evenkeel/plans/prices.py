@@ -87,3 +87,13 @@ def audit_stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market days missing inside each ticker's history, which row windows would hide."""
     return price_quality.calendar_gaps(PRICES.read(spark, data_dir))
+
+
+def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored days whose return looks like an unadjusted split instead of a market move."""
+    return price_quality.suspected_splits(PRICES.read(spark, data_dir))
+
+
+def stale_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of five or more zero returns, during which forecasts collapse."""
+    return price_quality.stale_stretches(PRICES.read(spark, data_dir))

@@ -131,3 +131,22 @@ SELECT ticker, last_date, next_date, count(*) AS n_missing
 FROM steps JOIN (SELECT DISTINCT date FROM prices) ON date > last_date AND date < next_date
 GROUP BY ALL
 """
+
+SUSPECTED_SPLITS = f"""
+SELECT ticker, date, log_return,
+       pow(round(exp(abs(log_return))), -sign(log_return)) AS shares_per_share,
+       log_return + ln(shares_per_share) AS adjusted_return
+FROM {CLEAN_PRICES} WHERE shares_per_share <> 1 AND abs(adjusted_return) <= 0.05
+"""
+
+STALE_STRETCHES = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER w AS place, lead(log_return) OVER w AS following
+    FROM {CLEAN_PRICES} WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)
+SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS n_days,
+       last(following ORDER BY date) AS next_return
+FROM (SELECT *, place - row_number() OVER (PARTITION BY ticker ORDER BY date) AS island
+      FROM numbered WHERE log_return = 0)
+GROUP BY ticker, island HAVING count(*) >= 5
+"""

@@ -102,6 +102,11 @@ def evaluate_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.evaluate_latest_run(spark, trial_store(spark, data_dir, *loading.CORE_TABLES))
 
 
+def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings and metrics of the run with the highest id."""
+    return registry.latest_run(RUNS.read(spark, data_dir))
+
+
 def persist_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after every run's unrounded metrics are written to it."""
     updated = runs.evaluate_all_runs(spark, trial_store(spark, data_dir, *loading.CORE_TABLES))

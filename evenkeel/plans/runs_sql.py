@@ -120,6 +120,11 @@ GROUP BY ALL
 
 EVALUATE_LATEST_RUN = f"FROM ({EVALUATE_ALL_RUNS}) ORDER BY run_id DESC LIMIT 1"
 
+LATEST_RUN = """
+SELECT * EXCLUDE (start_date, end_date, created_at) FROM backtest_runs
+QUALIFY run_id = max(run_id) OVER ()
+"""
+
 PERSIST_METRICS = f"""
 WITH {DAYS}
 SELECT run_id, ticker, window_size, refit_every, target_vol, weight_clip,

@@ -7,7 +7,7 @@ from evenkeel.operators.backtest import strategy_figures
 from evenkeel.plans.inputs import trial_store
 from evenkeel.sources.store import Store
 from evenkeel.sources.tables import DAILY_BARS, FORECAST_FILES, FORECASTS, PRICE_FILES, PRICES, RUNS
-from evenkeel.streaming import bars, files, runs
+from evenkeel.streaming import bars, files, runs, weights
 
 
 def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,8 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_next_day_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next-day forecast and raw weight, maintained as its returns arrive."""
     location = trial_store(spark, data_dir, RUNS, FORECASTS)
-    runs.stream_next_day_weights(PRICES.read_stream(spark, data_dir), location).awaitTermination()
-    return Store(spark, location).read(runs.NEXT_DAY_WEIGHTS)
+    weights.stream_next_day_weights(PRICES.read_stream(spark, data_dir), location).awaitTermination()
+    return Store(spark, location).read(weights.NEXT_DAY_WEIGHTS)
 
 
 def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

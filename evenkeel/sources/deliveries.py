@@ -64,7 +64,7 @@ def _check_by_position(files: DataFrame, layout: Layout, **label_faults: Column)
         "field_count": F.exists("odd", lambda line: F.size(csv_text.fields(line)) != len(layout)),
         "bad_value": (F.size("odd") > 0) | impossible,
         "missing_date": F.array_contains("dates", ""),
-        "repeated_date": F.size(F.array_distinct(F.col("dates").try_cast("array<date>"))) < F.size("dates"),
+        "repeated_date": F.size(F.array_distinct("dates")) < F.size("dates"),
     }
     header = csv_text.header_names(F.lower(csv_text.header_line("csv_text")))
     verdict = {

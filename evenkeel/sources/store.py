@@ -15,7 +15,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.execution import distinct_keys, run_together
+from evenkeel.execution import broadcast_if_few, run_together
 from evenkeel.sources.filesystem import Folder
 from evenkeel.sources.tables import Table, ddl
 
@@ -92,7 +92,7 @@ class Store:
         """
         entry = self._entry(table)
         if within is not None and entry["folders"]:
-            within = distinct_keys(within, *within.columns)
+            within = broadcast_if_few(within.distinct())
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(entry["columns"], folders)

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.defaults import BASELINE_WINDOW
 from evenkeel.execution import cached
-from evenkeel.functions.finance import is_extreme, log_return, ticker_too_long, volatility
+from evenkeel.functions.finance import is_extreme, log_return, volatility
 from evenkeel.functions.numeric import nullify_non_finite
 from evenkeel.functions.series import TICKER, TICKER_DAY, before, newest_first
 from evenkeel.operators.bars import is_blank
+from evenkeel.operators.feed_health import FLAWS, feed_health, tally_bars
 from evenkeel.sources.store import Change, Store, upsert
 from evenkeel.sources.tables import Table
 from evenkeel.streaming.runner import maintain
@@ -30,14 +31,18 @@ LIVE_VOLATILITY = Table(
 )
 FEED_HEALTH = Table(
     "feed_health",
-    {"fetch_date": "date"}
-    | dict.fromkeys(["n_rows", "n_bars", "n_late", "n_bad_key", "n_blank", "n_bad_close"], "bigint"),
+    {"fetch_date": "date"} | {f"n_{counted}": "bigint" for counted in ("rows", "bars", *FLAWS)},
     ("fetch_date",),
 )
+_TALLIES = Table(
+    "feed_health_bars",
+    {"fetch_date": "date", "micro_batch": "bigint", "bar_id": "bigint", "n_rows": "bigint"}
+    | dict.fromkeys(FLAWS, "boolean"),
+    ("fetch_date", "micro_batch"),
+)
 
 # What a stream remembers of a bar's newest version. Withdrawals are kept, to outrank late arrivals.
 _VERSION = {"fetched_at": "timestamp", "bar_id": "bigint", "withdrawn": "boolean", "close": "double"}
-_MICROS_PER_DAY = 24 * 60 * 60 * 10**6
 
 
 def _versions_behind(result: Table) -> Table:
@@ -80,7 +85,7 @@ def stream_log_returns(bars: DataFrame, location: str, interval: str | None = No
     """
     versions = _versions_behind(LIVE_RETURNS)
 
-    def repair(store: Store, arrived: DataFrame) -> None:
+    def repair(store: Store, arrived: DataFrame, _: int) -> None:
         with cached(_revised_histories(store, versions, arrived)) as histories:
             old, new = (
                 F.when(F.col(f"{age}_return").isNotNull(), F.array(f"{age}.close", f"{age}_return"))
@@ -109,7 +114,7 @@ def stream_realized_volatility(
     """
     versions = _versions_behind(LIVE_VOLATILITY)
 
-    def refresh(store: Store, arrived: DataFrame) -> None:
+    def refresh(store: Store, arrived: DataFrame, _: int) -> None:
         with cached(_revised_histories(store, versions, arrived)) as histories:
             age = F.count("new_return").over(newest_first(TICKER))
             recent = histories.withColumn("recent", F.when(age <= window, F.col("new_return")))
@@ -125,31 +130,16 @@ def stream_realized_volatility(
     return maintain(bars, location, LIVE_VOLATILITY.name, refresh, interval)
 
 
-def feed_health(deliveries: DataFrame) -> DataFrame:
-    """Per UTC day of arrival: rows, distinct bars, and the bars that are late, blank or faulty.
-
-    Takes a table or a stream. A stream's state is the set of bar ids and one row per day.
-    """
-    days_since_epoch = F.floor(F.unix_micros("fetched_at") / _MICROS_PER_DAY).cast("int")
-    rows = deliveries.withColumn("fetch_date", F.date_from_unix_date(days_since_epoch))
-    kinds = {
-        "n_bars": F.lit(True),
-        "n_late": F.datediff("fetch_date", "date") > 1,
-        "n_bad_key": F.col("ticker").isNull() | F.col("date").isNull() | ticker_too_long(),
-        "n_blank": is_blank(),
-        "n_bad_close": F.col("close").isNull() | (F.col("close") <= 0),
-    }
-    flagged = nullify_non_finite(rows).withColumns(kinds).select("bar_id", "fetch_date", *kinds)
-    events = flagged.dropDuplicates(["bar_id"]).unionByName(
-        rows.select("fetch_date", F.lit(True).alias("n_rows")), allowMissingColumns=True
-    )
-    return events.groupBy("fetch_date").agg(*[F.count_if(n).alias(n) for n in ("n_rows", *kinds)])
-
-
-def stream_feed_health(bars: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the `feed_health` table current."""
+def stream_feed_health(
+    bars: DataFrame, location: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep `feed_health` current: per UTC day of arrival, the rows, bars and flawed bars."""
 
-    def record(store: Store, changed_days: DataFrame) -> None:
-        store.commit(upsert(FEED_HEALTH, changed_days))
+    def recount(store: Store, arrived: DataFrame, number: int) -> None:
+        numbered = tally_bars(arrived).withColumn("micro_batch", F.lit(number).cast("bigint"))
+        with cached(numbered) as tallies:
+            stored = store.read(_TALLIES, within=tallies.select("fetch_date"))
+            counts = feed_health(stored.where(F.col("micro_batch") != number).unionByName(tallies))
+            store.commit(upsert(_TALLIES, tallies), upsert(FEED_HEALTH, counts))
 
-    return maintain(feed_health(bars), location, FEED_HEALTH.name, record, interval)
+    return maintain(bars, location, FEED_HEALTH.name, recount, interval)

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.defaults import TARGET_VOL, WEIGHT_CLIP
 from evenkeel.execution import cached
-from evenkeel.functions.series import TICKER_DAY
 from evenkeel.jobs.end_to_end import store_scored_runs
 from evenkeel.jobs.loading import REJECTED_PRICE_FILES, delivered_prices, new_runs_from_files
+from evenkeel.operators.corrections import newer_than_stored
 from evenkeel.sources import deliveries
 from evenkeel.sources.store import Store, upsert
 from evenkeel.sources.tables import PRICES, Table
@@ -26,14 +26,13 @@ def stream_price_files(files: DataFrame, location: str, interval: str | None = N
     return maintain(files, location, "price_files", _merge_price_files, interval)
 
 
-def _merge_price_files(store: Store, files: DataFrame) -> None:
+def _merge_price_files(store: Store, files: DataFrame, _: int) -> None:
     with cached(deliveries.check_price_files(files)) as checked:
-        stored = store.read(SOURCED_PRICES, within=checked.select("ticker"))
-        sources = stored.select(*TICKER_DAY, F.col("file_id").alias("stored_id"))
-        known = F.col("stored_id").isNotNull()
-        matched = delivered_prices(checked).join(sources.where(known), TICKER_DAY, "left")
-        rows = matched.where(~known | (F.col("file_id") > F.col("stored_id"))).drop("stored_id")
-        store.commit(upsert(PRICES, rows), upsert(REJECTED_PRICE_FILES, deliveries.rejected(checked)))
+        stored = store.read(PRICES, within=checked.select("ticker"))
+        store.commit(
+            upsert(SOURCED_PRICES, newer_than_stored(delivered_prices(checked), stored, "file_id")),
+            upsert(REJECTED_PRICE_FILES, deliveries.rejected(checked)),
+        )
 
 
 def stream_forecast_files(
@@ -45,7 +44,7 @@ def stream_forecast_files(
 ) -> StreamingQuery:
     """Register, size and score one run per arriving forecast file, against the stored prices."""
 
-    def register(store: Store, arrived: DataFrame) -> None:
+    def register(store: Store, arrived: DataFrame, _: int) -> None:
         with new_runs_from_files(store, arrived) as new:
             store_scored_runs(store, new, target_vol, weight_clip)
 

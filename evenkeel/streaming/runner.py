@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from evenkeel.execution import session_default
 from evenkeel.sources.store import Store
 
-# Spark's default keeps operator state on the heap, which state without a watermark would outgrow.
+# Spark's default keeps operator state on the heap, which millions of tickers would outgrow.
 _STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -17,18 +17,18 @@ def maintain(
     rows: DataFrame,
     location: str,
     name: str,
-    apply: Callable[[Store, DataFrame], None],
+    apply: Callable[[Store, DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Call `apply` with the store and each micro-batch, keeping progress beside the store.
+    """Call `apply` with the store, each micro-batch and its number. Progress is kept in the store.
 
     With an `interval` such as "5 minutes" the stream keeps running. Without one it takes in what
     has arrived and stops. After a failure Spark repeats the last micro-batch, so applying one
     twice must change nothing.
     """
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        apply(Store(batch.sparkSession, location), batch)
+    def on_batch(batch: DataFrame, number: int) -> None:
+        apply(Store(batch.sparkSession, location), batch, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)

@@ -1,28 +1,16 @@
-"""Streams that follow runs: their next weights, their scores and the moves they did not foresee."""
+"""Streams that follow runs: their scores, and the moves they did not foresee."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.functions.series import RUN, TICKER_DAY
-from evenkeel.operators import backtest, registry, sizing
+from evenkeel.operators import backtest
 from evenkeel.operators.forecast_accuracy import ALERT_DEVIATIONS, forecast_breaches
-from evenkeel.operators.garch import next_day_forecasts
 from evenkeel.sources.store import Store, append, upsert
 from evenkeel.sources.tables import FORECASTS, PRICES, RUNS, Table
 from evenkeel.streaming.runner import maintain
 
-NEXT_DAY_WEIGHTS = Table(
-    "next_day_weights",
-    {
-        "ticker": "string",
-        "run_id": "bigint",
-        "as_of": "date",
-        "forecasted_vol": "double",
-        "weight_raw": "double",
-    },
-    ("ticker",),
-)
 LIVE_SCORES = Table(
     "live_scores",
     {"run_id": "bigint", "ticker": "string", "n_days": "bigint"}
@@ -53,35 +41,6 @@ def _with_history(store: Store, history: Table, arrived: DataFrame, within: Data
     return earlier.join(arrived, list(history.key), "left_anti").unionByName(arrived)
 
 
-def stream_next_day_weights(
-    prices: DataFrame, location: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep `next_day_weights` current: per ticker, tomorrow's forecast and the weight it calls for.
-
-    Nothing is fitted. A ticker uses the window, settings and last parameters of its latest run in
-    the store, so a new run takes over with the ticker's next return.
-    """
-    history = _returns_behind(NEXT_DAY_WEIGHTS)
-
-    def refresh(store: Store, batch: DataFrame) -> None:
-        arrived = batch.select(*history.columns)
-        tickers = arrived.select("ticker").distinct()
-        runs = registry.latest_per_ticker(store.read(RUNS))
-        forecasts = next_day_forecasts(
-            runs,
-            registry.select_runs(store.read(FORECASTS), runs),
-            _with_history(store, history, arrived, within=tickers),
-        )
-        weights = sizing.target_weights(registry.with_default_sizing(forecasts))
-        rows = tickers.join(weights, "ticker", "left").select(*NEXT_DAY_WEIGHTS.columns)
-        store.commit(
-            upsert(history, arrived),
-            upsert(NEXT_DAY_WEIGHTS, rows, delete_if=F.col("run_id").isNull()),
-        )
-
-    return maintain(prices, location, NEXT_DAY_WEIGHTS.name, refresh, interval)
-
-
 def stream_run_metrics(
     forecasts: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -91,7 +50,7 @@ def stream_run_metrics(
     """
     history = _forecasts_behind(LIVE_SCORES)
 
-    def refresh(store: Store, batch: DataFrame) -> None:
+    def refresh(store: Store, batch: DataFrame, _: int) -> None:
         arrived = batch.select(*history.columns)
         days = backtest.run_days(
             store.read(RUNS),
@@ -118,7 +77,7 @@ def stream_forecast_breaches(
     """
     known_returns, known_forecasts = _returns_behind(BREACHES), _forecasts_behind(BREACHES)
 
-    def alert(store: Store, batch: DataFrame) -> None:
+    def alert(store: Store, batch: DataFrame, _: int) -> None:
         new_returns = batch.where(F.col("run_id").isNull()).select(*known_returns.columns)
         new_forecasts = batch.where(F.col("run_id").isNotNull()).select(*known_forecasts.columns)
         alerts = forecast_breaches(

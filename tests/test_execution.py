@@ -31,8 +31,8 @@ def test_frozen_and_cached_results_are_released(spark):
 
 @pytest.mark.parametrize(("limit", "hinted"), [(10, True), (9, False)])
 def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch, capsys, limit, hinted):
-    monkeypatch.setattr(execution, "MAX_BROADCAST_KEYS", limit)
-    keys = execution.distinct_keys(spark.range(30).selectExpr("id % 10 AS key"), "key")
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", limit)
+    keys = execution.broadcast_if_few(spark.range(10))
     keys.explain(extended=True)
     assert ("broadcast" in capsys.readouterr().out) == hinted
     assert keys.count() == 10

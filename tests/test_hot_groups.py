@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from evenkeel.operators.hot_groups import top_of_group, with_group_totals, with_previous
+from evenkeel.operators.hot_groups import (
+    copy_to_parts,
+    top_of_group,
+    with_group_totals,
+    with_previous,
+)
 from tests.support import assert_same_rows
 
 
@@ -38,3 +43,9 @@ def test_top_of_group_equals_a_plain_ranking(rows):
         {"place": F.row_number().over(whole.orderBy(*order)), "n_ranked": F.count("*").over(whole)}
     )
     assert_same_rows(top_of_group(rows, ["group"], ["id"], order, 3), ranked.where("place <= 3"))
+
+
+def test_copying_to_parts_equals_a_plain_join(spark, rows):
+    few = rows.where("id BETWEEN 0 AND 5")
+    parts = spark.range(2000).selectExpr("if(id < 5, 'warm', 'hot') AS group", "id % 700 AS part")
+    assert_same_rows(copy_to_parts(few, parts, ["group"], "part"), few.join(parts.distinct(), "group"))

@@ -13,7 +13,7 @@ from evenkeel.plans import streams_sql
 from evenkeel.plans.inputs import trial_store
 from evenkeel.sources.store import Store
 from evenkeel.sources.tables import DAILY_BARS, FORECAST_FILES, FORECASTS, PRICE_FILES, PRICES, RUNS
-from evenkeel.streaming import bars, files, runs
+from evenkeel.streaming import bars, files, runs, weights
 from tests.support import add_file, assert_same_rows, day, run_sql
 
 STREAMS = [
@@ -21,7 +21,7 @@ STREAMS = [
     (bars.stream_log_returns, [DAILY_BARS], bars.LIVE_RETURNS),
     (bars.stream_realized_volatility, [DAILY_BARS], bars.LIVE_VOLATILITY),
     (bars.stream_feed_health, [DAILY_BARS], bars.FEED_HEALTH),
-    (runs.stream_next_day_weights, [PRICES], runs.NEXT_DAY_WEIGHTS),
+    (weights.stream_next_day_weights, [PRICES], weights.NEXT_DAY_WEIGHTS),
     (runs.stream_run_metrics, [FORECASTS], runs.LIVE_SCORES),
     (runs.stream_forecast_breaches, [PRICES, FORECASTS], runs.BREACHES),
 ]
