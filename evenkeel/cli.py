@@ -59,7 +59,7 @@ OPTIONS = {
     "target_vol": _setting(defaults.TARGET_VOL, "annualized volatility to aim for"),
     "weight_clip": _setting(defaults.WEIGHT_CLIP, "highest position weight"),
     "stream": {"required": True, "choices": STREAMS},
-    "interval": {"help": "keep running, for example every '5 minutes' (default: catch up and stop)"},
+    "interval": {"help": "keep running, such as every '5 minutes' (default: catch up and stop)"},
     "query": {"required": True, "choices": named_queries(), "metavar": "NAME"},
 }
 
@@ -164,12 +164,12 @@ def _edit_runs(spark, data, store):
 
 def _export_forecasts(spark, store, output):
     """Write each stored run as a forecast file that can be loaded again."""
-    stored = Store(spark, store)
-    forecast.export_forecast_files(stored.read(tables.FORECASTS), stored.read(tables.PRICES), output)
+    forecasts, prices = map(Store(spark, store).read, (tables.FORECASTS, tables.PRICES))
+    forecast.export_forecast_files(forecasts, prices, output)
 
 
 def _export_tables(spark, store, output):
-    """Copy the store's tables to a new folder of plain Parquet tables, for queries and other tools."""
+    """Copy the store to a new folder of plain Parquet tables, for reports and other tools."""
     loading.export_tables(spark, store, output)
 
 
@@ -184,7 +184,9 @@ def _files_to_evaluation(spark, data, store, target_vol, weight_clip):
     return end_to_end.files_to_evaluation(*files, store, target_vol, weight_clip)
 
 
-def _bars_to_evaluation(spark, data, output, start, end, window, refit_every, target_vol, weight_clip):
+def _bars_to_evaluation(
+    spark, data, output, start, end, window, refit_every, target_vol, weight_clip
+):
     """Go from raw bars to one scored run per ticker. Can be restarted."""
     settings = start, end, window, refit_every, target_vol, weight_clip
     return end_to_end.bars_to_evaluation(tables.DAILY_BARS.read(spark, data), output, *settings)

@@ -37,7 +37,8 @@ def baseline_from_files(
     the lines that have a full window.
     """
     spark = files.sparkSession
-    with cached(deliveries.check_return_files(files).withColumn("header", _output_names())) as checked:
+    renamed = deliveries.check_return_files(files).withColumn("header", _output_names())
+    with cached(renamed) as checked:
         lines = deliveries.rows_by_name(checked)
         realized = realized_volatility(
             lines.select(*_LEADING, *_other_columns(checked)),

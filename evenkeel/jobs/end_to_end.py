@@ -1,4 +1,4 @@
-"""Jobs that go all the way to scored runs. After a stop, call them again with the same arguments."""
+"""Jobs that go all the way to scored runs. After a stop, repeat the call to resume."""
 
 import datetime
 from collections.abc import Iterator
@@ -101,7 +101,8 @@ def bars_to_evaluation(
     study = f"{model}/target_{target_vol}_clip_{weight_clip}"
 
     if not store.finished(period):
-        _store_prices(store, bars.prices_from_bars(deliveries, start=start, end=end), output, period)
+        prices = bars.prices_from_bars(deliveries, start=start, end=end)
+        _store_prices(store, prices, output, period)
     if not store.finished(model):
         prices = ingest.read_price_files(spark, f"{output}/{period}")
         with cached(prices.where(~ticker_too_long())) as storable:

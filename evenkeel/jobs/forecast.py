@@ -47,7 +47,7 @@ def walk_forward_garch(
 
 
 def read_forecasts(spark: SparkSession, output: str, price_columns: dict[str, str]) -> DataFrame:
-    """The forecasts that `walk_forward_garch` wrote under `output` for prices with these columns."""
+    """What `walk_forward_garch` wrote under `output`, for prices with these columns."""
     columns = dict.fromkeys(TICKER_DAY) | price_columns | MODEL_COLUMNS
     return read_csv(spark, f"{output}/garch_forecasts", ddl(columns))
 
@@ -63,7 +63,8 @@ def extend_runs(spark: SparkSession, location: str) -> DataFrame:
     missing = walk_forward.continue_runs(latest, store.read(FORECASTS), store.read(PRICES))
     with frozen(missing.select(*FORECASTS.columns)) as new:
         ends = new.groupBy("run_id").agg(F.max("date").alias("end_date"))
-        store.commit(append(FORECASTS, new), upsert(RUNS, runs.drop("end_date").join(ends, "run_id")))
+        extended = runs.drop("end_date").join(ends, "run_id")
+        store.commit(append(FORECASTS, new), upsert(RUNS, extended))
     return store.last_written(FORECASTS).select(*FORECASTS.columns)
 
 

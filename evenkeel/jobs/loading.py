@@ -19,7 +19,9 @@ _REJECTED_FILE = {"file_id": "bigint", "ticker": "string", "reason": "string", "
 REJECTED_PRICE_FILES = Table("rejected_price_files", _REJECTED_FILE, ("file_id",))
 REJECTED_FORECAST_FILES = Table("rejected_forecast_files", _REJECTED_FILE, ("file_id",))
 REJECTED_BATCHES = Table(
-    "rejected_batches", {"batch_id": "bigint", "reason": "string", "n_rows": "bigint"}, ("batch_id",)
+    "rejected_batches",
+    {"batch_id": "bigint", "reason": "string", "n_rows": "bigint"},
+    ("batch_id",),
 )
 # The run that each forecast file became. It outlives the run, so no file is registered twice.
 LOADED_FILES = Table(
@@ -83,7 +85,8 @@ def correction_changes(staged: DataFrame) -> tuple[Change, Change]:
     """What staged batches do to the price table, and to the list of rejected batches."""
     checked = corrections.check_batches(staged)
     corrected = corrections.last_delivered(corrections.accepted_rows(checked), "batch_id")
-    return upsert(PRICES, corrected), upsert(REJECTED_BATCHES, corrections.rejected_batches(checked))
+    rejected = corrections.rejected_batches(checked)
+    return upsert(PRICES, corrected), upsert(REJECTED_BATCHES, rejected)
 
 
 def upsert_prices(staged: DataFrame, location: str) -> DataFrame:
@@ -131,7 +134,7 @@ def new_runs_from_files(store: Store, files: DataFrame) -> Iterator[NewRuns]:
     unseen = files.join(store.read(LOADED_FILES), "file_id", "left_anti")
     with cached(deliveries.check_forecast_files(unseen)) as checked:
         lines = deliveries.rows_by_position(checked, deliveries.FORECAST_LAYOUT)
-        labels = deliveries.accepted(checked).select("file_id", "ticker", "window_size", "refit_every")
+        labels = deliveries.accepted(checked).select("file_id", "ticker", *MODEL_SETTINGS)
         spans = labels.join(registry.forecast_spans(lines, "file_id"), "file_id", "left")
         candidates = spans.fillna(0, subset="n_forecasts")
         with numbered_runs(store, candidates, order="file_id") as numbered:

@@ -24,7 +24,7 @@ def _stored_parameters(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([numbers(rows[name]) for name in PARAMETER_NAMES])
 
 
-def _unit_windows(squares: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _unit_windows(squares: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """The windows `squares[end - size:end]` side by side, divided by their means, and the means."""
     windows = np.lib.stride_tricks.sliding_window_view(squares, size)[ends - size]
     scale = windows.mean(axis=1)
@@ -48,7 +48,8 @@ def _fit_windows(
         for chosen in chunks(distinct, size * counts.max()):
             rows = candidates[np.isin(sequences[candidates], chosen)]
             windows, scale = _unit_windows(squares, ends[rows], size)
-            parameters[rows], converged[rows] = fit(windows, np.diff(sequences[rows], prepend=-1) == 0)
+            follows = np.diff(sequences[rows], prepend=-1) == 0
+            parameters[rows], converged[rows] = fit(windows, follows)
             parameters[rows, 0] *= scale
     return parameters, converged
 

@@ -167,7 +167,7 @@ def _grid_starts(windows: np.ndarray, kurtosis: np.ndarray) -> tuple[np.ndarray,
 
 
 def _climb(windows: np.ndarray, owner: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct peaks that the starts lead to, by window and best first, and if they converged."""
+    """The distinct peaks that the starts lead to, by window and best first, and which converged."""
 
     def objective(searches: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
         return misfit_derivatives(windows, owner[searches], points)

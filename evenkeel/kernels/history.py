@@ -14,7 +14,7 @@ def remember_returns(
 
     Dates are day numbers. A date that arrives again replaces the remembered return, even by null.
     """
-    parts = [(rows["date"].to_numpy("<i4"), rows["log_return"].to_numpy("<f8")) for rows in arrivals]
+    parts = [(rows.date.to_numpy("<i4"), rows.log_return.to_numpy("<f8")) for rows in arrivals]
     if state.exists:
         parts.append((np.frombuffer(state.get[0], "<i4"), np.frombuffer(state.get[1], "<f8")))
     dates, returns = map(np.concatenate, zip(*parts))

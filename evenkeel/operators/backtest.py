@@ -5,7 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.defaults import BASELINE_WINDOW, REPORT_DECIMALS, TARGET_VOL, TRADING_DAYS, WEIGHT_CLIP
+from evenkeel.defaults import (
+    BASELINE_WINDOW,
+    REPORT_DECIMALS,
+    TARGET_VOL,
+    TRADING_DAYS,
+    WEIGHT_CLIP,
+)
 from evenkeel.functions.finance import (
     annualized_return,
     calmar_ratio,
@@ -79,7 +85,8 @@ def equity_drawdowns(days: DataFrame, series: Sequence[str] = RUN) -> DataFrame:
     """Add both legs' `equity` and `drawdown`. A null return carries equity on."""
     curves = {f"{leg}equity": finite(F.exp(f"{leg}log_equity")) for leg in BOTH_LEGS}
     curves |= {f"{leg}drawdown": simple_return(f"{leg}log_drawdown") for leg in BOTH_LEGS}
-    return with_log_equity(days, series, BOTH_LEGS).withColumns(curves).select(*days.columns, *curves)
+    levels = with_log_equity(days, series, BOTH_LEGS)
+    return levels.withColumns(curves).select(*days.columns, *curves)
 
 
 def score(
@@ -190,8 +197,8 @@ def rescore(
     )
     days = _positions(runs, select_runs(forecasts, runs), returns).where("priced")
     scores = score(
-        strategy_returns(days).withColumn("old_return", strategy_log_return("weight", "old_return")),
+        strategy_returns(days),
         n_changed=F.count_if("changed"),
-        old_sharpe=sharpe_ratio("old_return"),
+        old_sharpe=sharpe_ratio(strategy_log_return("weight", "old_return")),
     )
     return scores.where(F.col("n_changed") > 0)

@@ -37,16 +37,15 @@ def flatten_downloads(downloads: DataFrame) -> DataFrame:
         finite(F.get("bar.cells", F.col("place")[name])).try_cast(kind).alias(name)
         for name, kind in BAR_VALUES.items()
     ]
-    return drop_empty_bars(
-        cells.select("download_id", (F.col("i") + 1).alias("position"), "ticker", "bar.date", *values)
-    )
+    place = (F.col("i") + 1).alias("position")
+    return drop_empty_bars(cells.select("download_id", place, "ticker", "bar.date", *values))
 
 
 def empty_downloads(downloads: DataFrame, bars: DataFrame) -> DataFrame:
     """The requests that gave none of the flattened `bars`."""
     answered = bars.select("download_id").distinct()
-    unanswered = downloads.select("download_id", "ticker").join(answered, "download_id", "left_anti")
-    return unanswered.withColumn("error", F.lit("no_bars"))
+    unanswered = downloads.join(answered, "download_id", "left_anti")
+    return unanswered.select("download_id", "ticker", F.lit("no_bars").alias("error"))
 
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:

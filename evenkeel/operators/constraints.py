@@ -1,4 +1,4 @@
-"""The rules that a database would enforce on these tables, as counts of the rows that break them."""
+"""The rules that a database would enforce on these tables, as counts of rows that break them."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -65,7 +65,7 @@ def check_constraints(tables: Mapping[Table, DataFrame]) -> DataFrame:
     The rules are `not_null`, `primary_key` (rows beyond the first of a key), `ticker_length` and,
     if the registry is given, `foreign_key` (rows that name a run which is not in it).
     """
-    counts = [(t, _row_violations(rows, ROW_RULES[t])) for t, rows in tables.items() if t in ROW_RULES]
+    counts = [(t, _row_violations(tables[t], ROW_RULES[t])) for t in ROW_RULES if t in tables]
     if RUNS in tables:
         counts += [(t, _orphans(tables[t], tables[RUNS])) for t in REFER_TO_RUNS if t in tables]
     named = [rules.select(F.lit(table.name).alias("table_name"), "*") for table, rules in counts]
@@ -77,7 +77,8 @@ def null_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
     def per_column(table: Table, rows: DataFrame) -> DataFrame:
         nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in table.columns]
-        counts = rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows"), *nulls)
+        name = F.lit(table.name).alias("table_name")
+        counts = rows.agg(name, F.count("*").alias("n_rows"), *nulls)
         return counts.unpivot(["table_name", "n_rows"], None, "column_name", "n_null")
 
     counts = reduce(DataFrame.unionByName, [per_column(*entry) for entry in tables.items()])

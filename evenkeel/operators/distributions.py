@@ -53,7 +53,9 @@ def _percentiles(
 
 
 def forecast_quantiles(
-    forecasts: DataFrame, percentiles: Sequence[int] = FORECAST_PERCENTILES, rank_error: float = 0.005
+    forecasts: DataFrame,
+    percentiles: Sequence[int] = FORECAST_PERCENTILES,
+    rank_error: float = 0.005,
 ) -> DataFrame:
     """Percentiles of all finite forecasts, per month and overall, to within `rank_error`."""
     vols = forecasts.select(

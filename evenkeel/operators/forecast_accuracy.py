@@ -33,7 +33,8 @@ def positive_forecasts(forecasts: DataFrame) -> DataFrame:
 def standardized_returns(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """Each positive forecast with its day's `log_return`, and `z`: that in forecast deviations."""
     matched = positive_forecasts(forecasts).join(usable_returns(prices), TICKER_DAY)
-    return matched.select(*RUN, "date", "forecasted_vol", "log_return", standardized_return().alias("z"))
+    z = standardized_return().alias("z")
+    return matched.select(*RUN, "date", "forecasted_vol", "log_return", z)
 
 
 def forecast_breaches(

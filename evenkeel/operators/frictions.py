@@ -79,7 +79,8 @@ def lag_sensitivity(positions: DataFrame, lags: Sequence[int] = LAGS) -> DataFra
     """
     delayed = [
         F.struct(
-            F.lit(lag).alias("lag_days"), F.lag("weight_raw", lag).over(by_date(RUN)).alias("weight")
+            F.lit(lag).alias("lag_days"),
+            F.lag("weight_raw", lag).over(by_date(RUN)).alias("weight"),
         )
         for lag in lags
     ]

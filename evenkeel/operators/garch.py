@@ -23,7 +23,9 @@ RUNS_PER_LANE = 32
 MAX_POOLED_PERSISTENCE = 0.9999
 
 # The pooled search starts from the best few of these (persistence, alpha's share of it) pairs.
-_POOLED_GRID = list(itertools.product((0.3, 0.8, 0.93, 0.97, 0.99, 0.999), (0.01, 0.06, 0.13, 0.3, 0.9)))
+_POOLED_GRID = list(
+    itertools.product((0.3, 0.8, 0.93, 0.97, 0.99, 0.999), (0.01, 0.06, 0.13, 0.3, 0.9))
+)
 _POOLED_STARTS = 3
 _POOLED_TOLERANCE_PER_RETURN = 1e-7
 
@@ -99,9 +101,11 @@ def forecast_with_parameters(
 
 def replay_forecasts(runs: DataFrame, forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """Each stored forecast beside the one that its own parameters give on today's prices."""
-    stored = forecasts.select(*RUN, "date", *PARAMETERS, finite("forecasted_vol").alias("stored_vol"))
-    replayed = forecast_with_parameters(runs, stored, prices)
-    return replayed.select(*RUN, "date", "stored_vol", F.col("forecasted_vol").alias("replayed_vol"))
+    stored_vol = finite("forecasted_vol").alias("stored_vol")
+    stored = forecasts.select(*RUN, "date", *PARAMETERS, stored_vol)
+    return forecast_with_parameters(runs, stored, prices).select(
+        *RUN, "date", "stored_vol", F.col("forecasted_vol").alias("replayed_vol")
+    )
 
 
 def pooled_garch(prices: DataFrame, trading_days: int = TRADING_DAYS) -> DataFrame:
@@ -118,7 +122,8 @@ def pooled_garch(prices: DataFrame, trading_days: int = TRADING_DAYS) -> DataFra
     compute = each_batch(fitting.pooled_forecasts, alpha=alpha, beta=beta)
     schema = "ticker string, n_returns bigint, omega double, log_likelihood double, variance double"
     fits = histories.mapInArrow(compute, schema)
-    return with_forecast(fits.withColumns({"alpha": F.lit(alpha), "beta": F.lit(beta)}), trading_days)
+    shared = {"alpha": F.lit(alpha), "beta": F.lit(beta)}
+    return with_forecast(fits.withColumns(shared), trading_days)
 
 
 def _fit_pooled(histories: DataFrame) -> tuple[float, float]:

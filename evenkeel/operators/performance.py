@@ -87,9 +87,8 @@ def period_performance(days: DataFrame) -> DataFrame:
         )
     )
     period = F.coalesce(F.left(F.col("start").cast("string"), "digits"), F.lit("all"))
-    return results.select(
-        "run_id", period.alias("period"), "n_days", "bh_return", "strat_return", "bh_vol", "strat_vol"
-    )
+    figures = ["n_days", "bh_return", "strat_return", "bh_vol", "strat_vol"]
+    return results.select("run_id", period.alias("period"), *figures)
 
 
 def regime_performance(days: DataFrame, regimes: int = 5) -> DataFrame:

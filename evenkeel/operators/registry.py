@@ -109,6 +109,6 @@ def with_metrics(runs: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def forecast_counts(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Every run id in either table with its number of forecasts; no ticker if it is unregistered."""
+    """Every run id in either table with its number of forecasts; no ticker if unregistered."""
     counts = forecasts.groupBy("run_id").agg(F.count("*").alias("n_forecasts"))
     return runs.select("run_id", "ticker").join(counts, "run_id", "full").fillna(0, "n_forecasts")

@@ -19,7 +19,8 @@ def compare_runs(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
     pairs = linked.select(*RUN, F.col("previous.run_id").alias("previous_run_id")).dropna()
     known = forecasts.select(*RUN, "date", finite("forecasted_vol").alias("vol")).dropna()
     earlier = known.withColumnsRenamed({"run_id": "previous_run_id", "vol": "previous_vol"})
-    days = pairs.join(known, RUN, "left").join(earlier, ["previous_run_id", "ticker", "date"], "left")
+    own_days = pairs.join(known, RUN, "left")
+    days = own_days.join(earlier, ["previous_run_id", "ticker", "date"], "left")
     difference = F.col("vol") - F.col("previous_vol")
     return days.groupBy(*RUN, "previous_run_id").agg(
         F.count(difference).alias("n_shared"),

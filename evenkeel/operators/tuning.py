@@ -105,7 +105,9 @@ def sizing_walk_forward(
         trained.dropna(subset="train_sharpe")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") == 1)
-        .select("run_id", "year", "setting_id", "train_sharpe", "n_days", "test_sharpe", "test_return")
+        .select(
+            "run_id", "year", "setting_id", "train_sharpe", "n_days", "test_sharpe", "test_return"
+        )
     )
 
 
@@ -146,7 +148,8 @@ def calibrate_target_vol(
     passed = by_knot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_knot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     level, slope = (
-        F.sum(name).over(whole) + F.sum(f"{name}_change").over(passed) for name in ("level", "slope")
+        F.sum(name).over(whole) + F.sum(f"{name}_change").over(passed)
+        for name in ("level", "slope")
     )
     curve = terms.withColumn("variance", (level + slope * F.col("knot")) / F.count("*").over(whole))
     return _solve_curve(curve, wanted_vol)

@@ -116,10 +116,12 @@ def baseline_window_sweep(
     in_order = by_date(TICKER)
     days = spread(daily_returns(prices), "ticker")
     # Each row stands for the day after it, whose return its windows have not seen.
-    days = days.withColumns({"seen": F.col("log_return"), "log_return": F.lead("log_return").over(in_order)})
+    tomorrow = F.lead("log_return").over(in_order)
+    days = days.withColumns({"seen": F.col("log_return"), "log_return": tomorrow})
     variances = [
         F.struct(
-            F.lit(size).alias("window_size"), (F.col(f"scatter_{size}") / (size - 1)).alias("variance")
+            F.lit(size).alias("window_size"),
+            (F.col(f"scatter_{size}") / (size - 1)).alias("variance"),
         )
         for size in sorted(set(windows))
     ]

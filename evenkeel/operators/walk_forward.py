@@ -108,7 +108,8 @@ def _forecast(
     whole_sequences = math.ceil(block_fits / fitting.SEQUENCE_DAYS) * fitting.SEQUENCE_DAYS
     span = F.col("refit_every").cast("bigint") * whole_sequences
     last_served = F.col("step").cast("bigint") + F.col("window_size")
-    served = F.sequence(F.floor(F.greatest("step", "first_step") / span), F.floor(last_served / span))
+    first_served = F.greatest("step", "first_step")
+    served = F.sequence(F.floor(first_served / span), F.floor(last_served / span))
     blocks = (
         schedule.where(last_served >= F.col("first_step"))
         .withColumn("block", F.explode(served))

@@ -40,7 +40,8 @@ RETURN_STATS = f"""
 WITH {DAYS}
 SELECT run_id, r.ticker, count(date) AS n_days,
        (SELECT count(weight) FROM weights w WHERE w.run_id = r.run_id) - count(date) AS n_unpriced,
-       count(date) - count(log_return) AS n_missing, count(log_return) - count(strat) AS n_ruin_days,
+       count(date) - count(log_return) AS n_missing,
+       count(log_return) - count(strat) AS n_ruin_days,
        avg(log_return) AS bh_mean_daily, {deviation("log_return")} AS bh_std_daily,
        avg(strat) AS strat_mean_daily, {deviation("strat")} AS strat_std_daily
 FROM backtest_runs r LEFT JOIN days USING (run_id) GROUP BY run_id, r.ticker
@@ -53,8 +54,8 @@ FROM backtest_runs LEFT JOIN {scores("days", "run_id", BOTH_LEGS)} USING (run_id
 """
 
 RUN_LEADERBOARD = f"""
-SELECT ticker,
-       row_number() OVER (PARTITION BY ticker ORDER BY strat_sharpe DESC, run_id DESC)::INT AS place,
+SELECT ticker, row_number() OVER (
+           PARTITION BY ticker ORDER BY strat_sharpe DESC, run_id DESC)::INT AS place,
        run_id, strat_sharpe, bh_sharpe, count(*) OVER (PARTITION BY ticker) AS n_ranked
 FROM ({EVALUATE_ALL_RUNS}) WHERE strat_sharpe IS NOT NULL QUALIFY place <= 3
 """
@@ -147,8 +148,8 @@ NET_OF_COSTS = f"""
 WITH {DAYS},
 traded AS (
     SELECT *, {safe_ln(_NET_GROWTH)} AS net, sum(trade) OVER (PARTITION BY run_id) AS turnover
-    FROM (SELECT *, abs(weight - lag(weight, 1, 0) OVER (PARTITION BY run_id ORDER BY date)) AS trade
-          FROM days WHERE simple_return IS NOT NULL)
+    FROM (SELECT *, abs(weight - lag(weight, 1, 0) OVER run) AS trade FROM days
+          WHERE simple_return IS NOT NULL WINDOW run AS (PARTITION BY run_id ORDER BY date))
 )
 SELECT run_id, ticker, n_days, turnover, sharpe, max_drawdown, annualized_return, calmar
 FROM {scores("traded", "run_id, ticker, turnover", {"": "net"})}

@@ -85,7 +85,8 @@ pairs AS (
 ),
 differences AS (
     SELECT p.run_id, a.forecasted_vol - b.forecasted_vol AS d
-    FROM pairs p JOIN own a USING (run_id) JOIN own b ON b.run_id = previous_run_id AND b.date = a.date
+    FROM pairs p JOIN own a USING (run_id)
+    JOIN own b ON b.run_id = previous_run_id AND b.date = a.date
 )
 SELECT run_id, ticker, previous_run_id, count(d) AS n_shared, avg(d) AS mean_diff,
        avg(abs(d)) AS mean_abs_diff, max(abs(d)) AS max_abs_diff
@@ -96,7 +97,8 @@ DUPLICATE_RUNS = f"""
 WITH {_OWN},
 contents AS (
     SELECT run_id, ticker, count(*) AS n_forecasts,
-           list((date, forecasted_vol, omega, alpha, beta, persistence, refit_day) ORDER BY date) AS rows
+           list((date, forecasted_vol, omega, alpha, beta, persistence, refit_day) ORDER BY date)
+               AS rows
     FROM own GROUP BY run_id, ticker
 )
 SELECT a.run_id, a.ticker, min(b.run_id) AS first_run_id, count(*) AS n_copies, a.n_forecasts
@@ -153,7 +155,8 @@ fits AS (
     FROM training WHERE gg * nn - gn * gn > 1e-10 * gg * nn
 )
 SELECT year, n_train, count(*) AS n_test, intercept, garch_coef, naive_coef,
-       sqrt(avg(pow(intercept + garch_coef * garch + naive_coef * naive - target, 2))) AS blend_rmse,
+       sqrt(avg(pow(intercept + garch_coef * garch + naive_coef * naive - target, 2)))
+           AS blend_rmse,
        sqrt(avg(pow(garch - target, 2))) AS garch_rmse,
        sqrt(avg(pow(naive - target, 2))) AS naive_rmse
 FROM examples JOIN fits USING (year) GROUP BY year, n_train, intercept, garch_coef, naive_coef

@@ -140,8 +140,8 @@ def file_lines(files: str) -> str:
     SELECT file_id, ticker, generate_subscripts(lines, 1) - 1 AS line_no,
            unnest(list_transform(lines, lambda line:
                list_transform(string_split(line, ','), lambda field: trim(field, ' ')))) AS fields
-    FROM (SELECT *, list_filter(regexp_split_to_array(csv_text, '\r?\n'), lambda l: l <> '') AS lines
-          FROM {files})
+    FROM (SELECT *, list_filter(regexp_split_to_array(csv_text, '\r?\n'), lambda line: line <> '')
+              AS lines FROM {files})
 )"""
 
 
@@ -217,6 +217,7 @@ file_days AS (
 ),
 file_scores AS (
     SELECT file_id, ticker, coalesce(n_days, 0) AS n_days, {score_columns()}
-    FROM forecast_files_checked LEFT JOIN {scores("file_days", "file_id", BOTH_LEGS)} USING (file_id)
+    FROM forecast_files_checked
+    LEFT JOIN {scores("file_days", "file_id", BOTH_LEGS)} USING (file_id)
     WHERE status = 'ok'
 )"""

@@ -124,7 +124,8 @@ WHERE abs(log_return - {BAR_RETURN}) > 0.000001
 
 CALENDAR_GAPS = """
 WITH steps AS (
-    SELECT ticker, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS last_date, date AS next_date
+    SELECT ticker, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS last_date,
+           date AS next_date
     FROM prices
 )
 SELECT ticker, last_date, next_date, count(*) AS n_missing

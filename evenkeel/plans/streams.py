@@ -50,7 +50,8 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_next_day_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next-day forecast and raw weight, maintained as its returns arrive."""
     location = trial_store(spark, data_dir, RUNS, FORECASTS)
-    weights.stream_next_day_weights(PRICES.read_stream(spark, data_dir), location).awaitTermination()
+    arriving = PRICES.read_stream(spark, data_dir)
+    weights.stream_next_day_weights(arriving, location).awaitTermination()
     return Store(spark, location).read(weights.NEXT_DAY_WEIGHTS)
 
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.checks import require_columns
 from evenkeel.execution import session_default
-from evenkeel.functions.numeric import nullify_non_finite
+from evenkeel.functions import csv_text
 from evenkeel.sources.deliveries import FORECAST_LAYOUT
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -52,12 +52,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def read_returns_csv(spark: SparkSession, path: str, ticker: str | None = None) -> DataFrame:
     """CSV files that share a header, bound by name in any case and order.
 
-    `date` and `log_return` are required. Price and forecast columns get their types, and other
-    columns stay text. `ticker` tags a single series that has no such column.
+    `date` and `log_return` are required. Price and forecast columns get their types, and a value
+    that does not fit is an error; other columns stay text. `ticker` tags a single series that has
+    no such column.
     """
     text = spark.read.options(**_READ_OPTIONS, enforceSchema=False).csv(path)
     text = text.toDF(*[name.strip().lower() for name in text.columns])
     require_columns(text, "date", "log_return")
-    known = {name: kind for name, kind in FORECAST_LAYOUT.items() if name in text.columns}
-    rows = nullify_non_finite(text.withColumns({n: F.col(n).cast(kind) for n, kind in known.items()}))
+    known = [name for name in FORECAST_LAYOUT if name in text.columns]
+    rows = text.withColumns({name: _typed_or_fail(name, FORECAST_LAYOUT[name]) for name in known})
     return rows if ticker is None else rows.withColumn("ticker", F.lit(ticker))
+
+
+def _typed_or_fail(name: str, kind: str) -> Column:
+    # Tools that have no nullable integers write a volume with gaps as decimals.
+    text, written_as = F.trim(name), "double" if kind == "bigint" else kind
+    unfit = csv_text.is_malformed(text, written_as) | text.try_cast(written_as).isNull()
+    error = F.raise_error(F.concat(F.lit(f"Not a value of {name}: "), text))
+    value = csv_text.typed(text, written_as).cast(kind)
+    return F.when((text != "") & unfit, error).otherwise(value)

@@ -42,7 +42,12 @@ _TALLIES = Table(
 )
 
 # What a stream remembers of a bar's newest version. Withdrawals are kept, to outrank late arrivals.
-_VERSION = {"fetched_at": "timestamp", "bar_id": "bigint", "withdrawn": "boolean", "close": "double"}
+_VERSION = {
+    "fetched_at": "timestamp",
+    "bar_id": "bigint",
+    "withdrawn": "boolean",
+    "close": "double",
+}
 
 
 def _versions_behind(result: Table) -> Table:
@@ -52,7 +57,8 @@ def _versions_behind(result: Table) -> Table:
 
 def _revised_histories(store: Store, versions: Table, arrived: DataFrame) -> DataFrame:
     """Every bar of the tickers in a micro-batch: its `old` and `new` version, and their returns."""
-    keyed = nullify_non_finite(arrived.dropna(subset=TICKER_DAY)).withColumn("withdrawn", is_blank())
+    keyed = nullify_non_finite(arrived.dropna(subset=TICKER_DAY))
+    keyed = keyed.withColumn("withdrawn", is_blank())
     stored = store.read(versions, within=keyed.select("ticker"))
     version = F.struct(*_VERSION)
     both = keyed.select(*versions.columns, F.lit(False).alias("stored")).unionByName(
@@ -61,15 +67,14 @@ def _revised_histories(store: Store, versions: Table, arrived: DataFrame) -> Dat
     bars = both.groupBy(*TICKER_DAY).agg(
         F.max(F.when(F.col("stored"), version)).alias("old"), F.max(version).alias("new")
     )
-    ages = ("old", "new")
-    standing = {
-        f"{age}_previous": F.last(F.when(~F.col(age).withdrawn, F.col(age)), True).over(before(TICKER))
-        for age in ages
-    }
-    returns = {
-        f"{age}_return": log_return(F.col(age).close, F.col(f"{age}_previous").close) for age in ages
-    }
-    return bars.withColumns(standing).withColumns(returns).drop(*standing)
+    return bars.withColumns({"old_return": _return_of("old"), "new_return": _return_of("new")})
+
+
+def _return_of(version: str) -> Column:
+    """The log return of a bar's version against the same version of the last bar that stands."""
+    bar = F.col(version)
+    previous = F.last(F.when(~bar.withdrawn, bar), ignorenulls=True).over(before(TICKER))
+    return log_return(bar.close, previous.close)
 
 
 def _remember(versions: Table, histories: DataFrame) -> Change:
@@ -77,7 +82,9 @@ def _remember(versions: Table, histories: DataFrame) -> Change:
     return upsert(versions, revised.select(*TICKER_DAY, "new.*"))
 
 
-def stream_log_returns(bars: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def stream_log_returns(
+    bars: DataFrame, location: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep `live_returns` current: each bar's log return and whether it is extreme.
 
     A late, corrected or withdrawn bar also changes or removes the next bar's return. Only rows

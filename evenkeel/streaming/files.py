@@ -1,7 +1,6 @@
 """Streams of delivered price and forecast files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.defaults import TARGET_VOL, WEIGHT_CLIP
@@ -18,7 +17,9 @@ from evenkeel.streaming.runner import maintain
 SOURCED_PRICES = Table(PRICES.name, {**PRICES.columns, "file_id": "bigint"}, PRICES.key)
 
 
-def stream_price_files(files: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def stream_price_files(
+    files: DataFrame, location: str, interval: str | None = None
+) -> StreamingQuery:
     """Merge price files into the price table as they arrive, and quarantine unsound ones.
 
     A row remembers its `file_id`, so a late file never overwrites one with a higher id.

@@ -8,7 +8,7 @@ from evenkeel.functions.series import RUN, TICKER_DAY
 from evenkeel.operators import backtest
 from evenkeel.operators.forecast_accuracy import ALERT_DEVIATIONS, forecast_breaches
 from evenkeel.sources.store import Store, append, upsert
-from evenkeel.sources.tables import FORECASTS, PRICES, RUNS, Table
+from evenkeel.sources.tables import PRICES, RUNS, Table
 from evenkeel.streaming.runner import maintain
 
 LIVE_SCORES = Table(

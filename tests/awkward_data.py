@@ -77,7 +77,7 @@ def _runs_and_forecasts(rng: random.Random) -> tuple[list[dict], list[dict]]:
             flag = None if rng.random() < 0.05 else step % 5 == 0
             forecasts.append(row | _spoil(rng, figures, list(figures), 0.03) | {"refit_day": flag})
 
-    # Reloads of one run: two that differ only in how they spell null and zero, and one that differs.
+    # Reloads of one run: two that only spell null and zero differently, and one that swaps them.
     original = [row for row in forecasts if row["run_id"] == runs[-1]["run_id"]][:30]
     for run_id, blank, zero in [(11, None, 0.0), (12, NAN, -0.0), (13, 0.0, None)]:
         runs.append(runs[0] | {"run_id": run_id})
@@ -94,12 +94,14 @@ def _bars(rng: random.Random) -> list[dict]:
     for seed, ticker in enumerate([*ODD_TICKERS, "FAR-TOO-LONG", None]):
         rows += _series(ticker, garch_returns(40, 30 + seed), 80 + 20 * seed)
     versions = rows + [row | {"close": row["close"] * 1.2} for row in rng.choices(rows, k=150)]
-    versions += [{"ticker": r["ticker"], "date": r["date"], "low": NAN} for r in rng.sample(rows, 60)]
+    withdrawn = rng.sample(rows, 60)
+    versions += [{"ticker": row["ticker"], "date": row["date"], "low": NAN} for row in withdrawn]
     versions += [rows[0] | {"date": None}]
     bars = []
     for bar_id, row in enumerate(rng.sample(versions, len(versions)), start=2**40):
-        midnight = datetime.datetime.combine(row["date"] or NOON.date(), datetime.time(), datetime.UTC)
-        fetched_at = midnight + datetime.timedelta(hours=rng.choice([23.9, 23.9, 24, 47.9, 48, 900]))
+        date, hours = row["date"] or NOON.date(), rng.choice([23.9, 23.9, 24, 47.9, 48, 900])
+        midnight = datetime.datetime.combine(date, datetime.time(), datetime.UTC)
+        fetched_at = midnight + datetime.timedelta(hours=hours)
         if "close" in row:
             row = _spoil(rng, row, ["open", "close"], 0.04)
         bars += [row | {"bar_id": bar_id, "fetched_at": fetched_at}] * rng.choice([1, 1, 1, 3])
@@ -138,7 +140,9 @@ def _file_texts(rng: random.Random, header: str, extra: str) -> list[str | None]
         text(head=header.replace("Open", "x").replace("Close", "Open").replace("x", "Close")),
         text(head="log_return,a.b,,ticker,A.B,date,log_return"),
         text(head="date,a.b,,ticker,A.B,Date,log_return"),
-        text(" 2020-01-02 , +1. ,.5,1E2,nan,+7, -inf ", "2020-01-03,,,,,,", "0001-01-01,1,1,1,1,1,0"),
+        text(
+            " 2020-01-02 , +1. ,.5,1E2,nan,+7, -inf ", "2020-01-03,,,,,,", "0001-01-01,1,1,1,1,1,0"
+        ),
         *[text(f"{date},1,1,1,1,1,0") for date in ("2023-02-29", "2020-1-2", "2020-01-02T0", "")],
         *[text(f"2020-01-02,1,1,1,1,{volume},0") for volume in ("1200.0", "inf", "9" * 19, "1e3")],
         *[text(f"2020-01-02,1,1,1,1,1,{value}") for value in ("1d", "0x1p3", "\t1", "-", '"1"')],
@@ -155,7 +159,8 @@ def _file_texts(rng: random.Random, header: str, extra: str) -> list[str | None]
 
 def _files(rng: random.Random, texts: list[str | None], odd_labels: list[dict]) -> list[dict]:
     labels = {"window_size": 756, "refit_every": 0, "received_at": NOON}
-    files = [{"ticker": rng.choice(["AAA", "CRASH", "NEW", ""]), "csv_text": text} for text in texts]
+    tickers = ["AAA", "CRASH", "NEW", ""]
+    files = [{"ticker": rng.choice(tickers), "csv_text": text} for text in texts]
     odd_labels = [{"ticker": None}, {"ticker": "ELEVENCHARS"}, {}, *odd_labels]
     files += [files[0] | label for label in odd_labels]
     ids = rng.sample(range(-(2**61), 2**61), len(files))
@@ -197,7 +202,8 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> None:
     prices = _prices(rng)
     runs, forecasts = _runs_and_forecasts(rng)
     forecast_texts = _file_texts(rng, FORECAST_HEADER, ",{vol},1e-06,0.1,0.8,True,0.9")
-    forecast_texts += [forecast_texts[0].replace("True", flag, 1) for flag in ("fALSE", "", "t", "1")]
+    flags = ("fALSE", "", "t", "1")
+    forecast_texts += [forecast_texts[0].replace("True", flag, 1) for flag in flags]
     rates = [rng.choice([0.01, 0.05, -0.002, None, NAN]) for _ in range(150)]
     settings = [(0.05, 1.0), (0.1, 2.0), (0.2, 1.5), (0.3, 3.0), (0.0, 1.0)]
     contents = {
@@ -217,7 +223,8 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> None:
             for i, (target, clip) in enumerate(settings)
         ],
         tables.BILL_RATES: [
-            {"rate_date": day(60 + 3 * i, START), "annual_rate": rate} for i, rate in enumerate(rates)
+            {"rate_date": day(60 + 3 * i, START), "annual_rate": rate}
+            for i, rate in enumerate(rates)
         ],
     }
     for table, rows in contents.items():

@@ -52,7 +52,7 @@ def location(tmp_path) -> str:
 
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """A context in which the job is cut off at its nth commit, just before or after it is public."""
+    """A context that cuts a job off at its nth commit, just before or after it is published."""
 
     @contextlib.contextmanager
     def stopping(nth: int, published: bool = False):

@@ -31,7 +31,8 @@ def best_likelihood(returns) -> float:
     around = np.array(list(itertools.product([-1, 0, 1], repeat=3))) * (upper - lower) / 20
     for shrink in 0.8 ** np.arange(20):
         best = points[np.argsort(-likelihood(points))[:20]]
-        points = np.unique(np.clip(best[:, None] + shrink * around, lower, upper).reshape(-1, 3), axis=0)
+        nearby = np.clip(best[:, None] + shrink * around, lower, upper)
+        points = np.unique(nearby.reshape(-1, 3), axis=0)
     return likelihood(points).max()
 
 

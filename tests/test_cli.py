@@ -27,14 +27,15 @@ def test_every_command_explains_itself(command, capsys):
 def test_from_bars_to_forecast_files(run, tmp_path):
     assert "log_return" in run(f"ingest --data {sample_data('sf0.001')} --output {tmp_path}")
     run(f"baseline --csv {tmp_path}/prices --output {tmp_path} --days 5 --as-forecast")
-    shown = run(f"forecast --csv {tmp_path}/prices --output {tmp_path} --window 500 --refit-every 21")
+    model = "--window 500 --refit-every 21"
+    shown = run(f"forecast --csv {tmp_path}/prices --output {tmp_path} {model}")
     assert "forecasted_vol" in shown
     assert {"baseline_vol", "garch_report"} < {folder.name for folder in tmp_path.iterdir()}
 
 
 def test_from_single_files_to_a_scored_run(spark, run, tmp_path, location):
     # Made-up price and forecast files of one ticker.
-    lines = [f"2024-01-0{i},1,1,1,1,1,{value}" for i, value in enumerate([0.0, 0.02, -0.01], start=2)]
+    lines = ["2024-01-02,1,1,1,1,1,0", "2024-01-03,1,1,1,1,1,0.02", "2024-01-04,1,1,1,1,1,-0.01"]
     (tmp_path / "p.csv").write_text("\n".join(["header", *lines]))
     (tmp_path / "f.csv").write_text("\n".join(["header", *[f"{p},0.2,,,,True," for p in lines]]))
     run(f"load-price-csv --csv {tmp_path}/p.csv --ticker A --file-id 1 --store {location}")
@@ -45,5 +46,5 @@ def test_from_single_files_to_a_scored_run(spark, run, tmp_path, location):
     assert Store(spark, location).read(RUNS).first().sharpe_ratio == pytest.approx(14**0.5)
 
     run(f"export-tables --store {location} --output {tmp_path}/tables")
-    shown = run(f"report --query exposure_report --data {tmp_path}/tables --output {tmp_path}/report")
+    shown = run(f"report --query exposure_report --data {tmp_path}/tables --output {tmp_path}/out")
     assert "mean_weight" in shown

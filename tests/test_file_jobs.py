@@ -16,9 +16,10 @@ FETCHED = datetime.datetime(2024, 6, 1, tzinfo=datetime.UTC)
 
 
 def bar_rows(ticker, closes, first_id=0):
+    bar = {"ticker": ticker, "fetched_at": FETCHED}
     return [
-        {"bar_id": first_id + i, "ticker": ticker, "date": day(i), "close": c, "fetched_at": FETCHED}
-        for i, c in enumerate(closes)
+        bar | {"bar_id": first_id + i, "date": day(i), "close": close}
+        for i, close in enumerate(closes)
     ]
 
 
@@ -63,7 +64,8 @@ def test_baseline_keeps_every_input_column(spark, tmp_path):
         "date,log_return\n2024-01-02,oops",
     ]
     rows = [{"file_id": i, "ticker": "A", "csv_text": text} for i, text in enumerate(texts)]
-    baseline.baseline_from_files(frame(spark, PRICE_FILES, rows), str(tmp_path), 2, as_forecast=True)
+    files = frame(spark, PRICE_FILES, rows)
+    baseline.baseline_from_files(files, str(tmp_path), window=2, as_forecast=True)
 
     first, second = sorted(csv_rows(tmp_path / "baseline_vol"), key=lambda row: row["file_id"])
     assert (first["date"], first["note"], first["close"]) == ("", "c", "9")
@@ -80,11 +82,13 @@ def test_the_forecast_job_writes_its_reports(spark, tmp_path):
     forecast.walk_forward_garch(prices, str(tmp_path), window=50)
     assert forecast.walk_forward_garch(prices, str(tmp_path), 100, refit_every=4).count() == 12
 
-    assert list(csv_rows(tmp_path / "garch_forecasts")[0]) == ["ticker", *deliveries.FORECAST_LAYOUT]
+    header = list(csv_rows(tmp_path / "garch_forecasts")[0])
+    assert header == ["ticker", *deliveries.FORECAST_LAYOUT]
     assert csv_rows(tmp_path / "short_history") == [{"ticker": "SHORT", "n_returns": "100"}]
     refits = {row["ticker"]: row["n_refits"] for row in csv_rows(tmp_path / "garch_report")}
     assert refits == {"A": "3", "FLAT": "1"}
-    failures = {r["ticker"]: r["first_not_converged"] for r in csv_rows(tmp_path / "convergence_report")}
+    convergence = csv_rows(tmp_path / "convergence_report")
+    failures = {row["ticker"]: row["first_not_converged"] for row in convergence}
     assert failures == {"A": "", "FLAT": str(day(100))}
 
 
@@ -109,10 +113,10 @@ def test_return_files_bind_by_name(spark, tmp_path):
     # Made-up files, the last two deliberately broken.
     file = tmp_path / "prices.csv"
     file.write_text("Close,Date,log_return,refit_day,note\n7.5,2024-01-02,-inf,True,x\n")
-    assert read_returns_csv(spark, str(file), "A").collect() == [(7.5, day(0), None, True, "x", "A")]
+    assert read_returns_csv(spark, str(file), "A").first() == (7.5, day(0), None, True, "x", "A")
     file.write_text("date,close\n2024-01-02,1\n")
     with pytest.raises(ValueError, match="log_return"):
         read_returns_csv(spark, str(file))
     file.write_text("date,log_return\n2024-01-02,oops\n")
-    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+    with pytest.raises(Exception, match="Not a value of log_return: oops"):
         read_returns_csv(spark, str(file)).collect()

@@ -26,7 +26,8 @@ def rows(spark):
 def test_previous_row_equals_a_plain_lag(rows):
     lagged = F.lag(F.struct("id", "value")).over(Window.partitionBy("group").orderBy("id"))
     expected = rows.withColumn("previous", lagged)
-    assert set(with_previous(rows, ["group"], "id", "id", "value").collect()) == set(expected.collect())
+    linked = with_previous(rows, ["group"], "id", "id", "value")
+    assert set(linked.collect()) == set(expected.collect())
 
 
 def test_group_totals_equal_a_plain_window(rows):
@@ -48,4 +49,5 @@ def test_top_of_group_equals_a_plain_ranking(rows):
 def test_copying_to_parts_equals_a_plain_join(spark, rows):
     few = rows.where("id BETWEEN 0 AND 5")
     parts = spark.range(2000).selectExpr("if(id < 5, 'warm', 'hot') AS group", "id % 700 AS part")
-    assert_same_rows(copy_to_parts(few, parts, ["group"], "part"), few.join(parts.distinct(), "group"))
+    copies = copy_to_parts(few, parts, ["group"], "part")
+    assert_same_rows(copies, few.join(parts.distinct(), "group"))

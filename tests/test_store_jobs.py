@@ -63,8 +63,9 @@ def test_batches_apply_wholly_or_not_at_all(given, seeded, stored, stop_at_commi
     for _ in range(2):
         merged = loading.upsert_prices(given(tables.PRICES_STAGING), seeded)
     assert_same_rows(merged, run_sql(prices_sql.UPSERT_PRICES, awkward_data))
-    assert stored(loading.REJECTED_BATCHES).count() == 4
-    assert reasons(stored(loading.REJECTED_BATCHES)) == {"missing_key", "bad_ticker", "repeated_key"}
+    rejected = stored(loading.REJECTED_BATCHES)
+    assert rejected.count() == 4
+    assert reasons(rejected) == {"missing_key", "bad_ticker", "repeated_key"}
 
 
 def test_new_bars_are_appended_once(given, seeded, stored):
@@ -83,7 +84,8 @@ def test_no_forecast_file_is_registered_twice(given, seeded, stored, stop_at_com
     early = loading.load_forecasts(files.where("file_id > 0"), seeded).collect()
     loaded = loading.load_forecasts(files, seeded).collect()
     assert set(early) < set(loaded)
-    assert len({row.run_id for row in loaded}) == len({row.file_id for row in loaded}) == len(loaded)
+    assert len({row.run_id for row in loaded}) == len(loaded)
+    assert len({row.file_id for row in loaded}) == len(loaded)
     assert min(row.run_id for row in loaded) > given(FORECASTS).agg(F.max("run_id")).first()[0]
     assert stored(RUNS).dropna(subset="created_at").count() == given(RUNS).count() + len(loaded)
     added = sum(row.n_forecasts for row in loaded)

@@ -52,7 +52,9 @@ def feed(spark, awkward_data, tmp_path, stop_at_commit):
     return run
 
 
-@pytest.mark.parametrize(("stream", "inputs", "result"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
+@pytest.mark.parametrize(
+    ("stream", "inputs", "result"), STREAMS, ids=[stream.__name__ for stream, _, _ in STREAMS]
+)
 def test_interrupted_stream_reaches_the_stated_table(feed, awkward_data, stream, inputs, result):
     expected = run_sql(getattr(streams_sql, stream.__name__.upper()), awkward_data)
     assert expected.num_rows
@@ -62,7 +64,8 @@ def test_interrupted_stream_reaches_the_stated_table(feed, awkward_data, stream,
 def test_each_streamed_forecast_file_gets_exactly_one_run(spark, feed, awkward_data):
     store = feed(files.stream_forecast_files, [FORECAST_FILES])
     scores = strategy_figures(scores_by_file(store))
-    assert_same_rows(scores.drop("run_id"), run_sql(streams_sql.SCORES_OF_STREAMED_FILES, awkward_data))
+    expected = run_sql(streams_sql.SCORES_OF_STREAMED_FILES, awkward_data)
+    assert_same_rows(scores.drop("run_id"), expected)
     ids = [run.run_id for run in store.read(RUNS).collect()]
     assert len(ids) == len(set(ids)) == RUNS.read(spark, awkward_data).count() + scores.count()
 

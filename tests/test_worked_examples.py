@@ -22,8 +22,8 @@ def closes(spark, *prices, volume=1):
 def one_run(spark, forecasts, simple_returns, **settings):
     run = {"run_id": 1, "ticker": "A"}
     rows = [run | {"date": day(i), "forecasted_vol": vol} for i, vol in enumerate(forecasts)]
-    prices = price_rows("A", map(math.log1p, simple_returns))
-    return frame(spark, RUNS, [run | settings]), frame(spark, FORECASTS, rows), frame(spark, PRICES, prices)
+    prices = frame(spark, PRICES, price_rows("A", map(math.log1p, simple_returns)))
+    return frame(spark, RUNS, [run | settings]), frame(spark, FORECASTS, rows), prices
 
 
 def test_returns_volatility_and_their_reports(spark):
@@ -36,7 +36,8 @@ def test_returns_volatility_and_their_reports(spark):
     realized = volatility.realized_volatility(returns, window=3)
     vols = [0.45601124, 1.28034140, 1.45757871, 1.41932767]
     assert values(realized, "realized_vol") == approx(vols)
-    assert values(volatility.naive_forecast(returns, window=3), "forecasted_vol") == approx(vols[:3])
+    naive = volatility.naive_forecast(returns, window=3)
+    assert values(naive, "forecasted_vol") == approx(vols[:3])
     assert volatility.volatility_report(realized).first()[-2:] == approx((0.93120367, -0.54304580))
 
 
@@ -52,7 +53,8 @@ def test_sizing_and_scores(spark):
     run = one_run(spark, [0.2, 0.05, 0.0, None, 0.1, 0.25], [0.03, -0.02, 0.01, -0.01, 0.02, 0.005])
     curves = backtest.equity_drawdowns(backtest.run_days(*run))
     assert values(curves, "weight") == [0.5, 1.5, 1.5, 1.5, 1.0]
-    assert values(curves, "strat_equity") == approx([0.99, 1.00485, 0.98977725, 1.01947057, 1.02456792])
+    equity = [0.99, 1.00485, 0.98977725, 1.01947057, 1.02456792]
+    assert values(curves, "strat_equity") == approx(equity)
     assert values(curves, "strat_drawdown") == approx([0, 0, -0.015, 0, 0])
 
     scores = backtest.evaluate(*run).first()
@@ -85,12 +87,13 @@ def test_a_grid_of_many_pages_scores_like_single_runs(spark):
     forecasts = [0.02 + abs(value) * 10 for value in garch_returns(60, seed=2)]
     runs, *tables = one_run(spark, forecasts, garch_returns(60, seed=3))
     count = 3 * tuning.SETTINGS_PER_PAGE
-    grid = [{"setting_id": i, "target_vol": (i + 1) / 500, "weight_clip": 2.0} for i in range(count)]
+    grid = [{"setting_id": i, "target_vol": i / 500, "weight_clip": 2.0} for i in range(count)]
     swept = tuning.sizing_sweep(runs, *tables, frame(spark, SIZING_GRID, grid))
     assert values(swept, "setting_id", order="setting_id") == list(range(count))
 
     alone = backtest.evaluate(runs.fillna({"target_vol": 0.2, "weight_clip": 2.0}), *tables)
-    assert_same_rows(swept.where("setting_id = 99").drop("setting_id"), backtest.strategy_figures(alone))
+    same_setting = swept.where("setting_id = 100").drop("setting_id")
+    assert_same_rows(same_setting, backtest.strategy_figures(alone))
 
 
 def test_merging_prices_replaces_even_by_null_and_can_be_repeated(spark):
