@@ -11,7 +11,7 @@ from evenkeel.execution import cached, frozen
 from evenkeel.operators import corrections, registry
 from evenkeel.sources import deliveries
 from evenkeel.sources.store import Change, Store, append, upsert
-from evenkeel.sources.tables import FORECASTS, PRICES, RUNS, Table
+from evenkeel.sources.tables import FORECASTS, MODEL_SETTINGS, PRICES, RUNS, Table
 
 CORE_TABLES = (PRICES, RUNS, FORECASTS)
 

@@ -11,6 +11,7 @@ from evenkeel.sources.store import Store
 from evenkeel.sources.tables import (
     FORECAST_FILES,
     FORECASTS,
+    MODEL_SETTINGS,
     PRICE_FILES,
     PRICES_STAGING,
     RUN_EDITS,
@@ -18,8 +19,6 @@ from evenkeel.sources.tables import (
     SIZING,
 )
 
-_MODEL = ["window_size", "refit_every"]
-
 
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and nulls per stored column after creating the store twice, which fills it once."""
@@ -51,7 +50,7 @@ def register_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = loading.load_forecasts(FORECAST_FILES.read(spark, data_dir), location)
     added = Store(spark, location).last_written(RUNS).join(loaded, "run_id")
     span = ["start_date", "end_date", "n_forecasts"]
-    return added.select("file_id", *RUN, *_MODEL, *span, *SIZING, *registry.METRICS)
+    return added.select("file_id", *RUN, *MODEL_SETTINGS, *span, *SIZING, *registry.METRICS)
 
 
 def files_to_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +109,7 @@ def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def persist_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after every run's unrounded metrics are written to it."""
     updated = runs.evaluate_all_runs(spark, trial_store(spark, data_dir, *loading.CORE_TABLES))
-    return updated.select(*RUN, *_MODEL, *SIZING, *registry.METRICS)
+    return updated.select(*RUN, *MODEL_SETTINGS, *SIZING, *registry.METRICS)
 
 
 def rescore_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ BAR_VALUES = {
 PRICE_VALUES = {**BAR_VALUES, "log_return": "double"}
 PARAMETERS = {"omega": "double", "alpha": "double", "beta": "double"}
 SIZING = {"target_vol": "double", "weight_clip": "double"}
+MODEL_SETTINGS = {"window_size": "int", "refit_every": "int"}
 _TICKER_DAY = {"ticker": "string", "date": "date"}
-_MODEL = {"window_size": "int", "refit_every": "int"}
 
 
 def ddl(columns: dict[str, str]) -> str:
@@ -83,7 +83,7 @@ FORECAST_FILES = Table(
     {
         "file_id": "bigint",
         "ticker": "string",
-        **_MODEL,
+        **MODEL_SETTINGS,
         "received_at": "timestamp",
         "csv_text": "string",
     },
@@ -93,7 +93,7 @@ RUNS = Table(
     {
         "run_id": "bigint",
         "ticker": "string",
-        **_MODEL,
+        **MODEL_SETTINGS,
         "start_date": "date",
         "end_date": "date",
         **SIZING,
