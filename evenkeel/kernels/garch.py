@@ -11,6 +11,7 @@ negative log-likelihood without its constant.
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from evenkeel.kernels.newton import minimize
 
@@ -35,6 +36,7 @@ _REMOTE_STARTS = np.array([(0.10, 0.0), (0.665, 0.30), (0.028, 0.72), (0.0015, 0
 # So many days of so many windows are worked on at a time, to stay in the processor's cache.
 _TILE_DAYS, _TILE_WINDOWS = 21, 900
 _DAYS_PER_LOGARITHM = 8
+_STRIDE_DAYS = 63
 
 
 def _tiles(count: int) -> list[slice]:
@@ -49,17 +51,26 @@ def next_variance(
     """The variance after each window `squares[end - size:end]`, under its row of parameters."""
     result = np.empty(len(ends))
     for size in np.unique(sizes):
-        rows = np.flatnonzero(sizes == size)
-        omega, alpha, beta = np.ascontiguousarray(parameters[rows].T)
-        starts, total, variance = ends[rows] - size, 0.0, 0.0
-        for day in range(size):
-            square = squares[day:].take(starts)
-            total += square
-            variance = omega + alpha * square + beta * variance
-        result[rows] = variance + beta**size * (omega + (alpha + beta) * total / size)
+        same_size = np.flatnonzero(sizes == size)
+        for tile in _tiles(len(same_size)):
+            rows = same_size[tile]
+            windows = sliding_window_view(squares, size)[ends[rows] - size]
+            result[rows] = _variance_after(windows, *parameters[rows].T)
     return result
 
 
+def _variance_after(windows: np.ndarray, omega, alpha, beta) -> np.ndarray:
+    """The recursion along each row, many days at a stride: beta discounts each day by its age."""
+    variance = omega + (alpha + beta) * windows.mean(axis=1)
+    discounts = np.vander(beta, _STRIDE_DAYS + 1)
+    for start in range(0, windows.shape[1], _STRIDE_DAYS):
+        squares = windows[:, start : start + _STRIDE_DAYS]
+        weights, decay = discounts[:, -squares.shape[1] :], discounts[:, -squares.shape[1] - 1]
+        shocks = np.einsum("nt,nt->n", weights, squares)
+        variance = omega * weights.sum(axis=1) + alpha * shocks + decay * variance
+    return variance
+
+
 def misfit(windows: np.ndarray, omega, alpha, beta) -> np.ndarray:
     """Each window's misfit. A parameter is one number, or an array that broadcasts with a day."""
     variance, total = (omega + alpha + beta) * np.ones_like(windows[0]), 0.0

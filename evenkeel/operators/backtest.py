@@ -181,24 +181,30 @@ def rescore(
     `corrections` has each ticker and date once. `n_changed` counts such days, and `old_sharpe` is
     the strategy's Sharpe ratio before them. Only runs that cover a corrected day are evaluated.
     """
-    covering = forecasts.join(corrections, TICKER_DAY, "left_semi").select(*RUN).distinct()
-    runs = runs.join(covering, RUN, "left_semi")
+    covering = forecasts.join(corrections, TICKER_DAY, "left_semi").select("run_id").distinct()
     prices = prices.join(corrections.select("ticker").distinct(), "ticker", "left_semi")
-    before, after = (
-        daily_returns(rows).select(*TICKER_DAY, F.struct("log_return").alias(version))
-        for version, rows in {"old": prices, "new": corrections}.items()
-    )
-    current = F.coalesce("new", "old")
-    returns = before.join(after, TICKER_DAY, "full").select(
-        *TICKER_DAY,
-        current["log_return"].alias("log_return"),
-        simple_return("old.log_return").alias("old_return"),
-        (~current.eqNullSafe(F.col("old"))).alias("changed"),
-    )
-    days = _positions(runs, select_runs(forecasts, runs), returns).where("priced")
+    returns = _returns_before_and_after(prices, corrections)
+    days = _positions(runs, select_runs(forecasts, covering), returns).where("priced")
     scores = score(
         strategy_returns(days),
         n_changed=F.count_if("changed"),
         old_sharpe=sharpe_ratio(strategy_log_return("weight", "old_return")),
     )
     return scores.where(F.col("n_changed") > 0)
+
+
+def _returns_before_and_after(prices: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each day's corrected `log_return`, its simple `old_return`, and whether it has `changed`."""
+    before = daily_returns(prices).withColumn("is_new", F.lit(False))
+    after = daily_returns(corrections).withColumn("is_new", F.lit(True))
+    old = F.max(F.when(~F.col("is_new"), F.col("log_return")))
+    current = F.max_by("log_return", "is_new")
+    return (
+        before.union(after)
+        .groupBy(*TICKER_DAY)
+        .agg(
+            current.alias("log_return"),
+            simple_return(old).alias("old_return"),
+            (F.every("is_new") | ~current.eqNullSafe(old)).alias("changed"),
+        )
+    )
