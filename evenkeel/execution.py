@@ -34,22 +34,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, path: str) -> DataFrame:
-    """Write `frame` to a new folder and read it back, so that nothing computes it again."""
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 @contextmanager
 def frozen(frame: DataFrame) -> Iterator[DataFrame]:
     """A written copy of `frame` that lasts as long as the block.
 
-    For results that all their readers must see alike even after an executor is lost, such as
-    newly assigned ids.
+    For results that must not be computed again when an executor is lost, because they are costly,
+    like fits, or would come out differently, like newly assigned ids.
     """
     path = work_folder(frame.sparkSession, "frozen")
     try:
-        yield materialize(frame, path)
+        frame.write.parquet(path)
+        yield frame.sparkSession.read.schema(frame.schema).parquet(path)
     finally:
         Folder(frame.sparkSession, path).remove()
 

@@ -1,18 +1,14 @@
 """Jobs that add realized volatility to prices and report on it."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from evenkeel.defaults import BASELINE_WINDOW
 from evenkeel.execution import cached, run_together
-from evenkeel.functions import csv_text
 from evenkeel.operators.volatility import realized_volatility, volatility_report
 from evenkeel.sources import deliveries
 from evenkeel.sources.csv_files import read_csv, write_csv
 
 _FILE = ["file_id", "ticker"]
-_REQUIRED = ["date", "log_return"]
-_LEADING = ["file_id", "line_no", "ticker", *_REQUIRED]
 
 
 def baseline_from_prices(
@@ -34,18 +30,13 @@ def baseline_from_files(
 
     Replaces three folders under `output`: `baseline_vol`, with every column of the files beside
     `realized_vol`; `volatility_report`, per file; and `rejected_files`, with the reasons. Returns
-    the lines that have a full window.
+    the written lines, which are those with a full window.
     """
     spark = files.sparkSession
-    renamed = deliveries.check_return_files(files).withColumn("header", _output_names())
-    with cached(renamed) as checked:
+    with cached(deliveries.check_return_files(files)) as checked:
         lines = deliveries.rows_by_name(checked)
         realized = realized_volatility(
-            lines.select(*_LEADING, *_other_columns(checked)),
-            window,
-            as_forecast=as_forecast,
-            series=_FILE,
-            order="line_no",
+            lines, window, as_forecast=as_forecast, series=_FILE, order="line_no"
         )
         report = volatility_report(realized, _FILE, "line_no")
         rejected = deliveries.rejected(checked).select(*_FILE, "reason")
@@ -55,35 +46,4 @@ def baseline_from_files(
             lambda: write_csv(report, f"{output}/volatility_report"),
             lambda: write_csv(rejected, f"{output}/rejected_files"),
         )
-    written = read_csv(spark, f"{output}/baseline_vol", realized.schema)
-    return written.select(*_LEADING, "realized_vol")
-
-
-def _output_names() -> Column:
-    """A header's names in lower case, so that files share columns.
-
-    A name that would then be empty or ambiguous gets its position appended, after a comma,
-    which no delivered name can contain.
-    """
-    header = F.col("header")
-    lowered = F.transform(header, lambda name: F.lower(name))
-
-    def output_name(name: Column, index: Column) -> Column:
-        required = name.isin(_REQUIRED) & (F.array_position(header, name) == index + 1)
-        taken = F.lower(name).isin("", "realized_vol", *_LEADING)
-        free = ~taken & (F.array_position(lowered, F.lower(name)) == index + 1)
-        numbered = F.concat_ws(",", F.lower(name), index + 1)
-        return F.when(required | free, F.lower(name)).otherwise(numbered)
-
-    return F.transform(header, output_name)
-
-
-def _other_columns(checked: DataFrame) -> list[Column]:
-    """The further columns that any accepted file has, as text. Only their names are collected."""
-    columns = deliveries.accepted(checked).select(F.posexplode("header").alias("place", "name"))
-    found = columns.groupBy("name").agg(F.min("place").alias("place")).collect()
-    return [
-        csv_text.field("fields", csv_text.index_of("header", row.name)).alias(row.name)
-        for row in sorted(found, key=lambda row: (row.place, row.name))
-        if row.name not in _REQUIRED
-    ]
+    return read_csv(spark, f"{output}/baseline_vol", realized.schema)

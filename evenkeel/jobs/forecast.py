@@ -55,7 +55,8 @@ def read_forecasts(spark: SparkSession, output: str, price_columns: dict[str, st
 def extend_runs(spark: SparkSession, location: str) -> DataFrame:
     """Forecast the days that each ticker's latest run is missing, and return the new forecasts.
 
-    They are stored together with the runs' new end dates, so running again adds nothing.
+    They are stored together with the runs' new end dates, so running again adds nothing. They get
+    their weights when the runs are next sized.
     """
     store = Store(spark, location)
     runs = store.read(RUNS)

@@ -10,6 +10,7 @@ from evenkeel.execution import cached, run_together
 from evenkeel.operators import bars
 from evenkeel.operators.price_quality import extreme_returns, quality_report
 from evenkeel.sources.csv_files import read_csv, write_csv
+from evenkeel.sources.filesystem import Folder
 from evenkeel.sources.store import Store, append, overwrite
 from evenkeel.sources.tables import PRICES, Table
 
@@ -21,13 +22,14 @@ def flatten_downloads(downloads: DataFrame, output: str) -> DataFrame:
 
     Replaces `bars` and `errors` under `output`, and returns the written bars.
     """
-    flat = bars.flatten_downloads(downloads)
+    spark, flat = downloads.sparkSession, bars.flatten_downloads(downloads)
+    Folder(spark, f"{output}/bars").vacate()
     run_together(
-        downloads.sparkSession,
-        lambda: flat.write.mode("overwrite").parquet(f"{output}/bars"),
+        spark,
+        lambda: flat.write.parquet(f"{output}/bars"),
         lambda: write_csv(bars.empty_downloads(downloads, flat), f"{output}/errors"),
     )
-    return downloads.sparkSession.read.schema(flat.schema).parquet(f"{output}/bars")
+    return spark.read.schema(flat.schema).parquet(f"{output}/bars")
 
 
 def ingest_prices(

@@ -20,7 +20,7 @@ REJECTED_PRICE_FILES = Table("rejected_price_files", _REJECTED_FILE, ("file_id",
 REJECTED_FORECAST_FILES = Table("rejected_forecast_files", _REJECTED_FILE, ("file_id",))
 REJECTED_BATCHES = Table(
     "rejected_batches",
-    {"batch_id": "bigint", "reason": "string", "n_rows": "bigint"},
+    {"batch_id": "bigint", "reason": "string", "n_rows": "bigint", **PRICES.columns},
     ("batch_id",),
 )
 # The run that each forecast file became. It outlives the run, so no file is registered twice.
@@ -82,11 +82,10 @@ def load_prices(files: DataFrame, location: str) -> DataFrame:
 
 
 def correction_changes(staged: DataFrame) -> tuple[Change, Change]:
-    """What staged batches do to the price table, and to the list of rejected batches."""
+    """What staged batches do to the price table, and to the quarantine."""
     checked = corrections.check_batches(staged)
     corrected = corrections.last_delivered(corrections.accepted_rows(checked), "batch_id")
-    rejected = corrections.rejected_batches(checked)
-    return upsert(PRICES, corrected), upsert(REJECTED_BATCHES, rejected)
+    return upsert(PRICES, corrected), upsert(REJECTED_BATCHES, corrections.rejected_rows(checked))
 
 
 def upsert_prices(staged: DataFrame, location: str) -> DataFrame:

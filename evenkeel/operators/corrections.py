@@ -13,7 +13,8 @@ from evenkeel.sources.tables import PRICE_VALUES
 def check_batches(staged: DataFrame) -> DataFrame:
     """One row per batch and key, with the `reason` for which its whole batch is rejected, if any.
 
-    One faulty row rejects a batch, since applying the rest would leave it half done.
+    One faulty row rejects a batch, since applying the rest would leave it half done. A key that
+    is repeated shows one of its rows, and their number `n_rows`.
     """
     faults = {
         "missing_key": F.col("ticker").isNull() | F.col("date").isNull(),
@@ -21,7 +22,7 @@ def check_batches(staged: DataFrame) -> DataFrame:
         "repeated_key": F.col("n_rows") > 1,
     }
     keys = staged.groupBy("batch_id", *TICKER_DAY).agg(
-        F.count("*").alias("n_rows"), *[F.max(name).alias(name) for name in PRICE_VALUES]
+        F.count("*").alias("n_rows"), *[F.first(name).alias(name) for name in PRICE_VALUES]
     )
     fault = F.coalesce(*[F.when(found, number) for number, found in enumerate(faults.values())])
     judged = with_group_totals(keys, ["batch_id"], TICKER_DAY, fault=(F.min, fault))
@@ -33,10 +34,9 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(*TICKER_DAY, *PRICE_VALUES, "batch_id")
 
 
-def rejected_batches(checked: DataFrame) -> DataFrame:
-    """One row per rejected batch in the result of `check_batches`, with the reason and its size."""
-    rejected = checked.where(F.col("reason").isNotNull())
-    return rejected.groupBy("batch_id", "reason").agg(F.sum("n_rows").alias("n_rows"))
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    """The rows of the rejected batches in the result of `check_batches`."""
+    return checked.where(F.col("reason").isNotNull())
 
 
 def last_delivered(rows: DataFrame, delivery_id: str) -> DataFrame:

@@ -10,7 +10,8 @@ from evenkeel.sources.tables import PRICE_FILES, PRICES
 
 def baseline_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the delivered price files with 21-day volatility, written out with a report."""
-    return baseline_from_files(PRICE_FILES.read(spark, data_dir), work_folder(spark, "baseline"))
+    lines = baseline_from_files(PRICE_FILES.read(spark, data_dir), work_folder(spark, "baseline"))
+    return lines.select("file_id", "line_no", "ticker", "date", "log_return", "realized_vol")
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from evenkeel.checks import require_columns
 from evenkeel.execution import session_default
 from evenkeel.functions import csv_text
 from evenkeel.sources.deliveries import FORECAST_LAYOUT
+from evenkeel.sources.filesystem import Folder
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DIALECT = {"header": True, "escape": '"'}
@@ -18,8 +19,7 @@ _WRITE_OPTIONS = {
     # White space is part of a ticker.
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    # Whatever the session says: replace the whole folder, and never split a series' file.
-    "partitionOverwriteMode": "static",
+    # Whatever the session says, a series' file is never split.
     "maxRecordsPerFile": 0,
 }
 _READ_OPTIONS = {
@@ -32,14 +32,16 @@ _READ_OPTIONS = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as headed CSV in place of the folder's earlier content."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    """Write rows as headed CSV in place of the folder's earlier content, which is archived."""
+    Folder(rows.sparkSession, path).vacate()
+    rows.write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def write_csv_per_series(rows: DataFrame, path: str, series: Sequence[str]) -> None:
     """Like `write_csv`, with one file per series in date order, in folders named after its key."""
     ordered = rows.repartition(*series).sortWithinPartitions(*series, "date")
-    ordered.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*series).csv(path)
+    Folder(rows.sparkSession, path).vacate()
+    ordered.write.options(**_WRITE_OPTIONS).partitionBy(*series).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

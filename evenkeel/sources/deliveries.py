@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions import csv_text
 from evenkeel.functions.finance import ticker_too_long
-from evenkeel.sources.tables import PARAMETERS, PRICE_VALUES
+from evenkeel.sources.tables import BAR_VALUES, PARAMETERS, PRICE_VALUES
 
 # The columns of each kind of file, in file order.
 Layout = Mapping[str, str]
@@ -141,20 +141,31 @@ def check_return_files(files: DataFrame) -> DataFrame:
 
 
 def rows_by_name(checked: DataFrame) -> DataFrame:
-    """The accepted return files' lines: `line_no` from 1, `date`, `log_return` and all `fields`.
+    """The lines of the accepted return files, numbered from 1, with all their columns.
 
-    A date that cannot be read is null.
+    `date`, which is null where it cannot be read, and `log_return` are typed. A bar's five values
+    are found in any case and stay text, since nothing has checked them. What else a header names
+    goes into `other_columns`, as `name=value,...`, so that all files share one layout.
     """
-    numbered = F.posexplode(csv_text.data_lines("csv_text")).alias("index", "line")
-    lines = accepted(checked).select("file_id", "ticker", "header", numbered)
-    date = csv_text.field("fields", csv_text.index_of("header", "date"))
-    log_return = csv_text.field("fields", csv_text.index_of("header", "log_return"))
-    return lines.withColumn("fields", csv_text.fields("line")).select(
-        "file_id",
-        (F.col("index") + 1).alias("line_no"),
-        "ticker",
-        F.when(~csv_text.is_malformed(date, "date"), csv_text.typed(date, "date")).alias("date"),
-        csv_text.typed(log_return, "double").alias("log_return"),
-        "header",
-        "fields",
+    lowered = F.transform("header", lambda name: F.lower(name))
+    places = {
+        name: csv_text.index_of(lowered if name in BAR_VALUES else "header", name)
+        for name in PRICE_LAYOUT
+    }
+    every_place = F.transform("header", lambda _, index: index)
+    files = accepted(checked).withColumns(
+        {**places, "others": F.array_except(every_place, F.array(*places.values()))}
     )
+    numbered = F.posexplode(csv_text.data_lines("csv_text")).alias("index", "line")
+    lines = files.select("*", numbered).withColumn("fields", csv_text.fields("line"))
+
+    def labelled(place: Column) -> Column:
+        return F.concat_ws("=", F.get("header", place), csv_text.field("fields", place))
+
+    values = {name: csv_text.field("fields", F.col(name)) for name in places}
+    readable = ~csv_text.is_malformed(values["date"], "date")
+    values["date"] = F.when(readable, csv_text.typed(values["date"], "date"))
+    values["log_return"] = csv_text.typed(values["log_return"], "double")
+    values["other_columns"] = F.nullif(F.concat_ws(",", F.transform("others", labelled)), F.lit(""))
+    line_no = (F.col("index") + 1).alias("line_no")
+    return lines.withColumns(values).select("file_id", line_no, "ticker", *values)

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import datetime
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def vacate(self) -> None:
+        """Free the path for new content. What is there is kept, under `_replaced` beside it."""
+        if self._files.exists(self._path):
+            archive = self._new_path(self._path.getParent(), "_replaced")
+            stamp = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S%f")
+            kept = self._new_path(archive, f"{self._path.getName()}-{stamp}")
+            if not (self._files.mkdirs(archive) and self._files.rename(self._path, kept)):
+                raise OSError(f"Could not move {self._path.toString()} to {kept.toString()}.")
+
     def remove(self) -> None:
         """Remove the folder and its content. Only for work folders that the caller just made."""
         self._files.delete(self._path, True)

@@ -38,6 +38,8 @@ def test_ingest_selects_reports_and_replaces(spark, tmp_path):
         ingest.ingest_prices(bars, str(tmp_path), ["UNKNOWN"])
     assert len(csv_rows(tmp_path / "prices")) == 1
     assert (tmp_path / "notes.txt").exists()
+    (earlier,) = tmp_path.glob("_replaced/prices-*")
+    assert len(csv_rows(earlier)) == 4
 
 
 def test_a_scan_fails_only_if_every_bar_is_withdrawn(spark):
@@ -68,9 +70,10 @@ def test_baseline_keeps_every_input_column(spark, tmp_path):
     baseline.baseline_from_files(files, str(tmp_path), window=2, as_forecast=True)
 
     first, second = sorted(csv_rows(tmp_path / "baseline_vol"), key=lambda row: row["file_id"])
-    assert (first["date"], first["note"], first["close"]) == ("", "c", "9")
+    assert (first["date"], first["close"], first["other_columns"]) == ("", "9", "Note=c")
     assert float(first["realized_vol"]) == pytest.approx((252 / 2) ** 0.5)
-    assert (second["close"], second["ticker,4"], second["realized_vol"]) == ("n/a", "z", "0.0")
+    assert (second["close"], second["realized_vol"]) == ("n/a", "0.0")
+    assert second["other_columns"] == "ticker=z"
     assert len(csv_rows(tmp_path / "volatility_report")) == 2
     reasons = {row["file_id"]: row["reason"] for row in csv_rows(tmp_path / "rejected_files")}
     assert reasons == {"2": "no_log_return_column", "3": "bad_value"}

@@ -64,10 +64,16 @@ def test_batches_apply_wholly_or_not_at_all(given, seeded, stored, stop_at_commi
         merged = loading.upsert_prices(given(tables.PRICES_STAGING), seeded)
     assert_same_rows(merged, run_sql(prices_sql.UPSERT_PRICES, awkward_data))
     rejected = stored(loading.REJECTED_BATCHES)
-    assert rejected.count() == 4
+    assert rejected.groupBy("batch_id").sum("n_rows").drop("batch_id").collect() == [(9,)] * 4
     assert reasons(rejected) == {"missing_key", "bad_ticker", "repeated_key"}
 
 
+def test_merged_revisions_are_not_logged_again(given, seeded):
+    assert not loading.log_price_revisions(given(tables.PRICES_STAGING), seeded).isEmpty()
+    loading.upsert_prices(given(tables.PRICES_STAGING), seeded)
+    assert loading.log_price_revisions(given(tables.PRICES_STAGING), seeded).isEmpty()
+
+
 def test_new_bars_are_appended_once(given, seeded, stored):
     first, second = (ingest.append_new_bars(given(tables.DAILY_BARS), seeded) for _ in range(2))
     assert second.isEmpty()
