@@ -102,7 +102,7 @@ def bars_to_evaluation(
 
     if not store.finished(period):
         prices = bars.prices_from_bars(deliveries, start=start, end=end)
-        _store_prices(store, prices, output, period)
+        _store_prices(store, deliveries, prices, output, period)
     if not store.finished(model):
         prices = ingest.read_price_files(spark, f"{output}/{period}")
         with cached(prices.where(~ticker_too_long())) as storable:
@@ -117,15 +117,18 @@ def bars_to_evaluation(
     return made.join(store.read(RUN_SCORES), ["ticker", "run_id"])
 
 
-def _store_prices(store: Store, prices: DataFrame, output: str, step: str) -> None:
+def _store_prices(
+    store: Store, deliveries: DataFrame, prices: DataFrame, output: str, step: str
+) -> None:
     """Write the price and baseline files with their reports, and upsert the storable prices."""
     folder = f"{output}/{step}"
     with cached(prices):
+        left_out = bars.tickers_without_prices(deliveries, prices)
         run_together(
             store.spark,
             lambda: ingest.write_price_files(prices, folder),
             lambda: baseline.baseline_from_prices(prices, folder),
-            lambda: write_csv(bars.overlong_tickers(prices), f"{folder}/left_out_tickers"),
+            lambda: write_csv(left_out, f"{folder}/left_out_tickers"),
         )
         store.commit(upsert(PRICES, prices.where(~ticker_too_long())), step=step)
 

@@ -193,27 +193,20 @@ def _climb(windows: np.ndarray, owner: np.ndarray, starts: np.ndarray) -> tuple[
 def fit(windows: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood (omega, alpha, beta) of each window, and whether the search converged.
 
-    `follows` marks windows that are the previous one moved on by a few days. Their peaks are near
-    those of the window that leads their sequence, so they start from there and need a step or two.
-    When an outlier enters or leaves, which shows in the kurtosis, a window is searched afresh.
+    `follows` marks windows that are the previous one moved on by a few days, and so have nearly
+    the same peaks. The first window of such a sequence leads it, as does one where an outlier
+    enters or leaves, which shows in the kurtosis. Leaders find the peaks; from those, every window
+    needs only a step or two to its own.
     """
     # Single precision halves the work, and still resolves the misfit finer than the tolerance.
     windows = np.ascontiguousarray(windows, dtype=np.float32)
     kurtosis = (windows * windows).mean(axis=0, dtype=float)
     leads = ~follows | (np.abs(np.diff(np.log(kurtosis), prepend=np.inf)) > _KURTOSIS_JUMP)
-    leaders, followers = np.flatnonzero(leads), np.flatnonzero(~leads)
-    points, converged = np.empty((len(leads), 3)), np.empty(len(leads), bool)
-
-    def search(rows: np.ndarray, owner: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        owner, peaks, reached = _climb(windows, rows[owner], starts)
-        best = np.searchsorted(owner, rows)
-        points[rows], converged[rows] = peaks[best], reached[best]
-        return owner, peaks
-
-    owner, peaks = search(leaders, *_grid_starts(windows.take(leaders, axis=1), kurtosis[leaders]))
-    if followers.size:
-        leader = leaders[np.searchsorted(leaders, followers) - 1]
-        first, last = np.searchsorted(owner, [leader, leader + 1])
-        follower, nth = np.nonzero(np.arange((last - first).max()) < (last - first)[:, None])
-        search(followers, follower, peaks[first[follower] + nth])
-    return to_parameters(points), converged
+    leaders, leader = windows.compress(leads, axis=1), np.cumsum(leads) - 1
+    finder, peaks, _ = _climb(leaders, *_grid_starts(leaders, kurtosis[leads]))
+
+    first, end = np.searchsorted(finder, [leader, leader + 1])
+    window, nth = np.nonzero(np.arange((end - first).max()) < (end - first)[:, None])
+    owner, points, converged = _climb(windows, window, peaks[first[window] + nth])
+    best = np.searchsorted(owner, np.arange(len(leads)))
+    return to_parameters(points[best]), converged[best]

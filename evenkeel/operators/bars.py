@@ -141,6 +141,13 @@ def new_prices(
     )
 
 
+def tickers_without_prices(deliveries: DataFrame, prices: DataFrame) -> DataFrame:
+    """The delivered tickers that are too long for the store or got no return, with the reason."""
+    storable = deliveries.where(~ticker_too_long()).select("ticker").distinct()
+    unpriced = storable.join(prices.select("ticker").distinct(), "ticker", "left_anti")
+    return overlong_tickers(deliveries).union(unpriced.withColumn("reason", F.lit("no_returns")))
+
+
 def overlong_tickers(rows: DataFrame) -> DataFrame:
     """The distinct tickers that are too long for the store."""
     tickers = rows.where(ticker_too_long()).select("ticker").distinct()

@@ -1,6 +1,15 @@
-"""The results of the model queries that fit nothing, in DuckDB SQL."""
+"""The results of the model queries, as far as they do not depend on a fit, in DuckDB SQL."""
 
-from evenkeel.plans.inputs_sql import CLEAN_FORECASTS, CLEAN_PRICES, final_variance, finite
+from evenkeel.plans.inputs_sql import (
+    CLEAN_FORECASTS,
+    CLEAN_PRICES,
+    CORRECTED_PRICES,
+    SETTINGS,
+    final_variance,
+    finite,
+    scores,
+)
+from evenkeel.plans.prices_sql import INGEST_PRICES
 
 HISTORY_CHECK = f"""
 SELECT ticker, count(log_return) AS n_returns, n_returns > 756 AS enough,
@@ -40,3 +49,29 @@ windows AS (
 SELECT run_id, ticker, date, forecasted_vol AS stored_vol, {finite("vol")} AS replayed_vol
 FROM (SELECT *, sqrt(252 * {final_variance("recent")}) AS vol FROM windows)
 """
+
+DAYS_THAT_EXTEND_RUNS = f"""
+WITH {CORRECTED_PRICES}, {SETTINGS},
+resumed AS (
+    SELECT run_id, ticker, window_size, max(date) AS last_date
+    FROM settings JOIN garch_forecasts USING (run_id, ticker)
+    WHERE is_latest AND window_size >= 1 AND refit_every >= 1 GROUP BY ALL
+)
+SELECT run_id, ticker, date FROM corrected_prices JOIN resumed USING (ticker)
+WHERE isfinite(log_return)
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date) > window_size AND date > last_date
+"""
+
+SPANS_AND_BENCHMARKS_FROM_BARS = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS place FROM ({INGEST_PRICES})
+    WHERE length(ticker) <= 10
+),
+spans AS (
+    SELECT ticker, min(date) AS start_date, max(date) AS end_date, count(*) AS n_forecasts
+    FROM numbered WHERE place >= 757 GROUP BY ticker
+),
+days AS (FROM numbered WHERE place >= 758)
+SELECT * REPLACE (coalesce(n_days, 0) AS n_days)
+FROM spans LEFT JOIN {scores("days", "ticker", {"bh_": "log_return"})} USING (ticker)
+"""

@@ -63,3 +63,16 @@ def test_each_file_gets_one_new_run_in_file_order(spark, data_dir, query, sql):
     assert len(ids) == files.count()
     assert ids == sorted(set(ids))
     assert ids[0] > highest_stored
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (models.extend_runs, models_sql.DAYS_THAT_EXTEND_RUNS),
+        (models.bars_to_evaluation, models_sql.SPANS_AND_BENCHMARKS_FROM_BARS),
+    ],
+    ids=["extend_runs", "bars_to_evaluation"],
+)
+def test_columns_that_need_no_fit_match_their_statement(spark, data_dir, query, sql):
+    expected = run_sql(sql, data_dir)
+    assert_same_rows(query(spark, data_dir).select(expected.schema.names), expected)
