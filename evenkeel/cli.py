@@ -175,7 +175,7 @@ def _export_tables(spark, store, output):
 
 def _compact(spark, store):
     """Fold the store's accumulated changes together, to keep reads fast."""
-    loading.compact_store(spark, store)
+    Store(spark, store).compact()
 
 
 def _files_to_evaluation(spark, data, store, target_vol, weight_clip):

@@ -12,8 +12,8 @@ from evenkeel.defaults import HISTORY_START, REFIT_EVERY, TARGET_VOL, TRAINING_W
 from evenkeel.execution import cached, run_together
 from evenkeel.functions.finance import ticker_too_long
 from evenkeel.jobs import baseline, forecast, ingest, loading
-from evenkeel.jobs.runs import RUN_SCORES, store_scores, weighted_forecasts
-from evenkeel.operators import backtest, bars, registry
+from evenkeel.jobs.runs import RUN_SCORES, store_scores
+from evenkeel.operators import backtest, bars, registry, sizing
 from evenkeel.sources.csv_files import write_csv
 from evenkeel.sources.store import Store, append, upsert
 from evenkeel.sources.tables import FORECASTS, PRICES, Table
@@ -45,7 +45,7 @@ def store_scored_runs(
     prices = store.read(PRICES, within=runs.select("ticker"))
     with cached(new.forecasts) as forecasts:
         scores = backtest.evaluate(runs, forecasts, prices)
-        weights = append(FORECASTS, weighted_forecasts(runs, forecasts))
+        weights = append(FORECASTS, sizing.size_forecasts(runs, forecasts))
         store_scores(store, runs, scores, weights, *new.records, step=step)
 
 

@@ -47,13 +47,6 @@ def create_store(prices: DataFrame, runs: DataFrame, forecasts: DataFrame, locat
     return store
 
 
-def compact_store(spark: SparkSession, location: str) -> None:
-    """Fold each table's accumulated changes into one folder. Run it when reads have slowed."""
-    store = Store(spark, location)
-    for table in store.tables():
-        store.compact(table)
-
-
 def export_tables(spark: SparkSession, location: str, data_dir: str) -> None:
     """Copy the store's current rows to new plain Parquet tables, one per table, in `data_dir`."""
     store = Store(spark, location)

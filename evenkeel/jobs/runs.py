@@ -9,7 +9,7 @@ from evenkeel.functions.series import RUN
 from evenkeel.jobs.loading import correction_changes
 from evenkeel.jobs.reporting import show
 from evenkeel.operators import backtest, registry, sizing
-from evenkeel.sources.store import Change, Store, append, delete, overwrite, upsert
+from evenkeel.sources.store import Change, Store, delete, overwrite, upsert
 from evenkeel.sources.tables import FORECASTS, PRICES, RUNS, SIZING, Table
 
 # Both legs' unrounded figures. The registry itself keeps three of the strategy's.
@@ -21,14 +21,9 @@ RUN_SCORES = Table(
 )
 
 
-def weighted_forecasts(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The runs' forecasts as they are stored once sized: with `weight_raw` and `weight`."""
-    return sizing.size_forecasts(runs, forecasts).drop(*SIZING)
-
-
-def store_sizing(store: Store, runs: DataFrame, forecasts: DataFrame) -> None:
+def _store_sizing(store: Store, runs: DataFrame, forecasts: DataFrame) -> None:
     """Store the runs' settings and their forecasts' weights, together."""
-    store.commit(upsert(RUNS, runs), upsert(FORECASTS, weighted_forecasts(runs, forecasts)))
+    store.commit(upsert(RUNS, runs), upsert(FORECASTS, sizing.size_forecasts(runs, forecasts)))
 
 
 def store_scores(
@@ -64,7 +59,7 @@ def size_latest_run(
     store = Store(spark, location)
     run, forecasts, _ = _latest(store)
     run = registry.set_sizing(run, target_vol, weight_clip)
-    store_sizing(store, run, forecasts)
+    _store_sizing(store, run, forecasts)
     stored = store.last_written(FORECASTS)
     show("Earliest weights", sizing.preview_weights(run, stored).orderBy("position"))
     return stored
@@ -73,24 +68,22 @@ def size_latest_run(
 def size_all_runs(spark: SparkSession, location: str) -> DataFrame:
     """Store every run's weights under its own settings, and return the sized forecasts.
 
-    Runs that lack a setting get the default. Forecasts without a run stay as they are.
+    Runs that lack a setting get the default. Forecasts without a run stay, without weights.
     """
     store = Store(spark, location)
     runs, forecasts = store.read(RUNS), store.read(FORECASTS)
-    orphans = forecasts.join(runs, "run_id", "left_anti")
     store.commit(
         overwrite(RUNS, registry.with_default_sizing(runs)),
-        overwrite(FORECASTS, orphans),
-        append(FORECASTS, weighted_forecasts(runs, forecasts)),
+        overwrite(FORECASTS, sizing.size_forecasts(runs, forecasts)),
     )
-    return store.last_written(FORECASTS)
+    return store.read(FORECASTS).dropna(subset="weight_raw")
 
 
 def resize_runs(edits: DataFrame, location: str) -> DataFrame:
     """Apply resize requests, and return the edited runs' forecasts with settings and weights."""
     store = Store(edits.sparkSession, location)
     with cached(registry.resized_runs(store.read(RUNS), edits)) as runs:
-        store_sizing(store, runs, store.read(FORECASTS, within=runs.select("run_id")))
+        _store_sizing(store, runs, store.read(FORECASTS, within=runs.select("run_id")))
     settings = store.last_written(RUNS).select("run_id", *SIZING)
     return store.last_written(FORECASTS).join(settings, "run_id")
 

@@ -1,4 +1,4 @@
-"""Closer looks at backtest results. Operators named `days` take the result of `run_days`."""
+"""Closer looks at backtest results. The argument `days` is the result of `run_days`."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

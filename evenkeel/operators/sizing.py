@@ -35,9 +35,9 @@ def lag_weights(forecasts: DataFrame, series: Sequence[str] = RUN) -> DataFrame:
 
 
 def size_forecasts(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The forecasts of these runs, with each run's target and cap and both weights."""
+    """The forecasts with `weight_raw` and `weight`, which are null if their run is not given."""
     settings = run_settings(runs).drop("ticker")
-    return lag_weights(target_weights(forecasts.join(settings, "run_id")))
+    return lag_weights(target_weights(forecasts.join(settings, "run_id", "left"))).drop(*SIZING)
 
 
 def preview_weights(runs: DataFrame, forecasts: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:

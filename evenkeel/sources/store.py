@@ -131,10 +131,12 @@ class Store:
         run_together(self.spark, *writes)
         self._publish(entries, step)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder in key order, so that reading it needs no join."""
-        rows = self.read(table).repartitionByRange(*table.key).sortWithinPartitions(*table.key)
-        self.commit(overwrite(table, rows))
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite each table of so many folders as one in key order, to be read without a join."""
+        for table in self.tables():
+            if len(self._entry(table)["folders"]) >= min_folders:
+                rows = self.read(table).repartitionByRange(*table.key)
+                self.commit(overwrite(table, rows.sortWithinPartitions(*table.key)))
 
     def _entry(self, table: Table) -> dict:
         """A copy of the table's record, with any declared columns that it does not have yet."""

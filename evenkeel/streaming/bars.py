@@ -1,17 +1,17 @@
 """Streams of the provider's bar feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.defaults import BASELINE_WINDOW
-from evenkeel.execution import cached
+from evenkeel.execution import broadcast_if_few, cached
 from evenkeel.functions.finance import is_extreme, log_return, volatility
 from evenkeel.functions.numeric import nullify_non_finite
 from evenkeel.functions.series import TICKER, TICKER_DAY, before, newest_first
 from evenkeel.operators.bars import is_blank
 from evenkeel.operators.feed_health import FLAWS, feed_health, tally_bars
-from evenkeel.sources.store import Change, Store, upsert
+from evenkeel.sources.store import Store, upsert
 from evenkeel.sources.tables import Table
 from evenkeel.streaming.runner import maintain
 
@@ -50,36 +50,53 @@ _VERSION = {
 }
 
 
-def _versions_behind(result: Table) -> Table:
-    columns = {"ticker": "string", "date": "date", **_VERSION}
+def _history_behind(result: Table) -> Table:
+    columns = {"ticker": "string", "date": "date", **_VERSION, "log_return": "double"}
     return Table(f"{result.name}_bars", columns, ("ticker", "date"))
 
 
-def _revised_histories(store: Store, versions: Table, arrived: DataFrame) -> DataFrame:
-    """Every bar of the tickers in a micro-batch: its `old` and `new` version, and their returns."""
+def _revise(store: Store, history: Table, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the bars of a micro-batch's tickers at each ticker's earliest arriving date.
+
+    Those before it are settled, and come as stored. The others come with their newest version and
+    its return, and `changed` where either differs from what is stored. Of the settled bars only
+    the last that stands is shuffled, so a day's bars cost about a day's work.
+    """
     keyed = nullify_non_finite(arrived.dropna(subset=TICKER_DAY))
-    keyed = keyed.withColumn("withdrawn", is_blank())
-    stored = store.read(versions, within=keyed.select("ticker"))
-    version = F.struct(*_VERSION)
-    both = keyed.select(*versions.columns, F.lit(False).alias("stored")).unionByName(
-        stored.withColumn("stored", F.lit(True))
+    starts = keyed.groupBy("ticker").agg(F.min("date").alias("since"))
+    if store.has(history):
+        starts = broadcast_if_few(starts)
+    stored = store.read(history).join(starts, "ticker")
+    settled = stored.where(F.col("date") < F.col("since"))
+    versions = (
+        keyed.withColumn("withdrawn", is_blank())
+        .select(*TICKER_DAY, *_VERSION)
+        .unionByName(stored.where(F.col("date") >= F.col("since")), allowMissingColumns=True)
+        .unionByName(_newest(settled.where(~F.col("withdrawn")), 1))
     )
-    bars = both.groupBy(*TICKER_DAY).agg(
-        F.max(F.when(F.col("stored"), version)).alias("old"), F.max(version).alias("new")
+    bar = F.col("bar")
+    bars = versions.groupBy(*TICKER_DAY).agg(
+        F.max(F.struct(*_VERSION)).alias("bar"),
+        F.max(F.when(F.col("since").isNotNull(), F.col("bar_id"))).alias("stored_id"),
+        F.max("log_return").alias("stored_return"),
+        F.max("since").alias("since"),
     )
-    return bars.withColumns({"old_return": _return_of("old"), "new_return": _return_of("new")})
-
-
-def _return_of(version: str) -> Column:
-    """The log return of a bar's version against the same version of the last bar that stands."""
-    bar = F.col(version)
     previous = F.last(F.when(~bar.withdrawn, bar), ignorenulls=True).over(before(TICKER))
-    return log_return(bar.close, previous.close)
+    same_return = F.col("log_return").eqNullSafe(F.col("stored_return"))
+    changed = ~(same_return & bar.bar_id.eqNullSafe(F.col("stored_id")))
+    revised = (
+        bars.withColumn("previous", previous.close)
+        .withColumn("log_return", log_return(bar.close, F.col("previous")))
+        .where(F.col("since").isNull() | (F.col("date") >= F.col("since")))
+        .select(*TICKER_DAY, "bar.*", "log_return", changed.alias("changed"))
+    )
+    return settled, revised
 
 
-def _remember(versions: Table, histories: DataFrame) -> Change:
-    revised = histories.where(~F.col("new").eqNullSafe(F.col("old")))
-    return upsert(versions, revised.select(*TICKER_DAY, "new.*"))
+def _newest(rows: DataFrame, count: int) -> DataFrame:
+    """Each ticker's last rows by date. Spark discards the others before it shuffles."""
+    aged = rows.withColumn("age", F.row_number().over(newest_first(TICKER)))
+    return aged.where(F.col("age") <= count).drop("age")
 
 
 def stream_log_returns(
@@ -90,23 +107,16 @@ def stream_log_returns(
     A late, corrected or withdrawn bar also changes or removes the next bar's return. Only rows
     that change are written.
     """
-    versions = _versions_behind(LIVE_RETURNS)
+    history = _history_behind(LIVE_RETURNS)
 
     def repair(store: Store, arrived: DataFrame, _: int) -> None:
-        with cached(_revised_histories(store, versions, arrived)) as histories:
-            old, new = (
-                F.when(F.col(f"{age}_return").isNotNull(), F.array(f"{age}.close", f"{age}_return"))
-                for age in ("old", "new")
-            )
-            changed = histories.where(~new.eqNullSafe(old)).select(
-                *TICKER_DAY,
-                "new.close",
-                F.col("new_return").alias("log_return"),
-                is_extreme("new_return").alias("is_extreme"),
-            )
+        _, revised = _revise(store, history, arrived)
+        with cached(revised.where("changed")) as changed:
+            flagged = changed.withColumn("is_extreme", is_extreme("log_return"))
+            undefined = F.col("log_return").isNull()
             store.commit(
-                _remember(versions, histories),
-                upsert(LIVE_RETURNS, changed, delete_if=F.col("log_return").isNull()),
+                upsert(history, changed.select(*history.columns)),
+                upsert(LIVE_RETURNS, flagged.select(*LIVE_RETURNS.columns), delete_if=undefined),
             )
 
     return maintain(bars, location, LIVE_RETURNS.name, repair, interval)
@@ -119,18 +129,21 @@ def stream_realized_volatility(
 
     A ticker leaves the table if withdrawals take it below that many returns.
     """
-    versions = _versions_behind(LIVE_VOLATILITY)
+    history = _history_behind(LIVE_VOLATILITY)
 
     def refresh(store: Store, arrived: DataFrame, _: int) -> None:
-        with cached(_revised_histories(store, versions, arrived)) as histories:
-            age = F.count("new_return").over(newest_first(TICKER))
-            recent = histories.withColumn("recent", F.when(age <= window, F.col("new_return")))
+        settled, revised = _revise(store, history, arrived)
+        with cached(revised):
+            earlier = _newest(settled.dropna(subset="log_return"), window)
+            days = revised.unionByName(earlier, allowMissingColumns=True)
+            age = F.count("log_return").over(newest_first(TICKER))
+            recent = days.withColumn("recent", F.when(age <= window, F.col("log_return")))
             latest = recent.groupBy("ticker").agg(
                 F.max(F.when(F.col("recent").isNotNull(), F.col("date"))).alias("as_of"),
                 F.when(F.count("recent") == window, volatility("recent")).alias("realized_vol"),
             )
             store.commit(
-                _remember(versions, histories),
+                upsert(history, revised.where("changed").select(*history.columns)),
                 upsert(LIVE_VOLATILITY, latest, delete_if=F.col("realized_vol").isNull()),
             )
 

@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from evenkeel.execution import session_default
 from evenkeel.sources.store import Store
 
+# A table is rewritten once so many micro-batches have added to it.
+COMPACT_AFTER = 50
+
 # Spark's default keeps operator state on the heap, which millions of tickers would outgrow.
 _STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,7 +31,9 @@ def maintain(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        apply(Store(batch.sparkSession, location), batch, number)
+        store = Store(batch.sparkSession, location)
+        apply(store, batch, number)
+        store.compact(COMPACT_AFTER)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)

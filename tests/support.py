@@ -4,13 +4,16 @@ import csv
 import datetime
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,6 +87,22 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+@contextmanager
+def results_ahead(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[Callable[[Callable], pa.Table]]:
+    """A lookup of the result of each `query` parameter of the selected tests that use a fixture.
+
+    They are computed side by side, because on small tables one query leaves most cores idle.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in users)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        running = {q: pool.submit(lambda q: q(spark, data_dir).toArrow(), q) for q in queries}
+        yield lambda query: running[query].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def values(rows: DataFrame, column: str, order: str = "date") -> list:
     """One column's values in the order of another."""
     return [row[column] for row in rows.orderBy(order).collect()]

@@ -1,6 +1,8 @@
 import pytest
 
 from evenkeel import cli
+from evenkeel.jobs.loading import CORE_TABLES
+from evenkeel.operators.constraints import check_constraints
 from evenkeel.sources.store import Store
 from evenkeel.sources.tables import RUNS
 from tests.support import sample_data
@@ -48,3 +50,19 @@ def test_from_single_files_to_a_scored_run(spark, run, tmp_path, location):
     run(f"export-tables --store {location} --output {tmp_path}/tables")
     shown = run(f"report --query exposure_report --data {tmp_path}/tables --output {tmp_path}/out")
     assert "mean_weight" in shown
+
+
+def test_daily_upkeep_of_a_store(spark, run, tmp_path, location):
+    data = sample_data("sf0.001")
+    for command in ("create-store", "append-bars", "correct-prices", "edit-runs"):
+        run(f"{command} --data {data} --store {location}")
+    run(f"follow --stream price-files --data {data} --store {location}")
+    for command in ("extend", "size-all", "evaluate-all"):
+        run(f"{command} --store {location}")
+    run(f"export-forecasts --store {location} --output {tmp_path}")
+
+    store = Store(spark, location)
+    violations = check_constraints({table: store.read(table) for table in CORE_TABLES})
+    assert violations.where("n_violations > 0").isEmpty()
+    assert not store.read(RUNS).dropna(subset="sharpe_ratio").isEmpty()
+    assert any(tmp_path.glob("forecast_files/run_id=*"))

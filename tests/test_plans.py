@@ -5,19 +5,25 @@ import pytest
 from evenkeel.execution import session_default
 from evenkeel.plans import backtests, baseline, forecasts, models, prices
 from evenkeel.plans.catalog import named_queries
+from tests.support import results_ahead
 
 NEED_BARS = {"scan_bars", "ingest_prices", "bars_to_evaluation"}
 FIXED_ROWS = {"create_store": 29, "check_constraints": 17}
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_empty_tables(spark, empty_data, name):
-    query = named_queries()[name]
-    if name in NEED_BARS:
+@pytest.fixture(scope="module")
+def result_on_nothing(request, spark, empty_data):
+    with results_ahead(request, spark, empty_data) as lookup:
+        yield lookup
+
+
+@pytest.mark.parametrize("query", named_queries().values())
+def test_empty_tables(result_on_nothing, query):
+    if query.__name__ in NEED_BARS:
         with pytest.raises(ValueError, match="No bars"):
-            query(spark, empty_data)
+            result_on_nothing(query)
     else:
-        assert len(query(spark, empty_data).collect()) == FIXED_ROWS.get(name, 0)
+        assert result_on_nothing(query).num_rows == FIXED_ROWS.get(query.__name__, 0)
 
 
 @pytest.fixture

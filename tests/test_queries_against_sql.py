@@ -1,7 +1,6 @@
 """Every named query whose result SQL can state is held to that statement."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from evenkeel.plans import (
     backtests,
@@ -19,7 +18,7 @@ from evenkeel.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, results_ahead, run_sql
 
 STATEMENTS = {
     backtests: backtests_sql,
@@ -47,21 +46,26 @@ WITH_NEW_RUN_IDS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    with results_ahead(request, spark, data_dir) as lookup:
+        yield lookup
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_statement(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_query_matches_its_statement(result_of, data_dir, query, sql):
+    assert_same_rows(result_of(query), run_sql(sql, data_dir))
 
 
 @pytest.mark.parametrize(("query", "sql"), WITH_NEW_RUN_IDS)
-def test_each_file_gets_one_new_run_in_file_order(spark, data_dir, query, sql):
-    result = query(spark, data_dir)
-    assert_same_rows(result.drop("run_id"), run_sql(sql, data_dir))
+def test_each_file_gets_one_new_run_in_file_order(result_of, data_dir, query, sql):
+    result = result_of(query)
+    assert_same_rows(result.drop_columns("run_id"), run_sql(sql, data_dir))
 
-    files = result.groupBy("file_id").agg(F.collect_set("run_id").alias("ids")).orderBy("file_id")
-    ids = [run_id for file in files.collect() for run_id in file.ids]
+    files, ids = zip(*sorted({(row["file_id"], row["run_id"]) for row in result.to_pylist()}))
     highest_stored = run_sql("SELECT max(run_id) FROM backtest_runs", data_dir)[0][0].as_py()
-    assert len(ids) == files.count()
-    assert ids == sorted(set(ids))
+    assert len(set(files)) == len(ids)
+    assert list(ids) == sorted(set(ids))
     assert ids[0] > highest_stored
 
 
@@ -73,6 +77,6 @@ def test_each_file_gets_one_new_run_in_file_order(spark, data_dir, query, sql):
     ],
     ids=["extend_runs", "bars_to_evaluation"],
 )
-def test_columns_that_need_no_fit_match_their_statement(spark, data_dir, query, sql):
+def test_columns_that_need_no_fit_match_their_statement(result_of, data_dir, query, sql):
     expected = run_sql(sql, data_dir)
-    assert_same_rows(query(spark, data_dir).select(expected.schema.names), expected)
+    assert_same_rows(result_of(query).select(expected.schema.names), expected)

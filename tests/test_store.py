@@ -27,7 +27,7 @@ def test_changes_apply_in_order(spark, location, notes):
     assert content(spark, location) == [(1, None), (2, "back"), (3, "d")]
     assert store.read(NOTES, within=notes((2, ""), (4, "")).select("id")).collect() == [(2, "back")]
 
-    store.compact(NOTES)
+    store.compact()
     assert content(spark, location) == [(1, None), (2, "back"), (3, "d")]
     assert len({file.rsplit("/", 1)[0] for file in store.read(NOTES).inputFiles()}) == 1
     store.commit(overwrite(NOTES, notes((7, "only"))))

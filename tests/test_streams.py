@@ -13,7 +13,7 @@ from evenkeel.plans import streams_sql
 from evenkeel.plans.inputs import trial_store
 from evenkeel.sources.store import Store
 from evenkeel.sources.tables import DAILY_BARS, FORECAST_FILES, FORECASTS, PRICE_FILES, PRICES, RUNS
-from evenkeel.streaming import bars, files, runs, weights
+from evenkeel.streaming import bars, files, runner, runs, weights
 from tests.support import add_file, assert_same_rows, day, run_sql
 
 STREAMS = [
@@ -70,7 +70,20 @@ def test_each_streamed_forecast_file_gets_exactly_one_run(spark, feed, awkward_d
     assert len(ids) == len(set(ids)) == RUNS.read(spark, awkward_data).count() + scores.count()
 
 
-def test_a_withdrawal_can_take_a_ticker_out_again(spark, tmp_path, location):
+@pytest.mark.parametrize(("stream", "_", "result"), STREAMS[1:3], ids=["returns", "volatility"])
+def test_bars_in_date_order_build_on_settled_ones(spark, awkward_data, tmp_path, stream, _, result):
+    rows = pq.read_table(DAILY_BARS.path(awkward_data)).sort_by("date")
+    location = str(tmp_path / "store")
+    for part in np.array_split(np.arange(rows.num_rows), 6):
+        add_file(tmp_path, DAILY_BARS, rows.take(part))
+        stream(DAILY_BARS.read_stream(spark, str(tmp_path)), location).awaitTermination()
+    expected = run_sql(getattr(streams_sql, stream.__name__.upper()), awkward_data)
+    assert_same_rows(Store(spark, location).read(result), expected)
+
+
+@pytest.mark.parametrize("compact_after", [2, 50])
+def test_a_withdrawal_can_take_a_ticker_out(spark, tmp_path, location, monkeypatch, compact_after):
+    monkeypatch.setattr(runner, "COMPACT_AFTER", compact_after)
     bar_ids = itertools.count()
 
     def tickers_after(*closes: tuple[int, float | None]) -> list[str]:
