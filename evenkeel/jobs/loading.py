@@ -6,6 +6,7 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.execution import cached, frozen
 from evenkeel.operators import corrections, registry
@@ -126,9 +127,9 @@ def new_runs_from_files(store: Store, files: DataFrame) -> Iterator[NewRuns]:
     unseen = files.join(store.read(LOADED_FILES), "file_id", "left_anti")
     with cached(deliveries.check_forecast_files(unseen)) as checked:
         lines = deliveries.rows_by_position(checked, deliveries.FORECAST_LAYOUT)
-        labels = deliveries.accepted(checked).select("file_id", "ticker", *MODEL_SETTINGS)
-        spans = labels.join(registry.forecast_spans(lines, "file_id"), "file_id", "left")
-        candidates = spans.fillna(0, subset="n_forecasts")
+        labels = ["file_id", "ticker", *MODEL_SETTINGS, "start_date", "end_date"]
+        n_forecasts = F.col("n_lines").alias("n_forecasts")
+        candidates = deliveries.accepted(checked).select(*labels, n_forecasts)
         with numbered_runs(store, candidates, order="file_id") as numbered:
             loaded = numbered.select(*LOADED_FILES.columns)
             yield NewRuns(

@@ -54,17 +54,17 @@ def next_variance(
         same_size = np.flatnonzero(sizes == size)
         for tile in _tiles(len(same_size)):
             rows = same_size[tile]
-            windows = sliding_window_view(squares, size)[ends[rows] - size]
-            result[rows] = _variance_after(windows, *parameters[rows].T)
+            by_row = sliding_window_view(squares, size)[ends[rows] - size]
+            result[rows] = _variance_after(by_row, *parameters[rows].T)
     return result
 
 
-def _variance_after(windows: np.ndarray, omega, alpha, beta) -> np.ndarray:
+def _variance_after(by_row: np.ndarray, omega, alpha, beta) -> np.ndarray:
     """The recursion along each row, many days at a stride: beta discounts each day by its age."""
-    variance = omega + (alpha + beta) * windows.mean(axis=1)
+    variance = omega + (alpha + beta) * by_row.mean(axis=1)
     discounts = np.vander(beta, _STRIDE_DAYS + 1)
-    for start in range(0, windows.shape[1], _STRIDE_DAYS):
-        squares = windows[:, start : start + _STRIDE_DAYS]
+    for start in range(0, by_row.shape[1], _STRIDE_DAYS):
+        squares = by_row[:, start : start + _STRIDE_DAYS]
         weights, decay = discounts[:, -squares.shape[1] :], discounts[:, -squares.shape[1] - 1]
         shocks = np.einsum("nt,nt->n", weights, squares)
         variance = omega * weights.sum(axis=1) + alpha * shocks + decay * variance
@@ -162,7 +162,7 @@ def _grid_starts(windows: np.ndarray, kurtosis: np.ndarray) -> tuple[np.ndarray,
 
     The likelihood can have several peaks, mostly at different lengths of memory. So a search
     starts from every beta of the grid that beats its neighbours and is not far behind the best.
-    Differences in misfit are judged against the window's kurtosis, which their noise grows with.
+    Differences in misfit are weighed against the window's kurtosis, which their noise grows with.
     """
     grid = np.concatenate([_grid_misfit(windows[:, tile]) for tile in _tiles(windows.shape[1])], 2)
     profile, best = grid.min(axis=1), grid.min(axis=(0, 1))

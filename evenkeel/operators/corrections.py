@@ -25,8 +25,8 @@ def check_batches(staged: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), *[F.first(name).alias(name) for name in PRICE_VALUES]
     )
     fault = F.coalesce(*[F.when(found, number) for number, found in enumerate(faults.values())])
-    judged = with_group_totals(keys, ["batch_id"], TICKER_DAY, fault=(F.min, fault))
-    return judged.withColumn("reason", F.get(F.lit(list(faults)), F.col("fault"))).drop("fault")
+    marked = with_group_totals(keys, ["batch_id"], TICKER_DAY, fault=(F.min, fault))
+    return marked.withColumn("reason", F.get(F.lit(list(faults)), F.col("fault"))).drop("fault")
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:

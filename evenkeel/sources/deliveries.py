@@ -1,6 +1,6 @@
-"""Delivered CSV files, one per row of a DataFrame: judging them and reading their lines.
+"""Delivered CSV files, one per row of a DataFrame: checking them and reading their lines.
 
-A file is judged where it lies, from its own row, so accepting or rejecting it as a whole needs
+A file is checked where it lies, from its own row, so accepting or rejecting it as a whole needs
 no shuffle.
 """
 
@@ -69,6 +69,8 @@ def _check_by_position(files: DataFrame, layout: Layout, **label_faults: Column)
     header = csv_text.header_names(F.lower(csv_text.header_line("csv_text")))
     verdict = {
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"),
+        "start_date": F.array_min("dates").try_cast("date"),
+        "end_date": F.array_max("dates").try_cast("date"),
         "header_ok": header.eqNullSafe(F.lit(list(layout))),
         "status": _status(faults),
     }
@@ -81,7 +83,7 @@ def _check_by_position(files: DataFrame, layout: Layout, **label_faults: Column)
 
 
 def check_price_files(files: DataFrame) -> DataFrame:
-    """Add each price file's `status`, its `n_lines`, and whether its header is the expected one.
+    """Add each price file's `status`, `n_lines` and date span, and whether its header is right.
 
     Fields bind by position, so a file can be `ok` and still have `header_ok` false: loading it
     would put its values under the wrong names.
@@ -102,7 +104,8 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The other checked files, whole, with the `reason`."""
-    return checked.where(F.col("status") != OK).withColumnRenamed("status", "reason")
+    unsound = checked.where(F.col("status") != OK).drop("start_date", "end_date")
+    return unsound.withColumnRenamed("status", "reason")
 
 
 def rows_by_position(checked: DataFrame, layout: Layout) -> DataFrame:
