@@ -194,14 +194,15 @@ def fit(windows: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Maximum-likelihood (omega, alpha, beta) of each window, and whether the search converged.
 
     `follows` marks windows that are the previous one moved on by a few days, and so have nearly
-    the same peaks. The first window of such a sequence leads it, as does one where an outlier
-    enters or leaves, which shows in the kurtosis. Leaders find the peaks; from those, every window
-    needs only a step or two to its own.
+    the same peaks. The first window of such a sequence leads it. So does one where an outlier
+    enters or leaves, which shows in the kurtosis, and one that may end in or just after a halt.
+    Leaders find the peaks; from those, every window needs only a step or two to its own.
     """
     # Single precision halves the work, and still resolves the misfit finer than the tolerance.
     windows = np.ascontiguousarray(windows, dtype=np.float32)
     kurtosis = (windows * windows).mean(axis=0, dtype=float)
-    leads = ~follows | (np.abs(np.diff(np.log(kurtosis), prepend=np.inf)) > _KURTOSIS_JUMP)
+    jumps = np.abs(np.diff(np.log(kurtosis), prepend=np.inf)) > _KURTOSIS_JUMP
+    leads = ~follows | jumps | ~windows[-3:-1].any(axis=0)
     leaders, leader = windows.compress(leads, axis=1), np.cumsum(leads) - 1
     finder, peaks, _ = _climb(leaders, *_grid_starts(leaders, kurtosis[leads]))
 

@@ -45,8 +45,11 @@ def minimize(
     """
     point = np.clip(start, lower, upper)
     value, gradient, hessian = objective(np.arange(len(point)), point)
+    # A start at which the derivatives overflow is given up: it stays put and does not converge.
+    lost = ~np.isfinite(hessian).all(axis=(1, 2))
+    gradient[lost], hessian[lost] = 0, 0
     direction, gain = _direction(gradient, hessian, point <= lower, point >= upper)
-    stride = np.ones(len(point))
+    gain[lost], stride = np.inf, np.where(lost, 0.0, 1.0)
     for _ in range(MAX_STEPS):
         # Convergence is quadratic, so a short step that promises little needs no checking.
         last = (gain < _UNCHECKED_GAIN) & (np.abs(direction).max(axis=1) < _UNCHECKED_STEP)

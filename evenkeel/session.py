@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Joins forecasts to prices without sorting either, when each partition of prices is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Bounds what a fitting task holds at a time, whatever the length of its blocks.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Series compress well and cost much per byte, so small partitions are still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The steps of a job share most of their generated code; the default cache holds 100 classes.

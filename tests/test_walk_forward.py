@@ -60,6 +60,24 @@ def test_hard_windows_reach_the_best_likelihood(spark):
     assert sum(shortfall > 0.1 for shortfall in shortfalls) <= 1
 
 
+@pytest.mark.parametrize("window", [1, 2, 40])
+def test_degenerate_series_still_get_admissible_parameters(spark, window):
+    rng, usual = random.Random(2), garch_returns(120, seed=8)
+    samples = {
+        "halted": usual[:50] + [0.0] * 35 + usual[85:],
+        "sparse": [value * (rng.random() < 0.05) for value in usual],
+        "constant": [0.001] * 120,
+        "absurd": [value * 10.0 ** rng.randint(-200, 200) for value in usual],
+    }
+    prices = frame(spark, PRICES, [row for item in samples.items() for row in price_rows(*item)])
+    windows = windows_by_day(prices, window)
+    for row in walk_forward_garch(prices, window).collect():
+        if any(windows.pop((row.ticker, row.date))):
+            assert row.omega > 0 and min(row.alpha, row.beta) >= 0 and row.persistence <= 1
+            assert row.forecasted_vol > 0
+    assert not windows
+
+
 def test_known_parameters_are_recovered(spark):
     returns = garch_returns(4001, seed=42)
     (fit,) = walk_forward_garch(frame(spark, PRICES, price_rows("A", returns)), 4000).collect()
