@@ -6,6 +6,7 @@ few shorter ones instead, fetched with `lag`: 252 rows are 4 x 63, those are 3 x
 to single rows. All steps share one shuffle and one sort.
 """
 
+import itertools
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -23,6 +24,7 @@ class Summary(NamedTuple):
     """How to summarize a column: for one value, and for adjacent stretches with their lengths."""
 
     column: str
+    figures: tuple[str, ...]
     of_value: Callable[[Column], Figures]
     of_stretches: Callable[[list[Figures], list[int]], Figures]
 
@@ -42,13 +44,14 @@ def moments(column: str) -> Summary:
         scatter = _total([between - shift * shift * sum(lengths), *within])
         return {"mean": origin + shift, "scatter": scatter}
 
-    return Summary(column, lambda value: {"mean": value}, of_stretches)
+    return Summary(column, ("mean", "scatter"), lambda value: {"mean": value}, of_stretches)
 
 
 def totals(column: str) -> Summary:
     """`total`, which is null if any value is."""
     return Summary(
         column,
+        ("total",),
         lambda value: {"total": value},
         lambda stretches, _: {"total": _total([stretch["total"] for stretch in stretches])},
     )
@@ -65,7 +68,9 @@ def falls(column: str) -> Summary:
         low = F.least(*[stretch["low"] for stretch in stretches])
         return {"high": high, "low": low, "fall": F.least(F.lit(0.0), *drops)}
 
-    return Summary(column, lambda value: {"high": value, "low": value}, of_stretches)
+    return Summary(
+        column, ("high", "low", "fall"), lambda value: {"high": value, "low": value}, of_stretches
+    )
 
 
 def with_rolling(
@@ -75,33 +80,39 @@ def with_rolling(
 
     Windows have at least two rows. Before the start of a series, values count as null.
     """
-    kept, figure_names = list(rows.columns), {}
+    kept = list(rows.columns)
     for sizes in _stages(windows):
         lagged, stitched = {}, {}
-
-        def back(name: str, distance: int) -> Column:
-            if not distance:
-                return F.col(name)
-            lagged[f"{name}_back_{distance}"] = F.lag(name, distance).over(order)
-            return F.col(f"{name}_back_{distance}")
-
-        def stretch(summary: Summary, length: int, distance: int) -> Figures:
-            if length == 1:
-                return summary.of_value(back(summary.column, distance))
-            return {name: back(f"{name}_{length}", distance) for name in figure_names[summary]}
-
-        for size in sizes:
-            lengths = _split(size)
-            for summary in summaries:
-                parts = [stretch(summary, n, sum(lengths[i + 1 :])) for i, n in enumerate(lengths)]
-                figures = summary.of_stretches(parts, lengths)
-                figure_names[summary] = list(figures)
-                stitched |= {f"{name}_{size}": value for name, value in figures.items()}
-                kept += [f"{name}_{size}" for name in figures if size in windows]
+        for size, summary in itertools.product(sizes, summaries):
+            lags, figures = _stitch(summary, size, order)
+            lagged |= lags
+            stitched |= figures
+            kept += list(figures) if size in windows else []
         rows = rows.withColumns(lagged).withColumns(stitched)
     return rows.drop(*[name for name in rows.columns if name not in kept])
 
 
+def _stitch(summary: Summary, size: int, order: WindowSpec) -> tuple[Figures, Figures]:
+    """The lagged columns that hold a window's stretches, and its figures in terms of those."""
+    lags = {}
+
+    def back(name: str, distance: int) -> Column:
+        if not distance:
+            return F.col(name)
+        lags[f"{name}_back_{distance}"] = F.lag(name, distance).over(order)
+        return F.col(f"{name}_back_{distance}")
+
+    def stretch(length: int, distance: int) -> Figures:
+        if length == 1:
+            return summary.of_value(back(summary.column, distance))
+        return {name: back(f"{name}_{length}", distance) for name in summary.figures}
+
+    lengths = _split(size)
+    stretches = [stretch(length, sum(lengths[i + 1 :])) for i, length in enumerate(lengths)]
+    figures = summary.of_stretches(stretches, lengths)
+    return lags, {f"{name}_{size}": value for name, value in figures.items()}
+
+
 def _total(terms: list[Column]) -> Column:
     return reduce(operator.add, terms)
 
