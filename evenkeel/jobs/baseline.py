@@ -31,6 +31,8 @@ def baseline_from_files(
     Replaces three folders under `output`: `baseline_vol`, with every column of the files beside
     `realized_vol`; `volatility_report`, per file; and `rejected_files`, with the reasons. Returns
     the written lines, which are those with a full window.
+
+    A window over a file's lines is never larger than the one row that the file arrived in.
     """
     spark = files.sparkSession
     with cached(deliveries.check_return_files(files)) as checked:

@@ -17,7 +17,7 @@ START = "2014-11-03"
 NOON = datetime.datetime(2025, 1, 6, 12, tzinfo=datetime.UTC)
 PRICE_HEADER = "date,Open,High,Low,Close,Volume,log_return"
 FORECAST_HEADER = f"{PRICE_HEADER},forecasted_vol,omega,alpha,beta,refit_day,persistence"
-ODD_TICKERS = ["aaa", "AAA ", "AAA ", "", 'A,"B"/=%', "007", "A\nB", "\U0001d538" * 10]
+ODD_TICKERS = ["aaa", "AAA ", "AAA\u00a0", "", 'A,"B"/=%', "007", "A\nB", "\U0001d538" * 10]
 
 
 def _spoil(rng: random.Random, row: dict, columns: list[str], share: float) -> dict:

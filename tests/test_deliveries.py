@@ -11,7 +11,7 @@ from evenkeel.sources.tables import PRICE_FILES, PRICES
 from tests.awkward_data import PRICE_HEADER
 from tests.support import add_file, assert_same_rows, run_sql
 
-DAMAGE = [*",,,  \n\r\t.-+e0199", "", "", "\r\n", "nan", "inf", "٣", " "]
+DAMAGE = [*",,,  \n\r\t.-+e0199", "", "", "\r\n", "nan", "inf", "\u0663", "\u2028"]
 
 
 def price_file(n_lines: int) -> str:
