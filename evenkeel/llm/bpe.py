@@ -26,7 +26,7 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add `token_ids`: the encoding of `text`, each match of the pattern on its own.
+    """Add `token_ids`: the encoding of `text`, each match of the groupless pattern on its own.
 
     A match that is a token stays one. In any other, the pair of the lowest rank merges first, the
     leftmost on a tie. A segment tree finds it, so a match of n bytes costs n log n at any length.

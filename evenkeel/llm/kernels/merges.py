@@ -5,7 +5,7 @@ pair of tokens that starts there, so the root names the leftmost pair of the low
 changes three leaves: its own, the absorbed token's, and that of the live neighbour on its left.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 import numpy as np
@@ -54,12 +54,15 @@ class Vocabulary:
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.Array:
     """Each text's token ids. Every distinct piece of the block is merged once."""
-    split = regex.compile(pattern).findall
-    by_text = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
-    pieces = pa.concat_arrays(by_text).cast(pa.binary()).dictionary_encode()
-    by_piece = _encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices)
-    bounds = offsets(sizes(by_piece))[offsets([len(each) for each in by_text])]
-    return pa.ListArray.from_arrays(bounds, by_piece.flatten())
+    splitter, texts = regex.compile(pattern), texts.to_pylist()
+    pieces, counts = _numbered(map(splitter.findall, texts))
+    if stand_ins := _stand_ins(pieces.dictionary):
+        pieces, counts = _numbered(
+            [text[slice(*match.span())] for match in splitter.finditer(text.translate(stand_ins))]
+            for text in texts
+        )
+    by_piece = _encode_pieces(pieces.dictionary.cast(pa.binary()), vocabulary).take(pieces.indices)
+    return pa.ListArray.from_arrays(offsets(sizes(by_piece))[offsets(counts)], by_piece.flatten())
 
 
 def decode_ids(ids: pa.Array, tokens: pa.Array) -> pa.Array:
@@ -71,6 +74,21 @@ def decode_ids(ids: pa.Array, tokens: pa.Array) -> pa.Array:
     return pc.binary_join(lists, b"")
 
 
+def _numbered(pieces_by_text: Iterable[list[str]]) -> tuple[pa.DictionaryArray, list[int]]:
+    arrays = [pa.array(pieces, pa.string()) for pieces in pieces_by_text]
+    return pa.concat_arrays(arrays).dictionary_encode(), list(map(len, arrays))
+
+
+def _stand_ins(pieces: pa.Array) -> dict[int, str]:
+    """A symbol for each letter or number that is newer than Arrow's Unicode tables.
+
+    Those tables are as old as tiktoken's, which therefore splits such a character as a symbol.
+    """
+    doubtful = set("".join(pieces.filter(pc.invert(pc.utf8_is_printable(pieces))).to_pylist()))
+    wordlike = regex.findall(r"[\p{L}\p{N}]", "".join(doubtful))
+    return {ord(each): "#" for each in wordlike if not pc.utf8_is_printable(each).as_py()}
+
+
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     whole = pc.index_in(pieces, vocabulary.tokens).fill_null(-1).to_numpy()
     order = [np.flatnonzero(whole >= 0)]
