@@ -91,11 +91,11 @@ def identify(
     require_columns(pages, "page_id", "url", "html")
     evidence = stored(_evidence(pages, model), "evidence")
     n_languages, codes = len(model.languages), F.lit(model.languages)
-    with_mixes = look_up(evidence, _mixes(evidence, n_languages), ["host"], ["page_id", "by_text"])
+    with_mixes = _with_mixes(evidence, n_languages)
 
     prior = F.array_repeat(F.lit(1 / n_languages), n_languages)
     for level in ("all", "suffix", "domain", "host"):
-        others = F.zip_with(F.coalesce(f"{level}_mix", "vote"), "vote", lambda all_, own: all_ - own)
+        others = F.zip_with(F.coalesce(f"{level}_mix", "vote"), "vote", lambda mix, own: mix - own)
         prior = _shares(F.zip_with(others, prior, lambda n, above: F.abs(n) + prior_pages * above))
 
     by_suffix = [F.lit(each) for code in SUFFIXES for end in SUFFIXES[code] for each in (end, code)]
@@ -132,7 +132,7 @@ def _shares(weights: Column) -> Column:
 
 
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
-    """A narrow row per page. Its `vote` for its host's mix is the text's posterior, if it has any."""
+    """A narrow row per page. Its `vote` in its host's mix is the posterior of its text, if any."""
     kernel = partial(log_likelihoods, log_probabilities=model.log_probabilities)
     read = pages.select(
         "page_id",
@@ -146,8 +146,8 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     return read.withColumn("by_text", by_text).withColumn("vote", vote).drop("logs")
 
 
-def _mixes(evidence: DataFrame, n_languages: int) -> DataFrame:
-    """For each host, the summed votes of itself, its domain, its suffix and all hosts."""
+def _with_mixes(evidence: DataFrame, n_languages: int) -> DataFrame:
+    """Give each page the summed votes of its host, its domain, its suffix and all hosts."""
 
     def total(votes: str) -> Column:
         return F.array(*[F.sum(F.col(votes)[at]) for at in range(n_languages)])
@@ -156,10 +156,11 @@ def _mixes(evidence: DataFrame, n_languages: int) -> DataFrame:
         "domain": F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), "host"),
         "suffix": F.substring_index("host", ".", -1),
     }
-    by_host = evidence.where(F.col("host") != "").groupBy("host")
-    mixes = hosts = stored(by_host.agg(total("vote").alias("host_mix")).withColumns(places), "hosts")
+    by_host = evidence.where("host != ''").groupBy("host").agg(total("vote").alias("host_mix"))
+    mixes = hosts = stored(by_host.withColumns(places), "hosts")
     for level in places:
         sums = hosts.groupBy(level).agg(total("host_mix").alias(f"{level}_mix"))
         mixes = stored(look_up(mixes, sums, [level], spread_by=["host"]), "hosts")
     overall = hosts.agg(total("host_mix")).first()[0]
-    return mixes.withColumn("all_mix", F.lit(overall).cast("array<double>"))
+    pages = look_up(evidence, mixes, ["host"], spread_by=["page_id", "by_text"])
+    return pages.withColumn("all_mix", F.lit(overall).cast("array<double>"))
