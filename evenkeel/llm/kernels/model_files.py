@@ -3,6 +3,7 @@
 import mmap
 import uuid
 from collections.abc import Iterable
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ def save(uri: str, arrays: Iterable[np.ndarray]) -> None:
     """Write the arrays so that the file appears whole, even if two task attempts write at once."""
     columns = [pa.LargeListArray.from_arrays([0, len(each)], each) for each in arrays]
     row = pa.record_batch(columns, [str(number) for number in range(len(columns))])
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     files.create_dir(path.rpartition("/")[0])
     with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, row.schema) as writer:
@@ -23,7 +24,7 @@ def save(uri: str, arrays: Iterable[np.ndarray]) -> None:
 
 def load(uri: str) -> list[np.ndarray]:
     """The arrays, as views of a memory map. A file in a store that is not mounted is fetched."""
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     if isinstance(files, fs.LocalFileSystem):
         mapped = pa.memory_map(path)
     else:
@@ -37,8 +38,13 @@ def load_once(folder: str, arrays: Iterable[np.ndarray]) -> list[np.ndarray]:
     """The arrays mapped from a new file in the folder, which lasts only as long as they do."""
     uri = f"{folder}/{uuid.uuid4().hex}.arrow"
     save(uri, arrays)
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     try:
         return load(uri)
     finally:
         files.delete_file(path)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Spark spells a path out after its scheme, where Arrow expects it escaped."""
+    return fs.FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@"))
