@@ -56,7 +56,7 @@ def build_cascade(
     listed = listed.select("key").distinct()
     levels = [_level_of(listed, listed.count(), 0, bits_per_key)]
     admitted = universe.select("key").where(levels[0].admits(F.col("key")))
-    both = listed.withColumn("listed", F.lit(True)).union(admitted.withColumn("listed", F.lit(False)))
+    both = listed.withColumn("listed", F.lit(True)).union(admitted.select("key", F.lit(False)))
     with cached(both.groupBy("key").agg(F.max("listed").alias("listed"))) as undecided:
         while True:
             mistaken = undecided.where(F.col("listed") == (len(levels) % 2 == 0))

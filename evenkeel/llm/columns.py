@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.kernels.blocks import block_by_block
-from evenkeel.sources.tables import ddl
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -49,10 +48,3 @@ def with_fields(frame: DataFrame, struct: Column, *names: str) -> DataFrame:
     work = unused_name(frame)
     fields = {name: F.col(work)[name] for name in names}
     return frame.withColumn(work, struct).withColumns(fields).drop(work)
-
-
-def with_text_results(
-    documents: DataFrame, kernel: Callable[[pa.Array], pa.Array], results: dict[str, str]
-) -> DataFrame:
-    """Add the columns that a kernel computes from `text`, given by their names and types."""
-    return with_fields(documents, computed(kernel, text_or_empty(), ddl(results)), *results)

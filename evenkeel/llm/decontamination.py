@@ -1,5 +1,6 @@
 """Finding benchmark items in documents, also with other numbers, names and units."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +76,8 @@ def flag_contaminated(
         "n_items": F.coalesce(F.col(work)["n_items"], F.lit(0)),
         "coverage": F.coalesce(F.col(work)["coverage"], F.lit(0.0)),
     }
-    return join_by_key(documents, stored(found, "leaks"), work, "left").withColumns(flags).drop(work)
+    joined = join_by_key(documents, stored(found, "leaks"), work, "left")
+    return joined.withColumns(flags).drop(work)
 
 
 def drop_contaminated(
@@ -92,7 +94,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Da
 
     covered = F.sequence("item_start", F.col("item_start") + F.size("slots") - 1)
     originals, fillings = F.array_remove("item_slots", 0), F.array_remove("slots", 0)
-    replacements = n_distinct(F.zip_with(originals, fillings, lambda old, new: F.xxhash64(old, new)))
+    replacements = n_distinct(F.zip_with(originals, fillings, lambda a, b: F.xxhash64(a, b)))
     one_to_one = F.try_divide(F.least(n_distinct(originals), n_distinct(fillings)), replacements)
     passages = (
         _matches(documents, benchmark, criteria)
@@ -143,7 +145,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, criteria: Criteria) ->
     return salted.join(copies.hint("shuffle_hash"), ["code", "salt"])
 
 
-def _windows(texts: DataFrame, key: Column, kernel, **settings) -> DataFrame:
+def _windows(texts: DataFrame, key: Column, kernel: Callable, **settings) -> DataFrame:
     keyed = texts.select(key.alias("key"), text_or_empty().alias("text"))
     schema = f"key {keyed.schema['key'].dataType.simpleString()}, {_WINDOWS}"
     return keyed.mapInArrow(rows_per_block(kernel, **settings), schema)

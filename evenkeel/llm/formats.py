@@ -55,7 +55,8 @@ class Card(Format):
     @staticmethod
     def _luhn_sum(numerals: Column) -> Column:
         def term(digit: Column, position: Column) -> Column:
-            return F.when(position % 2 == 0, digit).otherwise(2 * digit - 9 * (digit > 4).cast("int"))
+            doubled = F.when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+            return F.when(position % 2 == 0, digit).otherwise(doubled)
 
         terms = F.transform(F.reverse(_decimal(numerals)), term)
         return F.aggregate(terms, F.lit(0), lambda total, each: total + each)
@@ -187,10 +188,10 @@ class Email(Format):
         return F.transform(self._symbols(value), digit)
 
     def radices(self, value: Column) -> Column:
-        return F.transform(
-            self._symbols(value),
-            lambda each: F.when(each.rlike(r"\d"), 10).when(each.rlike("[A-Za-z]"), 26).otherwise(1),
-        )
+        def radix(symbol: Column) -> Column:
+            return F.when(symbol.rlike(r"\d"), 10).when(symbol.rlike("[A-Za-z]"), 26).otherwise(1)
+
+        return F.transform(self._symbols(value), radix)
 
     def write(self, value: Column, digits: Column) -> Column:
         def symbol(old: Column, digit: Column) -> Column:

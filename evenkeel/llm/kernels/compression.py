@@ -96,8 +96,10 @@ class ToxicityModel:
         return struct_of(score=self.probabilities[steps], gain_bytes=gains)
 
 
-def fit_model(texts: pa.Array, labels: np.ndarray, prior: float, window_words: int) -> ToxicityModel:
-    """Train the dictionaries, and calibrate on gains from dictionaries that did not see the text."""
+def fit_model(
+    texts: pa.Array, labels: np.ndarray, prior: float, window_words: int
+) -> ToxicityModel:
+    """Train the dictionaries, and calibrate on each text's gain from ones that did not see it."""
     if len(np.unique(labels)) < 2:
         constant = np.array([prior if len(labels) else 0.0])
         return ToxicityModel(Dictionaries(b"", b"", window_words), np.zeros(1), constant)

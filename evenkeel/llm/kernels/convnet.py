@@ -88,8 +88,8 @@ class Network:
         for at in range(WIDTH):
             seen = np.take_along_axis(rows, peaks + at, axis=1)
             np.add.at(by_filter[at], (seen, np.arange(FILTERS)), by_pooled)
-        by_hidden, by_output = pooled.T @ by_feature, features.T @ by_logit
-        return [by_filter, by_hidden, by_feature.sum(axis=0), by_output, by_logit.sum(keepdims=True)]
+        by_hidden = [pooled.T @ by_feature, by_feature.sum(axis=0)]
+        return [by_filter, *by_hidden, features.T @ by_logit, by_logit.sum(keepdims=True)]
 
     def _features(self, pooled: np.ndarray) -> np.ndarray:
         return np.maximum(pooled.astype(np.float64) @ self.hidden + self.hidden_bias, 0)

@@ -37,7 +37,7 @@ class Layout(NamedTuple):
         return np.where(ranks >= 0, ranks + 1, words)
 
     def shards(self, grams: np.ndarray) -> np.ndarray:
-        """Each n-gram's shard, by its shortest ending outside the crown; any shard if it has none."""
+        """Each n-gram's shard, by its shortest ending outside the crown; without one, any."""
         codes, crowned = np.zeros(grams.shape[1], np.uint64), np.arange(grams.shape[1])
         for length, row in enumerate(grams.view(np.uint64), 1):
             codes[crowned] = _chained(codes[crowned], row[crowned])
@@ -123,7 +123,8 @@ def answer(parcels: pa.Table, layout: Layout, folder: str, learn: bool, keep: bo
     values, counts = trie.look_up(grams, layout.unigram_total)
     lots = (slice(start, end) for start, end in pairwise(bounds))
     replies = [_reply(senders[lot] // 2, values[lot], counts[lot]) for lot in lots]
-    return parcels.select(["block", "roster"]).append_column("payload", pa.array(replies, pa.binary()))
+    addressed = parcels.select(["block", "roster"])
+    return addressed.append_column("payload", pa.array(replies, pa.binary()))
 
 
 def total_up(replies: pa.Table, unigram_total: int) -> pa.Table:

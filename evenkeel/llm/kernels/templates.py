@@ -1,5 +1,6 @@
 """Texts as templates, in which numbers, names and units are typed placeholders."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -107,7 +108,7 @@ def _kinds(spellings: pa.Array, lower: pa.Array) -> np.ndarray:
     return np.select(list(map(np.asarray, tests.values())), list(tests), LITERAL).astype(np.uint8)
 
 
-def _window_codes(symbols: np.ndarray, longest: int):
+def _window_codes(symbols: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each width from 1 on, the hash of the window that starts at every token."""
     codes = np.zeros(len(symbols) + 1, np.uint64)
     for width in range(1, longest + 1):

@@ -14,7 +14,7 @@ sum to its log probability, and each needs only counts from its own path.
 
 from collections.abc import Iterator
 from itertools import batched
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -52,7 +52,7 @@ class Level(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of(cls, parents: np.ndarray, words: np.ndarray, n_parents: int, logs: np.ndarray) -> "Level":
+    def of(cls, parents: np.ndarray, words: np.ndarray, n_parents: int, logs: np.ndarray) -> Self:
         """Encode nodes that are sorted by parent and word."""
         pointers = offsets(np.bincount(parents, minlength=n_parents))
         last_words = np.where(np.diff(pointers) > 0, np.append(0, words)[pointers[1:]], 0)
@@ -75,7 +75,7 @@ class Trie(NamedTuple):
     levels: list[Level]
 
     @classmethod
-    def build(cls, grams: np.ndarray, crown: Crown, unigram_total: int) -> "Trie":
+    def build(cls, grams: np.ndarray, crown: Crown, unigram_total: int) -> Self:
         """Count training n-grams. `unigram_total` is the denominator of the add-one unigram."""
         order, n_grams = grams.shape
         numbers, vocabulary = pd.factorize(np.hstack([grams, crown.grams]).ravel())
@@ -101,7 +101,7 @@ class Trie(NamedTuple):
         return cls(vocabulary, running_counts, levels)
 
     @classmethod
-    def over(cls, arrays: list[np.ndarray]) -> "Trie":
+    def over(cls, arrays: list[np.ndarray]) -> Self:
         """The trie whose `arrays` these are. Nothing is copied or decoded."""
         levels = [
             Level(EliasFano(*each[:4]), EliasFano(*each[4:8]), each[8])

@@ -4,7 +4,13 @@ from evenkeel.sources.tables import Table
 
 DOCUMENTS = Table(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
 )
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})

@@ -57,12 +57,12 @@ def top_k(
     # Copies of a row would all land in one shard, and no more than k of them can rank.
     copies = candidates.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("n"))
     candidates = copies.select("vec_id", "vector", _each_below(F.col("n")))
+    row = ["vec_id", "vector"]
 
     def placed(rows: DataFrame, is_query: bool, block: Column, shard: Column) -> DataFrame:
-        columns = {"is_query": F.lit(is_query), "digest": F.xxhash64("vector")}
-        return rows.select("vec_id", "vector").withColumns(columns | {"block": block, "shard": shard})
+        place = {"is_query": F.lit(is_query), "block": block, "shard": shard}
+        return rows.select(*row, F.xxhash64("vector").alias("digest")).withColumns(place)
 
-    row = ["vec_id", "vector"]
     asking = placed(queries, True, salt(row, n_blocks), _each_below(F.lit(n_shards)))
     offered = placed(candidates, False, _each_below(F.lit(n_blocks)), salt(row, n_shards))
     meetings = spread(asking.unionByName(offered), "block", "shard").groupBy("block", "shard")

@@ -1,18 +1,15 @@
 """Toxicity by compression distance to dictionaries trained on toxic and on ordinary text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from evenkeel.checks import require_at_least, require_columns
-from evenkeel.llm.columns import computed, text_or_empty, with_text_results
+from evenkeel.llm.columns import computed, text_or_empty, with_fields
 from evenkeel.llm.kernels.compression import ToxicityModel, fit_model
 from evenkeel.llm.sampling import MAX_BYTES, MAX_ROWS, labelled_sample
-from evenkeel.sources.tables import ddl
 
 WINDOW_WORDS = 48
 THRESHOLD = 0.3
 
-_RESULTS = {"score": "double", "gain_bytes": "bigint"}
-
 
 def fit(
     documents: DataFrame,
@@ -27,24 +24,31 @@ def fit(
     of toxic labels, or 0 if there is no example at all.
     """
     require_at_least(1, window_words=window_words)
-    return fit_model(*labelled_sample(documents, labels, "toxic", max_rows, max_bytes), window_words)
+    sample = labelled_sample(documents, labels, "toxic", max_rows, max_bytes)
+    return fit_model(*sample, window_words)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `gain_bytes` and `score`, without a shuffle.
 
-    Every window of the text is compressed with both dictionaries. `gain_bytes` is what the toxic one
-    saves on the three best, so one toxic passage marks a text of any length. `score` is the
+    Every window of the text is compressed with both dictionaries. `gain_bytes` is what the toxic
+    one saves on the three best, so one toxic passage marks a text of any length. `score` is the
     calibrated probability of toxicity at that gain; a gain on a threshold takes the higher one.
 
     Null and empty texts gain nothing and get the lowest score. All rows, repeated or none, and all
     other columns pass through, except that the two new ones replace their namesakes.
     """
     require_columns(documents, "text")
-    return with_text_results(documents, model.score, _RESULTS)
+    return with_fields(documents, _scored(model), "score", "gain_bytes")
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows whose `score` is below the threshold, with their columns as they were."""
     require_columns(documents, "text")
-    return documents.where(computed(model.score, text_or_empty(), ddl(_RESULTS))["score"] < threshold)
+    return documents.where(_scored(model)["score"] < threshold)
+
+
+def _scored(model: ToxicityModel) -> Column:
+    return computed(model.score, text_or_empty(), "score double, gain_bytes bigint")
