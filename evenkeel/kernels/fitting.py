@@ -7,12 +7,10 @@ import pyarrow as pa
 
 from evenkeel.kernels.arrow import chunks, columns_except, numbers, unnest
 from evenkeel.kernels.garch import fit, misfit, misfit_derivatives, next_variance, to_parameters
+from evenkeel.kernels.newton import MAX_STEPS
 
 PARAMETER_NAMES = ("omega", "alpha", "beta")
 
-# Of the fits within so many days, only the first searches from scratch.
-SEQUENCE_DAYS = 8
-
 
 def _squares(returns: pa.Array) -> np.ndarray:
     """Squared returns for fitting. Absurd ones are kept within what a float can add up."""
@@ -33,28 +31,21 @@ def _unit_windows(squares: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.
 
 
 def _fit_windows(
-    squares: np.ndarray, ends: np.ndarray, sizes: np.ndarray, sequences: np.ndarray
+    squares: np.ndarray, ends: np.ndarray, sizes: np.ndarray, max_steps: int = MAX_STEPS
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's parameters, NaN if it is all zero, and whether its fit converged.
-
-    Neighbours with the same number in `sequences` overlap almost wholly and are fitted together.
-    """
+    """Each window's parameters, NaN if it is all zero, and whether its fit converged."""
     parameters, converged = np.full((len(ends), 3), np.nan), np.zeros(len(ends), bool)
     moves = np.concatenate([[0], np.cumsum(squares > 0)])
     fittable = moves[ends] > moves[ends - sizes]
     for size in np.unique(sizes[fittable]):
-        candidates = np.flatnonzero(fittable & (sizes == size))
-        distinct, counts = np.unique(sequences[candidates], return_counts=True)
-        for chosen in chunks(distinct, size * counts.max()):
-            rows = candidates[np.isin(sequences[candidates], chosen)]
+        for rows in chunks(np.flatnonzero(fittable & (sizes == size)), size):
             windows, scale = _unit_windows(squares, ends[rows], size)
-            follows = np.diff(sequences[rows], prepend=-1) == 0
-            parameters[rows], converged[rows] = fit(windows, follows)
+            parameters[rows], converged[rows] = fit(windows, max_steps)
             parameters[rows, 0] *= scale
     return parameters, converged
 
 
-def forecast_blocks(batch: pa.RecordBatch, series: list[str]) -> dict:
+def forecast_blocks(batch: pa.RecordBatch, series: list[str], max_steps: int) -> dict:
     """One row per forecast day of each block. A block's `days` begin with one whole window."""
     days, block_ends, lengths = unnest(batch["days"])
     squares = _squares(days.field("log_return"))
@@ -66,8 +57,7 @@ def forecast_blocks(batch: pa.RecordBatch, series: list[str]) -> dict:
 
     refit = numbers(forecast_days.field("refit_day"))
     parameters, converged = _stored_parameters(batch)[block], np.zeros(len(ends), bool)
-    sequences = ends - (ends - first_forecast[block]) % SEQUENCE_DAYS
-    fits = _fit_windows(squares, ends[refit], sizes[refit], sequences[refit])
+    fits = _fit_windows(squares, ends[refit], sizes[refit], max_steps)
     parameters[refit], converged[refit] = fits
     sets_parameters = refit | (ends == first_forecast[block])
     parameters = parameters[np.maximum.accumulate(np.arange(len(ends)) * sets_parameters)]
@@ -84,7 +74,7 @@ def fit_histories(batch: pa.RecordBatch, window: int) -> dict:
     """One fit and one next-day variance on each row's `returns`, of which there are `window`."""
     returns, ends, sizes = unnest(batch["returns"])
     squares = _squares(returns)
-    parameters, converged = _fit_windows(squares, ends, sizes, sequences=ends)
+    parameters, converged = _fit_windows(squares, ends, sizes)
     (omega, alpha, beta), (windows, scale) = parameters.T, _unit_windows(squares, ends, window)
     unit_misfit = misfit(windows, omega / scale, alpha, beta)
     log_likelihood = -unit_misfit - window / 2 * np.log(2 * np.pi * scale)

@@ -17,7 +17,6 @@ from evenkeel.kernels.newton import minimize
 
 _LOWER, _UPPER = np.array([1e-12, 0.0, 0.0]), np.array([10.0, 1.0, 1.0])
 _TOLERANCE = 2e-4
-_KURTOSIS_JUMP = 0.05
 
 # Where searches may start: for each beta, from short memory to long, three values of alpha.
 _GRID = {
@@ -177,37 +176,27 @@ def _grid_starts(windows: np.ndarray, kurtosis: np.ndarray) -> tuple[np.ndarray,
     return np.concatenate([owner, unexplained.repeat(len(_REMOTE_STARTS))]), points
 
 
-def _climb(windows: np.ndarray, owner: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct peaks that the starts lead to, by window and best first, and which converged."""
+def _climb(
+    windows: np.ndarray, owner: np.ndarray, starts: np.ndarray, max_steps: int
+) -> tuple[np.ndarray, ...]:
+    """Where each start leads on the window that owns it, the misfit there, and if it converged."""
 
     def objective(searches: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
         return misfit_derivatives(windows, owner[searches], points)
 
-    point, value, converged = minimize(objective, starts, _LOWER, _UPPER, _TOLERANCE)
-    ranked = np.lexsort((value - _TOLERANCE * converged, owner))
-    same_peak = np.abs(np.diff(value[ranked], prepend=np.inf)) < _TOLERANCE
-    kept = ranked[(np.diff(owner[ranked], prepend=-1) > 0) | ~same_peak]
-    return owner[kept], point[kept], converged[kept]
+    return minimize(objective, starts, _LOWER, _UPPER, _TOLERANCE, max_steps)
 
 
-def fit(windows: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fit(windows: np.ndarray, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood (omega, alpha, beta) of each window, and whether the search converged.
 
-    `follows` marks windows that are the previous one moved on by a few days, and so have nearly
-    the same peaks. The first window of such a sequence leads it. So does one where an outlier
-    enters or leaves, which shows in the kurtosis, and one that may end in or just after a halt.
-    Leaders find the peaks; from those, every window needs only a step or two to its own.
+    Every window is searched on its own. Single precision, at half the work, finds its highest peak.
+    The search then goes on in double precision, and only that decides on convergence.
     """
-    # Single precision halves the work, and still resolves the misfit finer than the tolerance.
-    windows = np.ascontiguousarray(windows, dtype=np.float32)
-    kurtosis = (windows * windows).mean(axis=0, dtype=float)
-    jumps = np.abs(np.diff(np.log(kurtosis), prepend=np.inf)) > _KURTOSIS_JUMP
-    leads = ~follows | jumps | ~windows[-3:-1].any(axis=0)
-    leaders, leader = windows.compress(leads, axis=1), np.cumsum(leads) - 1
-    finder, peaks, _ = _climb(leaders, *_grid_starts(leaders, kurtosis[leads]))
-
-    first, end = np.searchsorted(finder, [leader, leader + 1])
-    window, nth = np.nonzero(np.arange((end - first).max()) < (end - first)[:, None])
-    owner, points, converged = _climb(windows, window, peaks[first[window] + nth])
-    best = np.searchsorted(owner, np.arange(len(leads)))
-    return to_parameters(points[best]), converged[best]
+    rough, each = np.ascontiguousarray(windows, dtype=np.float32), np.arange(windows.shape[1])
+    owner, starts = _grid_starts(rough, kurtosis=(rough * rough).mean(axis=0, dtype=float))
+    peaks, values, settled = _climb(rough, owner, starts, max_steps)
+    ranked = np.lexsort((values - _TOLERANCE * settled, owner))
+    highest = peaks[ranked[np.searchsorted(owner[ranked], each)]]
+    points, _, converged = _climb(np.ascontiguousarray(windows), each, highest, max_steps)
+    return to_parameters(points), converged

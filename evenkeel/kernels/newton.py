@@ -9,7 +9,6 @@ Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.
 
 MAX_STEPS = 50
 _SMALLEST_STRIDE = 1e-7
-_UNCHECKED_GAIN, _UNCHECKED_STEP = 0.02, 0.02
 
 
 def _solve(gradient: np.ndarray, hessian: np.ndarray, free: np.ndarray) -> np.ndarray:
@@ -36,12 +35,17 @@ def _direction(
 
 
 def minimize(
-    objective: Objective, start: np.ndarray, lower: np.ndarray, upper: np.ndarray, tolerance: float
+    objective: Objective,
+    start: np.ndarray,
+    lower: np.ndarray,
+    upper: np.ndarray,
+    tolerance: float,
+    max_steps: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best point, its value and whether it converged, for each row of `start`.
 
-    A problem has converged when a full step promises less than `tolerance`. It is then left
-    alone, so its result does not depend on the problems that are solved with it.
+    A problem has converged when a full step from the returned point promises less than
+    `tolerance`. It is then left alone, so its result does not depend on the other problems.
     """
     point = np.clip(start, lower, upper)
     value, gradient, hessian = objective(np.arange(len(point)), point)
@@ -50,14 +54,7 @@ def minimize(
     gradient[lost], hessian[lost] = 0, 0
     direction, gain = _direction(gradient, hessian, point <= lower, point >= upper)
     gain[lost], stride = np.inf, np.where(lost, 0.0, 1.0)
-    for _ in range(MAX_STEPS):
-        # Convergence is quadratic, so a short step that promises little needs no checking.
-        last = (gain < _UNCHECKED_GAIN) & (np.abs(direction).max(axis=1) < _UNCHECKED_STEP)
-        last &= ((point + direction >= lower) & (point + direction <= upper)).all(axis=1)
-        point[last] += direction[last]
-        value[last] -= gain[last]
-        direction[last], gain[last] = 0, 0
-
+    for _ in range(max_steps):
         active = np.flatnonzero((gain > tolerance) & (stride > _SMALLEST_STRIDE))
         if not active.size:
             break

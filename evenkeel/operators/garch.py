@@ -1,6 +1,7 @@
 """GARCH(1,1) outside the walk: tomorrow's forecast, given parameters, and one fit for all."""
 
 import itertools
+import warnings
 from collections.abc import Callable
 
 import numpy as np
@@ -108,25 +109,30 @@ def replay_forecasts(runs: DataFrame, forecasts: DataFrame, prices: DataFrame) -
     )
 
 
-def pooled_garch(prices: DataFrame, trading_days: int = TRADING_DAYS) -> DataFrame:
+def pooled_garch(
+    prices: DataFrame, trading_days: int = TRADING_DAYS, max_steps: int = newton.MAX_STEPS
+) -> DataFrame:
     """A forecast for every ticker that has moved, from one alpha and beta fitted to all of them.
 
     Each ticker's omega makes its long-run variance equal its mean squared return, so even a
     history far too short for a model of its own gets a forecast. The search runs when this is
-    called: each step is one pass over the histories that returns a handful of sums.
+    called: each step is one pass over the histories that returns a handful of sums. If it has not
+    converged after `max_steps`, there is a warning, and `converged` is false.
     """
     largest = F.greatest(F.array_max("returns"), -F.array_min("returns"))
     histories = _histories(spread(usable_returns(prices), "ticker")).where(largest > 0)
     with cached(histories.select("returns")) as returns:
-        alpha, beta = _fit_pooled(returns)
+        alpha, beta, converged = _fit_pooled(returns, max_steps)
+    if not converged:
+        warnings.warn(f"The pooled fit has not converged within {max_steps} steps.", stacklevel=2)
     compute = each_batch(fitting.pooled_forecasts, alpha=alpha, beta=beta)
     schema = "ticker string, n_returns bigint, omega double, log_likelihood double, variance double"
     fits = histories.mapInArrow(compute, schema)
-    shared = {"alpha": F.lit(alpha), "beta": F.lit(beta)}
+    shared = {"alpha": F.lit(alpha), "beta": F.lit(beta), "converged": F.lit(converged)}
     return with_forecast(fits.withColumns(shared), trading_days)
 
 
-def _fit_pooled(histories: DataFrame) -> tuple[float, float]:
+def _fit_pooled(histories: DataFrame, max_steps: int) -> tuple[float, float, bool]:
     def add_up(compute: Callable, points: np.ndarray) -> np.ndarray:
         parts = histories.mapInArrow(each_batch(compute, points=points), "terms array<double>")
         sums = parts.select(F.posexplode("terms")).groupBy("pos").agg(F.sum("col")).collect()
@@ -139,14 +145,16 @@ def _fit_pooled(histories: DataFrame) -> tuple[float, float]:
     grid = np.array(_POOLED_GRID)
     on_grid = add_up(fitting.pooled_misfit, grid)
     if not on_grid.size:
-        return 0.0, 0.0
+        return 0.0, 0.0, True
     n_returns, misfits = on_grid[0], on_grid[1:]
-    points, values, _ = newton.minimize(
+    points, values, converged = newton.minimize(
         objective,
         start=grid[np.argsort(misfits)[:_POOLED_STARTS]],
         lower=np.zeros(2),
         upper=np.array([MAX_POOLED_PERSISTENCE - 1e-12, 1.0]),
         tolerance=_POOLED_TOLERANCE_PER_RETURN * n_returns,
+        max_steps=max_steps,
     )
-    persistence, share = points[np.argmin(values)]
-    return float(persistence * share), float(persistence - persistence * share)
+    best = np.argmin(values)
+    persistence, share = points[best].tolist()
+    return persistence * share, persistence - persistence * share, bool(converged[best])

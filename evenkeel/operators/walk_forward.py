@@ -6,7 +6,6 @@ day and bring their own history. Tasks then fit the windows of many blocks at on
 copied to a few blocks instead of to every window, and no result depends on the block size.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +19,7 @@ from evenkeel.functions.numeric import finite, nullify_non_finite
 from evenkeel.functions.series import RUN, TICKER, before, by_date, in_date_order, position, so_far
 from evenkeel.kernels import fitting
 from evenkeel.kernels.arrow import each_batch
+from evenkeel.kernels.newton import MAX_STEPS
 from evenkeel.operators.rolling import totals, with_rolling
 from evenkeel.operators.volatility import daily_returns, usable_returns
 from evenkeel.sources.tables import PARAMETERS, ddl
@@ -98,15 +98,18 @@ def training_windows(
 
 
 def _forecast(
-    schedule: DataFrame, series: Sequence[str], trading_days: int, block_fits: int
+    schedule: DataFrame,
+    series: Sequence[str],
+    trading_days: int,
+    block_fits: int,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Fit and forecast the rows of a schedule from `first_step` on; earlier rows are history.
 
     Besides a refit schedule's columns, each series states its `window_size`, `refit_every` and
     `first_step`, and the omega, alpha and beta that hold until its first refit day.
     """
-    whole_sequences = math.ceil(block_fits / fitting.SEQUENCE_DAYS) * fitting.SEQUENCE_DAYS
-    span = F.col("refit_every").cast("bigint") * whole_sequences
+    span = F.col("refit_every").cast("bigint") * block_fits
     last_served = F.col("step").cast("bigint") + F.col("window_size")
     first_served = F.greatest("step", "first_step")
     served = F.sequence(F.floor(first_served / span), F.floor(last_served / span))
@@ -126,7 +129,7 @@ def _forecast(
         "converged": "boolean",
         "variance": "double",
     }
-    compute = each_batch(fitting.forecast_blocks, series=list(series))
+    compute = each_batch(fitting.forecast_blocks, series=list(series), max_steps=max_steps)
     return with_forecast(spread(blocks).mapInArrow(compute, ddl(columns)), trading_days)
 
 
@@ -143,19 +146,21 @@ def walk_forward_garch(
     trading_days: int = TRADING_DAYS,
     block_fits: int = BLOCK_FITS,
     strict: bool = False,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """A one-day-ahead forecast for every return that has `window` returns before it.
 
     Parameters are fitted on a ticker's first forecast day and every `refit_every` days after it,
-    and applied to each day's own window in between. A fit that did not converge is still used;
-    `converged` says so on its refit day. A window of zeros has no fit and gives nulls. A ticker
-    with too little history gives no rows or, if `strict`, a ValueError.
+    and applied to each day's own window in between. Every fit searches afresh. One that has not
+    converged after `max_steps` Newton steps in each precision is still used; `converged` says so on
+    its refit day. A window of zeros has no fit and gives nulls. A ticker with too little history
+    gives no rows or, if `strict`, a ValueError.
     """
     schedule = refit_schedule(prices, window, refit_every)
     if strict and (short := history_check(prices, window).where(~F.col("enough")).first()):
         raise ValueError(f"{short.ticker} has {short.n_returns} returns but needs over {window}.")
     schedule = _from_scratch(schedule, F.lit(window), refit_every)
-    return _forecast(schedule, TICKER, trading_days, block_fits)
+    return _forecast(schedule, TICKER, trading_days, block_fits, max_steps)
 
 
 def window_search(

@@ -17,15 +17,22 @@ def forecast_and_likelihood(returns, omega, alpha, beta):
 
 
 def best_likelihood(returns) -> float:
-    """The highest log-likelihood that a dense grid, refined around its best points, can find."""
+    """The log-likelihood of `best_parameters`."""
+    return forecast_and_likelihood(returns, *best_parameters(returns))[1]
+
+
+def best_parameters(returns) -> tuple[float, float, float]:
+    """The likeliest omega, alpha and beta on a dense grid, refined around its best points."""
     lower, upper = np.array([-8.0, 0.0, 0.0]), np.array([0.3, 1.0, 1.0])
 
-    def likelihood(points):
+    def parameters(points):
         log_level, memory, shock = points.T
         persistence, share = 1 - memory**3, shock**2
         omega = 10**log_level * np.mean(np.square(returns))
-        alpha = persistence * share
-        return forecast_and_likelihood(returns, omega, alpha, persistence - alpha)[1]
+        return omega, persistence * share, persistence - persistence * share
+
+    def likelihood(points):
+        return forecast_and_likelihood(returns, *parameters(points))[1]
 
     points = np.array(list(itertools.product(*np.linspace(lower, upper, 20).T)))
     around = np.array(list(itertools.product([-1, 0, 1], repeat=3))) * (upper - lower) / 20
@@ -33,7 +40,7 @@ def best_likelihood(returns) -> float:
         best = points[np.argsort(-likelihood(points))[:20]]
         nearby = np.clip(best[:, None] + shrink * around, lower, upper)
         points = np.unique(nearby.reshape(-1, 3), axis=0)
-    return likelihood(points).max()
+    return parameters(points[likelihood(points).argmax()])
 
 
 def series_by_ticker(prices) -> dict[str, list]:

@@ -5,7 +5,7 @@ from evenkeel.operators.garch import RUNS_PER_LANE, pooled_garch, replay_forecas
 from evenkeel.plans import models
 from evenkeel.sources.tables import FORECASTS, PRICES, RUNS
 from tests.garch_by_hand import best_likelihood, forecast_and_likelihood, series_by_ticker
-from tests.support import day, frame, price_rows
+from tests.support import day, frame, garch_returns, price_rows
 
 
 def returns_by_ticker(spark, data_dir):
@@ -54,6 +54,13 @@ def test_pooled_fit_of_a_single_return(spark):
     assert fit.forecasted_vol == pytest.approx(0.02 * 252**0.5)
 
 
+def test_a_pooled_fit_that_runs_out_of_steps_says_so(spark):
+    prices = frame(spark, PRICES, price_rows("A", garch_returns(500, seed=1)))
+    assert pooled_garch(prices).first().converged
+    with pytest.warns(UserWarning, match="not converged"):
+        assert not pooled_garch(prices, max_steps=0).first().converged
+
+
 def test_replay_reaches_every_run_of_a_crowded_ticker(spark):
     ids = range(5 * RUNS_PER_LANE)
     runs = [{"run_id": run_id, "ticker": "A", "window_size": 3} for run_id in ids]

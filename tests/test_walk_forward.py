@@ -8,7 +8,12 @@ from evenkeel.operators.forecast_reports import convergence_report
 from evenkeel.operators.walk_forward import continue_runs, walk_forward_garch, window_search
 from evenkeel.plans import models
 from evenkeel.sources.tables import FORECASTS, PRICES, RUNS
-from tests.garch_by_hand import best_likelihood, forecast_and_likelihood, series_by_ticker
+from tests.garch_by_hand import (
+    best_likelihood,
+    best_parameters,
+    forecast_and_likelihood,
+    series_by_ticker,
+)
 from tests.support import day, frame, garch_returns, price_rows, values
 
 
@@ -112,6 +117,53 @@ def test_results_do_not_depend_on_blocks_or_other_tickers(spark):
     assert sorted(alone.collect()) == sorted(in_company.where("ticker = 'A'").collect())
 
 
+def test_a_daily_fit_equals_that_of_its_window_alone(spark):
+    returns = garch_returns(130, seed=9)
+    alone = [row for n in range(30) for row in price_rows(f"T{n}", returns[n : n + 101], n)]
+    walking, single = (
+        sorted(walk_forward_garch(frame(spark, PRICES, rows), 100).drop("ticker").collect())
+        for rows in (price_rows("A", returns), alone)
+    )
+    assert len(walking) == 30 and walking == single
+
+
+def test_fits_that_run_out_of_steps_are_reported(spark):
+    prices = frame(spark, PRICES, price_rows("A", garch_returns(160, seed=1)))
+    assert convergence_report(walk_forward_garch(prices, 100)).collect() == [("A", 60, 0, None)]
+    hurried = walk_forward_garch(prices, 100, max_steps=1)
+    failures = sorted(hurried.where("NOT converged").collect())
+    assert failures and all(row.forecasted_vol > 0 for row in failures)
+    assert convergence_report(hurried).collect() == [("A", 60, len(failures), failures[0].date)]
+
+
+def test_window_losses_are_those_of_brute_force_fits(spark):
+    series = {f"T{seed}": garch_returns(192, seed) for seed in range(4)}
+    prices = frame(spark, PRICES, [row for item in series.items() for row in price_rows(*item)])
+    for row in window_search(prices, (100, 150), refit_every=21).collect():
+        returns, losses = series[row.ticker], []
+        for step, today in enumerate(returns[150:]):
+            window = returns[150 + step - row.window_size : 150 + step]
+            if step % 21 == 0:
+                fitted = best_parameters(window)
+            variance = forecast_and_likelihood(window, *fitted)[0] ** 2 / 252
+            losses.append(math.log(variance) + today**2 / variance)
+        assert row.qlike == pytest.approx(sum(losses) / 42, abs=0.05)
+
+
+def test_continued_runs_refit_to_the_best_likelihood(spark):
+    returns, run = garch_returns(290, seed=5), {"run_id": 1, "ticker": "A"}
+    added = continue_runs(
+        frame(spark, RUNS, [run | {"window_size": 250, "refit_every": 5}]),
+        frame(spark, FORECASTS, [run | {"date": day(249)}]),
+        frame(spark, PRICES, price_rows("A", returns)),
+    )
+    rows = sorted(added.collect())
+    refits = [(returns[n : n + 250], row) for n, row in enumerate(rows) if row.refit_day]
+    assert len(refits) == 9
+    for window, row in refits:
+        assert forecast_and_likelihood(window, *parameters(row))[1] > best_likelihood(window) - 0.1
+
+
 def test_parameters_are_kept_between_refits_and_zero_windows_have_none(spark):
     returns = [0.0, 0.0, None, 0.0, math.nan, 0.01, -0.02, 0.03, -0.01, math.inf, 0.005, 0.02, 0.01]
     fits = walk_forward_garch(frame(spark, PRICES, price_rows("A", returns)), 3, refit_every=3)
