@@ -1,5 +1,8 @@
 """Reports on what is missing, extreme or impossible in a price table."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from evenkeel.functions.series import TICKER, TICKER_DAY, by_date, so_far
 from evenkeel.sources.tables import PRICE_VALUES
 
 RETURN_TOLERANCE = 1e-6
+# The ratios in which shares are commonly split or merged.
+SPLIT_RATIOS = (2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 40, 50, 100)
 SPLIT_TOLERANCE = 0.05
 STALE_DAYS = 5
 
@@ -60,18 +65,22 @@ def price_issues(prices: DataFrame, tolerance: float = RETURN_TOLERANCE) -> Data
     return rows.select(*TICKER_DAY, F.explode(found).alias("issue")).dropna(subset="issue")
 
 
-def suspected_splits(prices: DataFrame, tolerance: float = SPLIT_TOLERANCE) -> DataFrame:
-    """The days on which the price was divided or multiplied by nearly a whole number of 2 or more.
+def suspected_splits(
+    prices: DataFrame, ratios: Sequence[float] = SPLIT_RATIOS, tolerance: float = SPLIT_TOLERANCE
+) -> DataFrame:
+    """The days on which the price was divided or multiplied by nearly one of the `ratios`.
 
     An unadjusted split reads as a crash, and distorts every window that holds it.
     `shares_per_share` is below 1 for a reverse split, and `adjusted_return` is what would remain
     of the day's log return. Days where that is beyond `tolerance` are not listed.
     """
-    factor = F.round(F.exp(F.abs("log_return")))
-    shares = F.when(F.col("log_return") < 0, factor).otherwise(1 / factor)
+    size = F.abs("log_return")
+    misses = [F.struct(F.abs(size - math.log(each)), F.lit(float(each))) for each in ratios]
+    nearest = F.array_min(F.array(*misses))["col2"]
+    shares = F.when(F.col("log_return") < 0, nearest).otherwise(1 / nearest)
     return (
         nullify_non_finite(prices)
-        .where(factor >= 2)
+        .where(size >= math.log(min(ratios)) - tolerance)
         .select(*TICKER_DAY, "log_return", shares.alias("shares_per_share"))
         .withColumn("adjusted_return", F.col("log_return") + F.log("shares_per_share"))
         .where(F.abs("adjusted_return") <= tolerance)

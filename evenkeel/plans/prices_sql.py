@@ -134,10 +134,10 @@ GROUP BY ALL
 """
 
 SUSPECTED_SPLITS = f"""
-SELECT ticker, date, log_return,
-       pow(round(exp(abs(log_return))), -sign(log_return)) AS shares_per_share,
+SELECT ticker, date, log_return, pow(ratio, -sign(log_return)) AS shares_per_share,
        log_return + ln(shares_per_share) AS adjusted_return
-FROM {CLEAN_PRICES} WHERE shares_per_share <> 1 AND abs(adjusted_return) <= 0.05
+FROM {CLEAN_PRICES}, unnest([2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 40, 50, 100]) usual(ratio)
+WHERE log_return <> 0 AND abs(adjusted_return) <= 0.05
 """
 
 STALE_STRETCHES = f"""
