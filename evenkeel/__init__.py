@@ -1,3 +1,3 @@
 """Volatility forecasting, position sizing and backtesting on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 
 
+class RefusedInput(ValueError):
+    """Input that a job will not load. The message gives the reason."""
+
+
 def require_columns(frame: DataFrame, *names: str) -> None:
     """Refuse an input that lacks any of the named columns."""
     missing = [name for name in names if name not in frame.columns]

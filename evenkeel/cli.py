@@ -9,13 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel import defaults
+from evenkeel.checks import RefusedInput
 from evenkeel.jobs import baseline, end_to_end, forecast, ingest, loading, runs
 from evenkeel.jobs.reporting import LOG, show
 from evenkeel.plans.catalog import named_queries
 from evenkeel.session import get_session
-from evenkeel.sources import tables
+from evenkeel.sources import deliveries, tables
 from evenkeel.sources.csv_files import read_returns_csv
-from evenkeel.sources.deliveries import read_delivery
 from evenkeel.sources.store import Store
 from evenkeel.streaming import bars as bar_streams
 from evenkeel.streaming import files as file_streams
@@ -45,11 +45,12 @@ _DATE = {"type": datetime.date.fromisoformat}
 OPTIONS = {
     "data": {"required": True, "help": "folder of input tables"},
     "store": {"required": True, "help": "location of the store"},
+    "into_store": {"help": "location of the store (default: `store` in the output folder)"},
     "output": {"required": True, "help": "folder for the results"},
     "csv": {"required": True, "help": "headed CSV input"},
     "tickers": {"nargs": "+", "help": "only these tickers (default all)"},
     "ticker": {"help": "the ticker of a file that has no ticker column"},
-    "file_id": {"type": int, "required": True, "help": "a number that identifies this delivery"},
+    "file_id": {"type": int, "help": "a number that identifies the delivery of such a file"},
     "start": {**_DATE, "default": defaults.HISTORY_START, "help": "first date, as yyyy-mm-dd"},
     "end": {**_DATE, "help": "first date to leave out (default none)"},
     "days": _setting(defaults.BASELINE_WINDOW, "returns per realized volatility"),
@@ -107,15 +108,35 @@ def _load_forecasts(spark, data, store):
     return loading.load_forecasts(tables.FORECAST_FILES.read(spark, data), store)
 
 
+def _single_file(spark, csv, ticker, file_id, **settings):
+    if ticker is None or file_id is None:
+        raise RefusedInput("A file without a ticker column needs both --ticker and --file-id.")
+    return deliveries.read_delivery(spark, csv, file_id, ticker, **settings)
+
+
+def _report_quarantine(csv, checked):
+    if rejected := deliveries.rejected(checked).select("reason").first():
+        raise RefusedInput(f"{csv} is quarantined: {rejected.reason}.")
+
+
 def _load_price_csv(spark, csv, ticker, file_id, store):
-    """Upsert one ticker's price file, or quarantine it."""
-    loading.load_prices(read_delivery(spark, csv, file_id, ticker), store)
+    """Upsert the prices that ingest wrote or, with a ticker and a file id, one ticker's file."""
+    if ticker is None and file_id is None:
+        loading.load_price_folder(spark, csv, store)
+    else:
+        file = _single_file(spark, csv, ticker, file_id)
+        loading.load_prices(file, store)
+        _report_quarantine(csv, deliveries.check_price_files(file))
 
 
 def _load_forecast_csv(spark, csv, ticker, file_id, window, refit_every, store):
-    """Register a run for one ticker's forecast file, or quarantine it."""
-    file = read_delivery(spark, csv, file_id, ticker, window_size=window, refit_every=refit_every)
-    return loading.load_forecasts(file, store)
+    """Register runs for what forecast wrote or, with a ticker and a file id, for one file."""
+    if ticker is None and file_id is None:
+        return loading.load_forecast_folder(spark, csv, store, window, refit_every)
+    file = _single_file(spark, csv, ticker, file_id, window_size=window, refit_every=refit_every)
+    loaded = loading.load_forecasts(file, store)
+    _report_quarantine(csv, deliveries.check_forecast_files(file))
+    return loaded
 
 
 def _append_bars(spark, data, store, start):
@@ -174,7 +195,7 @@ def _export_tables(spark, store, output):
 
 
 def _compact(spark, store):
-    """Fold the store's accumulated changes together, to keep reads fast."""
+    """Rewrite the store in few, large files, and in the session's number of buckets."""
     Store(spark, store).compact()
 
 
@@ -185,11 +206,26 @@ def _files_to_evaluation(spark, data, store, target_vol, weight_clip):
 
 
 def _bars_to_evaluation(
-    spark, data, output, start, end, window, refit_every, target_vol, weight_clip
+    spark,
+    data,
+    output,
+    into_store,
+    tickers,
+    start,
+    end,
+    window,
+    refit_every,
+    target_vol,
+    weight_clip,
 ):
-    """Go from raw bars to one scored run per ticker. Can be restarted."""
-    settings = start, end, window, refit_every, target_vol, weight_clip
-    return end_to_end.bars_to_evaluation(tables.DAILY_BARS.read(spark, data), output, *settings)
+    """Go from raw bars to one scored run per ticker. Can be restarted, and takes in newer bars."""
+    settings = start, end, window, refit_every, target_vol, weight_clip, tickers, into_store
+    end_to_end.bars_to_evaluation(tables.DAILY_BARS.read(spark, data), output, *settings)
+
+
+def _nightly_update(spark, data, store):
+    """Append new bars, then extend, size and rescore each ticker's latest run."""
+    return end_to_end.nightly_update(tables.DAILY_BARS.read(spark, data), store)
 
 
 def _follow(spark, stream, data, store, interval):
@@ -229,6 +265,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "compact": _compact,
     "files-to-evaluation": _files_to_evaluation,
     "bars-to-evaluation": _bars_to_evaluation,
+    "nightly-update": _nightly_update,
     "follow": _follow,
     "report": _report,
 }
@@ -245,11 +282,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, and show the first rows of its result."""
+    """Run one command, and show the first rows of its result. Refused input exits with status 1."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     LOG.setLevel(logging.INFO)
     name = options.pop("command")
-    result = COMMANDS[name](spark or get_session(), **options)
+    try:
+        result = COMMANDS[name](spark or get_session(), **options)
+    except RefusedInput as refusal:
+        raise SystemExit(str(refusal)) from refusal
     if result is not None:
         show(name, result)

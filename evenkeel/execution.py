@@ -63,13 +63,17 @@ def session_default(spark: SparkSession, name: str, value: object) -> Iterator[N
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Compute `frame` once and keep it for the block. Lost partitions are rebuilt from lineage."""
+def cached(frame: DataFrame, at_once: bool = True) -> Iterator[DataFrame]:
+    """Compute `frame` at once or at its first use, and keep it for the block.
+
+    Lost partitions are rebuilt from lineage.
+    """
     # Otherwise the cache keeps every shuffle partition, and its writers make a file of each.
     with session_default(frame.sparkSession, _COALESCE_CACHES, True):
         frame.persist()
     try:
-        frame.select().write.format("noop").mode("overwrite").save()
+        if at_once:
+            frame.select().write.format("noop").mode("overwrite").save()
         yield frame
     finally:
         frame.unpersist()
@@ -92,12 +96,16 @@ def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, and at least one for each core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to every core, evenly or by `keys`.
 
     For steps whose cost is not in their bytes, such as model fits: adaptive execution sizes
     partitions by bytes and would hand such a step to a few tasks.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)

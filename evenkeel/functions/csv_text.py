@@ -75,3 +75,13 @@ def typed(text: Column, kind: str) -> Column:
     """A well-formed field as a value of the type. Empty fields and non-finite numbers are null."""
     value = F.nullif(text, F.lit("")).try_cast(kind)
     return finite(value) if kind == "double" else value
+
+
+def as_line(values: Column | str) -> Column:
+    """An array of texts as one CSV line. Null is an empty field, and quotes go where needed."""
+
+    def written(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\r\n]|^$'), quoted).otherwise(text)
+
+    return F.array_join(F.transform(values, written), ",", "")

@@ -1,12 +1,13 @@
 """Jobs that add realized volatility to prices and report on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from evenkeel.defaults import BASELINE_WINDOW
 from evenkeel.execution import cached, run_together
 from evenkeel.operators.volatility import realized_volatility, volatility_report
 from evenkeel.sources import deliveries
-from evenkeel.sources.csv_files import read_csv, write_csv
+from evenkeel.sources.csv_files import write_csv, write_csv_per_header
 
 _FILE = ["file_id", "ticker"]
 
@@ -29,23 +30,35 @@ def baseline_from_files(
     """Add realized volatility to delivered files, each read by header name and in line order.
 
     Replaces three folders under `output`: `baseline_vol`, with every column of the files beside
-    `realized_vol`; `volatility_report`, per file; and `rejected_files`, with the reasons. Returns
-    the written lines, which are those with a full window.
+    `realized_vol`, in one subfolder per set of columns; `volatility_report`, per file; and
+    `rejected_files`, with the reasons. Returns the written lines: those with a full window.
 
     A window over a file's lines is never larger than the one row that the file arrived in.
     """
     spark = files.sparkSession
     with cached(deliveries.check_return_files(files)) as checked:
-        lines = deliveries.rows_by_name(checked)
+        lines = deliveries.rows_by_name(checked, reserved=["realized_vol"])
         realized = realized_volatility(
             lines, window, as_forecast=as_forecast, series=_FILE, order="line_no"
         )
         report = volatility_report(realized, _FILE, "line_no")
         rejected = deliveries.rejected(checked).select(*_FILE, "reason")
+        headed = _with_own_header(realized)
         run_together(
             spark,
-            lambda: write_csv(realized, f"{output}/baseline_vol"),
+            lambda: write_csv_per_header(headed, f"{output}/baseline_vol", ["file_id"], "line_no"),
             lambda: write_csv(report, f"{output}/volatility_report"),
             lambda: write_csv(rejected, f"{output}/rejected_files"),
         )
-    return read_csv(spark, f"{output}/baseline_vol", realized.schema)
+    return realized
+
+
+def _with_own_header(lines: DataFrame) -> DataFrame:
+    usual = lines.drop("other_names", "other_values", "realized_vol").columns
+
+    def as_text(*names: str) -> Column:
+        return F.array(*[F.col(name).cast("string") for name in names])
+
+    header = F.concat(F.lit(usual), "other_names", F.lit(["realized_vol"]))
+    values = F.concat(as_text(*usual), "other_values", as_text("realized_vol"))
+    return lines.withColumns({"header": header, "values": values})

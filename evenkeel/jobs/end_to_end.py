@@ -1,8 +1,6 @@
 """Jobs that go all the way to scored runs. After a stop, repeat the call to resume."""
 
 import datetime
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,46 +10,37 @@ from evenkeel.defaults import HISTORY_START, REFIT_EVERY, TARGET_VOL, TRAINING_W
 from evenkeel.execution import cached, run_together
 from evenkeel.functions.finance import ticker_too_long
 from evenkeel.jobs import baseline, forecast, ingest, loading
+from evenkeel.jobs.reporting import show
 from evenkeel.jobs.runs import RUN_SCORES, store_scores
 from evenkeel.operators import backtest, bars, registry, sizing
 from evenkeel.sources.csv_files import write_csv
-from evenkeel.sources.store import Store, append, upsert
+from evenkeel.sources.filesystem import Folder
+from evenkeel.sources.store import Store, append, overwrite, upsert
 from evenkeel.sources.tables import FORECASTS, PRICES, Table
 
-# The runs that each study made, a study being one set of arguments to `bars_to_evaluation`.
-STUDY_RUNS = Table(
-    "study_runs",
-    {
-        "study": "string",
-        "ticker": "string",
-        "run_id": "bigint",
-        "start_date": "date",
-        "end_date": "date",
-        "n_forecasts": "bigint",
-    },
+# The runs that the last nightly update extended, with their first new day.
+LAST_UPDATE = Table(
+    "last_update",
+    {"run_id": "bigint", "ticker": "string", "first_new_date": "date", "n_new": "bigint"},
     ("run_id",),
 )
 
 
 def store_scored_runs(
-    store: Store,
-    new: loading.NewRuns,
-    target_vol: float,
-    weight_clip: float,
-    step: str | None = None,
+    store: Store, new: loading.NewRuns, target_vol: float, weight_clip: float
 ) -> None:
     """Size and score new runs, and store them with their forecasts, weights and metrics at once."""
     runs = registry.set_sizing(new.runs, target_vol, weight_clip)
     prices = store.read(PRICES, within=runs.select("ticker"))
-    with cached(new.forecasts) as forecasts:
-        scores = backtest.evaluate(runs, forecasts, prices)
-        weights = append(FORECASTS, sizing.size_forecasts(runs, forecasts))
-        store_scores(store, runs, scores, weights, *new.records, step=step)
+    with cached(sizing.size_forecasts(runs, new.forecasts), at_once=False) as sized:
+        scores = backtest.evaluate_sized(runs, sized, prices)
+        store_scores(store, runs, scores, append(FORECASTS, sized), *new.records)
 
 
-def scores_by_file(store: Store) -> DataFrame:
-    """The stored scores of the runs that forecast files became."""
-    scores = store.read(loading.LOADED_FILES).join(store.read(RUN_SCORES), "run_id")
+def scores_by_file(store: Store, files: DataFrame | None = None) -> DataFrame:
+    """The stored scores of the runs that these forecast files, or all, became."""
+    loaded = store.read(loading.LOADED_FILES, None if files is None else files.select("file_id"))
+    scores = loaded.join(store.read(RUN_SCORES, within=loaded.select("run_id")), "run_id")
     return scores.select("file_id", *RUN_SCORES.columns)
 
 
@@ -72,7 +61,7 @@ def files_to_evaluation(
     store = Store(spark, location)
     with loading.new_runs_from_files(store, forecast_files) as new:
         store_scored_runs(store, new, target_vol, weight_clip)
-    return scores_by_file(store).join(forecast_files, "file_id", "left_semi")
+    return scores_by_file(store, forecast_files)
 
 
 def bars_to_evaluation(
@@ -84,64 +73,81 @@ def bars_to_evaluation(
     refit_every: int = REFIT_EVERY,
     target_vol: float = TARGET_VOL,
     weight_clip: float = WEIGHT_CLIP,
+    tickers: bars.Tickers = None,
+    location: str | None = None,
 ) -> DataFrame:
     """From raw bars through the model to one stored, scored run per ticker; returns the scores.
 
-    The store is `store` under `output`. CSV files and reports go to folders beside it that are
-    named after the dates and the model settings. A step that has finished for its arguments is not
-    repeated, so a restart resumes, and another target or cap reuses the fits. To take in newer
-    bars, give a new `end`.
+    Only the chosen `tickers` are fitted, by default all. The store is at `location`, or `store`
+    under `output`. CSV files and reports go to a folder that is named after the prices that the
+    bars give, with a subfolder per model. Finished steps are not repeated, so a restart resumes and
+    another target or cap reuses the fits. Newer or corrected bars give new files, and a new run for
+    each ticker whose forecasts they change.
+
+    Chosen tickers without bars are listed. If none was chosen, having no bar raises ValueError.
     """
     require_at_least(1, window=window, refit_every=refit_every)
-    spark = deliveries.sparkSession
-    store = Store(spark, f"{output}/store")
+    store = Store(deliveries.sparkSession, location or f"{output}/store")
     store.create(*loading.CORE_TABLES)
-    period = f"{start}_to_{end or 'latest'}"
-    model = f"{period}/window_{window}_refit_{refit_every}"
-    study = f"{model}/target_{target_vol}_clip_{weight_clip}"
-
-    if not store.finished(period):
-        prices = bars.prices_from_bars(deliveries, start=start, end=end)
-        _store_prices(store, deliveries, prices, output, period)
-    if not store.finished(model):
-        prices = ingest.read_price_files(spark, f"{output}/{period}")
-        with cached(prices.where(~ticker_too_long())) as storable:
-            forecast.walk_forward_garch(storable, f"{output}/{model}", window, refit_every)
-        store.commit(step=model)
-    if not store.finished(study):
-        forecasts = forecast.read_forecasts(spark, f"{output}/{model}", PRICES.columns)
-        labels = {"study": study, "window_size": window, "refit_every": refit_every}
-        with _one_run_per_ticker(store, forecasts, labels) as new:
-            store_scored_runs(store, new, target_vol, weight_clip, step=study)
-    made = store.read(STUDY_RUNS).where(F.col("study") == study).drop("study")
-    return made.join(store.read(RUN_SCORES), ["ticker", "run_id"])
-
-
-def _store_prices(
-    store: Store, deliveries: DataFrame, prices: DataFrame, output: str, step: str
-) -> None:
-    """Write the price and baseline files with their reports, and upsert the storable prices."""
-    folder = f"{output}/{step}"
-    with cached(prices):
-        left_out = bars.tickers_without_prices(deliveries, prices)
+    if tickers is None:
+        selected = bars.scan_bars(deliveries, start=start, end=end)
+    else:
+        selected = bars.current_bars(bars.select_deliveries(deliveries, tickers, start, end))
+
+    with cached(bars.log_returns(selected, drop_undefined=False), at_once=False) as returns:
+        prices = returns.dropna(subset="log_return").select(*PRICES.columns)
+        folder = _store_prices(store, prices, bars.tickers_without_prices(returns, tickers), output)
+        model = f"{folder}/window_{window}_refit_{refit_every}"
+        if not store.finished(model):
+            storable = prices.where(~ticker_too_long())
+            forecast.walk_forward_garch(storable, model, window, refit_every)
+            store.commit(step=model)
+
+    fits = forecast.read_fits(store.spark, model)
+    limits = {"target_vol": float(target_vol), "weight_clip": float(weight_clip)}
+    editions = registry.editions(fits, window_size=window, refit_every=refit_every, **limits)
+    with loading.new_runs_per_ticker(store, fits, editions) as new:
+        store_scored_runs(store, new, **limits)
+    made = loading.runs_of_editions(store, editions)
+    scores = made.join(store.read(RUN_SCORES), ["ticker", "run_id"])
+    show("Against buy-and-hold", backtest.rounded(scores))
+    return scores
+
+
+def _store_prices(store: Store, prices: DataFrame, left_out: DataFrame, output: str) -> str:
+    """Write price and baseline files and upsert the prices, unless done; give the files' folder."""
+    dated = prices.select("date", F.xxhash64(*prices.columns).alias("row"))
+    content = dated.union(left_out.select(F.lit(None), F.xxhash64(*left_out.columns)))
+    first, last, digest = content.agg(F.min("date"), F.max("date"), F.bit_xor("row")).first()
+    name = f"{first}_to_{last}" if first else "no_prices"
+    folder = Folder(store.spark, f"{output}/{name}_{(digest or 0) % 2**64:016x}").qualified()
+    if not store.finished(folder):
         run_together(
             store.spark,
             lambda: ingest.write_price_files(prices, folder),
             lambda: baseline.baseline_from_prices(prices, folder),
             lambda: write_csv(left_out, f"{folder}/left_out_tickers"),
         )
-        store.commit(upsert(PRICES, prices.where(~ticker_too_long())), step=step)
-
-
-@contextmanager
-def _one_run_per_ticker(
-    store: Store, forecasts: DataFrame, labels: dict[str, str | int]
-) -> Iterator[loading.NewRuns]:
-    spans = registry.forecast_spans(forecasts, "ticker")
-    candidates = spans.withColumns({name: F.lit(value) for name, value in labels.items()})
-    with loading.numbered_runs(store, candidates, order="ticker") as numbered:
-        yield loading.NewRuns(
-            runs=registry.as_new_runs(numbered),
-            forecasts=forecasts.join(numbered, "ticker").select(*FORECASTS.columns),
-            records=[append(STUDY_RUNS, numbered.select(*STUDY_RUNS.columns))],
-        )
+        store.commit(upsert(PRICES, prices.where(~ticker_too_long())), step=folder)
+    return folder
+
+
+def nightly_update(deliveries: DataFrame, location: str) -> DataFrame:
+    """Append new bars, then extend, size and rescore each ticker's latest run where it lags.
+
+    A run's new forecasts, weights, end date and metrics are committed together, and stored
+    forecasts are not fitted again. Returns the extended runs with their `first_new_date` and
+    `n_new`, which the store keeps as `last_update`. Running again changes no price and no run.
+    """
+    ingest.append_new_bars(deliveries, location)
+    store = Store(deliveries.sparkSession, location)
+    with forecast.missing_forecasts(store) as (extended, new), cached(extended) as runs:
+        stored = store.read(FORECASTS, within=runs.select("run_id"))
+        prices = store.read(PRICES, within=runs.select("ticker"))
+        news = new.groupBy("run_id", "ticker").agg(F.min("date"), F.count("*"))
+        report = overwrite(LAST_UPDATE, news.toDF(*LAST_UPDATE.columns))
+        whole = stored.unionByName(new, allowMissingColumns=True)
+        with cached(sizing.size_forecasts(runs, whole), at_once=False) as sized:
+            scores = backtest.evaluate_sized(runs, sized, prices)
+            store_scores(store, runs, scores, upsert(FORECASTS, sized), report)
+    return store.read(LAST_UPDATE)

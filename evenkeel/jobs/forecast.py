@@ -1,18 +1,22 @@
 """Jobs that fit the model and write its forecasts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.defaults import REFIT_EVERY, TRAINING_WINDOW
-from evenkeel.execution import frozen, run_together
+from evenkeel.execution import broadcast_if_few, frozen, run_together
 from evenkeel.functions.numeric import nullify_non_finite
 from evenkeel.functions.series import RUN, TICKER, TICKER_DAY
 from evenkeel.operators import registry, walk_forward
 from evenkeel.operators.forecast_reports import convergence_report, garch_report
 from evenkeel.sources.csv_files import read_csv, write_csv, write_csv_per_series
 from evenkeel.sources.deliveries import FORECAST_LAYOUT, PRICE_LAYOUT
+from evenkeel.sources.filesystem import Folder
 from evenkeel.sources.store import Store, append, upsert
-from evenkeel.sources.tables import FORECASTS, PRICES, RUNS, ddl
+from evenkeel.sources.tables import FORECASTS, PRICES, RUNS
 
 MODEL_COLUMNS = {name: kind for name, kind in FORECAST_LAYOUT.items() if name not in PRICE_LAYOUT}
 
@@ -28,28 +32,40 @@ def walk_forward_garch(
     - `garch_report`: per ticker, with the stationarity verdict
     - `convergence_report`: the count and first date of fits that did not converge
     - `short_history`: the tickers with too few returns for the window
+    - `fits`: the model's columns as Parquet, for later steps
     """
     spark = prices.sparkSession
-    model = walk_forward.walk_forward_garch(prices, window, refit_every).drop("log_return")
+    model = walk_forward.walk_forward_garch(prices, window, refit_every)
+    Folder(spark, f"{output}/fits").vacate()
+    model.write.parquet(f"{output}/fits")
+    fits, own = read_fits(spark, output), nullify_non_finite(prices.drop(*MODEL_COLUMNS))
+    fitted = own.join(broadcast_if_few(fits.select("ticker").distinct()), "ticker", "left_semi")
+    rows = fitted.join(fits.select(*TICKER_DAY, *MODEL_COLUMNS), TICKER_DAY)
     short = walk_forward.history_check(prices, window).where(~F.col("enough"))
-    with frozen(model) as fits:
-        rows = nullify_non_finite(prices.drop(*MODEL_COLUMNS)).join(
-            fits.select(*TICKER_DAY, *MODEL_COLUMNS), TICKER_DAY
-        )
-        run_together(
-            spark,
-            lambda: write_csv(rows, f"{output}/garch_forecasts"),
-            lambda: write_csv(garch_report(fits, TICKER), f"{output}/garch_report"),
-            lambda: write_csv(convergence_report(fits), f"{output}/convergence_report"),
-            lambda: write_csv(short.select("ticker", "n_returns"), f"{output}/short_history"),
-        )
-    return read_forecasts(spark, output, dict(prices.drop(*MODEL_COLUMNS).dtypes))
-
-
-def read_forecasts(spark: SparkSession, output: str, price_columns: dict[str, str]) -> DataFrame:
-    """What `walk_forward_garch` wrote under `output`, for prices with these columns."""
-    columns = dict.fromkeys(TICKER_DAY) | price_columns | MODEL_COLUMNS
-    return read_csv(spark, f"{output}/garch_forecasts", ddl(columns))
+    run_together(
+        spark,
+        lambda: write_csv(rows, f"{output}/garch_forecasts"),
+        lambda: write_csv(garch_report(fits, TICKER), f"{output}/garch_report"),
+        lambda: write_csv(convergence_report(fits), f"{output}/convergence_report"),
+        lambda: write_csv(short.select("ticker", "n_returns"), f"{output}/short_history"),
+    )
+    return read_csv(spark, f"{output}/garch_forecasts", rows.schema)
+
+
+def read_fits(spark: SparkSession, output: str) -> DataFrame:
+    """The forecasts and parameters that `walk_forward_garch` left under `output`."""
+    return spark.read.parquet(f"{output}/fits")
+
+
+@contextmanager
+def missing_forecasts(store: Store) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The latest runs that lag their prices, with new end dates, and the forecasts they lack."""
+    latest = registry.latest_per_ticker(store.read(RUNS))
+    stored = store.read(FORECASTS, within=latest.select("run_id"))
+    missing = walk_forward.continue_runs(latest, stored, store.read(PRICES))
+    with frozen(missing.select(*FORECASTS.columns)) as new:
+        ends = new.groupBy("run_id").agg(F.max("date").alias("end_date"))
+        yield latest.drop("end_date").join(ends, "run_id"), new
 
 
 def extend_runs(spark: SparkSession, location: str) -> DataFrame:
@@ -59,12 +75,7 @@ def extend_runs(spark: SparkSession, location: str) -> DataFrame:
     their weights when the runs are next sized.
     """
     store = Store(spark, location)
-    runs = store.read(RUNS)
-    latest = registry.latest_per_ticker(runs)
-    missing = walk_forward.continue_runs(latest, store.read(FORECASTS), store.read(PRICES))
-    with frozen(missing.select(*FORECASTS.columns)) as new:
-        ends = new.groupBy("run_id").agg(F.max("date").alias("end_date"))
-        extended = runs.drop("end_date").join(ends, "run_id")
+    with missing_forecasts(store) as (extended, new):
         store.commit(append(FORECASTS, new), upsert(RUNS, extended))
     return store.last_written(FORECASTS).select(*FORECASTS.columns)
 

@@ -1,18 +1,21 @@
-"""Jobs that fill the store: with existing tables, delivered files and staged corrections."""
+"""Jobs that fill the store: with existing tables, CSV files and staged corrections."""
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.execution import cached, frozen
-from evenkeel.operators import corrections, registry
+from evenkeel.defaults import REFIT_EVERY, TRAINING_WINDOW
+from evenkeel.execution import broadcast_if_few, cached, frozen
+from evenkeel.functions.finance import ticker_too_long
+from evenkeel.jobs.ingest import LEFT_OUT_TICKERS
+from evenkeel.operators import bars, corrections, registry
 from evenkeel.sources import deliveries
+from evenkeel.sources.csv_files import read_checked
 from evenkeel.sources.store import Change, Store, append, upsert
-from evenkeel.sources.tables import FORECASTS, MODEL_SETTINGS, PRICES, RUNS, Table
+from evenkeel.sources.tables import FORECASTS, MODEL_SETTINGS, PRICES, PRICES_STAGING, RUNS, Table
 
 CORE_TABLES = (PRICES, RUNS, FORECASTS)
 
@@ -20,9 +23,7 @@ _REJECTED_FILE = {"file_id": "bigint", "ticker": "string", "reason": "string", "
 REJECTED_PRICE_FILES = Table("rejected_price_files", _REJECTED_FILE, ("file_id",))
 REJECTED_FORECAST_FILES = Table("rejected_forecast_files", _REJECTED_FILE, ("file_id",))
 REJECTED_BATCHES = Table(
-    "rejected_batches",
-    {"batch_id": "bigint", "reason": "string", "n_rows": "bigint", **PRICES.columns},
-    ("batch_id",),
+    "rejected_batches", {**PRICES_STAGING.columns, "reason": "string"}, ("batch_id",)
 )
 # The run that each forecast file became. It outlives the run, so no file is registered twice.
 LOADED_FILES = Table(
@@ -30,6 +31,19 @@ LOADED_FILES = Table(
     {"file_id": "bigint", "run_id": "bigint", "n_forecasts": "bigint"},
     ("file_id",),
 )
+# The same for forecasts that come for many tickers at once: the run that each edition became.
+LOADED_EDITIONS = Table(
+    "loaded_editions",
+    {
+        "ticker": "string",
+        "edition": "bigint",
+        "run_id": "bigint",
+        "start_date": "date",
+        "end_date": "date",
+        "n_forecasts": "bigint",
+    },
+    ("ticker", "edition"),
+)
 
 
 def create_store(prices: DataFrame, runs: DataFrame, forecasts: DataFrame, location: str) -> Store:
@@ -67,7 +81,8 @@ def load_prices(files: DataFrame, location: str) -> DataFrame:
     All files of a call take effect together. Loading them again changes nothing.
     """
     store = Store(files.sparkSession, location)
-    with cached(deliveries.check_price_files(files)) as checked:
+    with cached(deliveries.check_price_files(files), at_once=False) as checked:
+        deliveries.require_distinct_ids(checked)
         store.commit(
             upsert(PRICES, delivered_prices(checked)),
             upsert(REJECTED_PRICE_FILES, deliveries.rejected(checked)),
@@ -75,17 +90,33 @@ def load_prices(files: DataFrame, location: str) -> DataFrame:
     return store.read(PRICES)
 
 
-def correction_changes(staged: DataFrame) -> tuple[Change, Change]:
-    """What staged batches do to the price table, and to the quarantine."""
-    checked = corrections.check_batches(staged)
-    corrected = corrections.last_delivered(corrections.accepted_rows(checked), "batch_id")
-    return upsert(PRICES, corrected), upsert(REJECTED_BATCHES, corrections.rejected_rows(checked))
+def load_price_folder(spark: SparkSession, path: str, location: str) -> DataFrame:
+    """Upsert CSV prices with a `ticker` column, as `ingest_prices` writes them; return the table.
+
+    One faulty line raises RefusedInput, and nothing is loaded. Tickers too long for the store are
+    listed in its `left_out_tickers` table.
+    """
+    store = Store(spark, location)
+    with read_checked(spark, path, deliveries.PRICE_LAYOUT) as rows:
+        left_out = upsert(LEFT_OUT_TICKERS, bars.overlong_tickers(rows))
+        store.commit(upsert(PRICES, rows.where(~ticker_too_long())), left_out)
+    return store.read(PRICES)
+
+
+@contextmanager
+def judged_batches(staged: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The price rows of the sound batches, and every row of the others with the reason."""
+    with cached(corrections.rejected_batches(staged), at_once=False) as verdicts:
+        rejected = broadcast_if_few(verdicts)
+        yield corrections.accepted_rows(staged, rejected), staged.join(rejected, "batch_id")
 
 
 def upsert_prices(staged: DataFrame, location: str) -> DataFrame:
     """Merge the sound correction batches, quarantine the others, and return the price table."""
     store = Store(staged.sparkSession, location)
-    store.commit(*correction_changes(staged))
+    with judged_batches(staged) as (accepted, rejected):
+        corrected = corrections.last_delivered(accepted, "batch_id")
+        store.commit(upsert(PRICES, corrected), upsert(REJECTED_BATCHES, rejected))
     return store.read(PRICES)
 
 
@@ -95,12 +126,12 @@ def log_price_revisions(staged: DataFrame, location: str) -> DataFrame:
     Rows that an earlier merge has already taken in are not logged again.
     """
     store = Store(staged.sparkSession, location)
-    accepted = corrections.accepted_rows(corrections.check_batches(staged))
     stored = store.read(PRICES, within=staged.select(*PRICES.key))
-    pending = corrections.newer_than_stored(accepted, stored, "batch_id")
-    revisions = corrections.price_revisions(stored, pending)
-    log = Table("price_revisions", dict(revisions.dtypes), ("ticker", "date", "batch_id"))
-    store.commit(upsert(log, revisions))
+    with judged_batches(staged) as (accepted, _):
+        pending = corrections.newer_than_stored(accepted, stored, "batch_id")
+        revisions = corrections.price_revisions(stored, pending)
+        log = Table("price_revisions", dict(revisions.dtypes), ("ticker", "date", "batch_id"))
+        store.commit(upsert(log, revisions))
     return store.last_written(log)
 
 
@@ -109,8 +140,8 @@ def numbered_runs(store: Store, candidates: DataFrame, order: str) -> AbstractCo
 
     The ids exceed all that the store knows, even one that only forecasts or a deleted run had.
     """
-    known = [store.read(table).select("run_id") for table in (RUNS, FORECASTS, LOADED_FILES)]
-    return frozen(registry.assign_run_ids(candidates, order, reduce(DataFrame.union, known)))
+    highest = max(store.highest(RUNS), store.highest(FORECASTS))
+    return frozen(registry.assign_run_ids(candidates, order, highest))
 
 
 class NewRuns(NamedTuple):
@@ -124,8 +155,10 @@ class NewRuns(NamedTuple):
 @contextmanager
 def new_runs_from_files(store: Store, files: DataFrame) -> Iterator[NewRuns]:
     """A run for every sound forecast file that has none yet. Commit them inside the block."""
-    unseen = files.join(store.read(LOADED_FILES), "file_id", "left_anti")
-    with cached(deliveries.check_forecast_files(unseen)) as checked:
+    seen = store.read(LOADED_FILES, within=files.select("file_id"))
+    unseen = files.join(seen, "file_id", "left_anti")
+    with cached(deliveries.check_forecast_files(unseen), at_once=False) as checked:
+        deliveries.require_distinct_ids(checked)
         lines = deliveries.rows_by_position(checked, deliveries.FORECAST_LAYOUT)
         labels = ["file_id", "ticker", *MODEL_SETTINGS, "start_date", "end_date"]
         n_forecasts = F.col("n_lines").alias("n_forecasts")
@@ -151,4 +184,47 @@ def load_forecasts(files: DataFrame, location: str) -> DataFrame:
     store = Store(files.sparkSession, location)
     with new_runs_from_files(store, files) as new:
         store.commit(append(RUNS, new.runs), append(FORECASTS, new.forecasts), *new.records)
-    return store.read(LOADED_FILES).join(files, "file_id", "left_semi")
+    return store.read(LOADED_FILES, within=files.select("file_id"))
+
+
+def runs_of_editions(store: Store, editions: DataFrame) -> DataFrame:
+    """The `run_id`, span and number of forecasts of each ticker whose edition is loaded."""
+    loaded = store.read(LOADED_EDITIONS, within=editions.select(*LOADED_EDITIONS.key))
+    return loaded.drop("edition")
+
+
+@contextmanager
+def new_runs_per_ticker(
+    store: Store, forecasts: DataFrame, editions: DataFrame
+) -> Iterator[NewRuns]:
+    """A run for every ticker whose edition has none yet. Commit them inside the block."""
+    unseen = editions.join(runs_of_editions(store, editions), "ticker", "left_anti")
+    with numbered_runs(store, unseen, order="ticker") as numbered:
+        yield NewRuns(
+            runs=registry.as_new_runs(numbered),
+            forecasts=forecasts.join(numbered, "ticker").select(*FORECASTS.columns),
+            records=[append(LOADED_EDITIONS, numbered.select(*LOADED_EDITIONS.columns))],
+        )
+
+
+def load_forecast_folder(
+    spark: SparkSession,
+    path: str,
+    location: str,
+    window: int = TRAINING_WINDOW,
+    refit_every: int = REFIT_EVERY,
+) -> DataFrame:
+    """Register one run per ticker of CSV forecasts, as `walk_forward_garch` writes them.
+
+    Faulty lines and long tickers are treated as in `load_price_folder`. The same forecasts under
+    the same settings never get a second run. Returns each ticker's run, new or not.
+    """
+    store = Store(spark, location)
+    with read_checked(spark, path, deliveries.FORECAST_LAYOUT) as rows:
+        left_out = upsert(LEFT_OUT_TICKERS, bars.overlong_tickers(rows))
+        forecasts = rows.where(~ticker_too_long())
+        editions = registry.editions(forecasts, window_size=window, refit_every=refit_every)
+        with new_runs_per_ticker(store, forecasts, editions) as new:
+            additions = append(RUNS, new.runs), append(FORECASTS, new.forecasts)
+            store.commit(*additions, *new.records, left_out)
+        return runs_of_editions(store, editions)

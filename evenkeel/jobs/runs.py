@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from evenkeel.defaults import TARGET_VOL, WEIGHT_CLIP
 from evenkeel.execution import cached
-from evenkeel.functions.series import RUN
-from evenkeel.jobs.loading import correction_changes
+from evenkeel.functions.series import RUN, TICKER_DAY
+from evenkeel.jobs.loading import REJECTED_BATCHES, judged_batches
 from evenkeel.jobs.reporting import show
-from evenkeel.operators import backtest, registry, sizing
+from evenkeel.operators import backtest, corrections, registry, sizing
+from evenkeel.operators.volatility import daily_returns
 from evenkeel.sources.store import Change, Store, delete, overwrite, upsert
 from evenkeel.sources.tables import FORECASTS, PRICES, RUNS, SIZING, Table
 
@@ -45,8 +46,8 @@ def _latest(store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
     Its id and ticker are filtered on as literals, which lets the scans skip all other data.
     """
     run_id, ticker = registry.latest_run(store.read(RUNS)).select(*RUN).first() or (None, None)
-    run, forecasts = (store.read(t).where(F.col("run_id") == run_id) for t in (RUNS, FORECASTS))
-    return run, forecasts, store.read(PRICES).where(F.col("ticker") == ticker)
+    run = store.rows_of(RUNS, ticker).where(F.col("run_id") == run_id)
+    return run, store.rows_of(FORECASTS, run_id), store.rows_of(PRICES, ticker)
 
 
 def size_latest_run(
@@ -116,14 +117,28 @@ def evaluate_all_runs(spark: SparkSession, location: str) -> DataFrame:
 def rescore_after_corrections(staged: DataFrame, location: str) -> DataFrame:
     """Merge staged price corrections, and score again just the runs whose days they change.
 
-    Prices and metrics are committed together, so they never disagree. Returns those runs' scores
-    with `n_changed` and `old_sharpe`, which the store keeps as `last_rescoring`.
+    Only the corrected tickers' runs are read. Prices and metrics are committed together, so they
+    never disagree. Returns the new scores with `n_changed` and `old_sharpe`, which the store keeps
+    as `last_rescoring`.
     """
     store = Store(staged.sparkSession, location)
-    runs = store.read(RUNS)
-    corrected, rejected = correction_changes(staged)
-    with cached(corrected.rows) as new_prices:
-        scores = backtest.rescore(runs, store.read(FORECASTS), store.read(PRICES), new_prices)
-        report = Table("last_rescoring", dict(scores.dtypes), ("run_id",))
-        store_scores(store, runs, scores, corrected, rejected, overwrite(report, scores))
+    with (
+        judged_batches(staged) as (accepted, rejected),
+        cached(corrections.last_delivered(accepted, "batch_id"), at_once=False) as corrected,
+    ):
+        runs, prices = (store.read(t, within=corrected.select("ticker")) for t in (RUNS, PRICES))
+        forecasts = store.read(FORECASTS, within=runs.select("run_id"))
+        with cached(forecasts.select(*RUN, "date", "forecasted_vol"), at_once=False) as read_once:
+            scores = backtest.rescore(runs, read_once, prices, corrected)
+            report = Table("last_rescoring", dict(scores.dtypes), ("run_id",))
+            merged = upsert(PRICES, corrected), upsert(REJECTED_BATCHES, rejected)
+            store_scores(store, runs, scores, *merged, overwrite(report, scores))
     return store.last_written(report)
+
+
+def stored_days(store: Store, runs: DataFrame) -> DataFrame:
+    """Some runs' stored forecasts and weights, with the day's return and the run's metrics."""
+    metrics = store.read(RUNS, within=runs.select(*RUN)).select(*RUN, *registry.METRICS)
+    returns = daily_returns(store.read(PRICES, within=runs.select("ticker")))
+    forecasts = store.read(FORECASTS, within=runs.select("run_id"))
+    return forecasts.join(returns, TICKER_DAY, "left").join(metrics, RUN)

@@ -131,6 +131,12 @@ def evaluate(
     return for_every_run(runs, scores, "n_days")
 
 
+def evaluate_sized(runs: DataFrame, sized: DataFrame, prices: DataFrame) -> DataFrame:
+    """Like `evaluate`, for forecasts that already have their `weight`."""
+    days = sized.select(*RUN, "date", "weight").join(daily_returns(prices), TICKER_DAY)
+    return for_every_run(runs, score(strategy_returns(days)), "n_days")
+
+
 def rounded(scores: DataFrame, decimals: int = REPORT_DECIMALS) -> DataFrame:
     """Scores as they are reported: rounded once, halves away from zero."""
     return scores.withColumns({name: F.round(name, decimals) for name in SCORE_COLUMNS})

@@ -7,17 +7,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.defaults import HISTORY_START
+from evenkeel.execution import broadcast_if_few
 from evenkeel.functions.finance import log_return, ticker_too_long
 from evenkeel.functions.numeric import finite, nullify_non_finite
 from evenkeel.functions.series import TICKER, TICKER_DAY, by_date, position
 from evenkeel.sources.tables import BAR_VALUES, PRICES
 
+LIQUID_TURNOVER = 10_000_000
+
+_MICROS_PER_DAY = 24 * 60 * 60 * 10**6
+
+# A list of tickers, a DataFrame with a `ticker` column, or None for all.
+Tickers = Sequence[str] | DataFrame | None
+
 
 def is_blank() -> Column:
     """Whether all five values of a bar are null, as in a withdrawal or a weekend filler."""
     return F.coalesce(*BAR_VALUES).isNull()
 
 
+def fetch_date() -> Column:
+    """The day in UTC on which a bar came, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / _MICROS_PER_DAY).cast("int"))
+
+
 def drop_empty_bars(bars: DataFrame) -> DataFrame:
     """Drop blank bars. Partly filled ones stay."""
     return bars.where(~is_blank())
@@ -64,6 +77,18 @@ def current_bars(deliveries: DataFrame) -> DataFrame:
     return drop_empty_bars(latest_versions(deliveries)).drop("fetched_at")
 
 
+def select_deliveries(
+    deliveries: DataFrame, tickers: Tickers, start: datetime.date, end: datetime.date | None
+) -> DataFrame:
+    """The deliveries of some tickers, or of all, from `start` up to, not including, `end`."""
+    selected = deliveries.where(F.col("date") >= start)
+    if end is not None:
+        selected = selected.where(F.col("date") < end)
+    if isinstance(tickers, DataFrame):
+        return selected.join(broadcast_if_few(tickers.select("ticker")), "ticker", "left_semi")
+    return selected if tickers is None else selected.where(F.col("ticker").isin(list(tickers)))
+
+
 def scan_bars(
     deliveries: DataFrame,
     tickers: Sequence[str] | None = None,
@@ -74,11 +99,7 @@ def scan_bars(
 
     Raises ValueError if that selects no bar.
     """
-    selected = deliveries.where(F.col("date") >= start)
-    if end is not None:
-        selected = selected.where(F.col("date") < end)
-    if tickers is not None:
-        selected = selected.where(F.col("ticker").isin(list(tickers)))
+    selected = select_deliveries(deliveries, tickers, start, end)
     bars = current_bars(selected)
     if not _first_bar_stands(selected) and bars.isEmpty():
         raise ValueError(f"No bars for {tickers or 'any ticker'} from {start} to {end or 'today'}.")
@@ -141,11 +162,30 @@ def new_prices(
     )
 
 
-def tickers_without_prices(deliveries: DataFrame, prices: DataFrame) -> DataFrame:
-    """The delivered tickers that are too long for the store or got no return, with the reason."""
-    storable = deliveries.where(~ticker_too_long()).select("ticker").distinct()
-    unpriced = storable.join(prices.select("ticker").distinct(), "ticker", "left_anti")
-    return overlong_tickers(deliveries).union(unpriced.withColumn("reason", F.lit("no_returns")))
+def liquid_tickers(prices: DataFrame, min_turnover: float = LIQUID_TURNOVER) -> DataFrame:
+    """The tickers whose close times volume is on average at least `min_turnover`."""
+    turnover = F.avg(F.col("close") * F.col("volume")).alias("turnover")
+    by_ticker = prices.groupBy("ticker").agg(turnover)
+    return by_ticker.where(F.col("turnover") >= min_turnover).select("ticker")
+
+
+def tickers_without_prices(returns: DataFrame, tickers: Tickers) -> DataFrame:
+    """The tickers, chosen or all, that bring nothing to store, with the reason.
+
+    `returns` has their bars, also those without a `log_return`.
+    """
+    counts = returns.groupBy("ticker").agg(F.count("log_return").alias("n_returns"))
+    if tickers is not None:
+        if not isinstance(tickers, DataFrame):
+            listed = F.explode(F.lit(list(tickers)).cast("array<string>")).alias("ticker")
+            tickers = returns.sparkSession.range(1).select(listed)
+        counts = tickers.select("ticker").distinct().join(counts, "ticker", "left")
+    reason = (
+        F.when(ticker_too_long(), "ticker_too_long")
+        .when(F.col("n_returns").isNull(), "no_bars")
+        .when(F.col("n_returns") == 0, "no_returns")
+    )
+    return counts.select("ticker", reason.alias("reason")).dropna(subset="reason")
 
 
 def overlong_tickers(rows: DataFrame) -> DataFrame:

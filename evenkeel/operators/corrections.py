@@ -6,37 +6,29 @@ from pyspark.sql import functions as F
 from evenkeel.functions.finance import ticker_too_long
 from evenkeel.functions.numeric import nullify_non_finite
 from evenkeel.functions.series import TICKER_DAY
-from evenkeel.operators.hot_groups import with_group_totals, with_previous
+from evenkeel.operators.hot_groups import with_previous
 from evenkeel.sources.tables import PRICE_VALUES
 
 
-def check_batches(staged: DataFrame) -> DataFrame:
-    """One row per batch and key, with the `reason` for which its whole batch is rejected, if any.
+def rejected_batches(staged: DataFrame) -> DataFrame:
+    """The `batch_id` of each batch that is rejected, with the `reason`.
 
-    One faulty row rejects a batch, since applying the rest would leave it half done. A key that
-    is repeated shows one of its rows, and their number `n_rows`.
+    One faulty row rejects a batch, since applying the rest would leave it half done.
     """
     faults = {
         "missing_key": F.col("ticker").isNull() | F.col("date").isNull(),
         "bad_ticker": ticker_too_long(),
-        "repeated_key": F.col("n_rows") > 1,
+        "repeated_key": F.col("count") > 1,
     }
-    keys = staged.groupBy("batch_id", *TICKER_DAY).agg(
-        F.count("*").alias("n_rows"), *[F.first(name).alias(name) for name in PRICE_VALUES]
-    )
-    fault = F.coalesce(*[F.when(found, number) for number, found in enumerate(faults.values())])
-    marked = with_group_totals(keys, ["batch_id"], TICKER_DAY, fault=(F.min, fault))
-    return marked.withColumn("reason", F.get(F.lit(list(faults)), F.col("fault"))).drop("fault")
-
-
-def accepted_rows(checked: DataFrame) -> DataFrame:
-    """The price rows of the accepted batches in the result of `check_batches`."""
-    return checked.where(F.col("reason").isNull()).select(*TICKER_DAY, *PRICE_VALUES, "batch_id")
+    reason = F.coalesce(*[F.when(F.bool_or(found), name) for name, found in faults.items()])
+    keys = staged.groupBy("batch_id", *TICKER_DAY).count()
+    return keys.groupBy("batch_id").agg(reason.alias("reason")).dropna(subset="reason")
 
 
-def rejected_rows(checked: DataFrame) -> DataFrame:
-    """The rows of the rejected batches in the result of `check_batches`."""
-    return checked.where(F.col("reason").isNotNull())
+def accepted_rows(staged: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The price rows of the batches that are not in the result of `rejected_batches`."""
+    sound = staged.join(rejected, "batch_id", "left_anti")
+    return sound.select(*TICKER_DAY, *PRICE_VALUES, "batch_id")
 
 
 def last_delivered(rows: DataFrame, delivery_id: str) -> DataFrame:
@@ -54,12 +46,6 @@ def newer_than_stored(rows: DataFrame, stored: DataFrame, delivery_id: str) -> D
     return rows.join(written, TICKER_DAY, "left").where(is_newer).drop("written_by")
 
 
-def merge_prices(prices: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The prices with `incoming`, which has each key once, in place of the rows it matches."""
-    untouched = prices.join(incoming.select(*TICKER_DAY), TICKER_DAY, "left_anti")
-    return untouched.unionByName(incoming, allowMissingColumns=True)
-
-
 def price_revisions(prices: DataFrame, accepted: DataFrame) -> DataFrame:
     """One row per accepted row that inserts a key or changes the version before it.
 

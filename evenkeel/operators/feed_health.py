@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.finance import ticker_too_long
 from evenkeel.functions.numeric import nullify_non_finite
-from evenkeel.operators.bars import is_blank
+from evenkeel.operators.bars import fetch_date, is_blank
 
 FLAWS = ("late", "bad_key", "blank", "bad_close")
 
-_MICROS_PER_DAY = 24 * 60 * 60 * 10**6
-
 
 def tally_bars(deliveries: DataFrame) -> DataFrame:
     """One row per `bar_id`: the UTC day on which it came, its flaws, and its `n_rows`."""
-    days_since_epoch = F.floor(F.unix_micros("fetched_at") / _MICROS_PER_DAY).cast("int")
     flaws = {
         "late": F.datediff("fetch_date", "date") > 1,
         "bad_key": F.col("ticker").isNull() | F.col("date").isNull() | ticker_too_long(),
@@ -23,7 +20,7 @@ def tally_bars(deliveries: DataFrame) -> DataFrame:
     }
     return (
         nullify_non_finite(deliveries)
-        .withColumn("fetch_date", F.date_from_unix_date(days_since_epoch))
+        .withColumn("fetch_date", fetch_date())
         .withColumns(flaws)
         .groupBy("fetch_date", "bar_id", *FLAWS)
         .agg(F.count("*").alias("n_rows"))

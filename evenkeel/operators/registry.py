@@ -2,12 +2,12 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.defaults import TARGET_VOL, WEIGHT_CLIP
 from evenkeel.functions.numeric import finite
-from evenkeel.sources.tables import RUNS, SIZING
+from evenkeel.sources.tables import PARAMETERS, RUNS, SIZING
 
 # Registry columns, and the strategy's figures that they hold.
 METRICS = {
@@ -17,11 +17,6 @@ METRICS = {
 }
 
 
-def latest_run_id(runs: DataFrame) -> Column:
-    """The highest run id as a scalar subquery; null if there is no run."""
-    return runs.agg(F.max("run_id")).scalar()
-
-
 def latest_run(runs: DataFrame) -> DataFrame:
     """The settings and metrics of the run with the highest id."""
     shown = runs.select("run_id", "ticker", "window_size", "refit_every", *SIZING, *METRICS)
@@ -39,23 +34,30 @@ def select_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return rows.join(runs.select("run_id"), "run_id", "left_semi")
 
 
-def assign_run_ids(candidates: DataFrame, order: str, known: DataFrame) -> DataFrame:
-    """Add a `run_id` that rises with the unique column `order` and exceeds those in `known`.
+def assign_run_ids(candidates: DataFrame, order: str, highest: int) -> DataFrame:
+    """Add a `run_id` that rises with the unique column `order` and exceeds `highest`.
 
     The sort is spread over tasks, which leaves gaps between their ids. Write the result before
     using it twice: another evaluation may put the gaps elsewhere.
     """
-    run_id = F.monotonically_increasing_id() + F.coalesce(latest_run_id(known), F.lit(0)) + 1
+    run_id = F.monotonically_increasing_id() + highest + 1
     return candidates.orderBy(order).withColumn("run_id", run_id)
 
 
-def forecast_spans(forecasts: DataFrame, source: str) -> DataFrame:
-    """Per value of the column `source`: its first and last date and its number of forecasts."""
-    return forecasts.groupBy(source).agg(
+def editions(forecasts: DataFrame, **settings: float) -> DataFrame:
+    """Per ticker: the span and number of its forecasts, the settings, and their `edition`.
+
+    That is a fingerprint of the forecasts, their returns and the settings, whatever their order.
+    """
+    stated = {name: F.lit(value) for name, value in sorted(settings.items())}
+    content = ["date", "log_return", "forecasted_vol", *PARAMETERS, "refit_day"]
+    spans = forecasts.groupBy("ticker").agg(
+        F.bit_xor(F.xxhash64(*stated.values(), *content)).alias("edition"),
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
         F.count("*").alias("n_forecasts"),
     )
+    return spans.withColumns(stated)
 
 
 def as_new_runs(numbered: DataFrame, created_at: datetime.datetime | None = None) -> DataFrame:

@@ -1,16 +1,19 @@
 """Headed CSV folders that give back exactly what was written to them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.checks import require_columns
-from evenkeel.execution import session_default
+from evenkeel.checks import RefusedInput, require_columns
+from evenkeel.execution import cached, session_default, task_count
 from evenkeel.functions import csv_text
-from evenkeel.sources.deliveries import FORECAST_LAYOUT
+from evenkeel.functions.series import TICKER_DAY
+from evenkeel.sources.deliveries import FORECAST_LAYOUT, Layout
 from evenkeel.sources.filesystem import Folder
+from evenkeel.sources.tables import ddl
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DIALECT = {"header": True, "escape": '"'}
@@ -44,6 +47,32 @@ def write_csv_per_series(rows: DataFrame, path: str, series: Sequence[str]) -> N
     ordered.write.options(**_WRITE_OPTIONS).partitionBy(*series).csv(path)
 
 
+def write_csv_per_header(rows: DataFrame, path: str, series: Sequence[str], order: str) -> None:
+    """Like `write_csv`, for rows that bring their own `header` and `values` as arrays of text.
+
+    Each distinct header gets a folder that is named after its hash. A series stays in one file.
+    Spark's CSV writer has one header per job, so its text writer is used, and names end in `.txt`.
+    """
+    n_parts = task_count(rows.sparkSession)
+    lines = rows.select(
+        F.pmod(F.hash(*series), F.lit(n_parts)).alias("part"),
+        F.format_string("%016x", F.xxhash64("header")).alias("layout"),
+        F.struct(*series, order).alias("place"),
+        "header",
+        csv_text.as_line("values").alias("line"),
+    ).repartitionById(n_parts, "part")
+    opens_file = F.row_number().over(Window.partitionBy("part", "layout").orderBy("place")) == 1
+    heading = F.when(F.col("opens_file"), csv_text.as_line("header"))
+    ordered = (
+        lines.withColumn("opens_file", opens_file)
+        .select("layout", "place", F.posexplode(F.array_compact(F.array(heading, "line"))))
+        .sortWithinPartitions("layout", "place", "pos")
+        .select("layout", "col")
+    )
+    Folder(rows.sparkSession, path).vacate()
+    ordered.write.partitionBy("layout").text(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` or `write_csv_per_series` wrote."""
     # Left alone, Spark lists thousands of small folders with one task each.
@@ -66,10 +95,45 @@ def read_returns_csv(spark: SparkSession, path: str, ticker: str | None = None)
     return rows if ticker is None else rows.withColumn("ticker", F.lit(ticker))
 
 
+@contextmanager
+def read_checked(spark: SparkSession, path: str, layout: Layout) -> Iterator[DataFrame]:
+    """`ticker` and the layout's columns from CSV files that share a header, kept for the block.
+
+    Raises RefusedInput for a missing column, a line with too few or too many fields, a value that
+    does not fit its type, or a ticker and date that are missing or occur twice.
+    """
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_torn", "enforceSchema": False}
+    reader = spark.read.options(**_READ_OPTIONS | lenient)
+    header = [*reader.csv(path).columns, "_torn"]
+    text = reader.schema(ddl(dict.fromkeys(header, "string"))).csv(path)
+    text = text.toDF(*[name.strip().lower() for name in header])
+    if missing := [name for name in ("ticker", *layout) if name not in text.columns]:
+        raise RefusedInput(f"{path} is refused: it has no column {', '.join(missing)}.")
+
+    values = [csv_text.typed(F.trim(name), kind).alias(name) for name, kind in layout.items()]
+    faults = [F.when(F.col("_torn").isNotNull(), "field_count")] + [
+        F.when(_is_unfit(F.trim(name), kind), f"bad_value in {name}")
+        for name, kind in layout.items()
+    ]
+    # Only a reader that parses every field notices a line with the wrong number of them.
+    with cached(text, at_once=False):
+        rows = text.select("ticker", *values, F.coalesce(*faults).alias("fault"))
+        keys = rows.groupBy(*TICKER_DAY).agg(F.min("fault").alias("fault"), F.count("*").alias("n"))
+        keyless = F.col("ticker").isNull() | F.col("date").isNull()
+        of_key = F.when(keyless, "missing_key").when(F.col("n") > 1, "repeated_key")
+        faulty = keys.withColumn("fault", F.coalesce("fault", of_key)).dropna(subset="fault")
+        if first := faulty.orderBy(*TICKER_DAY).first():
+            raise RefusedInput(f"{path} is refused: {first.fault} at {first.ticker}, {first.date}.")
+        yield rows.drop("fault")
+
+
+def _is_unfit(text: Column, kind: str) -> Column:
+    return (text != "") & (csv_text.is_malformed(text, kind) | text.try_cast(kind).isNull())
+
+
 def _typed_or_fail(name: str, kind: str) -> Column:
     # Tools that have no nullable integers write a volume with gaps as decimals.
     text, written_as = F.trim(name), "double" if kind == "bigint" else kind
-    unfit = csv_text.is_malformed(text, written_as) | text.try_cast(written_as).isNull()
     error = F.raise_error(F.concat(F.lit(f"Not a value of {name}: "), text))
     value = csv_text.typed(text, written_as).cast(kind)
-    return F.when((text != "") & unfit, error).otherwise(value)
+    return F.when(_is_unfit(text, written_as), error).otherwise(value)

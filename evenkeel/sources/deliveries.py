@@ -4,11 +4,12 @@ A file is checked where it lies, from its own row, so accepting or rejecting it
 no shuffle.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.checks import RefusedInput
 from evenkeel.functions import csv_text
 from evenkeel.functions.finance import ticker_too_long
 from evenkeel.sources.tables import BAR_VALUES, PARAMETERS, PRICE_VALUES
@@ -31,7 +32,10 @@ def read_delivery(
     spark: SparkSession, path: str, file_id: int, ticker: str, **settings: int
 ) -> DataFrame:
     """One single-ticker CSV file as a delivery. A forecast file also states its model settings."""
-    return spark.read.text(path, wholetext=True).select(
+    text = spark.read.text(path, wholetext=True)
+    if (n_files := len(text.inputFiles())) != 1:
+        raise RefusedInput(f"{path} is refused: one file id cannot name {n_files} files.")
+    return text.select(
         F.lit(file_id).cast("bigint").alias("file_id"),
         F.lit(ticker).cast("string").alias("ticker"),
         *[F.lit(value).cast("int").alias(name) for name, value in settings.items()],
@@ -40,6 +44,12 @@ def read_delivery(
     )
 
 
+def require_distinct_ids(files: DataFrame) -> None:
+    """Refuse deliveries that share a `file_id`: their rows could not be told apart."""
+    if repeated := files.groupBy("file_id").count().where("count > 1").first():
+        raise RefusedInput(f"The files are refused: several have the file_id {repeated.file_id}.")
+
+
 def _status(faults: Mapping[str, Column]) -> Column:
     """The name of the first fault that applies, or `ok`."""
     return F.coalesce(*[F.when(found, name) for name, found in faults.items()], F.lit(OK))
@@ -143,12 +153,13 @@ def check_return_files(files: DataFrame) -> DataFrame:
     return files.withColumn("header", header).withColumn("status", _status(faults))
 
 
-def rows_by_name(checked: DataFrame) -> DataFrame:
+def rows_by_name(checked: DataFrame, reserved: Sequence[str] = ()) -> DataFrame:
     """The lines of the accepted return files, numbered from 1, with all their columns.
 
     `date`, which is null where it cannot be read, and `log_return` are typed. A bar's five values
     are found in any case and stay text, since nothing has checked them. What else a header names
-    goes into `other_columns`, as `name=value,...`, so that all files share one layout.
+    is in the arrays `other_names` and `other_values`. Such a name gets its position appended if it
+    is taken by one of these columns, by a `reserved` one or earlier in the header.
     """
     lowered = F.transform("header", lambda name: F.lower(name))
     places = {
@@ -159,16 +170,21 @@ def rows_by_name(checked: DataFrame) -> DataFrame:
     files = accepted(checked).withColumns(
         {**places, "others": F.array_except(every_place, F.array(*places.values()))}
     )
+    taken = F.lit(["file_id", "line_no", "ticker", *places, *reserved])
+
+    def free_name(place: Column) -> Column:
+        name, earlier = F.get("header", place), F.slice(lowered, 1, place)
+        clashes = F.array_contains(F.concat(taken, earlier), F.lower(name))
+        return F.when(clashes, F.format_string("%s_%d", name, place + 1)).otherwise(name)
+
+    files = files.withColumn("other_names", F.transform("others", free_name))
     numbered = F.posexplode(csv_text.data_lines("csv_text")).alias("index", "line")
     lines = files.select("*", numbered).withColumn("fields", csv_text.fields("line"))
 
-    def labelled(place: Column) -> Column:
-        return F.concat_ws("=", F.get("header", place), csv_text.field("fields", place))
-
     values = {name: csv_text.field("fields", F.col(name)) for name in places}
     readable = ~csv_text.is_malformed(values["date"], "date")
     values["date"] = F.when(readable, csv_text.typed(values["date"], "date"))
     values["log_return"] = csv_text.typed(values["log_return"], "double")
-    values["other_columns"] = F.nullif(F.concat_ws(",", F.transform("others", labelled)), F.lit(""))
+    values["other_values"] = F.transform("others", lambda place: csv_text.field("fields", place))
     line_no = (F.col("index") + 1).alias("line_no")
-    return lines.withColumns(values).select("file_id", line_no, "ticker", *values)
+    return lines.withColumns(values).select("file_id", line_no, "ticker", *values, "other_names")

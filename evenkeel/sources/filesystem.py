@@ -22,6 +22,11 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._files.isFile(self._path)
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in the folder that match a glob pattern."""
+        matches = self._files.globStatus(self._new_path(self._path, pattern))
+        return [match.getPath().getName() for match in matches or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last file name that matches a glob pattern."""
         matches = self._files.globStatus(self._new_path(self._path, pattern))

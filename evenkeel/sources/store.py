@@ -1,25 +1,41 @@
-"""Parquet tables that change together or not at all.
+"""Partitioned Parquet tables that change together or not at all.
 
-Plain Parquet has no transactions, and rewriting a table to change one run costs as much as the
-table. So a commit writes only the changed rows, to new folders, and then publishes a small file
-that lists the folders of every table. A job that stops before that has changed nothing. Folders
-are never modified or removed. Use one writer per store at a time.
+A table's rows are hashed into buckets by one column, and each write adds at most one folder, a
+piece, to a bucket. An upsert writes anew only the pieces that hold its keys, so a read is a plain
+scan, and a read by key scans only its buckets.
+
+Plain Parquet has no transactions. So a commit writes new folders and then publishes a small file
+that lists the pieces of every table. A job that stops before that has changed nothing. Folders are
+never modified or removed. Use one writer per store at a time.
 """
 
 import copy
 import json
 import uuid
-from functools import partial
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.execution import broadcast_if_few, run_together
+from evenkeel.execution import broadcast_if_few, cached, run_together
 from evenkeel.sources.filesystem import Folder
 from evenkeel.sources.tables import Table, ddl
 
-_BOOKKEEPING = {"_commit": "bigint", "_deleted": "boolean"}
+# The buckets of a new or rewritten table. The default is one per core, and at least MIN_BUCKETS.
+BUCKETS_SETTING = "spark.evenkeel.store.buckets"
+MIN_BUCKETS = 16
+# When a bucket has so many pieces, the next write folds all but the oldest into its own.
+MAX_PIECES = 16
+
+_FORMAT = 2
+_LINKED = "linked"
+_PLACE = {"_write": "string", "_bucket": "int"}
+
+# The name of a write, and a bucket.
+Piece = tuple[str, int]
 
 
 class Change(NamedTuple):
@@ -28,6 +44,7 @@ class Change(NamedTuple):
     table: Table
     rows: DataFrame
     mode: Literal["append", "upsert", "overwrite"]
+    delete_if: Column | None = None
 
 
 def append(table: Table, rows: DataFrame) -> Change:
@@ -37,13 +54,12 @@ def append(table: Table, rows: DataFrame) -> Change:
 
 def upsert(table: Table, rows: DataFrame, delete_if: Column | None = None) -> Change:
     """Add rows in place of the stored rows with their key. Rows meeting `delete_if` only remove."""
-    flagged = rows if delete_if is None else rows.withColumn("_deleted", delete_if)
-    return Change(table, flagged, "upsert")
+    return Change(table, rows, "upsert", delete_if)
 
 
 def delete(table: Table, keys: DataFrame) -> Change:
     """Remove the rows with these keys."""
-    return upsert(table, keys.select(*table.key), delete_if=F.lit(True))
+    return upsert(table, keys.select(*table.address), delete_if=F.lit(True))
 
 
 def overwrite(table: Table, rows: DataFrame) -> Change:
@@ -51,6 +67,40 @@ def overwrite(table: Table, rows: DataFrame) -> Change:
     return Change(table, rows, "overwrite")
 
 
+@dataclass
+class _Entry:
+    """What a commit file says of one table. Each bucket lists its writes, oldest first."""
+
+    name: str
+    columns: dict[str, str]
+    key: list[str]
+    bucket_by: str
+    buckets: list[list[str]]
+    linked_path: str | None = None
+    last_write: str | None = None
+    highest: int | None = None
+
+    def bucket_of(self, value: Column | None = None) -> Column:
+        value = F.col(self.bucket_by) if value is None else value
+        hashed = F.xxhash64(value.cast(self.columns[self.bucket_by]))
+        return F.pmod(hashed, F.lit(len(self.buckets))).cast("int")
+
+    def pieces(self) -> list[Piece]:
+        return [(write, bucket) for bucket, writes in enumerate(self.buckets) for write in writes]
+
+    def crowded_pieces(self) -> set[Piece]:
+        full = [each for each in enumerate(self.buckets) if len(each[1]) >= MAX_PIECES]
+        return {(write, bucket) for bucket, writes in full for write in writes[1:]}
+
+    def record(self, write: str, filled: Collection[int], replaced: Collection[Piece]) -> None:
+        """List a write in the buckets that it filled, as old as the oldest piece it replaced."""
+        self.last_write = write
+        for bucket, writes in enumerate(self.buckets):
+            renamed = [write if (old, bucket) in replaced else old for old in writes]
+            in_order = dict.fromkeys([*renamed, write])
+            writes[:] = [each for each in in_order if each != write or bucket in filled]
+
+
 class Store:
     """The tables at a location, as they were when it was opened, plus this object's commits."""
 
@@ -59,125 +109,182 @@ class Store:
         self.location = Folder(spark, location).qualified()
         self._log = Folder(spark, f"{self.location}/_commits")
         newest = self._log.last_name("*.json")
-        empty = {"commit": 0, "tables": {}, "steps": []}
-        self._state = json.loads(self._log.read_text(newest)) if newest else empty
+        empty = {"format": _FORMAT, "commit": 0, "tables": [], "steps": []}
+        state = json.loads(self._log.read_text(newest)) if newest else empty
+        if state.get("format") != _FORMAT:
+            raise ValueError(f"{location} has another format; export its tables with that version.")
+        self._commit, self._steps = state["commit"], state["steps"]
+        self._entries = {entry["name"]: _Entry(**entry) for entry in state["tables"]}
 
     def has(self, table: Table) -> bool:
         """Whether the table exists."""
-        return table.name in self._state["tables"]
+        return table.name in self._entries
 
     def tables(self) -> list[Table]:
         """All tables, with the columns they have gained since they were created."""
-        return [
-            Table(name, entry["columns"], tuple(entry["key"]))
-            for name, entry in self._state["tables"].items()
-        ]
+        return [Table(e.name, e.columns, tuple(e.key), e.bucket_by) for e in self._entries.values()]
 
     def finished(self, step: str) -> bool:
         """Whether a commit was made under this step name."""
-        return step in self._state["steps"]
+        return step in self._steps
 
     def create(self, *tables: Table) -> None:
         """Create, empty, those of the tables that do not exist yet."""
-        self._add({table: [] for table in tables})
+        if absent := [self._entry(table) for table in tables if not self.has(table)]:
+            self._publish(absent)
 
     def link(self, paths: dict[Table, str]) -> None:
         """Create absent tables over existing Parquet data, which is neither copied nor changed."""
-        self._add({table: [Folder(self.spark, path).qualified()] for table, path in paths.items()})
+        absent = {table: self._entry(table) for table in paths if not self.has(table)}
+        for table, entry in absent.items():
+            entry.linked_path = Folder(self.spark, paths[table]).qualified()
+            entry.record(_LINKED, filled=range(len(entry.buckets)), replaced=())
+        if absent:
+            self._publish(absent.values())
 
     def read(self, table: Table, within: DataFrame | None = None) -> DataFrame:
         """The table's current rows; none if it does not exist.
 
-        `within` holds values of some key columns, and keeps only the rows that have them.
+        `within` holds values of the bucketing column and perhaps of others. It keeps only the rows
+        that have them, and only their buckets are read.
         """
         entry = self._entry(table)
-        if within is not None and entry["folders"]:
-            within = broadcast_if_few(within.distinct())
-
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(entry["columns"], folders)
-            return rows if within is None else rows.join(within, within.columns, "left_semi")
+        if within is None or not entry.pieces():
+            return self._scan(entry, entry.pieces()).select(*entry.columns)
+        values, rows = self._narrow(entry, within)
+        return rows.join(values, values.columns, "left_semi").select(*entry.columns)
 
-        rows = scan(entry["folders"])
-        if entry["patches"]:
-            patched = scan(entry["patches"]).groupBy(*table.key).agg(F.max("_commit").alias("_at"))
-            current = F.coalesce("_commit", F.lit(0)) >= F.coalesce("_at", F.lit(0))
-            rows = rows.join(patched, list(table.key), "left").where(current)
-        return _visible(rows, entry["columns"])
+    def rows_of(self, table: Table, value: object) -> DataFrame:
+        """The rows with one value of the bucketing column, as a filter that reaches the scan."""
+        entry = self._entry(table)
+        in_bucket = F.col("_bucket") == entry.bucket_of(F.lit(value))
+        rows = self._scan(entry, entry.pieces()).where(in_bucket)
+        return rows.where(F.col(entry.bucket_by) == value).select(*entry.columns)
 
     def last_written(self, table: Table) -> DataFrame:
-        """The rows that the table's newest change wrote."""
+        """The rows that the table's newest change brought."""
         entry = self._entry(table)
-        return _visible(self._scan(entry["columns"], entry["folders"][-1:]), entry["columns"])
+        newest = [piece for piece in entry.pieces() if piece[0] == entry.last_write]
+        return self._scan(entry, newest).where("_carried IS NULL").select(*entry.columns)
+
+    def highest(self, table: Table) -> int:
+        """A number, 0 or more, that no value of the table's first key column exceeds.
+
+        The first call scans that column. From then on commits carry the number, and never lower it.
+        """
+        entry = self._entries.setdefault(table.name, self._entry(table))
+        if entry.highest is None:
+            entry.highest = self._highest_in(entry, entry.pieces())
+        return entry.highest
 
     def commit(self, *changes: Change, step: str | None = None) -> None:
-        """Apply all changes at once, creating absent tables and adding absent columns.
+        """Apply changes to different tables at once, creating absent tables and columns.
 
         `step` names the commit, so that a restarted job can ask whether it is `finished`.
         """
-        entries, writes = {}, []
-        number = self._state["commit"] + 1
-        for table, rows, mode in changes:
-            entry = entries.setdefault(table.name, self._entry(table))
-            _add_columns(entry["columns"], rows, table.name)
-            folder = f"{self.location}/{table.name}/{number:08d}-{uuid.uuid4().hex[:8]}"
-            if mode == "overwrite":
-                entry.update(folders=[], patches=[])
-            if mode == "upsert" and entry["folders"]:
-                entry["patches"].append(folder)
-            entry["folders"].append(folder)
-            stamped = rows.withColumn("_commit", F.lit(number).cast("bigint"))
-            writes.append(partial(stamped.write.parquet, folder))
-        run_together(self.spark, *writes)
-        self._publish(entries, step)
-
-    def compact(self, min_folders: int = 2) -> None:
-        """Rewrite each table of so many folders as one in key order, to be read without a join."""
-        for table in self.tables():
-            if len(self._entry(table)["folders"]) >= min_folders:
-                rows = self.read(table).repartitionByRange(*table.key)
-                self.commit(overwrite(table, rows.sortWithinPartitions(*table.key)))
-
-    def _entry(self, table: Table) -> dict:
+        entries = {change.table.name: self._entry(change.table) for change in changes}
+        if len(entries) < len(changes):
+            raise ValueError("A commit takes one change per table.")
+        for change in changes:
+            _add_columns(entries[change.table.name], change.rows)
+        run_together(self.spark, *[partial(self._apply, c, entries[c.table.name]) for c in changes])
+        self._publish(entries.values(), step)
+
+    def compact(self) -> None:
+        """Rewrite all tables with one piece per bucket, in the session's number of buckets."""
+        self.commit(*[overwrite(table, self.read(table)) for table in self.tables()])
+
+    def adopt(self, *tables: Table) -> None:
+        """Copy those of the tables that are still linked into buckets, which reads can skip."""
+        linked = [t for t in tables if any(_LINKED in writes for writes in self._entry(t).buckets)]
+        if linked:
+            self.commit(*[overwrite(table, self.read(table)) for table in linked])
+
+    def _entry(self, table: Table) -> _Entry:
         """A copy of the table's record, with any declared columns that it does not have yet."""
-        new = {"columns": {}, "key": list(table.key), "folders": [], "patches": []}
-        entry = copy.deepcopy(self._state["tables"].get(table.name, new))
-        return {**entry, "columns": table.columns | entry["columns"]}
-
-    def _add(self, folders: dict[Table, list[str]]) -> None:
-        entries = {
-            table.name: {**self._entry(table), "folders": paths}
-            for table, paths in folders.items()
-            if not self.has(table)
-        }
-        if entries:
-            self._publish(entries)
-
-    def _scan(self, columns: dict[str, str], folders: list[str]) -> DataFrame:
-        columns = {**columns, **_BOOKKEEPING}
-        if folders:
-            return self.spark.read.schema(ddl(columns)).parquet(*folders)
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+        if self.has(table):
+            entry = copy.deepcopy(self._entries[table.name])
+        else:
+            entry = _Entry(table.name, {}, list(table.key), table.address[0], self._empty_buckets())
+        entry.columns = table.columns | entry.columns
+        return entry
+
+    def _empty_buckets(self) -> list[list[str]]:
+        default = max(MIN_BUCKETS, self.spark.sparkContext.defaultParallelism)
+        return [[] for _ in range(int(self.spark.conf.get(BUCKETS_SETTING, None) or default))]
+
+    def _scan(self, entry: _Entry, pieces: Collection[Piece]) -> DataFrame:
+        """The rows of these pieces, with their place and whether a write `_carried` them over."""
+        stored, root = entry.columns | {"_carried": "boolean"}, f"{self.location}/{entry.name}"
+        parts = []
+        if folders := [f"{root}/_write={w}/_bucket={b}" for w, b in pieces if w != _LINKED]:
+            reader = self.spark.read.schema(ddl(stored | _PLACE)).option("basePath", root)
+            parts.append(reader.parquet(*folders))
+        if buckets := [bucket for write, bucket in pieces if write == _LINKED]:
+            rows = self.spark.read.schema(ddl(stored)).parquet(entry.linked_path)
+            rows = rows.withColumns({"_write": F.lit(_LINKED), "_bucket": entry.bucket_of()})
+            whole = len(buckets) == len(entry.buckets)
+            parts.append(rows if whole else rows.where(F.col("_bucket").isin(buckets)))
+        if parts:
+            return reduce(DataFrame.unionByName, parts)
+        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in (stored | _PLACE).items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _publish(self, entries: dict[str, dict], step: str | None = None) -> None:
-        state = {
-            "commit": self._state["commit"] + 1,
-            "tables": {**self._state["tables"], **entries},
-            "steps": self._state["steps"] + ([step] if step else []),
-        }
+    def _narrow(self, entry: _Entry, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The distinct values, ready for a join, and all rows of their buckets."""
+        values = values.distinct()
+        count, buckets = values.agg(F.count("*"), F.collect_set(entry.bucket_of())).first()
+        pieces = [(write, bucket) for bucket in buckets for write in entry.buckets[bucket]]
+        rows = self._scan(entry, pieces).where(F.col("_bucket").isin(buckets))
+        return broadcast_if_few(values, count), rows
+
+    def _highest_in(self, entry: _Entry, pieces: Collection[Piece]) -> int:
+        found = self._scan(entry, pieces).agg(F.max(entry.key[0])).first()[0] if pieces else 0
+        return max(found or 0, entry.highest or 0)
+
+    def _apply(self, change: Change, entry: _Entry) -> None:
+        """Write one change, with the other rows of the pieces that it replaces."""
+        if change.mode == "overwrite":
+            entry.buckets = self._empty_buckets()
+        replaced = entry.crowded_pieces()
+        rows = change.rows.withColumn("_bucket", entry.bucket_of())
+        stays = F.lit(True) if change.delete_if is None else ~change.delete_if.eqNullSafe(True)
+        if change.mode != "upsert" or not entry.pieces():
+            self._write(entry, rows.where(stays), self._scan(entry, replaced), replaced)
+            return
+        with cached(rows, at_once=False):
+            keys, nearby = self._narrow(entry, rows.select(*change.table.address))
+            matched = nearby.join(keys, keys.columns, "left_semi")
+            replaced |= set(map(tuple, matched.select(*_PLACE).distinct().collect()))
+            carried = self._scan(entry, replaced).join(keys, keys.columns, "left_anti")
+            self._write(entry, rows.where(stays), carried, replaced)
+
+    def _write(self, entry: _Entry, new: DataFrame, old: DataFrame, replaced: set[Piece]) -> None:
+        write = f"{self._commit + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.location}/{entry.name}/_write={write}"
+        carried = old.drop("_write").withColumn("_carried", F.lit(True))
+        # Unlike a repartition, rebalancing splits a bucket that holds a hot key.
+        rows = new.unionByName(carried, allowMissingColumns=True).hint("rebalance", "_bucket")
+        ordered = rows.sortWithinPartitions("_bucket", entry.bucket_by, *entry.key)
+        ordered.write.partitionBy("_bucket").parquet(folder)
+        filled = {int(name.split("=")[1]) for name in Folder(self.spark, folder).names("_bucket=*")}
+        entry.record(write, filled, replaced)
+        if entry.highest is not None:
+            entry.highest = self._highest_in(entry, [(write, bucket) for bucket in filled])
+
+    def _publish(self, changed: Collection[_Entry], step: str | None = None) -> None:
+        number, steps = self._commit + 1, self._steps + ([step] if step else [])
+        entries = self._entries | {entry.name: entry for entry in changed}
+        tables = [asdict(entry) for entry in entries.values()]
+        state = {"format": _FORMAT, "commit": number, "tables": tables, "steps": steps}
         try:
-            self._log.publish_text(f"{state['commit']:012d}.json", json.dumps(state, indent=1))
+            self._log.publish_text(f"{number:012d}.json", json.dumps(state))
         except FileExistsError as conflict:
             raise RuntimeError(f"Another job changed {self.location}; run again.") from conflict
-        self._state = state
-
-
-def _visible(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    return rows.where(F.col("_deleted").isNull() | ~F.col("_deleted")).select(*columns)
+        self._commit, self._steps, self._entries = number, steps, entries
 
 
-def _add_columns(columns: dict[str, str], rows: DataFrame, table_name: str) -> None:
+def _add_columns(entry: _Entry, rows: DataFrame) -> None:
     for name, kind in rows.dtypes:
-        if name not in _BOOKKEEPING and columns.setdefault(name, kind) != kind:
-            raise ValueError(f"{table_name}.{name} is {columns[name]}, but the rows hold {kind}.")
+        if entry.columns.setdefault(name, kind) != kind:
+            raise ValueError(f"{entry.name}.{name} is {entry.columns[name]}; the rows hold {kind}.")

@@ -27,11 +27,20 @@ def ddl(columns: dict[str, str]) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their types, and the key by which rows are replaced."""
+    """A table's name, its columns with their types, and the key by which rows are replaced.
+
+    A store partitions it by the first key column, or by `bucket_by`, which a key must determine.
+    """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
+    bucket_by: str | None = None
+
+    @property
+    def address(self) -> list[str]:
+        """The columns that locate a stored row, with the one that picks its bucket first."""
+        return list(dict.fromkeys([self.bucket_by or self.key[0], *self.key]))
 
     @property
     def schema(self) -> str:
@@ -103,6 +112,7 @@ RUNS = Table(
         "created_at": "timestamp_ntz",
     },
     key=("run_id",),
+    bucket_by="ticker",
 )
 # A run's forecasts are replaced and deleted as a whole, so the run is their key.
 FORECASTS = Table(

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables of a store current.
 
 No row is too late for them, so they set no watermark. Where a late row changes earlier results,
-the history lives in the store's Parquet tables, and a micro-batch recomputes just the series it
-touches with the batch operators. Every job can be stopped and started again at any point.
+the history lives in the store's partitioned tables. A micro-batch reads just the buckets of the
+series it touches, and recomputes those with the batch operators. Every job can be stopped and
+started again at any point.
 """

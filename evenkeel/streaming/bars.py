@@ -66,7 +66,7 @@ def _revise(store: Store, history: Table, arrived: DataFrame) -> tuple[DataFrame
     starts = keyed.groupBy("ticker").agg(F.min("date").alias("since"))
     if store.has(history):
         starts = broadcast_if_few(starts)
-    stored = store.read(history).join(starts, "ticker")
+    stored = store.read(history, within=keyed.select("ticker")).join(starts, "ticker")
     settled = stored.where(F.col("date") < F.col("since"))
     versions = (
         keyed.withColumn("withdrawn", is_blank())

@@ -10,7 +10,7 @@ from evenkeel.jobs.loading import REJECTED_PRICE_FILES, delivered_prices, new_ru
 from evenkeel.operators.corrections import newer_than_stored
 from evenkeel.sources import deliveries
 from evenkeel.sources.store import Store, upsert
-from evenkeel.sources.tables import PRICES, Table
+from evenkeel.sources.tables import PRICES, RUNS, Table
 from evenkeel.streaming.runner import maintain
 
 # The price table, with the file that last wrote each row.
@@ -24,7 +24,7 @@ def stream_price_files(
 
     A row remembers its `file_id`, so a late file never overwrites one with a higher id.
     """
-    return maintain(files, location, "price_files", _merge_price_files, interval)
+    return maintain(files, location, "price_files", _merge_price_files, interval, [PRICES])
 
 
 def _merge_price_files(store: Store, files: DataFrame, _: int) -> None:
@@ -49,4 +49,4 @@ def stream_forecast_files(
         with new_runs_from_files(store, arrived) as new:
             store_scored_runs(store, new, target_vol, weight_clip)
 
-    return maintain(files, location, "forecast_files", register, interval)
+    return maintain(files, location, "forecast_files", register, interval, [RUNS, PRICES])

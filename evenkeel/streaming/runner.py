@@ -1,15 +1,13 @@
 """Starting a stream whose micro-batches each end in one commit to a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.execution import session_default
 from evenkeel.sources.store import Store
-
-# A table is rewritten once so many micro-batches have added to it.
-COMPACT_AFTER = 50
+from evenkeel.sources.tables import Table
 
 # Spark's default keeps operator state on the heap, which millions of tickers would outgrow.
 _STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -22,19 +20,20 @@ def maintain(
     name: str,
     apply: Callable[[Store, DataFrame, int], None],
     interval: str | None,
+    looked_up: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Call `apply` with the store, each micro-batch and its number. Progress is kept in the store.
 
     With an `interval` such as "5 minutes" the stream keeps running. Without one it takes in what
     has arrived and stops. After a failure Spark repeats the last micro-batch, so applying one
-    twice must change nothing.
+    twice must change nothing. Tables that are `looked_up` by key are partitioned before the start,
+    if they are only linked.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        store = Store(batch.sparkSession, location)
-        apply(store, batch, number)
-        store.compact(COMPACT_AFTER)
+        apply(Store(batch.sparkSession, location), batch, number)
 
+    Store(rows.sparkSession, location).adopt(*looked_up)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     with session_default(rows.sparkSession, _STATE_SETTING, _STATE_ON_DISK):

@@ -22,17 +22,18 @@ BREACHES = Table(
     {"run_id": "bigint", "ticker": "string", "date": "date"}
     | dict.fromkeys(["forecasted_vol", "log_return", "z"], "double"),
     (*RUN, "date"),
+    bucket_by="date",
 )
 
 
 def _returns_behind(result: Table) -> Table:
     columns = {"ticker": "string", "date": "date", "log_return": "double"}
-    return Table(f"{result.name}_returns", columns, (*TICKER_DAY,))
+    return Table(f"{result.name}_returns", columns, (*TICKER_DAY,), result.bucket_by)
 
 
 def _forecasts_behind(result: Table) -> Table:
     columns = {"run_id": "bigint", "ticker": "string", "date": "date", "forecasted_vol": "double"}
-    return Table(f"{result.name}_forecasts", columns, (*RUN, "date"))
+    return Table(f"{result.name}_forecasts", columns, (*RUN, "date"), result.bucket_by)
 
 
 def _with_history(store: Store, history: Table, arrived: DataFrame, within: DataFrame) -> DataFrame:
@@ -53,14 +54,14 @@ def stream_run_metrics(
     def refresh(store: Store, batch: DataFrame, _: int) -> None:
         arrived = batch.select(*history.columns)
         days = backtest.run_days(
-            store.read(RUNS),
+            store.read(RUNS, within=arrived.select(*RUN)),
             _with_history(store, history, arrived, within=arrived.select("run_id")),
             store.read(PRICES, within=arrived.select("ticker")),
         )
         scores = backtest.score(days, legs=backtest.STRATEGY_ONLY)
         store.commit(upsert(history, arrived), upsert(LIVE_SCORES, scores))
 
-    return maintain(forecasts, location, LIVE_SCORES.name, refresh, interval)
+    return maintain(forecasts, location, LIVE_SCORES.name, refresh, interval, [RUNS, PRICES])
 
 
 def stream_forecast_breaches(
@@ -73,7 +74,7 @@ def stream_forecast_breaches(
     """Append an alert to `forecast_breaches` for each move of over so many forecast deviations.
 
     A price and a forecast meet whichever comes first, however far apart. A stream-to-stream join
-    would hold both tables in operator state for that; here they wait in Parquet.
+    would hold both tables in operator state for that; here they wait in Parquet, bucketed by date.
     """
     known_returns, known_forecasts = _returns_behind(BREACHES), _forecasts_behind(BREACHES)
 
@@ -85,10 +86,11 @@ def stream_forecast_breaches(
             _with_history(store, known_returns, new_returns, new_forecasts.select(*TICKER_DAY)),
             deviations,
         )
+        raised = store.read(BREACHES, within=batch.select(*TICKER_DAY))
         store.commit(
             upsert(known_returns, new_returns),
             upsert(known_forecasts, new_forecasts),
-            append(BREACHES, alerts.join(store.read(BREACHES), list(BREACHES.key), "left_anti")),
+            append(BREACHES, alerts.join(raised, list(BREACHES.key), "left_anti")),
         )
 
     both = forecasts.select(*known_forecasts.columns).unionByName(

@@ -45,13 +45,14 @@ def stream_next_day_weights(
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
     dated = histories.withColumn("as_of", F.date_from_unix_date("as_of"))
-    return maintain(dated, location, NEXT_DAY_WEIGHTS.name, _refresh_weights, interval)
+    name = NEXT_DAY_WEIGHTS.name
+    return maintain(dated, location, name, _refresh_weights, interval, [RUNS, FORECASTS])
 
 
 def _refresh_weights(store: Store, changed: DataFrame, _: int) -> None:
     with cached(changed) as histories:
-        runs = registry.latest_per_ticker(store.read(RUNS))
-        own_forecasts = registry.select_runs(store.read(FORECASTS), runs)
+        runs = registry.latest_per_ticker(store.read(RUNS, within=histories.select("ticker")))
+        own_forecasts = store.read(FORECASTS, within=runs.select("run_id"))
         forecasts = next_day_forecasts(runs, own_forecasts, histories)
         weights = sizing.target_weights(registry.with_default_sizing(forecasts))
         rows = histories.select("ticker").join(weights, "ticker", "left")

@@ -1,10 +1,14 @@
 import contextlib
 import itertools
+import re
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from evenkeel.session import get_session
 from evenkeel.sources.filesystem import Folder
+from evenkeel.sources.store import BUCKETS_SETTING
 from tests.awkward_data import write_awkward_tables
 from tests.support import INPUT_TABLES, add_file, sample_data
 
@@ -13,6 +17,7 @@ from tests.support import INPUT_TABLES, add_file, sample_data
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        BUCKETS_SETTING: "3",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -70,3 +75,24 @@ def stop_at_commit(monkeypatch):
             yield
 
     return stopping
+
+
+@pytest.fixture
+def buckets_read(monkeypatch):
+    """A context that gathers, by table or else by path, which buckets are opened for reading."""
+
+    @contextlib.contextmanager
+    def watching():
+        opened, read = defaultdict(set), DataFrameReader.parquet
+
+        def note_and_read(reader, *paths):
+            for path in paths:
+                piece = re.search(r"(\w+)/_write=[^/]+/_bucket=(\d+)$", path)
+                opened[piece[1] if piece else path].add(int(piece[2]) if piece else "all")
+            return read(reader, *paths)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", note_and_read)
+            yield opened
+
+    return watching

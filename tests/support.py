@@ -51,6 +51,15 @@ def price_rows(ticker: str, returns: Iterable[float | None], first_day: int = 0)
     ]
 
 
+def bar_rows(**n_bars: int) -> list[dict]:
+    """So many bars of each named ticker. More bars continue the same series."""
+    return [
+        {"ticker": ticker, "date": day(n), "close": close, "volume": 2**53 + 1, "bar_id": n}
+        for ticker, count in n_bars.items()
+        for n, close in enumerate(np.exp(np.cumsum(garch_returns(count, ord(ticker[0])))).tolist())
+    ]
+
+
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """Rows under the table's schema. Columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(table.schema)))
@@ -72,7 +81,7 @@ def add_file(data_dir: Path, table: Table, rows: Iterable[Mapping] | pa.Table) -
 
 def csv_rows(folder: Path) -> list[dict]:
     """The rows of all headed CSV files in a folder, as text."""
-    parts = sorted(folder.glob("*.csv"))
+    parts = sorted(folder.glob("part-*"))
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
 

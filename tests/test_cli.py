@@ -1,11 +1,12 @@
 import pytest
 
 from evenkeel import cli
+from evenkeel.jobs.ingest import LEFT_OUT_TICKERS
 from evenkeel.jobs.loading import CORE_TABLES
 from evenkeel.operators.constraints import check_constraints
 from evenkeel.sources.store import Store
-from evenkeel.sources.tables import RUNS
-from tests.support import sample_data
+from evenkeel.sources.tables import DAILY_BARS, RUNS
+from tests.support import add_file, assert_same_rows, bar_rows, sample_data
 
 
 @pytest.fixture
@@ -35,6 +36,52 @@ def test_from_bars_to_forecast_files(run, tmp_path):
     assert {"baseline_vol", "garch_report"} < {folder.name for folder in tmp_path.iterdir()}
 
 
+def test_step_by_step_through_csv_gives_the_store_of_the_whole_job(spark, run, tmp_path, location):
+    add_file(tmp_path, DAILY_BARS, bar_rows(A=60, FAR_TOO_LONG=60))
+    model = "--window 30 --refit-every 2"
+    run(f"ingest --data {tmp_path} --output {tmp_path}")
+    run(f"forecast --csv {tmp_path}/prices --output {tmp_path} {model}")
+    run(f"load-price-csv --csv {tmp_path}/prices --store {location}")
+    for _ in range(2):
+        run(f"load-forecast-csv --csv {tmp_path}/garch_forecasts --store {location} {model}")
+    run(f"size --store {location}")
+    run(f"evaluate --store {location}")
+    assert "bh_sharpe" in run(f"bars-to-evaluation --data {tmp_path} --output {tmp_path}/b {model}")
+
+    stores = Store(spark, location), Store(spark, f"{tmp_path}/b/store")
+    for table in CORE_TABLES:
+        assert_same_rows(*[store.read(table).drop("created_at") for store in stores])
+    assert stores[0].read(LEFT_OUT_TICKERS).collect() == [("FAR_TOO_LONG", "ticker_too_long")]
+
+
+@pytest.mark.parametrize(
+    ("line", "options", "reason"),
+    [
+        ("A,2024-01-02,1,1,1,1,1,0", "", "repeated_key at A, 2024-01-02"),
+        ("A,2024-01-03,1,1,1,1,1.5,0", "", "bad_value in volume"),
+        ("A,2024-01-03,1,1", "", "field_count"),
+        (",2024-01-03,1,1,1,1,1,0", "", "missing_key"),
+        ("", "--ticker A --file-id 1", "cannot name 2 files"),
+        ("", "--ticker A", "needs both"),
+    ],
+)
+def test_a_faulty_folder_is_refused_with_the_reason(spark, run, tmp_path, line, options, reason):
+    # Made-up lines, the second deliberately broken.
+    header = "ticker,date,Open,High,Low,Close,Volume,log_return"
+    (tmp_path / "1.csv").write_text(f"{header}\nA,2024-01-02,1,1,1,1,1,0\n")
+    (tmp_path / "2.csv").write_text(f"{header}\n{line}\n")
+    with pytest.raises(SystemExit, match=reason):
+        run(f"load-price-csv --csv {tmp_path} --store {tmp_path}/store {options}")
+    assert not Store(spark, f"{tmp_path}/store").tables()
+
+
+@pytest.mark.parametrize("command", ["load-price-csv", "load-forecast-csv"])
+def test_a_quarantined_file_ends_the_command_with_the_reason(run, tmp_path, location, command):
+    (tmp_path / "cut.csv").write_text("header\n2024-01-02,1")
+    with pytest.raises(SystemExit, match="quarantined: field_count"):
+        run(f"{command} --csv {tmp_path}/cut.csv --ticker A --file-id 1 --store {location}")
+
+
 def test_from_single_files_to_a_scored_run(spark, run, tmp_path, location):
     # Made-up price and forecast files of one ticker.
     lines = ["2024-01-02,1,1,1,1,1,0", "2024-01-03,1,1,1,1,1,0.02", "2024-01-04,1,1,1,1,1,-0.01"]

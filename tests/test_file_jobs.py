@@ -60,20 +60,21 @@ def test_downloads_without_bars_are_listed(spark, awkward_data, tmp_path):
 def test_baseline_keeps_every_input_column(spark, tmp_path):
     # Made-up files, two of them deliberately broken.
     texts = [
-        "log_return,Note,date,Close\n1,a,2024-01-02,7\n2,b,2024-01-03,8\n9,c,bad,9",
+        "log_return,Note,date,Close\n1,a,2024-01-02,7\n2,b,2024-01-03,8\n9,c\",bad,9",
         "date,close,log_return,ticker\n2024-01-02,1,0,x\n2024-01-02,2,0,y\n2024-01-01,n/a,,z",
         "date,close\n2024-01-02,1",
         "date,log_return\n2024-01-02,oops",
     ]
-    rows = [{"file_id": i, "ticker": "A", "csv_text": text} for i, text in enumerate(texts)]
+    rows = [{"file_id": i, "ticker": "A,B", "csv_text": text} for i, text in enumerate(texts)]
     files = frame(spark, PRICE_FILES, rows)
     baseline.baseline_from_files(files, str(tmp_path), window=2, as_forecast=True)
 
-    first, second = sorted(csv_rows(tmp_path / "baseline_vol"), key=lambda row: row["file_id"])
-    assert (first["date"], first["close"], first["other_columns"]) == ("", "9", "Note=c")
+    by_header = map(csv_rows, tmp_path.glob("baseline_vol/layout=*"))
+    (first,), (second,) = sorted(by_header, key=lambda rows: rows[0]["file_id"])
+    assert (first["date"], first["close"], first["Note"]) == ("", "9", 'c"')
     assert float(first["realized_vol"]) == pytest.approx((252 / 2) ** 0.5)
     assert (second["close"], second["realized_vol"]) == ("n/a", "0.0")
-    assert second["other_columns"] == "ticker=z"
+    assert (second["ticker"], second["ticker_4"]) == ("A,B", "z") and "Note" not in second
     assert len(csv_rows(tmp_path / "volatility_report")) == 2
     reasons = {row["file_id"]: row["reason"] for row in csv_rows(tmp_path / "rejected_files")}
     assert reasons == {"2": "no_log_return_column", "3": "bad_value"}

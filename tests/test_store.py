@@ -1,6 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from evenkeel.sources import store as store_module
 from evenkeel.sources.store import Store, append, delete, overwrite, upsert
 from evenkeel.sources.tables import Table
 
@@ -29,7 +32,7 @@ def test_changes_apply_in_order(spark, location, notes):
 
     store.compact()
     assert content(spark, location) == [(1, None), (2, "back"), (3, "d")]
-    assert len({file.rsplit("/", 1)[0] for file in store.read(NOTES).inputFiles()}) == 1
+    assert len({file.rsplit("/", 2)[0] for file in store.read(NOTES).inputFiles()}) == 1
     store.commit(overwrite(NOTES, notes((7, "only"))))
     assert content(spark, location) == [(7, "only")]
 
@@ -71,3 +74,54 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, location, notes):
     with pytest.raises(RuntimeError, match="Another job"):
         second.commit(append(NOTES, notes((1, "second"))))
     assert content(spark, location) == [(1, "first")]
+
+
+def test_reads_are_plain_scans_of_the_buckets_they_need(spark, location, notes, capsys):
+    store = Store(spark, location)
+    store.commit(append(NOTES, notes(*[(n, "old") for n in range(30)])))
+    store.commit(upsert(NOTES, notes((7, "new"))))
+    store.read(NOTES).explain()
+    assert not re.search("Exchange|Join", capsys.readouterr().out)
+
+    narrowed = store.read(NOTES, within=notes((7, "")).select("id"))
+    assert len(narrowed.inputFiles()) == 1 < len(store.read(NOTES).inputFiles())
+    for rows in (narrowed, store.rows_of(NOTES, 7)):
+        rows.explain()
+        assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ = \d", capsys.readouterr().out)
+        assert rows.collect() == [(7, "new")]
+
+
+def test_an_upsert_rewrites_only_the_pieces_that_hold_its_keys(spark, location, notes):
+    store = Store(spark, location)
+
+    def files_after(change) -> set[str]:
+        store.commit(change)
+        return set(store.read(NOTES).inputFiles())
+
+    loaded = files_after(append(NOTES, notes(*[(n, "old") for n in range(30)])))
+    inserted = files_after(upsert(NOTES, notes((30, "new"))))
+    updated = files_after(upsert(NOTES, notes((7, "new"))))
+    assert loaded < inserted and len(inserted - updated) == len(updated - inserted) == 1
+    assert store.last_written(NOTES).collect() == [(7, "new")]
+    assert content(spark, location) == [(n, "new" if n in (7, 30) else "old") for n in range(31)]
+
+
+def test_small_pieces_are_folded_and_the_oldest_is_left_alone(spark, location, notes, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PIECES", 3)
+    store = Store(spark, location)
+    store.commit(append(NOTES, notes((1, "a"))))
+    (oldest,) = store.read(NOTES).inputFiles()
+    for text in "bcdef":
+        store.commit(append(NOTES, notes((1, text))))
+        assert oldest in store.read(NOTES).inputFiles() and len(store.read(NOTES).inputFiles()) <= 3
+    assert content(spark, location) == [(1, text) for text in "abcdef"]
+
+
+def test_the_highest_key_is_scanned_for_once_and_never_falls(spark, location, notes, buckets_read):
+    store = Store(spark, location)
+    store.commit(append(NOTES, notes((5, "a"))))
+    assert store.highest(NOTES) == 5
+    store.commit(append(NOTES, notes((9, "b"))))
+    store.commit(delete(NOTES, notes((9, None))))
+    with buckets_read() as opened:
+        assert Store(spark, location).highest(NOTES) == 9 and not opened

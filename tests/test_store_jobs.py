@@ -1,18 +1,20 @@
 """Jobs that change the store: what they write, what they leave alone, and how they restart."""
 
 import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from evenkeel.checks import RefusedInput
 from evenkeel.jobs import end_to_end, forecast, ingest, loading, runs
-from evenkeel.operators import backtest
+from evenkeel.operators import backtest, sizing
 from evenkeel.plans import prices_sql, runs_sql
 from evenkeel.plans.inputs import read_tables, trial_store
 from evenkeel.sources import tables
 from evenkeel.sources.store import Store
 from evenkeel.sources.tables import FORECASTS, PRICES, RUNS
-from tests.support import assert_same_rows, csv_rows, run_sql
+from tests.support import assert_same_rows, bar_rows, csv_rows, day, frame, run_sql
 
 
 @pytest.fixture
@@ -64,7 +66,9 @@ def test_batches_apply_wholly_or_not_at_all(given, seeded, stored, stop_at_commi
         merged = loading.upsert_prices(given(tables.PRICES_STAGING), seeded)
     assert_same_rows(merged, run_sql(prices_sql.UPSERT_PRICES, awkward_data))
     rejected = stored(loading.REJECTED_BATCHES)
-    assert rejected.groupBy("batch_id").sum("n_rows").drop("batch_id").collect() == [(9,)] * 4
+    delivered = given(tables.PRICES_STAGING).join(rejected, "batch_id", "left_semi")
+    assert rejected.groupBy("batch_id").count().drop("batch_id").collect() == [(9,)] * 4
+    assert_same_rows(rejected.drop("reason"), delivered)
     assert reasons(rejected) == {"missing_key", "bad_ticker", "repeated_key"}
 
 
@@ -194,3 +198,67 @@ def test_bars_to_evaluation_keeps_finished_steps(spark, given, tmp_path, stop_at
 
     assert study(target_vol=0.2).join(scores, "run_id").isEmpty()
     assert csv_files() == written
+
+
+def test_files_that_share_an_id_are_refused(given, seeded, stored):
+    for table, load in [
+        (tables.PRICE_FILES, loading.load_prices),
+        (tables.FORECAST_FILES, loading.load_forecasts),
+    ]:
+        with pytest.raises(RefusedInput, match="several have the file_id 7"):
+            load(given(table).withColumn("file_id", F.lit(7).cast("bigint")), seeded)
+    assert_same_rows(stored(RUNS), given(RUNS))
+
+
+def test_one_correction_reads_only_its_tickers_runs(spark, given, seeded, buckets_read):
+    Store(spark, seeded).compact()
+    lone = given(RUNS).groupBy("ticker").count().where("count = 1")
+    last = given(FORECASTS).join(given(RUNS), ["run_id", "ticker"]).join(lone, "ticker")
+    row = last.orderBy(F.desc("date"), "run_id").first().asDict()
+    row |= {"batch_id": 1, "log_return": 0.5}
+    with buckets_read() as opened:
+        touched = runs.rescore_after_corrections(frame(spark, tables.PRICES_STAGING, [row]), seeded)
+    assert [(run.run_id, run.n_changed) for run in touched.collect()] == [(row["run_id"], 1)]
+    assert [len(opened[table.name]) for table in loading.CORE_TABLES] == [1, 1, 1]
+
+
+def bar_feed(spark, **n_bars):
+    return frame(spark, tables.DAILY_BARS, bar_rows(**n_bars)).coalesce(1)
+
+
+def test_a_study_fits_the_chosen_tickers_and_takes_in_newer_bars(spark, tmp_path, seeded, stored):
+    def study(**n_bars):
+        chosen = {"window": 20, "tickers": ["P", "Q", "NONE"], "location": seeded}
+        scores = end_to_end.bars_to_evaluation(bar_feed(spark, **n_bars), str(tmp_path), **chosen)
+        return {row.ticker: row for row in scores.collect()}
+
+    n_runs = stored(RUNS).count()
+    first, second = study(P=40, Q=40, R=40), study(P=50, Q=40, R=40)
+    assert first.keys() == second.keys() == {"P", "Q"} and first["Q"] == second["Q"]
+    assert (first["P"].end_date, second["P"].end_date) == (day(39), day(49))
+    assert stored(RUNS).count() == n_runs + 3 and stored(PRICES).where("ticker = 'R'").isEmpty()
+    left_out = csv_rows(next(tmp_path.rglob("left_out_tickers")))
+    assert left_out == [{"ticker": "NONE", "reason": "no_bars"}]
+
+
+def test_a_nightly_update_ends_where_a_study_of_all_bars_does(spark, tmp_path, stop_at_commit):
+    early, late = bar_feed(spark, P=40, Q=40), bar_feed(spark, P=50, Q=40)
+    for name, feed in {"updated": early, "whole": late}.items():
+        end_to_end.bars_to_evaluation(feed, str(tmp_path / name), window=20, refit_every=3)
+    with stop_at_commit(2):
+        end_to_end.nightly_update(late, str(tmp_path / "updated/store"))
+    for expected in ([("P", day(40), 10)], []):
+        extended = end_to_end.nightly_update(late, str(tmp_path / "updated/store"))
+        assert [row[1:] for row in extended.collect()] == expected
+    for table in loading.CORE_TABLES:
+        stores = (Store(spark, str(tmp_path / name / "store")) for name in ("updated", "whole"))
+        assert_same_rows(*[store.read(table).drop("run_id", "created_at") for store in stores])
+
+
+def test_new_forecasts_are_sized_once(spark, awkward_data, seeded, monkeypatch):
+    lag_weights = Mock(wraps=sizing.lag_weights)
+    for module in (sizing, backtest):
+        monkeypatch.setattr(module, "lag_weights", lag_weights)
+    files = read_tables(spark, awkward_data, tables.PRICE_FILES, tables.FORECAST_FILES)
+    assert not end_to_end.files_to_evaluation(*files, seeded).isEmpty()
+    lag_weights.assert_called_once()

@@ -13,8 +13,8 @@ from evenkeel.plans import streams_sql
 from evenkeel.plans.inputs import trial_store
 from evenkeel.sources.store import Store
 from evenkeel.sources.tables import DAILY_BARS, FORECAST_FILES, FORECASTS, PRICE_FILES, PRICES, RUNS
-from evenkeel.streaming import bars, files, runner, runs, weights
-from tests.support import add_file, assert_same_rows, day, run_sql
+from evenkeel.streaming import bars, files, runs, weights
+from tests.support import add_file, assert_same_rows, day, run_sql, sample_data
 
 STREAMS = [
     (files.stream_price_files, [PRICE_FILES], files.SOURCED_PRICES),
@@ -33,6 +33,7 @@ def feed(spark, awkward_data, tmp_path, stop_at_commit):
 
     def run(stream, inputs) -> Store:
         location = trial_store(spark, awkward_data, PRICES, RUNS, FORECASTS)
+        Store(spark, location).compact()
 
         def deliver(third: int) -> None:
             for table in inputs:
@@ -81,9 +82,28 @@ def test_bars_in_date_order_build_on_settled_ones(spark, awkward_data, tmp_path,
     assert_same_rows(Store(spark, location).read(result), expected)
 
 
-@pytest.mark.parametrize("compact_after", [2, 50])
-def test_a_withdrawal_can_take_a_ticker_out(spark, tmp_path, location, monkeypatch, compact_after):
-    monkeypatch.setattr(runner, "COMPACT_AFTER", compact_after)
+@pytest.mark.parametrize(
+    ("stream", "inputs"),
+    [case[:2] for case in STREAMS] + [(files.stream_forecast_files, [FORECAST_FILES])],
+    ids=lambda value: getattr(value, "__name__", "inputs"),
+)
+def test_one_more_row_reads_one_bucket_per_table(spark, tmp_path, buckets_read, stream, inputs):
+    data = sample_data("sf0.01")
+    location = trial_store(spark, data, PRICES, RUNS, FORECASTS)
+
+    def deliver(tables, rows: slice) -> None:
+        for table in tables:
+            add_file(tmp_path, table, pq.read_table(table.path(data)).drop_null()[rows])
+        stream(*[t.read_stream(spark, str(tmp_path)) for t in inputs], location).awaitTermination()
+
+    deliver(inputs, slice(1, None))
+    with buckets_read() as opened:
+        deliver(inputs[-1:], slice(0, 1))
+    assert opened and not any(data in name for name in opened)
+    assert all(len(buckets) == 1 for buckets in opened.values())
+
+
+def test_a_withdrawal_can_take_a_ticker_out(spark, tmp_path, location):
     bar_ids = itertools.count()
 
     def tickers_after(*closes: tuple[int, float | None]) -> list[str]:

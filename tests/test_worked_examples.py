@@ -5,8 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.operators import backtest, bars, corrections, price_quality, tuning, volatility
-from evenkeel.sources.tables import DAILY_BARS, FORECASTS, PRICES, RUNS, SIZING_GRID
+from evenkeel.jobs.loading import upsert_prices
+from evenkeel.operators import backtest, bars, price_quality, tuning, volatility
+from evenkeel.sources.tables import DAILY_BARS, FORECASTS, PRICES, PRICES_STAGING, RUNS, SIZING_GRID
 from tests.support import assert_same_rows, day, frame, garch_returns, price_rows, values
 
 
@@ -96,9 +97,11 @@ def test_a_grid_of_many_pages_scores_like_single_runs(spark):
     assert_same_rows(same_setting, backtest.strategy_figures(alone))
 
 
-def test_merging_prices_replaces_even_by_null_and_can_be_repeated(spark):
-    stored = frame(spark, PRICES, price_rows("A", [0.1, 0.2]))
-    incoming = frame(spark, PRICES, price_rows("A", [None, 0.3], first_day=1))
-    merged = corrections.merge_prices(stored, incoming)
-    assert values(merged, "log_return") == [0.1, None, 0.3]
-    assert_same_rows(corrections.merge_prices(merged, incoming), merged)
+def test_corrections_replace_even_by_null_and_can_be_repeated(spark, location):
+    def upsert(batch_id, rows):
+        staged = frame(spark, PRICES_STAGING, [row | {"batch_id": batch_id} for row in rows])
+        return values(upsert_prices(staged, location), "log_return")
+
+    assert upsert(1, price_rows("A", [0.1, 0.2])) == [0.1, 0.2]
+    for _ in range(2):
+        assert upsert(2, price_rows("A", [None, 0.3], first_day=1)) == [0.1, None, 0.3]
