@@ -66,7 +66,7 @@ def residual_diagnostics(runs: DataFrame, forecasts: DataFrame, prices: DataFram
     )
 
 
-def _beside_naive(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
+def beside_naive(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """The days with a return and two positive forecasts of it, `garch` and `naive`."""
     naive = naive_forecast(prices).withColumnRenamed("forecasted_vol", "naive")
     scorable = naive.where((F.col("naive") > 0) & F.col("log_return").isNotNull())
@@ -76,7 +76,7 @@ def _beside_naive(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
 
 def forecast_accuracy(runs: DataFrame, forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """Per run: the losses of its forecasts and of the naive ones on the same days."""
-    days = _beside_naive(forecasts, prices).join(runs.select(*RUN), RUN, "left_semi")
+    days = beside_naive(forecasts, prices).join(runs.select(*RUN), RUN, "left_semi")
     losses = [
         F.avg(loss(daily_variance(model))).alias(f"{model}_{name}")
         for name, loss in {"mse": squared_error, "qlike": quasi_likelihood}.items()
@@ -93,7 +93,7 @@ def forecast_blend(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     each year to its means and covariances. Every fit and error follows from those, one row a year.
     """
     target = F.abs("log_return") * math.sqrt(TRADING_DAYS * math.pi / 2)
-    examples = _beside_naive(forecasts, prices).withColumn("target", target)
+    examples = beside_naive(forecasts, prices).withColumn("target", target)
     variables = ("garch", "naive", "target")
     pairs = list(itertools.combinations_with_replacement(variables, 2))
 

@@ -1,13 +1,25 @@
 """Closer looks at backtest results. The argument `days` is the result of `run_days`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.checks import require_at_least
 from evenkeel.defaults import REPORT_DECIMALS, TRADING_DAYS
-from evenkeel.functions.finance import annualize, sharpe_ratio, simple_return, volatility
+from evenkeel.functions.finance import (
+    annualize,
+    sharpe_ratio,
+    simple_return,
+    strategy_log_return,
+    volatility,
+)
 from evenkeel.functions.series import RUN, TICKER, by_date, so_far
-from evenkeel.operators.backtest import BOTH_LEGS, STRATEGY_ONLY, equity_drawdowns, with_log_equity
+from evenkeel.operators.backtest import (
+    BOTH_LEGS,
+    FIGURES,
+    STRATEGY_ONLY,
+    equity_drawdowns,
+    with_log_equity,
+)
 from evenkeel.operators.hot_groups import top_of_group
 from evenkeel.operators.rolling import falls, moments, with_rolling
 
@@ -29,6 +41,59 @@ def run_leaderboard(days: DataFrame, places: int = 3) -> DataFrame:
     return best.select("ticker", "place", "run_id", "strat_sharpe", "bh_sharpe", "n_ranked")
 
 
+def scorecard(reported: DataFrame) -> DataFrame:
+    """Per metric: how often and by how much the strategy beats buy-and-hold in rounded scores.
+
+    Quantiles are exact. Tasks count each rounded value, so only distinct values are gathered.
+    """
+
+    def summary(metric: str) -> Column:
+        bh, strat = F.col(f"bh_{metric}"), F.col(f"strat_{metric}")
+        gain = F.round(strat - bh, REPORT_DECIMALS)
+        quartiles = F.percentile(gain, [0.25, 0.5, 0.75])
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.count(gain).alias("n_tickers"),
+            F.count_if(gain > 0).alias("n_better"),
+            F.count_if(gain < 0).alias("n_worse"),
+            F.median(F.when(gain.isNotNull(), bh)).alias("bh_median"),
+            F.median(F.when(gain.isNotNull(), strat)).alias("strat_median"),
+            *[quartiles[n].alias(f"gain_{at}") for n, at in enumerate(["p25", "median", "p75"])],
+        )
+
+    return reported.agg(F.array(*map(summary, FIGURES)).alias("rows")).select(F.inline("rows"))
+
+
+def timing_attribution(days: DataFrame) -> DataFrame:
+    """Per run: its yearly return gap to buy-and-hold, split into average exposure and timing.
+
+    Also the shares of up and down moves that it captures, and its worst drawdown beside that of
+    holding its mean weight all along.
+    """
+    run, asset, weight = Window.partitionBy(*RUN), F.col("simple_return"), F.col("weight")
+    lowest, highest = F.min(weight).over(run), F.max(weight).over(run)
+    mean_weight = F.when(lowest == highest, lowest).otherwise(F.avg(weight).over(run))
+    kept = days.dropna(subset="simple_return").withColumn("mean_weight", mean_weight)
+    legs = {"strat_": "strat_log_return", "constant_": "constant"}
+
+    def capture(moves: Column) -> Column:
+        return F.sum(F.when(moves, weight * asset)) / F.sum(F.when(moves, asset))
+
+    return (
+        with_log_equity(kept.withColumn("constant", strategy_log_return("mean_weight")), RUN, legs)
+        .groupBy(*RUN)
+        .agg(
+            F.count("*").alias("n_days"),
+            F.max("mean_weight").alias("mean_weight"),
+            (TRADING_DAYS * (F.max("mean_weight") - 1) * F.avg(asset)).alias("exposure_effect"),
+            (TRADING_DAYS * F.covar_pop(weight, asset)).alias("timing_effect"),
+            capture(asset > 0).alias("up_capture"),
+            capture(asset < 0).alias("down_capture"),
+            *[simple_return(F.min(f"{at}log_drawdown")).alias(f"{at}max_drawdown") for at in legs],
+        )
+    )
+
+
 def exposure_report(days: DataFrame) -> DataFrame:
     """Per run: how much it held, how often it was capped or levered, and if it met its target."""
     report = days.groupBy(*RUN).agg(

@@ -1,15 +1,23 @@
-"""Whether the strategy's edge over buy-and-hold is more than luck."""
+"""Whether what a run shows is more than luck: its edge, its forecasts' gain, its breaches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.execution import spread
-from evenkeel.functions.finance import annualize, sharpe_ratio
+from evenkeel.functions.finance import annualize, daily_variance, quasi_likelihood, sharpe_ratio
 from evenkeel.functions.numeric import finite
-from evenkeel.functions.series import in_date_order
+from evenkeel.functions.series import RUN, by_date, in_date_order
+from evenkeel.functions.tails import chi_squared_tail, normal_tail
 from evenkeel.kernels.arrow import each_batch
 from evenkeel.kernels.strategy import sharpe_gain_bounds
 from evenkeel.operators.backtest import BOTH_LEGS
+from evenkeel.operators.forecast_accuracy import LOSS_LIMIT, beside_naive, standardized_returns
+
+BREACH_RATE = 0.01
+SIGNIFICANCE_LEVEL = 0.05
+
+# A smaller standard error is floating-point noise around a constant gain.
+_MIN_STD_ERROR = 1e-9
 
 
 def sharpe_gain_interval(
@@ -47,3 +55,79 @@ def sharpe_gain_interval(
     schema = samples.drop("days").withColumns(dict.fromkeys(bounds, F.col("sharpe_gain"))).schema
     daily = spread(samples).mapInArrow(compute, schema)
     return daily.withColumns({bound: annualize(finite(bound)) for bound in bounds})
+
+
+def forecast_gain_significance(
+    runs: DataFrame, forecasts: DataFrame, prices: DataFrame, level: float = SIGNIFICANCE_LEVEL
+) -> DataFrame:
+    """Per run: a one-sided Diebold-Mariano test of its QLIKE gain over the naive forecast.
+
+    Neighbouring days' gains depend on each other, so the standard error is Newey and West's, with
+    the cube root of the number of days as `n_lags`.
+    """
+    gain = quasi_likelihood(daily_variance("naive")) - quasi_likelihood(daily_variance("garch"))
+    days = beside_naive(forecasts, prices).join(runs.select(*RUN), RUN, "left_semi")
+    by_run = days.withColumn("gain", gain).groupBy(*RUN)
+    samples = by_run.agg(
+        F.count("*").alias("n_days"),
+        F.cbrt(F.count("*") + 0.5).cast("int").alias("n_lags"),
+        F.avg("gain").alias("mean_gain"),
+        in_date_order("gain")["gain"].alias("gains"),
+    )
+    n_days, n_lags, mean_gain = map(F.col, ("n_days", "n_lags", "mean_gain"))
+
+    def products(lag: Column) -> Column:
+        later = F.slice("gains", lag + 1, F.size("gains"))
+        pairs = F.zip_with("gains", later, lambda one, other: F.coalesce(one * other, F.lit(0.0)))
+        return F.aggregate(pairs, F.lit(0.0), lambda total, each: total + each)
+
+    long_run = F.aggregate(
+        F.sequence(F.lit(1), n_lags),
+        products(F.lit(0)),
+        lambda total, lag: total + 2 * (1 - lag / (n_lags + 1)) * products(lag),
+    )
+    std_error = F.col("std_error")
+    return (
+        samples.withColumn("gains", F.transform("gains", lambda each: each - mean_gain))
+        .withColumn("std_error", F.sqrt(F.greatest(long_run, F.lit(0.0))) / n_days)
+        .withColumn("statistic", F.when(std_error >= _MIN_STD_ERROR, mean_gain / std_error))
+        .withColumn("p_value", normal_tail("statistic"))
+        .withColumn("significant", (F.col("p_value") < level).eqNullSafe(True))
+        .drop("gains")
+    )
+
+
+def loss_limit_tests(runs: DataFrame, forecasts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per run: likelihood-ratio tests of the breaches of its 1% loss limit, with p-values.
+
+    `rate` asks whether there are as many as promised (Kupiec 1995), `independence` whether one
+    makes the next likelier (Christoffersen 1998), and `joint` both.
+    """
+    days = standardized_returns(forecasts, prices).join(runs.select(*RUN), RUN, "left_semi")
+    breach, after_breach = F.col("z") < LOSS_LIMIT, F.col("after_breach")
+
+    def best_likelihood(among: Column) -> Column:
+        counts = F.count_if(among & breach), F.count_if(among & ~breach)
+        return sum(F.when(n > 0, n * F.log(n / F.count_if(among))).otherwise(0.0) for n in counts)
+
+    n_breaches, rate = F.count_if(breach), F.lit(BREACH_RATE)
+    as_promised = n_breaches * F.log(rate) + F.count_if(~breach) * F.log(1 - rate)
+    as_chain = best_likelihood(after_breach) + best_likelihood(~after_breach)
+    ratios = {
+        "rate_stat": best_likelihood(F.lit(True)) - as_promised,
+        "independence_stat": as_chain - best_likelihood(after_breach.isNotNull()),
+    }
+    statistics = (
+        days.withColumn("after_breach", F.lag(breach).over(by_date(RUN)))
+        .groupBy(*RUN)
+        .agg(
+            F.count("*").alias("n_days"),
+            n_breaches.alias("n_breaches"),
+            *[F.greatest(2 * ratio, F.lit(0.0)).alias(name) for name, ratio in ratios.items()],
+        )
+        .withColumn("joint_stat", F.col("rate_stat") + F.col("independence_stat"))
+    )
+    results = []
+    for test, degrees in {"rate": 1, "independence": 1, "joint": 2}.items():
+        results += [f"{test}_stat", chi_squared_tail(f"{test}_stat", degrees).alias(f"{test}_p")]
+    return statistics.select(*RUN, "n_days", "n_breaches", *results)

@@ -53,6 +53,17 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.run_leaderboard(_days(spark, data_dir))
 
 
+def strategy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over all tickers' latest runs: how often and how far the strategy beats buy-and-hold."""
+    scores = backtest.score(_latest_runs_days(spark, data_dir))
+    return performance.scorecard(backtest.rounded(scores))
+
+
+def timing_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each run's return gap and drawdown is average exposure, and how much timing."""
+    return performance.timing_attribution(_days(spark, data_dir))
+
+
 def exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How exposed each run was, and whether it met its volatility target."""
     return performance.exposure_report(_days(spark, data_dir))

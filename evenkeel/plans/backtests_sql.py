@@ -4,6 +4,7 @@ from evenkeel.plans.inputs_sql import (
     BOTH_LEGS,
     CLEAN_PRICES,
     DAYS,
+    FIGURES,
     WEIGHTS,
     deviation,
     raw_weight,
@@ -53,6 +54,40 @@ SELECT run_id, ticker, coalesce(n_days, 0) AS n_days, {score_columns("round({},
 FROM backtest_runs LEFT JOIN {scores("days", "run_id", BOTH_LEGS)} USING (run_id)
 """
 
+_FIGURE_PAIRS = " UNION ALL ".join(
+    f"SELECT '{name}' AS metric, bh_{name} AS bh, strat_{name} AS strat FROM latest"
+    for name in FIGURES
+)
+
+STRATEGY_SCORECARD = f"""
+WITH latest AS (FROM ({EVALUATE_ALL_RUNS}) QUALIFY run_id = max(run_id) OVER (PARTITION BY ticker)),
+pairs AS (SELECT *, strat - bh AS gain FROM ({_FIGURE_PAIRS}) WHERE isfinite(gain))
+SELECT metric, count(gain) AS n_tickers, count(*) FILTER (gain > 0) AS n_better,
+       count(*) FILTER (gain < 0) AS n_worse, median(bh) AS bh_median,
+       median(strat) AS strat_median, quantile_cont(gain, 0.25) AS gain_p25,
+       median(gain) AS gain_median, quantile_cont(gain, 0.75) AS gain_p75
+FROM unnest({list(FIGURES)}) metrics(metric) LEFT JOIN pairs USING (metric) GROUP BY metric
+"""
+
+TIMING_ATTRIBUTION = f"""
+WITH {DAYS},
+kept AS (
+    SELECT *, simple_return AS b, weight * b AS s, {strategy("usual")} AS steady
+    FROM (SELECT *, avg(weight) OVER (PARTITION BY run_id) AS usual
+          FROM days WHERE simple_return IS NOT NULL)
+),
+effects AS (
+    SELECT run_id, ticker, count(*) AS n_days, avg(weight) AS mean_weight,
+           252 * (mean_weight - 1) * avg(b) AS exposure_effect,
+           252 * (avg(s) - mean_weight * avg(b)) AS timing_effect,
+           sum(s) FILTER (b > 0) / sum(b) FILTER (b > 0) AS up_capture,
+           sum(s) FILTER (b < 0) / sum(b) FILTER (b < 0) AS down_capture
+    FROM kept GROUP BY run_id, ticker
+)
+SELECT effects.*, strat_max_drawdown, constant_max_drawdown FROM effects
+JOIN {scores("kept", "run_id", {"strat_": "strat", "constant_": "steady"})} USING (run_id)
+"""
+
 RUN_LEADERBOARD = f"""
 SELECT ticker, row_number() OVER (
            PARTITION BY ticker ORDER BY strat_sharpe DESC, run_id DESC)::INT AS place,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.execution import work_folder
 from evenkeel.jobs import forecast
-from evenkeel.operators import distributions, forecast_reports, run_comparison
+from evenkeel.operators import distributions, forecast_reports, run_comparison, significance
 from evenkeel.operators import forecast_accuracy as accuracy
 from evenkeel.plans.inputs import backtest_tables, read_tables
 from evenkeel.sources.tables import FORECASTS, PRICES, RUNS
@@ -56,6 +56,16 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.residual_diagnostics(*backtest_tables(spark, data_dir))
 
 
+def forecast_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's lower loss than the naive forecast's is more than luck."""
+    return significance.forecast_gain_significance(*backtest_tables(spark, data_dir))
+
+
+def loss_limit_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's 1% loss limit is breached at that rate, and on independent days."""
+    return significance.loss_limit_tests(*backtest_tables(spark, data_dir))
+
+
 def forecast_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best blend of model and naive forecasts over all runs, tested on each following year."""
     return accuracy.forecast_blend(*read_tables(spark, data_dir, FORECASTS, PRICES))

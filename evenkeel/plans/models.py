@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.execution import work_folder
-from evenkeel.functions.series import TICKER_DAY
-from evenkeel.jobs import end_to_end, forecast, loading
-from evenkeel.operators import forecast_reports, garch, walk_forward
+from evenkeel.execution import cached, work_folder
+from evenkeel.functions.series import RUN, TICKER_DAY
+from evenkeel.jobs import end_to_end, forecast, ingest, loading
+from evenkeel.jobs.runs import stored_days
+from evenkeel.operators import bars, forecast_reports, garch, registry, walk_forward
 from evenkeel.plans.inputs import backtest_tables, trial_store
-from evenkeel.sources.tables import DAILY_BARS, PARAMETERS, PRICES, PRICES_STAGING
+from evenkeel.sources.store import Store
+from evenkeel.sources.tables import DAILY_BARS, FORECASTS, PARAMETERS, PRICES, PRICES_STAGING
 
 WEEKLY = 5
 
@@ -76,3 +78,35 @@ def bars_to_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw bars through daily fits to one stored, scored run per ticker."""
     deliveries = DAILY_BARS.read(spark, data_dir)
     return end_to_end.bars_to_evaluation(deliveries, work_folder(spark, "study"))
+
+
+def study_chosen_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts, weights and metrics that a study of the liquid tickers adds to the store."""
+    deliveries, output = DAILY_BARS.read(spark, data_dir), work_folder(spark, "study")
+    location = trial_store(spark, data_dir, *loading.CORE_TABLES)
+    with cached(bars.liquid_tickers(bars.prices_from_bars(deliveries)), at_once=False) as liquid:
+        made = end_to_end.bars_to_evaluation(deliveries, output, tickers=liquid, location=location)
+    figures = ["log_return", "forecasted_vol", *PARAMETERS, "weight", *registry.METRICS]
+    return stored_days(Store(spark, location), made).select(*TICKER_DAY, "run_id", *figures)
+
+
+def load_job_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prices and new forecasts after the ingest and forecast jobs' CSV is loaded."""
+    output = work_folder(spark, "steps")
+    prices = ingest.ingest_prices(DAILY_BARS.read(spark, data_dir), output)
+    with cached(prices, at_once=False):
+        forecast.walk_forward_garch(prices, output)
+    location = trial_store(spark, data_dir, *loading.CORE_TABLES)
+    merged = loading.load_price_folder(spark, f"{output}/prices", location)
+    loading.load_forecast_folder(spark, f"{output}/garch_forecasts", location)
+    added = Store(spark, location).last_written(FORECASTS)
+    return merged.join(added, TICKER_DAY, "left").select(*PRICES.columns, "run_id", *_FORECAST)
+
+
+def nightly_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that the bar feed adds to each ticker's latest run, with weights and new metrics."""
+    location = trial_store(spark, data_dir, *loading.CORE_TABLES)
+    extended = end_to_end.nightly_update(DAILY_BARS.read(spark, data_dir), location)
+    days = stored_days(Store(spark, location), extended).join(extended, RUN)
+    figures = ["forecasted_vol", *PARAMETERS, "refit_day", "weight", *registry.METRICS]
+    return days.where("date >= first_new_date").select(*RUN, "date", "log_return", *figures)

@@ -9,7 +9,7 @@ from evenkeel.plans.inputs_sql import (
     finite,
     scores,
 )
-from evenkeel.plans.prices_sql import INGEST_PRICES
+from evenkeel.plans.prices_sql import APPEND_NEW_BARS, INGEST_PRICES
 
 HISTORY_CHECK = f"""
 SELECT ticker, count(log_return) AS n_returns, n_returns > 756 AS enough,
@@ -50,18 +50,36 @@ SELECT run_id, ticker, date, forecasted_vol AS stored_vol, {finite("vol")} AS re
 FROM (SELECT *, sqrt(252 * {final_variance("recent")}) AS vol FROM windows)
 """
 
-DAYS_THAT_EXTEND_RUNS = f"""
-WITH {CORRECTED_PRICES}, {SETTINGS},
+_DAYS_AFTER_LATEST_RUNS = f"""{SETTINGS},
 resumed AS (
     SELECT run_id, ticker, window_size, max(date) AS last_date
     FROM settings JOIN garch_forecasts USING (run_id, ticker)
     WHERE is_latest AND window_size >= 1 AND refit_every >= 1 GROUP BY ALL
 )
-SELECT run_id, ticker, date FROM corrected_prices JOIN resumed USING (ticker)
+SELECT run_id, ticker, date FROM updated JOIN resumed USING (ticker)
 WHERE isfinite(log_return)
 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date) > window_size AND date > last_date
 """
 
+DAYS_THAT_EXTEND_RUNS = f"""
+WITH {CORRECTED_PRICES}, updated AS (FROM corrected_prices), {_DAYS_AFTER_LATEST_RUNS}
+"""
+
+DAYS_ADDED_OVERNIGHT = f"""
+WITH updated AS (FROM prices UNION ALL BY NAME ({APPEND_NEW_BARS})), {_DAYS_AFTER_LATEST_RUNS}
+"""
+
+FORECAST_DAYS_OF_LIQUID_TICKERS = f"""
+SELECT ticker, date, log_return FROM ({INGEST_PRICES}) WHERE length(ticker) <= 10
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date) > 756
+    AND avg(close * volume) OVER (PARTITION BY ticker) >= 1e7
+"""
+
+PRICES_WITH_INGESTED_BARS = f"""
+WITH ingested AS (FROM ({INGEST_PRICES}) WHERE length(ticker) <= 10)
+FROM ingested UNION ALL BY NAME FROM prices ANTI JOIN ingested USING (ticker, date)
+"""
+
 SPANS_AND_BENCHMARKS_FROM_BARS = f"""
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS place FROM ({INGEST_PRICES})

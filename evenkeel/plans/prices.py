@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.execution import work_folder
 from evenkeel.functions.series import TICKER_DAY
 from evenkeel.jobs import ingest, loading
-from evenkeel.operators import bars, price_quality
+from evenkeel.operators import bars, hindsight, price_quality
 from evenkeel.plans.inputs import trial_store
 from evenkeel.sources import deliveries
 from evenkeel.sources.tables import (
@@ -69,6 +69,11 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.log_price_revisions(PRICES_STAGING.read(spark, data_dir), location)
 
 
+def hindsight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's 21-day volatility as the feed showed it that evening, and as restated since."""
+    return hindsight.hindsight_audit(DAILY_BARS.read(spark, data_dir))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's stored returns: span, missing values, mean, spread and extreme days."""
     return price_quality.quality_report(PRICES.read(spark, data_dir))

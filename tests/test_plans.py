@@ -7,8 +7,14 @@ from evenkeel.plans import backtests, baseline, forecasts, models, prices
 from evenkeel.plans.catalog import named_queries
 from tests.support import results_ahead
 
-NEED_BARS = {"scan_bars", "ingest_prices", "bars_to_evaluation"}
-FIXED_ROWS = {"create_store": 29, "check_constraints": 17}
+NEED_BARS = {
+    "scan_bars",
+    "ingest_prices",
+    "bars_to_evaluation",
+    "study_chosen_tickers",
+    "load_job_output",
+}
+FIXED_ROWS = {"create_store": 29, "check_constraints": 17, "strategy_scorecard": 4}
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +62,7 @@ def plan_at_scale(spark, awkward_data, capsys):
         (backtests.regime_performance, 4),
         (backtests.rolling_performance, 4),
         (backtests.net_of_costs, 4),
+        (backtests.timing_attribution, 4),
         (backtests.lag_sensitivity, 4),
         (backtests.calibrate_target_vol, 4),
     ],

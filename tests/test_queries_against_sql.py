@@ -74,8 +74,11 @@ def test_each_file_gets_one_new_run_in_file_order(result_of, data_dir, query, sq
     [
         (models.extend_runs, models_sql.DAYS_THAT_EXTEND_RUNS),
         (models.bars_to_evaluation, models_sql.SPANS_AND_BENCHMARKS_FROM_BARS),
+        (models.study_chosen_tickers, models_sql.FORECAST_DAYS_OF_LIQUID_TICKERS),
+        (models.load_job_output, models_sql.PRICES_WITH_INGESTED_BARS),
+        (models.nightly_update, models_sql.DAYS_ADDED_OVERNIGHT),
     ],
-    ids=["extend_runs", "bars_to_evaluation"],
+    ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_columns_that_need_no_fit_match_their_statement(result_of, data_dir, query, sql):
     expected = run_sql(sql, data_dir)
