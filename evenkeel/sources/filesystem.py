@@ -22,6 +22,10 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern."""
         matches = self._files.globStatus(self._new_path(self._path, pattern))
