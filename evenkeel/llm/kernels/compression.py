@@ -17,8 +17,9 @@ from evenkeel.llm.kernels.words import hashes, mixed, split_words, without_punct
 
 _STEM_BYTES = range(8, 2, -1)
 _DICTIONARY_BYTES = 1 << 14
-_MIN_RATE_RATIO = 50
-_CHANCE = 0.1
+# A code is toxic if toxic texts use it so many times as often, and chance is this unlikely to make
+# any code look as toxic.
+_MIN_RATE_RATIO, _CHANCE = 20, 0.1
 _TOP_WINDOWS = 3
 _FOLDS = 4
 _MIN_HASHES = 4
