@@ -17,7 +17,7 @@ from evenkeel.llm import (
     url_filter,
 )
 from evenkeel.llm.columns import in_fold
-from evenkeel.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from evenkeel.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, read_documents
 
 # The host, path and verdict of each rule for addresses.
 URL_RULES = [
@@ -30,7 +30,7 @@ URL_RULES = [
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a trigram model, with a seventh of them held out."""
-    documents = DOCUMENTS.read(spark, data_dir)
+    documents = read_documents(spark, data_dir)
     scores, n_learned = language_model.learn_and_score(documents, ~in_fold(2, 7))
     return scores.select(
         "doc_id",
@@ -45,7 +45,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, with a quarter of the labels held out."""
-    documents, held_out = DOCUMENTS.read(spark, data_dir), in_fold(2, 4)
+    documents, held_out = read_documents(spark, data_dir), in_fold(2, 4)
     model = toxicity.fit(documents, LABELS.read(spark, data_dir).where(~held_out))
     return _predictions(toxicity.score(documents, model), held_out, toxicity.THRESHOLD)
 
@@ -59,7 +59,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, with a fifth of the labels held out."""
-    documents, held_out = DOCUMENTS.read(spark, data_dir), in_fold(0, 5)
+    documents, held_out = read_documents(spark, data_dir), in_fold(0, 5)
     network = quality.fit(documents, LABELS.read(spark, data_dir).where(~held_out))
     return _predictions(quality.score(documents, network), held_out, quality.THRESHOLD)
 
@@ -73,27 +73,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's language, with the text model learned from the documents."""
-    model = language_id.fit_text_model(DOCUMENTS.read(spark, data_dir))
+    model = language_id.fit_text_model(read_documents(spark, data_dir))
     return language_id.identify(PAGES.read(spark, data_dir), model)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the largest share of one."""
-    documents, benchmark = DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir)
+    documents, benchmark = read_documents(spark, data_dir), BENCHMARK.read(spark, data_dir)
     flagged = decontamination.flag_contaminated(documents, benchmark)
     return flagged.select("doc_id", "contaminated", "n_items", "coverage")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
-    components = simhash.near_duplicates(DOCUMENTS.read(spark, data_dir))
+    components = simhash.near_duplicates(read_documents(spark, data_dir))
     return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with checksums of the ids and of their decoding."""
     vocabulary = bpe.read_vocabulary(settings.rank_file())
-    encoded = bpe.encode(DOCUMENTS.read(spark, data_dir), vocabulary)
+    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

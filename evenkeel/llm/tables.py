@@ -1,7 +1,12 @@
-"""The declared schemas of the corpus tables."""
+"""The declared schemas of the corpus tables, and a reader for them."""
 
+from pyspark.sql import DataFrame, SparkSession
+
+from evenkeel.sources.filesystem import Folder
 from evenkeel.sources.tables import Table
 
+_SMALL_FILE_BYTES = 128 << 20
+
 DOCUMENTS = Table(
     "documents",
     {
@@ -16,3 +21,14 @@ LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<double>"})
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a folder, dealt out to all cores if they lie in a few small files.
+
+    Text costs much per byte, and such a file is often one row group, which one task would read.
+    """
+    documents, cores = DOCUMENTS.read(spark, data_dir), spark.sparkContext.defaultParallelism
+    n_files, place = len(documents.inputFiles()), Folder(spark, DOCUMENTS.path(data_dir))
+    cramped = n_files < cores and place.size() < n_files * _SMALL_FILE_BYTES
+    return documents.repartition(cores) if cramped else documents

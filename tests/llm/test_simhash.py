@@ -94,7 +94,8 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
     ids, texts = zip(*given, (7, None), (8, ""))
     rows = with_clashing(documents(spark, texts, ids), "fingerprint", "count", "stays")
     kept = simhash.drop_near_duplicates(rows).collect()
-    assert sorted((row[:2] for row in kept), key=str) == [(1, "A"), (1, "b"), (7, None), (None, "c")]
+    pairs = sorted((row[:2] for row in kept), key=str)
+    assert pairs == [(1, "A"), (1, "b"), (7, None), (None, "c")]
     assert set(kept) <= set(rows.collect())
 
 
