@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.llm import bpe, decontamination, pseudonyms, settings, simhash, toxicity
 from evenkeel.llm.columns import text_or_empty
 from evenkeel.llm.frames import stored
-from evenkeel.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from evenkeel.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_documents
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet in between."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
