@@ -27,7 +27,8 @@ class Criteria:
 
     Windows of `window` tokens must match at one alignment, and cover `min_coverage` of the item or
     `min_matched` tokens. Items under `min_tokens` tokens are too common to tell. Of the distinct
-    replacements in the slots, a share of `min_consistency` must be one to one.
+    replacements in the slots, a share of `min_consistency` must be one to one, unless the windows
+    without any replacement cover enough by themselves.
     """
 
     window: int = 8
@@ -92,6 +93,11 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Da
     def n_distinct(lists: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(lists))))
 
+    def enough(tokens: str) -> Column:
+        share = F.col(tokens) / F.col("item_n_tokens")
+        return (F.col(tokens) >= criteria.min_matched) | (share >= criteria.min_coverage)
+
+    unchanged = F.col("slots") == F.col("item_slots")
     covered = F.sequence("item_start", F.col("item_start") + F.size("slots") - 1)
     originals, fillings = F.array_remove("item_slots", 0), F.array_remove("slots", 0)
     replacements = n_distinct(F.zip_with(originals, fillings, lambda a, b: F.xxhash64(a, b)))
@@ -101,17 +107,16 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Da
         .groupBy("key", "item_key", "item_n_tokens", F.col("start") - F.col("item_start"))
         .agg(
             n_distinct(covered).alias("matched_tokens"),
+            n_distinct(F.when(unchanged, covered)).alias("copied_tokens"),
             F.coalesce(one_to_one, F.lit(1.0)).alias("consistency"),
-            F.bool_and(F.col("slots") == F.col("item_slots")).alias("verbatim"),
+            F.bool_and(unchanged).alias("verbatim"),
         )
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_n_tokens"))
     )
-    long_enough = (F.col("matched_tokens") >= criteria.min_matched) | (
-        F.col("coverage") >= criteria.min_coverage
-    )
+    consistent = F.col("consistency") >= criteria.min_consistency
     best = F.max(F.struct("coverage", "matched_tokens", "consistency", "verbatim"))
     return (
-        passages.where(long_enough & (F.col("consistency") >= criteria.min_consistency))
+        passages.where(enough("matched_tokens") & consistent | enough("copied_tokens"))
         .groupBy("key", "item_key.item_id")
         .agg(best.alias("best"))
         .select("key", "item_id", "best.*")

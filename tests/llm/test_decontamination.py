@@ -49,6 +49,12 @@ def test_copies_and_rewrites_are_found_and_lookalikes_are_not(
     ]
 
 
+def test_a_copy_is_found_though_its_first_name_runs_into_the_word_before(spark):
+    item = "Ada keeps bees on the roof, so where does Ada go when the roof is being mended?"
+    benchmark = spark.createDataFrame([(1, item)], BENCHMARK.schema).coalesce(1)
+    assert drop_contaminated(documents(spark, [f"Exercise: {item}"]), benchmark).isEmpty()
+
+
 def test_odd_rows_and_long_texts(spark, benchmark):
     words = SHORT_ITEM.split()
     clean = [*ODD_TEXTS, " ".join(words[:3]), " ".join(words[3:]), "twice", "twice"]
