@@ -1,9 +1,12 @@
 """From raw documents to token ids: drop toxic, copied and leaked texts, pseudonymise, encode.
 
 A stage takes the session, what its predecessor kept, and the folder of tables. All but the last
-return the columns of the documents.
+return the columns of the documents. Each treats null, empty, long and repeated rows as its operator
+says, and hands extra columns on untouched.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,21 +14,22 @@ from evenkeel.llm import bpe, decontamination, pseudonyms, settings, simhash, to
 from evenkeel.llm.columns import text_or_empty
 from evenkeel.llm.frames import stored
 from evenkeel.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_documents
+from evenkeel.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic."""
+    """Drop what a model of the folder's labelled documents finds toxic; nothing without labels."""
     model = toxicity.fit(DOCUMENTS.read(spark, sf_dir), LABELS.read(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the smallest id of each group of near copies. Null and empty texts are one group."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, BENCHMARK.read(spark, sf_dir))
 
 
@@ -35,7 +39,10 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens`, and whether decoding them gives the text back: `lossless`."""
+    """Add `token_ids`, `n_tokens`, and whether decoding them gives the text back: `lossless`.
+
+    The three replace any columns of their names. A null text is encoded like an empty one.
+    """
     vocabulary = bpe.read_vocabulary(settings.rank_file())
     lossless = bpe.decoded(vocabulary) == text_or_empty().cast("binary")
     summary = {"n_tokens": F.size("token_ids").cast("bigint"), "lossless": lossless}
@@ -57,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of input tables")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the result")
+    options = parser.parse_args()
+    run(get_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
