@@ -83,13 +83,15 @@ def extend_runs(spark: SparkSession, location: str) -> DataFrame:
 def export_forecast_files(forecasts: DataFrame, prices: DataFrame, output: str) -> DataFrame:
     """Write each run's priced forecasts as one CSV file, in the layout that `load_forecasts` takes.
 
-    Replaces `forecast_files` under `output`, where a file's folders name its run and ticker, and
+    Replaces `forecast_files` under `output`, where a file's folder names its run and ticker, and
     returns the files' content.
     """
     priced = forecasts.select(*RUN, "date", *MODEL_COLUMNS).join(prices, TICKER_DAY)
-    rows = nullify_non_finite(priced.select(*RUN, *FORECAST_LAYOUT))
+    run = F.concat_ws("_", *RUN).alias("run")
+    rows = nullify_non_finite(priced.select(run, *FORECAST_LAYOUT))
     path = f"{output}/forecast_files"
-    write_csv_per_series(rows, path, RUN)
-    # A folder name cannot be empty, so Spark reads an empty ticker back as null.
-    written = read_csv(forecasts.sparkSession, path, rows.schema).fillna("", subset="ticker")
-    return written.select(*rows.columns)
+    write_csv_per_series(rows, path, ["run"])
+    named = F.split("run", "_", 2)
+    return read_csv(forecasts.sparkSession, path, rows.schema).select(
+        named[0].cast("bigint").alias("run_id"), named[1].alias("ticker"), *FORECAST_LAYOUT
+    )

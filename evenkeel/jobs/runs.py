@@ -27,16 +27,13 @@ def _store_sizing(store: Store, runs: DataFrame, forecasts: DataFrame) -> None:
     store.commit(upsert(RUNS, runs), upsert(FORECASTS, sizing.size_forecasts(runs, forecasts)))
 
 
-def store_scores(
-    store: Store, runs: DataFrame, scores: DataFrame, *more: Change, step: str | None = None
-) -> None:
+def store_scores(store: Store, runs: DataFrame, scores: DataFrame, *more: Change) -> None:
     """Store scores, and the scored runs with their metrics, together with any further changes."""
     with cached(scores) as once:
         store.commit(
             upsert(RUNS, registry.with_metrics(runs, once)),
             upsert(RUN_SCORES, once.select(*RUN_SCORES.columns)),
             *more,
-            step=step,
         )
 
 

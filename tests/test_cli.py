@@ -112,4 +112,4 @@ def test_daily_upkeep_of_a_store(spark, run, tmp_path, location):
     violations = check_constraints({table: store.read(table) for table in CORE_TABLES})
     assert violations.where("n_violations > 0").isEmpty()
     assert not store.read(RUNS).dropna(subset="sharpe_ratio").isEmpty()
-    assert any(tmp_path.glob("forecast_files/run_id=*"))
+    assert any(tmp_path.glob("forecast_files/run=*"))

@@ -101,13 +101,13 @@ def test_each_exported_run_is_one_loadable_file_in_date_order(spark, awkward_dat
     forecast.export_forecast_files(forecasts.withColumn("run_id", F.lit(77)), prices, str(tmp_path))
     exported = forecast.export_forecast_files(forecasts, prices, str(tmp_path))
 
-    files = list(tmp_path.glob("forecast_files/*/*/*.csv"))
+    files = list(tmp_path.glob("forecast_files/*/*.csv"))
     assert len(files) == exported.select("run_id", "ticker").distinct().count()
     for file in files:
         header, *lines = file.read_text().splitlines()
         assert header.split(",") == list(deliveries.FORECAST_LAYOUT)
         assert lines == sorted(lines)
-    largest = max(files, key=lambda file: file.stat().st_size * (file.parent.name == "ticker=LONG"))
+    largest = max(files, key=lambda file: file.stat().st_size * file.parent.name.endswith("_LONG"))
     delivery = deliveries.read_delivery(spark, str(largest), 1, "A", window_size=5, refit_every=1)
     verdict = deliveries.check_forecast_files(delivery).first()
     assert (verdict.status, verdict.header_ok) == ("ok", True)
