@@ -25,12 +25,14 @@ def search_shard(rows: pa.Table, k: int) -> pa.Table:
     asked, found = np.repeat(np.arange(len(queries)), winners.shape[1]), winners.ravel()
     allowed = query_ids[asked] != ids[found]
     asked, found = asked[allowed], found[allowed]
+    exact = _exact_type(weights, vectors)
+    scores = (weights[asked].astype(exact) * vectors[found].astype(exact)).sum(axis=1)
     return pa.table(
         {
             "query_id": query_ids[asked],
             "query_digest": queries["digest"].to_numpy()[asked],
             "vec_id": ids[found],
-            "score": np.einsum("ij,ij->i", weights[asked], vectors[found]),
+            "score": scores.clip(-(2**63), 2**63 - 1).astype(np.int64),
         }
     )
 
@@ -46,9 +48,7 @@ def best_rows(
     winners, depths = np.zeros((len(weights), k), np.int64), np.zeros(len(weights), np.int64)
     if not winners.size:
         return winners, depths
-    # Doubles are exact, and fast, while all bounds stay below 2^53. Python's integers always are.
-    largest = int(np.abs(weights).sum(axis=1).max()) * int(np.abs(vectors).max())
-    exact = np.float64 if 8 * n * largest < 1 << 53 else object
+    exact = _exact_type(weights, vectors)
     lists = np.argsort(vectors, axis=0)
     values = np.take_along_axis(vectors, lists, axis=0).astype(exact)
     lowest, highest = np.empty_like(values), np.empty_like(values)
@@ -70,6 +70,12 @@ def best_rows(
     return winners, depths
 
 
+def _exact_type(weights: np.ndarray, vectors: np.ndarray) -> type:
+    """Doubles, which are fast, if all bounds stay below 2^53; otherwise Python's integers."""
+    weight, value = (int(np.abs(each).max(initial=0)) for each in (weights, vectors))
+    return np.float64 if 8 * vectors.size * weight * value < 2**53 else object
+
+
 def _leaders(
     weights: np.ndarray, middles: np.ndarray, ranges: np.ndarray, barred: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:

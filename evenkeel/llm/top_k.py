@@ -14,20 +14,18 @@ SHARD_ROWS = 4096
 BLOCK_QUERIES = 8192
 
 _MATCHES = "query_id bigint, query_digest bigint, vec_id bigint, score bigint"
-# No inner product of vectors with smaller squared lengths overflows 64 bits.
-_MAX_SQUARED_LENGTH = 9.2e18
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """`vec_id` and `vector`, which holds `floor(scale * x)` for each component of `embedding`.
 
-    Rows are left out if their id or embedding is null, if a component is null or not finite, or if
-    the vector's product with itself would not fit 64 bits.
+    Rows are left out if their id or embedding is null, or if a component is null, not finite or too
+    large for 64 bits.
     """
     require_columns(embeddings, "vec_id", "embedding")
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+    in_range = F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & in_range)
     vector = F.transform(scaled, lambda x: F.floor(x))
     return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
@@ -48,7 +46,7 @@ def top_k(
     Ties go to the smaller id, and a query never finds its own id. With fewer than `k` candidates
     it gets them all, so an empty input gives no rows. A shorter vector ends in zeros. Repeated
     candidates each take a rank, a repeated query is answered once, and different queries under
-    one id are ranked apart. Other columns are ignored.
+    one id are ranked apart. A score beyond 64 bits saturates. Other columns are ignored.
     """
     require_at_least(1, k=k, shard_rows=shard_rows, block_queries=block_queries)
     queries = queries.select("vec_id", "vector").distinct()

@@ -55,6 +55,11 @@ def test_unusable_vectors_take_no_part_and_short_ones_end_in_zeros(spark):
     assert search(spark, rows) == [(0, 1, 3, 1024**2), (0, 2, 2, 0), (0, 3, 1, -1024)]
 
 
+def test_huge_components_count_and_an_overflowing_score_saturates(spark):
+    rows = [(0, [2.0**30]), (1, [1.0]), (2, [2.0**30]), (3, [-(2.0**30)])]
+    assert [row[2:] for row in search(spark, rows)] == [(2, 2**63 - 1), (1, 2**50), (3, -(2**63))]
+
+
 def test_repeated_rows_and_empty_inputs(spark):
     rows = [(0, [1.0])] * 2 + [(1, [1.0])] * 2 + [(2, [1.0])] * 500
     assert [row[1:3] for row in search(spark, rows, k=3, shard_rows=50)] == [(1, 1), (2, 1), (3, 2)]
