@@ -30,6 +30,8 @@ MIN_BUCKETS = 16
 # When a bucket has so many pieces, the next write folds all but the oldest into its own.
 MAX_PIECES = 16
 
+# So few values are broadcast with their repeats, which spares a shuffle.
+_FEW_VALUES = 200_000
 _FORMAT = 2
 _LINKED = "linked"
 _PLACE = {"_write": "string", "_bucket": "int"}
@@ -231,12 +233,12 @@ class Store:
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def _narrow(self, entry: _Entry, values: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The distinct values, ready for a join, and all rows of their buckets."""
-        values = values.distinct()
+        """The values, ready for a semi or anti join, and all rows of their buckets."""
         count, buckets = values.agg(F.count("*"), F.collect_set(entry.bucket_of())).first()
         pieces = [(write, bucket) for bucket in buckets for write in entry.buckets[bucket]]
         rows = self._scan(entry, pieces).where(F.col("_bucket").isin(buckets))
-        return broadcast_if_few(values, count), rows
+        few = count <= _FEW_VALUES
+        return F.broadcast(values) if few else broadcast_if_few(values.distinct()), rows
 
     def _highest_in(self, entry: _Entry, pieces: Collection[Piece]) -> int:
         found = self._scan(entry, pieces).agg(F.max(entry.key[0])).first()[0] if pieces else 0
