@@ -35,7 +35,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PA
     """
     require_columns(documents, "text")
     kernel = partial(encode_texts, vocabulary=vocabulary, pattern=pattern)
-    return documents.withColumn("token_ids", computed(kernel, text_or_empty(), "array<int>"))
+    token_ids = computed(kernel, text_or_empty(), "array<int>", shared=True)
+    return documents.withColumn("token_ids", token_ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

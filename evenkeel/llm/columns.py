@@ -30,9 +30,16 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def computed(kernel: Callable[[pa.Array], pa.Array], source: Column, kind: str) -> Column:
-    """What a kernel makes of a column of texts or lists, which it gets in bounded blocks."""
-    return F.arrow_udf(block_by_block(kernel), kind)(source)
+def computed(
+    kernel: Callable[[pa.Array], pa.Array], source: Column, kind: str, shared: bool = False
+) -> Column:
+    """What a kernel makes of a column of texts or lists, which it gets in bounded blocks.
+
+    Spark runs a kernel again for every other kernel that takes its result, unless it is `shared`.
+    Filters must then come first, since none is moved past it.
+    """
+    function = F.arrow_udf(block_by_block(kernel), kind)
+    return (function.asNondeterministic() if shared else function)(source)
 
 
 def unused_name(frame: DataFrame) -> str:

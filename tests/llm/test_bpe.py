@@ -83,4 +83,6 @@ def test_the_query_gives_the_checksums_of_tiktoken_ids(spark, library_ids):
         contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
         checksums = [hashlib.sha256(each).hexdigest() for each in contents]
         expected.append((doc_id, len(ids), *checksums))
-    assert sorted(queries.token_checksums(spark, data).collect()) == expected
+    result = queries.token_checksums(spark, data)
+    assert sorted(result.collect()) == expected
+    assert plan_of(result).count("run(coalesce(") == 1, "the texts are encoded once"
