@@ -199,12 +199,15 @@ def _telling_codes(toxic: CodedTexts, ordinary: CodedTexts) -> np.ndarray:
 
 
 def _calibrate(gains: np.ndarray, labels: np.ndarray, prior: float) -> tuple[np.ndarray, ...]:
-    """Isotonic regression of the label on the gain, with the classes weighted to the prior."""
+    """Isotonic regression of the label on the gain, with the classes weighted to the prior.
+
+    A threshold lies halfway between the gains on its two sides.
+    """
     weights = np.where(labels == 1, prior / labels.mean(), (1 - prior) / (1 - labels.mean()))
     steps = []
-    for gain in np.unique(gains):
-        here = gains == gain
-        threshold, toxic, total = gain, weights[here] @ labels[here], weights[here].sum()
+    for below, gain in pairwise([0, *np.unique(gains)]):
+        here, threshold = gains == gain, (below + gain) / 2
+        toxic, total = weights[here] @ labels[here], weights[here].sum()
         while steps and steps[-1][1] / steps[-1][2] >= toxic / total:
             threshold, more_toxic, more = steps.pop()
             toxic, total = toxic + more_toxic, total + more
