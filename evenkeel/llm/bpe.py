@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.checks import require_columns
 from evenkeel.llm.columns import computed, text_or_empty
-from evenkeel.llm.kernels.digests import sha256_of_ids
-from evenkeel.llm.kernels.merges import Vocabulary, decode_ids, encode_texts
+from evenkeel.llm.kernels import digests
+from evenkeel.llm.kernels.merges import Vocabulary, decode_ids, encode_and_decode, encode_texts
 
 # The split pattern that goes with the public 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,8 +35,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PA
     """
     require_columns(documents, "text")
     kernel = partial(encode_texts, vocabulary=vocabulary, pattern=pattern)
-    token_ids = computed(kernel, text_or_empty(), "array<int>", shared=True)
-    return documents.withColumn("token_ids", token_ids)
+    return documents.withColumn("token_ids", computed(kernel, text_or_empty(), "array<int>"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -46,14 +45,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     pass through; an earlier `decoded` is replaced.
     """
     require_columns(encoded, "token_ids")
-    return encoded.withColumn("decoded", decoded(vocabulary))
+    kernel = partial(decode_ids, tokens=vocabulary.tokens)
+    return encoded.withColumn("decoded", computed(kernel, F.col("token_ids"), "binary"))
 
 
-def decoded(vocabulary: Vocabulary) -> Column:
-    """The column that `decode` adds."""
-    return computed(partial(decode_ids, tokens=vocabulary.tokens), F.col("token_ids"), "binary")
+def round_trip(vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> Column:
+    """The columns of `encode` and `decode` as a struct, from one Python worker instead of two."""
+    kernel = partial(encode_and_decode, vocabulary=vocabulary, pattern=pattern)
+    return computed(kernel, text_or_empty(), "token_ids array<int>, decoded binary")
 
 
-def ids_checksum() -> Column:
-    """The SHA-256 of `token_ids` as little-endian unsigned 32-bit integers, in hexadecimal."""
-    return computed(sha256_of_ids, F.col("token_ids"), "string")
+def checksums(trip: Column) -> Column:
+    """Of a `round_trip`: `n_tokens`, and `ids_sha256` and `decoded_sha256` in hexadecimal."""
+    fields = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return computed(digests.checksums, trip, fields)

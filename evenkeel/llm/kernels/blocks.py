@@ -7,11 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_SIZE = 1 << 22
+# Kernels that count gain from seeing more at once. Others only need more memory.
+COUNTING_BLOCK, ROW_BLOCK = 1 << 22, 1 << 20
 
 
 def sizes(column: pa.Array) -> np.ndarray:
-    """The bytes in each text, or the elements in each list."""
+    """The bytes in each text or the elements in each list, over all fields of a struct."""
+    if pa.types.is_struct(column.type):
+        return sum(map(sizes, column.flatten()))
     measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
     return measure(column).fill_null(0).to_numpy().astype(np.int64)
 
@@ -35,7 +38,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def cut(column: pa.Array, size: int = BLOCK_SIZE) -> list[slice]:
+def cut(column: pa.Array, size: int) -> list[slice]:
     """Runs of whole rows that start within `size` bytes or elements of each other."""
     block = offsets(sizes(column))[:-1] // size
     starts = np.flatnonzero(np.diff(block, prepend=-1))
@@ -48,10 +51,12 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 
 def block_by_block(kernel: Callable[[pa.Array], pa.Array]) -> Callable:
-    """A function for `arrow_udf` that applies a kernel to one block of its column at a time."""
+    """A function for `arrow_udf` that applies a kernel, and hands results back, block by block."""
 
-    def run(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(column[rows]) for rows in cut(column)])
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for rows in cut(column, ROW_BLOCK):
+                yield kernel(column[rows])
 
     return run
 
@@ -61,7 +66,7 @@ def rows_per_block(kernel: Callable[..., dict], **settings) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in cut(batch["text"]):
+            for rows in cut(batch["text"], COUNTING_BLOCK):
                 yield pa.RecordBatch.from_pydict(kernel(batch[rows], **settings))
 
     return run

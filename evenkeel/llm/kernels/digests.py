@@ -1,15 +1,24 @@
-"""Checksums of token lists."""
+"""Checksums of encoded and decoded texts."""
 
 import hashlib
+from collections.abc import Iterable
 from itertools import pairwise
 
 import pyarrow as pa
 
-from evenkeel.llm.kernels.blocks import offsets, sizes
+from evenkeel.llm.kernels.blocks import offsets, sizes, struct_of
 
 
-def sha256_of_ids(ids: pa.Array) -> pa.Array:
-    """The hexadecimal SHA-256 of each list, as little-endian unsigned 32-bit integers."""
+def checksums(trips: pa.StructArray) -> pa.Array:
+    """The number of `token_ids`, their SHA-256 as little-endian 32-bit words, and `decoded`'s."""
+    ids, decoded = trips.flatten()
     flat = ids.flatten().to_numpy().astype("<u4")
-    spans = pairwise(offsets(sizes(ids)))
-    return pa.array([hashlib.sha256(flat[start:end]).hexdigest() for start, end in spans])
+    return struct_of(
+        n_tokens=sizes(ids),
+        ids_sha256=_sha256(flat[start:end] for start, end in pairwise(offsets(sizes(ids)))),
+        decoded_sha256=_sha256(decoded.to_pylist()),
+    )
+
+
+def _sha256(contents: Iterable) -> pa.Array:
+    return pa.array([hashlib.sha256(each).hexdigest() for each in contents])

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from evenkeel.llm.kernels.blocks import flat_bytes, members, offsets, sizes
+from evenkeel.llm.kernels.blocks import flat_bytes, members, offsets, sizes, struct_of
 
 # Stands for a position without a token, and for the rank of a pair that does not merge.
 _NONE = (1 << 31) - 1
@@ -74,6 +74,12 @@ def decode_ids(ids: pa.Array, tokens: pa.Array) -> pa.Array:
     return pc.binary_join(lists, b"")
 
 
+def encode_and_decode(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.Array:
+    """Each text's `token_ids`, and the bytes `decoded` from them."""
+    ids = encode_texts(texts, vocabulary, pattern)
+    return struct_of(token_ids=ids, decoded=decode_ids(ids, vocabulary.tokens))
+
+
 def _numbered(pieces_by_text: Iterable[list[str]]) -> tuple[pa.DictionaryArray, list[int]]:
     arrays = [pa.array(pieces, pa.string()) for pieces in pieces_by_text]
     return pa.concat_arrays(arrays).dictionary_encode(), list(map(len, arrays))

@@ -92,14 +92,9 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with checksums of the ids and of their decoding."""
-    vocabulary = bpe.read_vocabulary(settings.rank_file())
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        bpe.ids_checksum().alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    trip = bpe.round_trip(bpe.read_vocabulary(settings.rank_file()))
+    checked = read_documents(spark, data_dir).withColumn("checksums", bpe.checksums(trip))
+    return checked.select("doc_id", "checksums.*")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

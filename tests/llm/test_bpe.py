@@ -84,5 +84,6 @@ def test_the_query_gives_the_checksums_of_tiktoken_ids(spark, library_ids):
         checksums = [hashlib.sha256(each).hexdigest() for each in contents]
         expected.append((doc_id, len(ids), *checksums))
     result = queries.token_checksums(spark, data)
-    assert sorted(result.collect()) == expected
     assert plan_of(result).count("run(coalesce(") == 1, "the texts are encoded once"
+    assert plan_of(result).count("ArrowEvalPython") == 1, "the ids stay in one worker"
+    assert sorted(result.collect()) == expected
