@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm import bpe, decontamination, pseudonyms, settings, simhash, toxicity
-from evenkeel.llm.columns import text_or_empty
+from evenkeel.llm.columns import text_or_empty, unused_name
 from evenkeel.llm.frames import stored
 from evenkeel.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_documents
 from evenkeel.session import get_session
@@ -43,10 +43,13 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The three replace any columns of their names. A null text is encoded like an empty one.
     """
-    vocabulary = bpe.read_vocabulary(settings.rank_file())
-    lossless = bpe.decoded(vocabulary) == text_or_empty().cast("binary")
-    summary = {"n_tokens": F.size("token_ids").cast("bigint"), "lossless": lossless}
-    return bpe.encode(docs, vocabulary).withColumns(summary)
+    work, vocabulary = unused_name(docs), bpe.read_vocabulary(settings.rank_file())
+    results = {
+        "token_ids": F.col(work)["token_ids"],
+        "n_tokens": F.size(F.col(work)["token_ids"]).cast("bigint"),
+        "lossless": F.col(work)["decoded"] == text_or_empty().cast("binary"),
+    }
+    return docs.withColumn(work, bpe.round_trip(vocabulary)).withColumns(results).drop(work)
 
 
 STAGES = [
