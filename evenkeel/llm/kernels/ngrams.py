@@ -19,6 +19,8 @@ from evenkeel.llm.kernels.blocks import flat_bytes, members, offsets, struct_of
 from evenkeel.llm.kernels.trie import BOUNDARY, STEPS_PER_DECADE, Crown, Trie
 from evenkeel.llm.kernels.words import hashes, mixed, split_words
 
+# What the blocks leave unreported of an n-gram is at most this share of all tokens.
+_FREQUENT_SHARE = 1 / 65_536
 _ESCAPE = (1 << 31) - 1
 _FRACTION = 1 << 30
 
@@ -36,16 +38,32 @@ class Layout(NamedTuple):
         ranks = self.frequent.get_indexer(words.ravel()).reshape(words.shape)
         return np.where(ranks >= 0, ranks + 1, words)
 
-    def shards(self, grams: np.ndarray) -> np.ndarray:
-        """Each n-gram's shard, by its shortest ending outside the crown; without one, any."""
+    def walk_crown(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's endings by their numbers in the crown, or -1, and a code to deal it by.
+
+        The code stands for its shortest ending outside the crown. Without one it is arbitrary.
+        """
         codes, crowned = np.zeros(grams.shape[1], np.uint64), np.arange(grams.shape[1])
-        for length, row in enumerate(grams.view(np.uint64), 1):
+        endings = np.full(grams.shape, -1, np.int32)
+        for depth, row in enumerate(grams.view(np.uint64)):
             codes[crowned] = _chained(codes[crowned], row[crowned])
-            crown = self.crown.grams[:length, self.crown.lengths == length].astype(np.uint64)
-            listed = pd.Index(reduce(_chained, crown, np.uint64(0)))
-            crowned = crowned[listed.get_indexer(codes[crowned]) >= 0]
+            numbers = np.flatnonzero(self.crown.lengths == depth + 1)
+            crown = self.crown.grams[: depth + 1, numbers].astype(np.uint64)
+            found = pd.Index(reduce(_chained, crown, np.uint64(0))).get_indexer(codes[crowned])
+            crowned = crowned[found >= 0]
+            endings[depth, crowned] = numbers[found[found >= 0]]
         codes[crowned] = _chained(codes[crowned], crowned.view(np.uint64))
-        return (codes % self.n_shards).astype(np.min_scalar_type(self.n_shards))
+        return endings, codes
+
+    def shards(self, grams: np.ndarray) -> np.ndarray:
+        """The shard that holds each n-gram."""
+        shards = self.walk_crown(grams)[1] % self.n_shards
+        return shards.astype(np.min_scalar_type(self.n_shards))
+
+    def grams_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The n-gram that ends at each token of the texts, and each text's number of tokens."""
+        words, tokens, lengths = _tokenise(texts)
+        return self.keys(words)[_grams(tokens, lengths, len(self.crown.grams))], lengths
 
     def save(self, folder: str) -> None:
         """Store the layout beside its tries."""
@@ -61,38 +79,42 @@ class Layout(NamedTuple):
         return cls(int(sizes[0]), int(sizes[1]), pd.Index(frequent), crown)
 
 
-def count_words(block: pa.RecordBatch) -> dict:
-    """Each distinct token's uses in the block, in all and in the texts to `learn` from."""
-    words, tokens, lengths = _tokenise(block["text"])
-    return {"word": words, **_tally(tokens, np.repeat(block["learn"], lengths), len(words))}
-
+def count_frequent(block: pa.RecordBatch, order: int) -> dict:
+    """The uses of every token of the block, and of the longer n-grams that are frequent in it.
 
-def count_busy_grams(block: pa.RecordBatch, busy_words: pd.Index, order: int) -> dict:
-    """The same for the n-grams of every length that consist of busy words only."""
+    `word_0` is an n-gram's last word, and the words before a short one are null.
+    """
     words, tokens, lengths = _tokenise(block["text"])
-    numbers = busy_words.get_indexer(words)[_grams(tokens, lengths, order)]
-    learn, live = np.repeat(block["learn"], lengths), np.arange(len(tokens))
-    nodes, tallies = np.zeros(len(tokens), np.int64), []
-    for length, row in enumerate(numbers, 1):
-        nodes, live = nodes[row[live] >= 0], live[row[live] >= 0]
-        nodes, distinct = pd.factorize(nodes << 32 | row[live])
-        examples = np.zeros(len(distinct), np.int64)
+    grams, learn = _grams(tokens, lengths, order), np.repeat(block["learn"], lengths)
+    floor = max(2, len(tokens) * _FREQUENT_SHARE)
+    live, nodes, tables = np.arange(len(tokens)), np.zeros(len(tokens), np.int64), []
+    for depth in range(order):
+        nodes, distinct = pd.factorize(nodes * len(words) + grams[depth, live])
+        tally = _tally(nodes, learn[live], len(distinct))
+        examples, frequent = np.zeros(len(distinct), np.int64), tally["uses"] > floor
         examples[nodes] = live
-        spelled = busy_words.to_numpy()[numbers[:length, examples].T].ravel()
-        gram = pa.ListArray.from_arrays(np.arange(len(distinct) + 1) * length, spelled)
-        tallies.append({"gram": gram, **_tally(nodes, learn[live], len(distinct))})
-    return {name: pa.concat_arrays([each[name] for each in tallies]) for name in tallies[0]}
+        spelled = {f"word_{back}": words[grams[back, examples]] for back in range(depth + 1)}
+        tables.append(pa.table(tally | spelled).filter(frequent | (depth == 0)))
+        live, nodes = live[frequent[nodes]], nodes[frequent[nodes]]
+    table = pa.concat_tables(tables, promote_options="default")
+    return {name: table[name].combine_chunks() for name in table.column_names}
+
+
+def count_crown(block: pa.RecordBatch, layout: Layout) -> dict:
+    """How often the block uses each member of the crown."""
+    endings, _ = layout.walk_crown(layout.grams_of(block["text"])[0])
+    uses = np.bincount(endings[endings >= 0])
+    return {"member": np.flatnonzero(uses), "uses": uses[uses > 0]}
 
 
 def deal(block: pa.RecordBatch, layout: Layout) -> dict:
     """The block's parcels. One of them also carries the `roster` of its rows."""
-    words, tokens, lengths = _tokenise(block["text"])
-    grams = layout.keys(words)[_grams(tokens, lengths, len(layout.crown.grams))]
+    grams, lengths = layout.grams_of(block["text"])
     senders = np.repeat(2 * np.arange(len(block)) + np.asarray(block["learn"]), lengths)
     shard_of = layout.shards(grams)
     by_shard = np.argsort(shard_of, kind="stable")
     shards, starts = np.unique(shard_of[by_shard], return_index=True)
-    lots = (by_shard[start:end] for start, end in pairwise([*starts, len(tokens)]))
+    lots = (by_shard[start:end] for start, end in pairwise([*starts, len(senders)]))
     payloads = [_pack(senders[lot], *grams[:, lot]) for lot in lots]
 
     name = xxhash.xxh3_64_intdigest(flat_bytes(block["text"])[0], block["place"][0].as_py()) >> 1
@@ -157,8 +179,8 @@ def _grams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
 
 def _tally(numbers: np.ndarray, learn: np.ndarray, n_distinct: int) -> dict:
     return {
-        "uses": pa.array(np.bincount(numbers, minlength=n_distinct)),
-        "learned": pa.array(np.bincount(numbers[learn], minlength=n_distinct)),
+        "uses": np.bincount(numbers, minlength=n_distinct),
+        "learned": np.bincount(numbers[learn], minlength=n_distinct),
     }
 
 

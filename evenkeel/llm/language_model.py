@@ -16,10 +16,11 @@ from evenkeel.execution import spread, work_folder
 from evenkeel.llm.columns import text_or_empty
 from evenkeel.llm.frames import stored
 from evenkeel.llm.kernels import ngrams
-from evenkeel.llm.kernels.blocks import members, rows_per_block, sizes
+from evenkeel.llm.kernels.blocks import rows_per_block
 from evenkeel.llm.kernels.ngrams import Layout
 from evenkeel.llm.kernels.trie import BOUNDARY, Crown
 from evenkeel.sources.filesystem import Folder
+from evenkeel.sources.tables import ddl
 
 ORDER = 3
 SHARD_TOKENS = 750_000
@@ -29,7 +30,6 @@ MAX_FREQUENT_WORDS = 1 << 22
 MAX_CROWN = 1 << 17
 
 _BUSY_SHARE_OF_SHARD = 1 / 16
-_COUNTS = "uses bigint, learned bigint"
 _ROW = "doc_id bigint, learned boolean, n_tokens bigint"
 _REPLIES = f"block bigint, payload binary, roster array<struct<{_ROW}>>"
 _SCORES = f"{_ROW}, n_known bigint, base_score double, score double"
@@ -83,37 +83,36 @@ def _texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     return documents.select(*columns).toDF("doc_id", "learn", "text")
 
 
-def _summed(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(*[F.sum(name).alias(name) for name in ("uses", "learned")])
-
-
 def _lay_out(texts: DataFrame, order: int, shard_tokens: int) -> tuple[Layout, int]:
     """Count all words, and from that choose the shards, the short word keys and the crown."""
-    by_block = texts.mapInArrow(rows_per_block(ngrams.count_words), f"word bigint, {_COUNTS}")
-    words = stored(_summed(by_block, "word"), "words")
+    gram = [f"word_{back}" for back in range(order)]
+    schema = ddl(dict.fromkeys(["uses", "learned", *gram], "bigint"))
+    by_block = texts.mapInArrow(rows_per_block(ngrams.count_frequent, order=order), schema)
+    counts = by_block.groupBy(*gram).agg(*[F.sum(name).alias(name) for name in ("uses", "learned")])
+    counts = stored(counts.withColumn("length", F.size(F.array_compact(F.array(*gram)))), "counts")
+
+    words = counts.where("length = 1")
     totals = words.agg(F.sum("uses"), F.sum("learned"), F.count_if(F.col("learned") > 0))
     n_tokens, n_learned, n_distinct = (total or 0 for total in totals.first())
     n_shards = n_tokens // shard_tokens + 1
-    is_busy = F.col("uses") > max(1, n_tokens / n_shards * _BUSY_SHARE_OF_SHARD)
-
-    frequent = words.where(F.col("uses") > max(1, n_tokens / MAX_FREQUENT_WORDS))
-    frequent = frequent.select("word", "uses", is_busy.alias("busy")).toArrow()
-    frequent = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
-    ranked = pd.Index(frequent["word"].to_numpy())
-    busy_words = ranked[frequent["busy"].to_numpy()][:MAX_CROWN]
+    is_frequent = F.col("uses") > max(1, n_tokens / MAX_FREQUENT_WORDS)
+    frequent = words.where(is_frequent & (F.col("word_0") != BOUNDARY)).select("word_0", "uses")
+    ranked = frequent.toArrow().sort_by([("uses", "descending"), ("word_0", "ascending")])
 
-    counter = rows_per_block(ngrams.count_busy_grams, busy_words=busy_words, order=order)
-    grams = _summed(texts.mapInArrow(counter, f"gram array<bigint>, {_COUNTS}"), "gram")
     # Shorter n-grams win ties, so that the crown holds every ending of its members.
-    busiest = grams.where(is_busy).orderBy(F.desc("uses"), F.size("gram"), "gram").limit(MAX_CROWN)
-    busiest = busiest.orderBy(F.desc(F.size("gram")), "gram").toArrow()
-    spelled = busiest["gram"].combine_chunks()
-    matrix = np.full((len(spelled), order), BOUNDARY)
-    matrix[members(sizes(spelled))] = spelled.flatten().to_numpy()
-
-    crown = Crown(matrix.T, sizes(spelled), busiest["learned"].to_numpy())
-    layout = Layout(n_shards, n_learned + n_distinct + 1, ranked[ranked != BOUNDARY], crown)
-    return layout._replace(crown=crown._replace(grams=layout.keys(crown.grams))), n_learned
+    busy = counts.where(F.col("uses") > n_tokens / n_shards * _BUSY_SHARE_OF_SHARD)
+    busiest = busy.orderBy(F.desc("uses"), "length", *gram).limit(MAX_CROWN).toArrow()
+    busiest = busiest.sort_by([("length", "descending")])
+    spelled = np.array([busiest[name].fill_null(BOUNDARY).to_numpy() for name in gram])
+    crown = Crown(spelled, busiest["length"].to_numpy(), np.zeros(len(busiest), np.int64))
+    layout = Layout(n_shards, n_learned + n_distinct + 1, pd.Index(ranked[0].to_numpy()), crown)
+    crown.grams[:] = layout.keys(spelled)
+
+    counter = rows_per_block(ngrams.count_crown, layout=layout)
+    uses = texts.where("learn").mapInArrow(counter, "member bigint, uses bigint")
+    members, exact = uses.groupBy("member").sum("uses").toArrow().columns
+    crown.counts[members.to_numpy()] = exact.to_numpy()
+    return layout, n_learned
 
 
 def _scores(texts: DataFrame, layout: Layout, folder: str, learn: bool, keep: bool) -> DataFrame:

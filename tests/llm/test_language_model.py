@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from evenkeel.llm import language_model, queries
-from evenkeel.llm.kernels import model_files, ngrams
+from evenkeel.llm.kernels import model_files
 from evenkeel.llm.kernels.elias_fano import EliasFano
 from evenkeel.llm.kernels.trie import GAIN, PRIOR
 from evenkeel.llm.tables import DOCUMENTS
@@ -102,8 +102,7 @@ def test_a_word_pair_with_most_of_the_tokens_is_spread_over_the_shards(spark):
     texts = [prose(300, seed).replace(" ", " of the ") for seed in range(60)] + ["la " * 20_000]
     rows = language_model._texts(documents(spark, texts), F.lit(True))
     layout, _ = language_model._lay_out(rows, order=3, shard_tokens=5000)
-    words, tokens, lengths = ngrams._tokenise(pa.array(texts))
-    loads = np.bincount(layout.shards(layout.keys(words)[ngrams._grams(tokens, lengths, 3)]))
+    loads = np.bincount(layout.shards(layout.grams_of(pa.array(texts))[0]))
     assert len(loads) > 10 and loads.max() < 1.5 * loads.mean()
 
 
