@@ -121,7 +121,7 @@ def deal(block: pa.RecordBatch, layout: Layout) -> dict:
     rows = struct_of(doc_id=block["doc_id"], learned=block["learn"], n_tokens=lengths)
     carries = np.arange(len(shards)) == name % len(shards)
     return {
-        "shard": shards.astype(np.int64),
+        "shard": shards.astype(np.int32),
         "block": np.full(len(shards), name),
         "payload": pa.array(payloads, pa.binary()),
         "roster": pa.ListArray.from_arrays(offsets(carries * len(block)), rows),

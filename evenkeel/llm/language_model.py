@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.checks import require_at_least, require_columns
-from evenkeel.execution import spread, work_folder
+from evenkeel.execution import work_folder
 from evenkeel.llm.columns import text_or_empty
 from evenkeel.llm.frames import stored
 from evenkeel.llm.kernels import ngrams
@@ -119,12 +119,12 @@ def _scores(texts: DataFrame, layout: Layout, folder: str, learn: bool, keep: bo
     # Parcels refer to rows by their place in a block, so a retried task must form the same blocks.
     ordered = texts.sortWithinPartitions("doc_id", "learn", "text")
     parcels = ordered.withColumn("place", F.monotonically_increasing_id()).mapInArrow(
-        rows_per_block(ngrams.deal, layout=layout), f"shard bigint, {_REPLIES}"
+        rows_per_block(ngrams.deal, layout=layout), f"shard int, {_REPLIES}"
     )
     if learn and keep:
-        every_shard = texts.sparkSession.range(layout.n_shards).toDF("shard")
+        every_shard = texts.sparkSession.range(layout.n_shards).selectExpr("int(id) AS shard")
         parcels = parcels.unionByName(every_shard, allowMissingColumns=True)
-    by_shard = spread(parcels, "shard").groupBy("shard")
+    by_shard = parcels.repartitionById(layout.n_shards, "shard").groupBy("shard")
     replies = by_shard.applyInArrow(
         lambda rows: ngrams.answer(rows, layout, folder, learn, keep), _REPLIES
     )
