@@ -34,15 +34,15 @@ def load(uri: str) -> list[np.ndarray]:
     return [column.values.to_numpy() for column in pa.ipc.open_file(mapped).get_batch(0).columns]
 
 
-def load_once(folder: str, arrays: Iterable[np.ndarray]) -> list[np.ndarray]:
-    """The arrays mapped from a new file in the folder, which lasts only as long as they do."""
-    uri = f"{folder}/{uuid.uuid4().hex}.arrow"
+def save_and_load(uri: str, arrays: Iterable[np.ndarray], keep: bool) -> list[np.ndarray]:
+    """The arrays mapped from a new file. Unless it is kept, it lasts only as long as they do."""
+    uri = uri if keep else f"{uri}.{uuid.uuid4().hex}"
     save(uri, arrays)
-    files, path = _locate(uri)
-    try:
-        return load(uri)
-    finally:
+    mapped = load(uri)
+    if not keep:
+        files, path = _locate(uri)
         files.delete_file(path)
+    return mapped
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

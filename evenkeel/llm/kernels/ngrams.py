@@ -1,27 +1,30 @@
 """The tasks of n-gram scoring: counting, dealing n-grams to shards, and summing the answers.
 
-N-grams travel in compressed parcels, one from each block of texts to each shard.
+N-grams and answers travel as the columns of parcels. A column starts with its sender: the place of
+its document, and two flags. The document's id comes next with its first token, and zero with the
+others, so that summing a sender's columns gives the id back.
 """
 
+from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-import zstandard
 
 from evenkeel.llm.kernels import model_files
-from evenkeel.llm.kernels.blocks import flat_bytes, members, offsets, struct_of
+from evenkeel.llm.kernels.blocks import members, offsets
+from evenkeel.llm.kernels.parcels import dispatch, receive
 from evenkeel.llm.kernels.trie import BOUNDARY, STEPS_PER_DECADE, Crown, Trie
 from evenkeel.llm.kernels.words import hashes, mixed, split_words
 
 # What the blocks leave unreported of an n-gram is at most this share of all tokens.
 _FREQUENT_SHARE = 1 / 65_536
-_ESCAPE = (1 << 31) - 1
+_LEARN, _NO_ID = 1, 2
+_SENDERS_TOGETHER = 4096
+_ANSWER_ROWS = 7
 _FRACTION = 1 << 30
 
 
@@ -57,8 +60,7 @@ class Layout(NamedTuple):
 
     def shards(self, grams: np.ndarray) -> np.ndarray:
         """The shard that holds each n-gram."""
-        shards = self.walk_crown(grams)[1] % self.n_shards
-        return shards.astype(np.min_scalar_type(self.n_shards))
+        return self.walk_crown(grams)[1] % self.n_shards
 
     def grams_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each token of the texts, and each text's number of tokens."""
@@ -107,59 +109,56 @@ def count_crown(block: pa.RecordBatch, layout: Layout) -> dict:
     return {"member": np.flatnonzero(uses), "uses": uses[uses > 0]}
 
 
-def deal(block: pa.RecordBatch, layout: Layout) -> dict:
-    """The block's parcels. One of them also carries the `roster` of its rows."""
+def deal(block: pa.RecordBatch, layout: Layout, stride: int) -> dict:
+    """The block's n-grams, on their way to their shards."""
     grams, lengths = layout.grams_of(block["text"])
-    senders = np.repeat(2 * np.arange(len(block)) + np.asarray(block["learn"]), lengths)
-    shard_of = layout.shards(grams)
-    by_shard = np.argsort(shard_of, kind="stable")
-    shards, starts = np.unique(shard_of[by_shard], return_index=True)
-    lots = (by_shard[start:end] for start, end in pairwise([*starts, len(senders)]))
-    payloads = [_pack(senders[lot], *grams[:, lot]) for lot in lots]
-
-    name = xxhash.xxh3_64_intdigest(flat_bytes(block["text"])[0], block["place"][0].as_py()) >> 1
-    rows = struct_of(doc_id=block["doc_id"], learned=block["learn"], n_tokens=lengths)
-    carries = np.arange(len(shards)) == name % len(shards)
-    return {
-        "shard": shards.astype(np.int32),
-        "block": np.full(len(shards), name),
-        "payload": pa.array(payloads, pa.binary()),
-        "roster": pa.ListArray.from_arrays(offsets(carries * len(block)), rows),
-    }
+    flags = _LEARN * np.asarray(block["learn"]) + _NO_ID * np.asarray(block["doc_id"].is_null())
+    senders = np.repeat(4 * block["place"].to_numpy() + flags, lengths)
+    ids = np.zeros_like(senders)
+    ids[offsets(lengths)[:-1]] = block["doc_id"].fill_null(0)
+    return dispatch(np.vstack([senders, ids, grams]), layout.shards(grams), layout.n_shards, stride)
+
 
+def pass_on_grams(parcels: pa.Table, layout: Layout, stride: int) -> dict:
+    """The n-grams for a group of shards, dealt out within that group."""
+    columns = receive(parcels, 2 + len(layout.crown.grams))
+    return dispatch(columns, layout.shards(columns[2:]), layout.n_shards, stride)
 
-def answer(parcels: pa.Table, layout: Layout, folder: str, learn: bool, keep: bool) -> pa.Table:
-    """Map one shard's trie, after building it if asked to `learn`, and sum each parcel by row."""
-    uri = f"{folder}/shard-{parcels['shard'][0].as_py():08d}.arrow"
-    parcels = parcels.drop_null()
-    height = len(layout.crown.grams) + 1
-    contents = [_unpack(each.as_buffer(), height) for each in parcels["payload"]]
-    bounds = offsets([each.shape[1] for each in contents])
-    contents = np.hstack([np.zeros((height, 0), np.int64), *contents])
-    senders, grams = contents[0], contents[1:]
+
+def answer(
+    parcels: pa.Table, layout: Layout, stride: int, folder: str, learn: bool, keep: bool
+) -> dict:
+    """Map one shard's trie, after building it if asked to `learn`, and look up all its n-grams."""
+    uri = f"{folder}/shard-{parcels['task'][0].as_py():08d}.arrow"
+    (senders, ids), grams = np.split(receive(parcels, 2 + len(layout.crown.grams)), [2])
     if learn:
-        arrays = Trie.build(grams[:, senders % 2 == 1], layout.crown, layout.unigram_total).arrays()
-        if keep:
-            model_files.save(uri, arrays)
-    trie = Trie.over(model_files.load(uri) if keep else model_files.load_once(folder, arrays))
-    values, counts = trie.look_up(grams, layout.unigram_total)
-    lots = (slice(start, end) for start, end in pairwise(bounds))
-    replies = [_reply(senders[lot] // 2, values[lot], counts[lot]) for lot in lots]
-    addressed = parcels.select(["block", "roster"])
-    return addressed.append_column("payload", pa.array(replies, pa.binary()))
-
-
-def total_up(replies: pa.Table, unigram_total: int) -> pa.Table:
-    """The scores of one block's rows, from all shards' replies to it."""
-    rows = pa.Table.from_struct_array(pc.list_flatten(replies["roster"]))
-    sums = np.zeros((4, len(rows)), np.int64)
-    for payload in replies["payload"]:
-        reply = _unpack(payload.as_buffer(), 5)
-        sums[:, reply[0]] += reply[1:]
-    steps, known, whole, fraction = sums
-    base = whole + fraction / _FRACTION - rows["n_tokens"].to_numpy() * np.log10(unigram_total)
-    scores = {"n_known": known, "base_score": base, "score": steps / STEPS_PER_DECADE}
-    return pa.table({name: rows[name] for name in rows.column_names} | scores)
+        built = Trie.build(grams[:, senders & _LEARN > 0], layout.crown, layout.unigram_total)
+        arrays = model_files.save_and_load(uri, built.arrays(), keep)
+    else:
+        arrays = model_files.load(uri)
+    values, counts = Trie.over(arrays).look_up(grams, layout.unigram_total)
+    # Whole numbers add up to the same in any order.
+    logs = np.divmod(np.rint(np.log10(counts + 1) * _FRACTION).astype(np.int64), _FRACTION)
+    answers = [senders, ids, np.ones_like(senders), counts == 0, values, *logs]
+    return _send_back(_summed(answers), layout.n_shards, stride)
+
+
+def pass_on_answers(parcels: pa.Table, n_tasks: int, stride: int) -> dict:
+    """The answers for a group of documents, summed and dealt out within that group."""
+    return _send_back(_summed(receive(parcels, _ANSWER_ROWS)), n_tasks, stride)
+
+
+def total_up(parcels: pa.Table, unigram_total: int) -> dict:
+    """The scores of some documents, from all answers for them."""
+    senders, ids, tokens, unknown, steps, whole, fraction = _summed(receive(parcels, _ANSWER_ROWS))
+    return {
+        "doc_id": pa.array(ids, mask=senders & _NO_ID > 0),
+        "learned": senders & _LEARN > 0,
+        "n_tokens": tokens,
+        "n_known": tokens - unknown,
+        "base_score": whole + fraction / _FRACTION - tokens * np.log10(unigram_total),
+        "score": steps / STEPS_PER_DECADE,
+    }
 
 
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,34 +187,14 @@ def _chained(codes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return mixed(codes + keys + np.uint64(1))
 
 
-def _reply(rows: np.ndarray, values: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sums by row, as whole numbers so that the order in which replies arrive does not matter."""
-    starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    steps, known = (np.add.reduceat(each, starts, dtype=np.int64) for each in (values, counts > 0))
-    logs = np.rint(np.add.reduceat(np.log10(counts + 1), starts) * _FRACTION).astype(np.int64)
-    return _pack(rows[starts], steps, known, *np.divmod(logs, _FRACTION))
-
-
-def _pack(ascending: np.ndarray, *rows: np.ndarray) -> bytes:
-    """Compress rows of numbers byte plane by byte plane, with the few large numbers apart."""
-    matrix = np.vstack([np.diff(ascending, prepend=0), *rows])
-    small = np.clip(matrix, -_ESCAPE, _ESCAPE).astype("<i4")
-    stream = zstandard.ZstdCompressor(level=1).compressobj(small.nbytes)
-    planes = small.view(np.uint8).reshape(len(matrix), -1, 4).transpose(0, 2, 1)
-    parts = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for row in planes
-        for plane in row
-    ]
-    return b"".join([*parts, stream.flush(), matrix[np.abs(small) == _ESCAPE].astype("<i8")])
-
-
-def _unpack(payload: pa.Buffer, height: int) -> np.ndarray:
-    """The rows that were packed, as a matrix."""
-    stream = zstandard.ZstdDecompressor().decompressobj()
-    planes = np.frombuffer(stream.decompress(payload), np.uint8).reshape(height, 4, -1)
-    small = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i4")[:, :, 0]
-    matrix = small.astype(np.int64)
-    matrix[np.abs(small) == _ESCAPE] = np.frombuffer(stream.unused_data, "<i8")
-    np.cumsum(matrix[0], out=matrix[0])
-    return matrix
+def _summed(answers: Sequence[np.ndarray]) -> np.ndarray:
+    """One column per sender. The last row is a fraction, which carries into the one before."""
+    starts = np.flatnonzero(np.diff(answers[0], prepend=-1))
+    *sums, whole, fraction = (np.add.reduceat(row, starts, dtype=np.int64) for row in answers[1:])
+    carry, fraction = np.divmod(fraction, _FRACTION)
+    return np.vstack([answers[0][starts], *sums, whole + carry, fraction])
+
+
+def _send_back(sums: np.ndarray, n_tasks: int, stride: int) -> dict:
+    homes = mixed((sums[0] // _SENDERS_TOGETHER).view(np.uint64)) % n_tasks
+    return dispatch(sums, homes, n_tasks, stride)

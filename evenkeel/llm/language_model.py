@@ -4,10 +4,17 @@ The model keeps every training n-gram, so it grows with the corpus and no machin
 n-gram goes to the shard of its last word. A busy word's n-grams are dealt by the word before it,
 and so on, and only the counts of those busy endings are copied to all shards. One shuffle serves
 both learning and scoring, and a second, smaller one returns sums by document.
+
+A task sends to at most `FAN_OUT` others, which keeps parcels large. With more shards than that,
+both shuffles take several hops: two up to 65,536 shards, three up to 16 million.
 """
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +31,17 @@ from evenkeel.sources.tables import ddl
 
 ORDER = 3
 SHARD_TOKENS = 750_000
+FAN_OUT = 256
 
 # These bound what is copied to every task. They affect the traffic and its balance, not a score.
 MAX_FREQUENT_WORDS = 1 << 22
 MAX_CROWN = 1 << 17
 
 _BUSY_SHARE_OF_SHARD = 1 / 16
-_ROW = "doc_id bigint, learned boolean, n_tokens bigint"
-_REPLIES = f"block bigint, payload binary, roster array<struct<{_ROW}>>"
-_SCORES = f"{_ROW}, n_known bigint, base_score double, score double"
+_PARCELS = "task int, payload binary"
+_SCORES = """
+    doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double
+"""
 
 
 def learn_and_score(
@@ -115,18 +124,29 @@ def _lay_out(texts: DataFrame, order: int, shard_tokens: int) -> tuple[Layout, i
     return layout, n_learned
 
 
+def _strides(n_tasks: int) -> list[int]:
+    """For each hop, the size of the group of tasks that a parcel has been narrowed down to."""
+    hops = max(1, math.ceil(math.log(n_tasks, FAN_OUT)))
+    return [math.ceil(n_tasks ** (1 / hops)) ** left for left in reversed(range(hops))]
+
+
 def _scores(texts: DataFrame, layout: Layout, folder: str, learn: bool, keep: bool) -> DataFrame:
-    # Parcels refer to rows by their place in a block, so a retried task must form the same blocks.
+    def hop(parcels: DataFrame, kernel: Callable, schema: str = _PARCELS, **settings) -> DataFrame:
+        by_task = parcels.repartitionById(layout.n_shards, "task").groupBy("task")
+        return by_task.applyInArrow(lambda rows: pa.table(kernel(rows, **settings)), schema)
+
+    first, *later = _strides(layout.n_shards)
+    # Parcels know a row by its place, so a retried task must put the rows in the same order.
     ordered = texts.sortWithinPartitions("doc_id", "learn", "text")
-    parcels = ordered.withColumn("place", F.monotonically_increasing_id()).mapInArrow(
-        rows_per_block(ngrams.deal, layout=layout), f"shard int, {_REPLIES}"
-    )
+    placed = ordered.withColumn("place", F.monotonically_increasing_id())
+    grams = placed.mapInArrow(rows_per_block(ngrams.deal, layout=layout, stride=first), _PARCELS)
+    for stride in later:
+        grams = hop(grams, ngrams.pass_on_grams, layout=layout, stride=stride)
     if learn and keep:
-        every_shard = texts.sparkSession.range(layout.n_shards).selectExpr("int(id) AS shard")
-        parcels = parcels.unionByName(every_shard, allowMissingColumns=True)
-    by_shard = parcels.repartitionById(layout.n_shards, "shard").groupBy("shard")
-    replies = by_shard.applyInArrow(
-        lambda rows: ngrams.answer(rows, layout, folder, learn, keep), _REPLIES
-    )
-    total = layout.unigram_total
-    return replies.groupBy("block").applyInArrow(lambda rows: ngrams.total_up(rows, total), _SCORES)
+        every_shard = texts.sparkSession.range(layout.n_shards).selectExpr("int(id) AS task")
+        grams = grams.unionByName(every_shard, allowMissingColumns=True)
+    model = {"layout": layout, "folder": folder, "learn": learn, "keep": keep}
+    answers = hop(grams, ngrams.answer, stride=first, **model)
+    for stride in later:
+        answers = hop(answers, ngrams.pass_on_answers, n_tasks=layout.n_shards, stride=stride)
+    return hop(answers, ngrams.total_up, _SCORES, unigram_total=layout.unigram_total)

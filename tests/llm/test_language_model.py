@@ -14,7 +14,7 @@ from evenkeel.llm.kernels import model_files
 from evenkeel.llm.kernels.elias_fano import EliasFano
 from evenkeel.llm.kernels.trie import GAIN, PRIOR
 from evenkeel.llm.tables import DOCUMENTS
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing
+from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashing
 from tests.support import sample_data
 
 
@@ -98,6 +98,17 @@ def test_scores_match_plain_counting_under_any_sharding(spark, order, shard_toke
         model.check(row, text)
 
 
+def test_several_hops_give_the_scores_of_one(spark, monkeypatch):
+    ids = [-(2**63), 2**63 - 1, *range(3000)]
+    rows = documents(spark, [prose(20, seed) for seed in range(len(ids))], ids)
+    direct, _ = language_model.learn_and_score(rows, F.col("doc_id") % 2 == 0)
+    monkeypatch.setattr(language_model, "FAN_OUT", 3)
+    relayed, _ = language_model.learn_and_score(rows, F.col("doc_id") % 2 == 0, shard_tokens=6000)
+    assert plan_of(relayed).count("Exchange") == 6
+    assert sorted(relayed.collect()) == sorted(direct.collect())
+    assert by_id(direct, "doc_id") == sorted(ids)
+
+
 def test_a_word_pair_with_most_of_the_tokens_is_spread_over_the_shards(spark):
     texts = [prose(300, seed).replace(" ", " of the ") for seed in range(60)] + ["la " * 20_000]
     rows = language_model._texts(documents(spark, texts), F.lit(True))
