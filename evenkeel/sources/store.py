@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import batched
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -233,10 +234,17 @@ class Store:
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def _narrow(self, entry: _Entry, values: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The values, ready for a semi or anti join, and all rows of their buckets."""
-        count, buckets = values.agg(F.count("*"), F.collect_set(entry.bucket_of())).first()
+        """The values, ready for a semi or anti join, and the rows in their buckets and range.
+
+        The range lets Parquet skip older files, as when the values are new dates or new runs.
+        """
+        ends = [end(name) for name in values.columns for end in (F.min, F.max)]
+        summary = values.agg(F.count("*"), F.collect_set(entry.bucket_of()), *ends)
+        count, buckets, *ends = summary.first()
         pieces = [(write, bucket) for bucket in buckets for write in entry.buckets[bucket]]
         rows = self._scan(entry, pieces).where(F.col("_bucket").isin(buckets))
+        for name, (lowest, highest) in zip(values.columns, batched(ends, 2)):
+            rows = rows.where(F.col(name).between(lowest, highest))
         few = count <= _FEW_VALUES
         return F.broadcast(values) if few else broadcast_if_few(values.distinct()), rows
 

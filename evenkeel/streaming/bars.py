@@ -68,12 +68,14 @@ def _revise(store: Store, history: Table, arrived: DataFrame) -> tuple[DataFrame
         starts = broadcast_if_few(starts)
     stored = store.read(history, within=keyed.select("ticker")).join(starts, "ticker")
     settled = stored.where(F.col("date") < F.col("since"))
-    versions = (
-        keyed.withColumn("withdrawn", is_blank())
-        .select(*TICKER_DAY, *_VERSION)
-        .unionByName(stored.where(F.col("date") >= F.col("since")), allowMissingColumns=True)
-        .unionByName(_newest(settled.where(~F.col("withdrawn")), 1))
+    open_date = F.when(F.col("date") >= F.col("since"), F.col("date")).alias("open_date")
+    relevant = (
+        stored.where(open_date.isNotNull() | ~F.col("withdrawn"))
+        .groupBy("ticker", "since", open_date)
+        .agg(*[F.max_by(name, "date").alias(name) for name in ("date", *_VERSION, "log_return")])
     )
+    arrivals = keyed.withColumn("withdrawn", is_blank()).select(*TICKER_DAY, *_VERSION)
+    versions = arrivals.unionByName(relevant, allowMissingColumns=True)
     bar = F.col("bar")
     bars = versions.groupBy(*TICKER_DAY).agg(
         F.max(F.struct(*_VERSION)).alias("bar"),

@@ -87,7 +87,9 @@ def test_reads_are_plain_scans_of_the_buckets_they_need(spark, location, notes,
     assert len(narrowed.inputFiles()) == 1 < len(store.read(NOTES).inputFiles())
     for rows in (narrowed, store.rows_of(NOTES, 7)):
         rows.explain()
-        assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ = \d", capsys.readouterr().out)
+        plan = capsys.readouterr().out
+        assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ = \d", plan)
+        assert re.search(r"PushedFilters: \[[^]]*\(id,7\)", plan)
         assert rows.collect() == [(7, "new")]
 
 
