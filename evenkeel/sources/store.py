@@ -238,13 +238,14 @@ class Store:
 
         The range lets Parquet skip older files, as when the values are new dates or new runs.
         """
-        ends = [end(name) for name in values.columns for end in (F.min, F.max)]
+        # As text, dates of any year survive the way through Python.
+        ends = [end(name).cast("string") for name in values.columns for end in (F.min, F.max)]
         summary = values.agg(F.count("*"), F.collect_set(entry.bucket_of()), *ends)
         count, buckets, *ends = summary.first()
         pieces = [(write, bucket) for bucket in buckets for write in entry.buckets[bucket]]
         rows = self._scan(entry, pieces).where(F.col("_bucket").isin(buckets))
-        for name, (lowest, highest) in zip(values.columns, batched(ends, 2)):
-            rows = rows.where(F.col(name).between(lowest, highest))
+        for (name, kind), both in zip(values.dtypes, batched(ends, 2)):
+            rows = rows.where(F.col(name).between(*[F.lit(end).cast(kind) for end in both]))
         few = count <= _FEW_VALUES
         return F.broadcast(values) if few else broadcast_if_few(values.distinct()), rows
 
