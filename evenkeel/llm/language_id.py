@@ -147,7 +147,7 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
 
 
 def _with_mixes(evidence: DataFrame, n_languages: int) -> DataFrame:
-    """Give each page the summed votes of its host, its domain, its suffix and all hosts."""
+    """Give each page the summed votes of its host, its domain, its suffix and all pages."""
 
     def total(votes: str) -> Column:
         return F.array(*[F.sum(F.col(votes)[at]) for at in range(n_languages)])
@@ -161,6 +161,6 @@ def _with_mixes(evidence: DataFrame, n_languages: int) -> DataFrame:
     for level in places:
         sums = hosts.groupBy(level).agg(total("host_mix").alias(f"{level}_mix"))
         mixes = stored(look_up(mixes, sums, [level], spread_by=["host"]), "hosts")
-    overall = hosts.agg(total("host_mix")).first()[0]
+    overall = evidence.agg(total("vote")).first()[0]
     pages = look_up(evidence, mixes, ["host"], spread_by=["page_id", "by_text"])
     return pages.withColumn("all_mix", F.lit(overall).cast("array<double>"))
