@@ -10,7 +10,7 @@ from evenkeel.checks import require_at_least, require_columns
 from evenkeel.execution import MAX_BROADCAST_ROWS
 from evenkeel.llm.columns import text_or_empty, unused_name
 from evenkeel.llm.frames import bit_set, document_key, join_by_key, stored
-from evenkeel.llm.kernels.blocks import rows_per_block
+from evenkeel.llm.kernels.blocks import ROW_BLOCK, rows_per_block
 from evenkeel.llm.kernels.templates import item_windows, suspect_windows
 from evenkeel.operators.hot_groups import salt
 
@@ -153,4 +153,4 @@ def _matches(documents: DataFrame, benchmark: DataFrame, criteria: Criteria) ->
 def _windows(texts: DataFrame, key: Column, kernel: Callable, **settings) -> DataFrame:
     keyed = texts.select(key.alias("key"), text_or_empty().alias("text"))
     schema = f"key {keyed.schema['key'].dataType.simpleString()}, {_WINDOWS}"
-    return keyed.mapInArrow(rows_per_block(kernel, **settings), schema)
+    return keyed.mapInArrow(rows_per_block(kernel, ROW_BLOCK, **settings), schema)

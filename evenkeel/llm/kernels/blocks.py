@@ -61,12 +61,12 @@ def block_by_block(kernel: Callable[[pa.Array], pa.Array]) -> Callable:
     return run
 
 
-def rows_per_block(kernel: Callable[..., dict], **settings) -> Callable:
+def rows_per_block(kernel: Callable[..., dict], size: int = COUNTING_BLOCK, **settings) -> Callable:
     """A function for `mapInArrow` that turns each block of `text` rows into result columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in cut(batch["text"], COUNTING_BLOCK):
+            for rows in cut(batch["text"], size):
                 yield pa.RecordBatch.from_pydict(kernel(batch[rows], **settings))
 
     return run
