@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -23,7 +24,7 @@ _MIN_RATE_RATIO, _CHANCE = 20, 0.1
 _TOP_WINDOWS = 3
 _FOLDS = 4
 _MIN_HASHES = 4
-_SAMPLE_BYTES_AT_ONCE = 1 << 20
+_SAMPLE_BYTES_AT_ONCE = 1 << 18
 # Ends every window, so that zstandard never stores one uncompressed and hides a small gain.
 _PADDING = bytes(64)
 
@@ -50,6 +51,19 @@ class CodedTexts:
         stems = [mixed(mixed(heads << 64 - 8 * n)) * (np.diff(bounds) > n) for n in _STEM_BYTES]
         return cls(np.column_stack([hashes(lower), *stems]), numbered.indices.to_numpy(), counts)
 
+    @classmethod
+    def of_sample(cls, texts: pa.Array) -> "CodedTexts":
+        """The same for more than a block of texts, with the working memory of one."""
+        known, codes, words, counts = pd.Index([], np.uint64), [], [], []
+        for rows in cut(texts, _SAMPLE_BYTES_AT_ONCE):
+            block = cls.of(texts[rows])
+            unknown = block.codes[known.get_indexer(block.codes[:, 0]) < 0]
+            codes.append(unknown[np.unique(unknown[:, 0], return_index=True)[1]])
+            known = pd.Index(np.append(known, codes[-1][:, 0]))
+            words.append(known.get_indexer(block.codes[:, 0]).astype(np.int32)[block.words])
+            counts.append(block.counts)
+        return cls(*map(np.concatenate, (codes, words, counts)))
+
     def only(self, kept: np.ndarray) -> "CodedTexts":
         """The texts that a mask selects."""
         return CodedTexts(self.codes, self.words[np.repeat(kept, self.counts)], self.counts[kept])
@@ -104,16 +118,16 @@ def fit_model(
     if len(np.unique(labels)) < 2:
         constant = np.array([prior if len(labels) else 0.0])
         return ToxicityModel(Dictionaries(b"", b"", window_words), np.zeros(1), constant)
-    coded = CodedTexts.of(texts)
+    coded = CodedTexts.of_sample(texts)
     kept = _first_of_similar(coded, labels)
     folds = np.where(kept, np.cumsum(kept) % _FOLDS, -1)
     gains = np.zeros(len(labels), np.int64)
     for fold in range(_FOLDS):
-        others, unseen = kept & (folds != fold), np.flatnonzero(folds == fold)
-        trained = _train(coded.only(others), labels[others], window_words)
-        for rows in cut(texts.take(unseen), _SAMPLE_BYTES_AT_ONCE):
-            gains[unseen[rows]] = trained.gains(texts.take(unseen[rows]))
-    dictionaries = _train(coded.only(kept), labels[kept], window_words)
+        others, unseen = kept & (folds != fold), folds == fold
+        trained = _train(coded, np.where(others, labels, -1), window_words)
+        for rows in cut(texts, _FOLDS * _SAMPLE_BYTES_AT_ONCE):
+            gains[rows][unseen[rows]] = trained.gains(texts[rows].filter(unseen[rows]))
+    dictionaries = _train(coded, np.where(kept, labels, -1), window_words)
     return ToxicityModel(dictionaries, *_calibrate(gains[kept], labels[kept], prior))
 
 

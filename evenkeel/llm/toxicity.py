@@ -1,5 +1,6 @@
 """Toxicity by compression distance to dictionaries trained on toxic and on ordinary text."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from evenkeel.checks import require_at_least, require_columns
@@ -24,8 +25,11 @@ def fit(
     of toxic labels, or 0 if there is no example at all.
     """
     require_at_least(1, window_words=window_words)
-    sample = labelled_sample(documents, labels, "toxic", max_rows, max_bytes)
-    return fit_model(*sample, window_words)
+    bounds = max_rows, max_bytes
+    model = fit_model(*labelled_sample(documents, labels, "toxic", *bounds), window_words)
+    # Arrow would keep the sample's memory for the rest of the job.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
