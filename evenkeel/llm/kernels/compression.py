@@ -132,9 +132,9 @@ def fit_model(
 
 
 def _lengths(windows: list[bytes], content: bytes) -> np.ndarray:
-    # A chained search finds every code; the faster strategies lose some to hash collisions.
+    # The faster strategies overlook some codes.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_LAZY,
         window_log=max(14, len(content).bit_length() + 1),
         hash_log=16,
         chain_log=16,
