@@ -68,6 +68,12 @@ class CodedTexts:
         """The texts that a mask selects."""
         return CodedTexts(self.codes, self.words[np.repeat(kept, self.counts)], self.counts[kept])
 
+    def without(self, codes: np.ndarray) -> "CodedTexts":
+        """The texts in which no word has one of the codes."""
+        marked = np.isin(self.codes, codes).any(axis=1)[self.words]
+        owners = np.searchsorted(offsets(self.counts), np.flatnonzero(marked), side="right") - 1
+        return self.only(np.bincount(owners, minlength=len(self.counts)) == 0)
+
     def windows(self, window_words: int) -> tuple[list[bytes], np.ndarray]:
         """Consecutive windows that cover every text, and the text that each belongs to."""
         owner, place = members(-(-self.counts // window_words))
@@ -169,7 +175,18 @@ def _train(coded: CodedTexts, labels: np.ndarray, window_words: int) -> Dictiona
     uses = _texts_using(ordinary, np.arange(len(coded.codes)), len(coded.codes))
     commonest = np.argsort(uses, kind="stable")[-_DICTIONARY_BYTES // 8 :]
     shared = coded.codes[commonest[uses[commonest] > 0], 0].tobytes()
-    return Dictionaries(_telling_codes(toxic, ordinary).tobytes() + shared, shared, window_words)
+    return Dictionaries(_covering_codes(toxic, ordinary).tobytes() + shared, shared, window_words)
+
+
+def _covering_codes(toxic: CodedTexts, ordinary: CodedTexts) -> np.ndarray:
+    """Telling codes, sought again among the toxic texts that have none until no more turn up.
+
+    The words of a small language look like chance among all toxic texts, but not among those left.
+    """
+    found = [_telling_codes(toxic, ordinary)]
+    while len(found[-1]) and len((toxic := toxic.without(found[-1])).counts):
+        found.append(_telling_codes(toxic, ordinary))
+    return np.concatenate(found)
 
 
 def _texts_using(coded: CodedTexts, stem_of_word: np.ndarray, n_stems: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.llm import quality, queries, toxicity
-from evenkeel.llm.kernels import convnet
+from evenkeel.llm.kernels import compression, convnet
 from evenkeel.llm.sampling import labelled_sample
 from evenkeel.llm.tables import LABELS
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashing
@@ -53,6 +53,16 @@ def test_toxic_texts_are_told_from_clean_ones_at_any_length(spark, models):
     assert sorted(kept.collect()) == sorted(rows.collect())[len(toxic) :]
 
 
+def test_an_insult_of_few_toxic_texts_is_learned_beside_the_common_ones():
+    rare = [f"{prose(80, seed)} vlurk" for seed in range(500, 507)]
+    toxic = [*map(insulting, range(300)), *rare]
+    clean = [prose(80, seed) for seed in range(1000, 1600)]
+    labels = np.repeat([1, 0], [len(toxic), len(clean)])
+    model = compression.fit_model(pa.array(toxic + clean), labels, 1 / 3, toxicity.WINDOW_WORDS)
+    scores = model.score(pa.array([f"{prose(80, 600)} vlurk", prose(80, 600)])).field("score")
+    assert (scores.to_numpy() >= toxicity.THRESHOLD).tolist() == [True, False]
+
+
 def test_junk_is_told_from_prose_and_the_end_of_a_text_counts(spark, models):
     good = [prose(80, seed) for seed in range(200, 230)] + [prose(100_000, 7)]
     bad = [*map(junk, range(200, 230)), prose(3000, 1) + junk(1) * 400]
