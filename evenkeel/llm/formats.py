@@ -4,6 +4,7 @@ A format reads a value as digits under radices, such that any other digits under
 can be written as a valid value of the same length and layout.
 """
 
+import datetime
 import string
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -13,6 +14,12 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.columns import once
 
+# The days of a common year up to and after the 12th of their month, each written as "MM-dd ".
+_COMMON_YEAR = [datetime.date(1900, 1, 1) + datetime.timedelta(n) for n in range(365)]
+_EARLY_DAYS = "".join(f"{day:%m-%d} " for day in _COMMON_YEAR if day.day <= 12)
+_LATE_DAYS = "".join(f"{day:%m-%d} " for day in _COMMON_YEAR if day.day > 12)
+_LEAP_DAY, _DAY_WIDTH = "02-29", len("MM-dd ")
+
 
 @dataclass(frozen=True)
 class Format(ABC):
@@ -148,28 +155,51 @@ class Ipv4Address(Format):
 
 @dataclass(frozen=True)
 class Date(Format):
-    """A day from 1900 to 2099 in one layout. Those 73,049 days are 17 times 4,297."""
+    """A day from 1900 to 2099 in one layout.
+
+    It stays on its side of the 12th of a month, so that a date which can only be read day first
+    never takes the pseudonym of one that is read month first. A leap day moves to a leap year.
+    """
 
     layout: str
 
     def is_valid(self, value: Column) -> Column:
-        return self._day(value).between(0, 17 * 4297 - 1)
+        parts = [self._part(value, name) for name in ("yyyy", "MM", "dd")]
+        return F.year(F.concat_ws("-", *parts).try_cast("date")).between(1900, 2099)
 
     def digits(self, value: Column) -> Column:
-        return once(self._day(value), lambda day: F.array(day % 17, (day / 17).cast("int")))
+        first, step = self._years(value)
+        year = (self._part(value, "yyyy").cast("int") - first) / step
+        day = F.position(self._day(value), self._days(value)) / _DAY_WIDTH
+        return F.array(year, day).cast("array<int>")
 
     def radices(self, value: Column) -> Column:
-        return F.lit([17, 4297])
+        first, step = self._years(value)
+        n_days = F.length(self._days(value)) / _DAY_WIDTH
+        return F.array((2100 - first) / step, n_days).cast("array<int>")
 
     def write(self, value: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit("1900-01-01"), digits[0] + 17 * digits[1]).cast("string")
+        first, step = self._years(value)
+        day = F.substring(self._days(value), digits[1] * _DAY_WIDTH + 1, _DAY_WIDTH - 1)
+        date = F.format_string("%d-%s", first + digits[0] * step, day)
         groups = self.layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-        return F.regexp_replace(day, r"(\d+)-(\d+)-(\d+)", groups)
+        return F.regexp_replace(date, r"(\d+)-(\d+)-(\d+)", groups)
+
+    def _part(self, value: Column, name: str) -> Column:
+        return F.substring(value, self.layout.index(name) + 1, len(name))
 
     def _day(self, value: Column) -> Column:
-        fields = ("yyyy", "MM", "dd")
-        parts = [F.substring(value, self.layout.index(name) + 1, len(name)) for name in fields]
-        return F.datediff(F.concat_ws("-", *parts).try_cast("date"), F.lit("1900-01-01"))
+        return F.concat_ws("-", self._part(value, "MM"), self._part(value, "dd"))
+
+    def _days(self, value: Column) -> Column:
+        """The days of the year that the value's day can become."""
+        early = F.when(self._part(value, "dd") <= "12", _EARLY_DAYS)
+        return early.when(self._day(value) == _LEAP_DAY, f"{_LEAP_DAY} ").otherwise(_LATE_DAYS)
+
+    def _years(self, value: Column) -> tuple[Column, Column]:
+        """The first year that has the value's day, and the step to the next."""
+        leap = self._day(value) == _LEAP_DAY
+        return F.when(leap, 1904).otherwise(1900), F.when(leap, 4).otherwise(1)
 
 
 class Email(Format):

@@ -105,6 +105,20 @@ def test_different_values_stay_different(spark):
     assert len(set(rewrite(spark, [" ".join(values)])[0].split())) == len(values)
 
 
+def test_slashed_dates_stay_different_however_they_are_read(spark):
+    days = [datetime.date(2016, 1, 1) + datetime.timedelta(n) for n in range(2000)]
+    values = {day.strftime(layout) for day in days for layout in ("%m/%d/%Y", "%d/%m/%Y")}
+    assert len(set(rewrite(spark, values))) == len(values)
+
+
+@pytest.mark.parametrize("day", ["1900-01-13", "1904-02-29", "2096-02-29", "2099-12-31"])
+def test_a_day_has_one_pseudonym_in_all_layouts(spark, day):
+    layouts = ["%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y"]
+    pseudonyms = rewrite(spark, map(datetime.date.fromisoformat(day).strftime, layouts))
+    (other,) = set(map(datetime.datetime.strptime, pseudonyms, layouts))
+    assert pseudonyms[0] != day and 1900 <= other.year <= 2099
+
+
 def test_odd_rows_pass_through(spark):
     long = prose(200_000, 1) + " " + "7" * 100_000 + " " + "a." * 50_000 + " "
     texts = [*ODD_TEXTS, "192.0.2.44", "192.0.2.44", long + "192.0.2.44"]
