@@ -6,14 +6,16 @@ says, and hands extra columns on untouched.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.execution import work_folder
 from evenkeel.llm import bpe, decontamination, pseudonyms, settings, simhash, toxicity
 from evenkeel.llm.columns import text_or_empty, unused_name
-from evenkeel.llm.frames import stored
-from evenkeel.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_documents
+from evenkeel.llm.frames import stored_once
+from evenkeel.llm.tables import BENCHMARK, DOCUMENTS, LABELS, files_digest, read_documents
 from evenkeel.session import get_session
 
 
@@ -61,11 +63,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result as Parquet in between."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, writing each result as Parquet in between.
+
+    The results go to `work_dir`, by default a new one in the checkpoint folder. Given that of an
+    earlier run on the same input files, the work goes on after the last finished stage, so take a
+    new one for another secret or vocabulary. It holds texts from before they were pseudonymised.
+    """
+    inputs = files_digest(spark, sf_dir, DOCUMENTS, LABELS, BENCHMARK)
+    place = f"{work_dir or work_folder(spark, 'pipeline')}/{inputs}"
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_once(spark, place, name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -74,8 +83,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of input tables")
     parser.add_argument("--output", required=True, help="new Parquet folder for the result")
+    parser.add_argument("--work", help="shared folder for the stages' results, to resume from")
     options = parser.parse_args()
-    run(get_session(), options.data).write.parquet(options.output)
+    run(get_session(), options.data, options.work).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -1,11 +1,16 @@
 """Steps on whole DataFrames that several operators need."""
 
+import json
+import uuid
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.execution import broadcast_if_few, work_folder
 from evenkeel.operators.hot_groups import SALTS, salt
+from evenkeel.sources.filesystem import Folder
 
 MAX_HOT_KEYS = 10_000
 _ROWS_PER_SALT = 128
@@ -13,7 +18,26 @@ _ROWS_PER_SALT = 128
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """A copy in the shared checkpoint folder: computed once, and safe from lost executors."""
-    path = work_folder(frame.sparkSession, purpose)
+    return _written(frame, work_folder(frame.sparkSession, purpose))
+
+
+def stored_once(
+    spark: SparkSession, place: str, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """The result that a folder holds under a name. It is computed and written if there is none.
+
+    `<name>.json` appears when the result is whole, and gives its subfolder and its number of rows.
+    What a stopped attempt wrote is never read.
+    """
+    folder, receipt = Folder(spark, place), f"{name}.json"
+    if not folder.names(receipt):
+        attempt = f"{name}-{uuid.uuid4().hex}"
+        n_rows = _written(compute(), f"{place}/{attempt}").count()
+        folder.publish_text(receipt, json.dumps({"folder": attempt, "n_rows": n_rows}))
+    return spark.read.parquet(f"{place}/{json.loads(folder.read_text(receipt))['folder']}")
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -1,6 +1,7 @@
 """The declared schemas of the corpus tables, and a reader for them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.sources.filesystem import Folder
 from evenkeel.sources.tables import Table
@@ -32,3 +33,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     n_files, place = len(documents.inputFiles()), Folder(spark, DOCUMENTS.path(data_dir))
     cramped = n_files < cores and place.size() < n_files * _SMALL_FILE_BYTES
     return documents.repartition(cores) if cramped else documents
+
+
+def files_digest(spark: SparkSession, data_dir: str, *tables: Table) -> str:
+    """Changes when a file of the tables is added, removed or written again. No file is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([table.path(data_dir) for table in tables])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.zeroifnull(digest))).first()[0]

@@ -1,4 +1,7 @@
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from evenkeel.execution import session_default
@@ -57,6 +60,29 @@ def test_stages_keep_odd_rows_and_extra_columns(spark, corpus):
     assert all(row.lossless and row[name] == f"own {name}" for row in rows for name in extra)
 
 
+def test_a_stopped_run_goes_on_and_new_input_starts_afresh(spark, corpus, tmp_path, monkeypatch):
+    work, calls = tmp_path / "work", []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id >= 143")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(F.assert_true(F.lit(len(calls) > 2), "cut off for the test").isNull())
+
+    def kept():
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, corpus, str(work)).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="cut off for the test"):
+        kept()
+    assert kept() == kept() == [143, 144] and calls == ["first", "second", "second"]
+    assert [json.loads(each.read_text())["n_rows"] for each in work.glob("*/*.json")] == [2, 2]
+    add_file(tmp_path, DOCUMENTS, [{"doc_id": 200, "text": "new"}])
+    assert kept() == [143, 144, 200] and calls[3:] == ["first", "second"]
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     for table in (DOCUMENTS, LABELS, BENCHMARK):
         add_file(tmp_path, table, [])
