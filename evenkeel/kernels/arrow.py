@@ -10,21 +10,40 @@ import pyarrow as pa
 
 # Bounds a task's memory: no matrix has many more cells than this.
 MAX_CELLS = 8_000_000
+# Spark sizes a batch by its rows and bytes, but work on a list takes many times the list's bytes.
+MAX_ELEMENTS = 250_000
 
 
 def each_batch(compute: Callable[..., dict], **settings) -> Callable:
-    """A function for `mapInArrow` that calls `compute(batch, **settings)` for result columns."""
+    """A function for `mapInArrow` that calls `compute(batch, **settings)` for result columns.
+
+    A batch with long lists is worked on, and answered, a slice of its rows at a time.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
+            for rows in _slices(batch):
                 with np.errstate(all="ignore"):
-                    columns = compute(batch, **settings)
+                    columns = compute(rows, **settings)
                 yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose lists hold at most `MAX_ELEMENTS` together. A longer row comes alone."""
+    lengths = np.zeros(batch.num_rows, np.int64)
+    for column in batch.columns:
+        if isinstance(column, pa.ListArray | pa.LargeListArray):
+            lengths += numbers(column.value_lengths().fill_null(0))
+    ends, start = np.cumsum(lengths), 0
+    while start < batch.num_rows:
+        room = ends[start] - lengths[start] + MAX_ELEMENTS
+        stop = max(int(np.searchsorted(ends, room, side="right")), start + 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def numbers(array: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column as a NumPy array."""
     return array.to_numpy(zero_copy_only=False)
