@@ -11,6 +11,9 @@ from evenkeel.kernels.newton import MAX_STEPS
 
 PARAMETER_NAMES = ("omega", "alpha", "beta")
 
+# Windows are turned into columns a few at a time, so that their matrix never exists twice.
+_WINDOWS_PER_COPY = 128
+
 
 def _squares(returns: pa.Array) -> np.ndarray:
     """Squared returns for fitting. Absurd ones are kept within what a float can add up."""
@@ -24,10 +27,13 @@ def _stored_parameters(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 def _unit_windows(squares: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """The windows `squares[end - size:end]` side by side, divided by their means, and the means."""
-    windows = np.lib.stride_tricks.sliding_window_view(squares, size)[ends - size]
-    scale = windows.mean(axis=1)
-    windows /= scale[:, None]
-    return windows.T, scale
+    windows, scale = np.empty((size, len(ends))), np.empty(len(ends))
+    for start in range(0, len(ends), _WINDOWS_PER_COPY):
+        some = slice(start, start + _WINDOWS_PER_COPY)
+        by_row = np.lib.stride_tricks.sliding_window_view(squares, size)[ends[some] - size]
+        scale[some] = by_row.mean(axis=1)
+        np.divide(by_row.T, scale[some], out=windows[:, some])
+    return windows, scale
 
 
 def _fit_windows(

@@ -5,10 +5,9 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from evenkeel.kernels import arrow
+from evenkeel.kernels import arrow, fitting
 from evenkeel.kernels.hindsight import known_and_final
-
-MB = 1_000_000
+from tests.support import garch_returns
 
 
 def peak_bytes(compute, batch, **settings):
@@ -60,3 +59,20 @@ def test_slices_give_the_rows_of_the_whole_batch(monkeypatch):
         parts = list(arrow.each_batch(known_and_final, window=5)(iter([batch[:0], batch])))
         assert len(parts) == n_slices
         assert pa.Table.from_batches(parts).to_pandas().equals(whole)
+
+
+def blocks(count, refit_every, window=756, fits=256):
+    days = window + fits * refit_every
+    refits = (np.arange(days) >= window) & ((np.arange(days) - window) % refit_every == 0)
+    returns = np.tile(garch_returns(days, seed=2), count)
+    return ticker_batch(
+        count,
+        window_size=[window] * count,
+        **dict.fromkeys(fitting.PARAMETER_NAMES, pa.nulls(count, pa.float64())),
+        days=daily_lists(count, days, log_return=returns, refit_day=np.tile(refits, count)),
+    )
+
+
+def test_weekly_fits_keep_one_copy_of_their_windows():
+    peak = peak_bytes(fitting.forecast_blocks, blocks(40, 5), series=["ticker"], max_steps=0)
+    assert peak < 2.4 * (40 * 256 * 756 * 8)
