@@ -71,9 +71,14 @@ def fits_patterns(line: Column, kinds: Iterable[str]) -> Column:
     return line.rlike(r"\A" + ",".join(f" *+(?:{PATTERNS[kind]})? *+" for kind in kinds) + r"\z")
 
 
+def parsed(text: Column, kind: str) -> Column:
+    """A field cast to the type; null if it is empty or cannot be cast."""
+    return F.nullif(text, F.lit("")).try_cast(kind)
+
+
 def typed(text: Column, kind: str) -> Column:
     """A well-formed field as a value of the type. Empty fields and non-finite numbers are null."""
-    value = F.nullif(text, F.lit("")).try_cast(kind)
+    value = parsed(text, kind)
     return finite(value) if kind == "double" else value
 
 

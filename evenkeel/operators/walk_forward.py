@@ -16,7 +16,7 @@ from evenkeel.defaults import REFIT_EVERY, TRADING_DAYS, TRAINING_WINDOW
 from evenkeel.execution import spread
 from evenkeel.functions.finance import quasi_likelihood
 from evenkeel.functions.numeric import finite, nullify_non_finite
-from evenkeel.functions.series import RUN, TICKER, before, by_date, in_date_order, position, so_far
+from evenkeel.functions.series import RUN, TICKER, before, by_date, position, so_far
 from evenkeel.kernels import fitting
 from evenkeel.kernels.arrow import each_batch
 from evenkeel.kernels.newton import MAX_STEPS
@@ -97,6 +97,34 @@ def training_windows(
     )
 
 
+def _blocks(schedule: DataFrame, series: Sequence[str], block_fits: int) -> DataFrame:
+    """Each series cut into `days` that hold one window of history and `block_fits` refit cycles.
+
+    Blocks overlap, so they are sliced from the gathered series: no day is grouped more than once.
+    """
+    labels = list(dict.fromkeys([*series, "window_size", *PARAMETERS]))
+    step, window = F.col("step").cast("bigint"), F.col("window_size")
+    numbered = F.struct("step", F.struct("date", "log_return", "refit_day").alias("day"))
+    gathered = (
+        schedule.where(step + window >= F.col("first_step"))
+        .groupBy(*labels, "refit_every", "first_step")
+        .agg(
+            F.min(step).alias("lowest"),
+            F.max(step).alias("highest"),
+            F.sort_array(F.collect_list(numbered))["day"].alias("days"),
+        )
+        .where(F.col("highest") - F.col("lowest") >= window)
+    )
+    span = F.col("refit_every").cast("bigint") * block_fits
+    served = F.sequence(F.floor(F.col("first_step") / span), F.floor(F.col("highest") / span))
+    start = F.greatest(F.col("block") * span - window, "lowest")
+    length = F.least((F.col("block") + 1) * span, F.col("highest") + 1) - start
+    days = F.slice("days", (start - F.col("lowest") + 1).cast("int"), length.cast("int"))
+    blocks = gathered.withColumn("block", F.explode(served)).where(length > window)
+    # Steps leave the order of repeated dates to chance; their values settle it.
+    return blocks.select(*labels, F.sort_array(days).alias("days"))
+
+
 def _forecast(
     schedule: DataFrame,
     series: Sequence[str],
@@ -109,17 +137,7 @@ def _forecast(
     Besides a refit schedule's columns, each series states its `window_size`, `refit_every` and
     `first_step`, and the omega, alpha and beta that hold until its first refit day.
     """
-    span = F.col("refit_every").cast("bigint") * block_fits
-    last_served = F.col("step").cast("bigint") + F.col("window_size")
-    first_served = F.greatest("step", "first_step")
-    served = F.sequence(F.floor(first_served / span), F.floor(last_served / span))
-    blocks = (
-        schedule.where(last_served >= F.col("first_step"))
-        .withColumn("block", F.explode(served))
-        .groupBy(*dict.fromkeys([*series, "block", "window_size", *PARAMETERS]))
-        .agg(in_date_order("log_return", "refit_day").alias("days"))
-        .where(F.size("days") > F.col("window_size"))
-    )
+    blocks = _blocks(schedule, series, block_fits)
     columns = {
         **dict(schedule.select(*series).dtypes),
         "date": "date",

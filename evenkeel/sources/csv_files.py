@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from evenkeel.checks import RefusedInput, require_columns
 from evenkeel.execution import cached, session_default, task_count
 from evenkeel.functions import csv_text
+from evenkeel.functions.numeric import nullify_non_finite
 from evenkeel.functions.series import TICKER_DAY
 from evenkeel.sources.deliveries import FORECAST_LAYOUT, Layout
 from evenkeel.sources.filesystem import Folder
@@ -103,32 +104,38 @@ def read_checked(spark: SparkSession, path: str, layout: Layout) -> Iterator[Dat
     does not fit its type, or a ticker and date that are missing or occur twice.
     """
     lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_torn", "enforceSchema": False}
-    reader = spark.read.options(**_READ_OPTIONS | lenient)
+    # Only a reader that parses every field notices a line with the wrong number of them.
+    reader = spark.read.options(**_READ_OPTIONS | lenient, columnPruning=False)
     header = [*reader.csv(path).columns, "_torn"]
     text = reader.schema(ddl(dict.fromkeys(header, "string"))).csv(path)
     text = text.toDF(*[name.strip().lower() for name in header])
     if missing := [name for name in ("ticker", *layout) if name not in text.columns]:
         raise RefusedInput(f"{path} is refused: it has no column {', '.join(missing)}.")
 
-    values = [csv_text.typed(F.trim(name), kind).alias(name) for name, kind in layout.items()]
-    faults = [F.when(F.col("_torn").isNotNull(), "field_count")] + [
-        F.when(_is_unfit(F.trim(name), kind), f"bad_value in {name}")
+    casts = {f"_{name}": csv_text.parsed(F.trim(name), kind) for name, kind in layout.items()}
+    parsed = text.select("ticker", *layout, "_torn").withColumns(casts)
+    faults = {"field_count": F.col("_torn").isNotNull()} | {
+        f"bad_value in {name}": _is_unfit(F.trim(name), kind, F.col(f"_{name}"))
         for name, kind in layout.items()
-    ]
-    # Only a reader that parses every field notices a line with the wrong number of them.
-    with cached(text, at_once=False):
-        rows = text.select("ticker", *values, F.coalesce(*faults).alias("fault"))
+    }
+    # Faults are numbered, because grouping with a text among the results would sort all rows.
+    reasons = sorted(faults)
+    fault = F.coalesce(*[F.when(found, reasons.index(name)) for name, found in faults.items()])
+    values = [F.col(f"_{name}").alias(name) for name in layout]
+    judged = nullify_non_finite(parsed.select("ticker", *values, fault.alias("fault")))
+    with cached(judged, at_once=False) as rows:
         keys = rows.groupBy(*TICKER_DAY).agg(F.min("fault").alias("fault"), F.count("*").alias("n"))
         keyless = F.col("ticker").isNull() | F.col("date").isNull()
         of_key = F.when(keyless, "missing_key").when(F.col("n") > 1, "repeated_key")
-        faulty = keys.withColumn("fault", F.coalesce("fault", of_key)).dropna(subset="fault")
+        reason = F.coalesce(F.get(F.lit(reasons), "fault"), of_key)
+        faulty = keys.withColumn("fault", reason).dropna(subset="fault")
         if first := faulty.orderBy(*TICKER_DAY).first():
             raise RefusedInput(f"{path} is refused: {first.fault} at {first.ticker}, {first.date}.")
         yield rows.drop("fault")
 
 
-def _is_unfit(text: Column, kind: str) -> Column:
-    return (text != "") & (csv_text.is_malformed(text, kind) | text.try_cast(kind).isNull())
+def _is_unfit(text: Column, kind: str, value: Column) -> Column:
+    return (text != "") & (csv_text.is_malformed(text, kind) | value.isNull())
 
 
 def _typed_or_fail(name: str, kind: str) -> Column:
@@ -136,4 +143,4 @@ def _typed_or_fail(name: str, kind: str) -> Column:
     text, written_as = F.trim(name), "double" if kind == "bigint" else kind
     error = F.raise_error(F.concat(F.lit(f"Not a value of {name}: "), text))
     value = csv_text.typed(text, written_as).cast(kind)
-    return F.when(_is_unfit(text, written_as), error).otherwise(value)
+    return F.when(_is_unfit(text, written_as, text.try_cast(written_as)), error).otherwise(value)
