@@ -6,7 +6,16 @@ installed there. They import no other part of it.
 
 from pyspark import cloudpickle
 
-from evenkeel.kernels import arrow, fitting, garch, hindsight, history, newton, strategy
+from evenkeel.kernels import (
+    arrow,
+    fitting,
+    garch,
+    hindsight,
+    history,
+    newton,
+    series_files,
+    strategy,
+)
 
-for _module in (arrow, fitting, garch, hindsight, history, newton, strategy):
+for _module in (arrow, fitting, garch, hindsight, history, newton, series_files, strategy):
     cloudpickle.register_pickle_by_value(_module)

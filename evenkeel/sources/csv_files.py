@@ -3,15 +3,17 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.checks import RefusedInput, require_columns
-from evenkeel.execution import cached, session_default, task_count
+from evenkeel.execution import cached, session_default, spread, task_count
 from evenkeel.functions import csv_text
 from evenkeel.functions.numeric import nullify_non_finite
 from evenkeel.functions.series import TICKER_DAY
+from evenkeel.kernels import series_files
 from evenkeel.sources.deliveries import FORECAST_LAYOUT, Layout
 from evenkeel.sources.filesystem import Folder
 from evenkeel.sources.tables import ddl
@@ -43,9 +45,35 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_csv_per_series(rows: DataFrame, path: str, series: Sequence[str]) -> None:
     """Like `write_csv`, with one file per series in date order, in folders named after its key."""
-    ordered = rows.repartition(*series).sortWithinPartitions(*series, "date")
-    Folder(rows.sparkSession, path).vacate()
-    ordered.write.options(**_WRITE_OPTIONS).partitionBy(*series).csv(path)
+    folder = Folder(rows.sparkSession, path)
+    if folder.mounted_path():
+        with folder.replacement() as draft:
+            _write_series_to_mount(rows, draft.mounted_path(), series)
+            draft.publish_text("_SUCCESS", "")
+    else:
+        ordered = spread(rows, *series).sortWithinPartitions(*series, "date")
+        folder.vacate()
+        ordered.write.options(**_WRITE_OPTIONS).partitionBy(*series).csv(path)
+
+
+def _write_series_to_mount(rows: DataFrame, root: str, series: Sequence[str]) -> None:
+    """Spark groups the rows and formats their lines, and its tasks put them into plain files.
+
+    On a mount, Hadoop without its native library starts three processes to set each series'
+    permissions, and its commit then moves the folders one by one. That costs more than the rows.
+    """
+    columns = [name for name in rows.columns if name not in series]
+    heading = F.to_csv(F.struct(*map(F.lit, columns)), _WRITE_OPTIONS)
+    header = rows.sparkSession.range(1).select(heading).first()[0]
+
+    def write(values: tuple[pa.Scalar, ...], days: pa.Table) -> pa.Table:
+        key = {name: value.as_py() for name, value in zip(series, values)}
+        return series_files.write_lines(days, root, key, header)
+
+    line = F.to_csv(F.struct(*columns), _WRITE_OPTIONS).alias("line")
+    named = rows.withColumns({name: F.col(name).cast("string") for name in series})
+    grouped = spread(named, *series).select(*series, "date", line).groupBy(*series)
+    grouped.applyInArrow(write, "n_days bigint").write.format("noop").mode("overwrite").save()
 
 
 def write_csv_per_header(rows: DataFrame, path: str, series: Sequence[str], order: str) -> None:

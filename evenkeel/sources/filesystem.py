@@ -1,7 +1,10 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import copy
 import datetime
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +21,11 @@ class Folder:
         """The absolute path with its scheme, valid from any working directory."""
         return self._files.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path as the operating system knows it, or None if only Hadoop can reach it."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def is_file(self) -> bool:
         """Whether the path names a single file instead of a folder."""
         return self._files.isFile(self._path)
@@ -65,6 +73,20 @@ class Folder:
             if not (self._files.mkdirs(archive) and self._files.rename(self._path, kept)):
                 raise OSError(f"Could not move {self._path.toString()} to {kept.toString()}.")
 
+    @contextmanager
+    def replacement(self) -> Iterator["Folder"]:
+        """A new folder that takes this one's place if the block succeeds; see `vacate`."""
+        draft = copy.copy(self)
+        draft._path = self._new_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        self._files.mkdirs(draft._path)
+        try:
+            yield draft
+            self.vacate()
+            if not self._files.rename(draft._path, self._path):
+                raise OSError(f"Could not move {draft.qualified()} to {self.qualified()}.")
+        finally:
+            draft.remove()
+
     def remove(self) -> None:
         """Remove the folder and its content. Only for work folders that the caller just made."""
         self._files.delete(self._path, True)

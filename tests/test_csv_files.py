@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from evenkeel.checks import RefusedInput
 from evenkeel.sources import csv_files
+from evenkeel.sources.filesystem import Folder
 from tests.support import day
 
 LAYOUT = {"date": "date", "close": "double", "volume": "bigint"}
@@ -33,3 +35,36 @@ def test_faults_are_named_in_files_with_further_columns(spark, tmp_path, lines,
     refused = pytest.raises(RefusedInput, match=f"{reason} at A, 2024-01-02")
     with refused, csv_files.read_checked(spark, str(tmp_path), LAYOUT):
         pass
+
+
+def series_rows(spark):
+    keys = ["A", " a ", "^I/X=%41", "..", 'q"\\:*?#{}[]\n', "", "B+\x7f"]
+    values = [(1e-7, "x,y"), (None, ""), (-0.0, ' "z"\n'), (1e22, None)]
+    rows = [(key, day(-n), *value) for key in keys for n, value in enumerate(values)]
+    return spark.createDataFrame(rows, "run string, date date, close double, note string")
+
+
+def contents(folder):
+    return sorted((file.parent.name, file.read_bytes()) for file in folder.glob("*/*.csv"))
+
+
+def test_a_mount_gets_one_file_per_series_with_the_bytes_of_sparks_writer(
+    spark, tmp_path, monkeypatch
+):
+    rows, mounted, other = series_rows(spark), tmp_path / "a mount", tmp_path / "other"
+    csv_files.write_csv_per_series(rows, str(mounted), ["run"])
+    assert len(list(mounted.glob("*/*"))) == 7
+    monkeypatch.setattr(Folder, "mounted_path", lambda _: None)
+    csv_files.write_csv_per_series(rows, str(other), ["run"])
+    assert contents(mounted) == contents(other)
+
+
+def test_a_failed_write_to_a_mount_leaves_the_earlier_files(spark, tmp_path):
+    rows, folder = series_rows(spark), tmp_path / "files"
+    csv_files.write_csv_per_series(rows, str(folder), ["run"])
+    earlier = contents(folder)
+    broken = rows.withColumn("note", F.raise_error("cut off for the test").cast("string"))
+    with pytest.raises(Exception, match="cut off for the test"):
+        csv_files.write_csv_per_series(broken, str(folder), ["run"])
+    assert contents(folder) == earlier
+    assert list(tmp_path.iterdir()) == [folder]
