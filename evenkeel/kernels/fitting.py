@@ -48,6 +48,7 @@ def _fit_windows(
             windows, scale = _unit_windows(squares, ends[rows], size)
             parameters[rows], converged[rows] = fit(windows, max_steps)
             parameters[rows, 0] *= scale
+            del windows  # Otherwise it would outlast the making of the next matrix.
     return parameters, converged
 
 

@@ -194,7 +194,8 @@ def fit(windows: np.ndarray, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
     The search then goes on in double precision, and only that decides on convergence.
     """
     rough, each = np.ascontiguousarray(windows, dtype=np.float32), np.arange(windows.shape[1])
-    owner, starts = _grid_starts(rough, kurtosis=(rough * rough).mean(axis=0, dtype=float))
+    kurtosis = [np.square(rough[:, tile]).mean(axis=0, dtype=float) for tile in _tiles(len(each))]
+    owner, starts = _grid_starts(rough, np.concatenate(kurtosis))
     peaks, values, settled = _climb(rough, owner, starts, max_steps)
     ranked = np.lexsort((values - _TOLERANCE * settled, owner))
     highest = peaks[ranked[np.searchsorted(owner[ranked], each)]]

@@ -76,3 +76,8 @@ def blocks(count, refit_every, window=756, fits=256):
 def test_weekly_fits_keep_one_copy_of_their_windows():
     peak = peak_bytes(fitting.forecast_blocks, blocks(40, 5), series=["ticker"], max_steps=0)
     assert peak < 2.4 * (40 * 256 * 756 * 8)
+
+
+def test_daily_fits_hold_one_matrix_of_windows_at_a_time():
+    peak = peak_bytes(fitting.forecast_blocks, blocks(80, 1), series=["ticker"], max_steps=0)
+    assert peak < 2 * (arrow.MAX_CELLS * 8)
