@@ -13,6 +13,8 @@ PARAMETER_NAMES = ("omega", "alpha", "beta")
 
 # Windows are turned into columns a few at a time, so that their matrix never exists twice.
 _WINDOWS_PER_COPY = 128
+# The cells of a matrix of padded histories. Laying it out takes several more of its size.
+_PADDED_CELLS = 1_000_000
 
 
 def _squares(returns: pa.Array) -> np.ndarray:
@@ -124,7 +126,10 @@ def _padded_histories(batch: pa.RecordBatch) -> Iterator[tuple]:
     returns, ends, lengths = unnest(batch["returns"])
     squares = _squares(returns)
     scales = np.add.reduceat(squares, ends - lengths) / lengths
-    for rows in chunks(np.argsort(lengths), lengths.max()):
+    waiting = np.argsort(lengths)
+    while len(waiting):
+        count = max(_PADDED_CELLS // lengths[waiting[-1]], 1)
+        waiting, rows = waiting[:-count], waiting[-count:]
         days_back = np.arange(lengths[rows].max(), 0, -1)[:, None]
         scaled = squares.take(ends[rows] - days_back, mode="clip") / scales[rows]
         yield rows, scales[rows], np.where(days_back <= lengths[rows], scaled, 1.0)

@@ -81,3 +81,14 @@ def test_weekly_fits_keep_one_copy_of_their_windows():
 def test_daily_fits_hold_one_matrix_of_windows_at_a_time():
     peak = peak_bytes(fitting.forecast_blocks, blocks(80, 1), series=["ticker"], max_steps=0)
     assert peak < 2 * (arrow.MAX_CELLS * 8)
+
+
+def test_one_long_history_does_not_inflate_the_pooled_fit_of_many_short_ones():
+    lengths, points = [3000] + [20] * 5000, np.array([[0.9, 0.1]])
+    returns = lists_of(garch_returns(sum(lengths), seed=3), lengths)
+    batch = ticker_batch(len(lengths), returns=returns)
+    assert peak_bytes(fitting.pooled_derivatives, batch, points=points) < 50_000_000
+    whole, long, short = (
+        fitting.pooled_derivatives(rows, points)["terms"] for rows in (batch, batch[:1], batch[1:])
+    )
+    np.testing.assert_allclose(whole, np.add(long, short), rtol=1e-9)
