Read a micro-batch less often in stream_run_metrics

Symptom: stream_run_metrics read every arriving forecast eight times, each time with all nine columns.
Evidence: On 0.09 GB, 8 of its 27 stages scanned the 3,300,001 forecasts, six of them only to find the runs and tickers to look up.
Fix: Reduce the batch once to one row per run and give that to all lookups; pick the four needed columns before the stream starts. The forecasts themselves are not cached for this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 517 s, shuffle 2.85 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 1.35 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 2478 -> 2110 s, shuffle 17.64 -> 17.63 GB, spill 0.00 -> 0.00 GB, read 30.31 -> 8.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 510 -> 536 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 1.35 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from evenkeel.execution import cached
 from evenkeel.functions.series import RUN, TICKER_DAY
 from evenkeel.operators import backtest
 from evenkeel.operators.forecast_accuracy import ALERT_DEVIATIONS, forecast_breaches
@@ -51,17 +52,20 @@ def stream_run_metrics(
     """
     history = _forecasts_behind(LIVE_SCORES)
 
-    def refresh(store: Store, batch: DataFrame, _: int) -> None:
-        arrived = batch.select(*history.columns)
-        days = backtest.run_days(
-            store.read(RUNS, within=arrived.select(*RUN)),
-            _with_history(store, history, arrived, within=arrived.select("run_id")),
-            store.read(PRICES, within=arrived.select("ticker")),
-        )
-        scores = backtest.score(days, legs=backtest.STRATEGY_ONLY)
-        store.commit(upsert(history, arrived), upsert(LIVE_SCORES, scores))
-
-    return maintain(forecasts, location, LIVE_SCORES.name, refresh, interval, [RUNS, PRICES])
+    def refresh(store: Store, arrived: DataFrame, _: int) -> None:
+        # Each use of a micro-batch reads its files again, so the lookups share one row per run.
+        with cached(arrived.select(*RUN).distinct(), at_once=False) as touched:
+            days = backtest.run_days(
+                store.read(RUNS, within=touched),
+                _with_history(store, history, arrived, within=touched.select("run_id")),
+                store.read(PRICES, within=touched.select("ticker")),
+            )
+            scores = backtest.score(days, legs=backtest.STRATEGY_ONLY)
+            store.commit(upsert(history, arrived), upsert(LIVE_SCORES, scores))
+
+    # Columns that are dropped only inside a micro-batch would still be read from its files.
+    needed = forecasts.select(*history.columns)
+    return maintain(needed, location, LIVE_SCORES.name, refresh, interval, [RUNS, PRICES])
 
 
 def stream_forecast_breaches(

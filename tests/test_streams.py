@@ -2,10 +2,12 @@
 
 import datetime
 import itertools
+import math
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from evenkeel.jobs.end_to_end import scores_by_file
 from evenkeel.operators.backtest import strategy_figures
@@ -14,7 +16,7 @@ from evenkeel.plans.inputs import trial_store
 from evenkeel.sources.store import Store
 from evenkeel.sources.tables import DAILY_BARS, FORECAST_FILES, FORECASTS, PRICE_FILES, PRICES, RUNS
 from evenkeel.streaming import bars, files, runs, weights
-from tests.support import add_file, assert_same_rows, day, run_sql, sample_data
+from tests.support import add_file, assert_same_rows, day, price_rows, run_sql, sample_data
 
 STREAMS = [
     (files.stream_price_files, [PRICE_FILES], files.SOURCED_PRICES),
@@ -117,3 +119,40 @@ def test_a_withdrawal_can_take_a_ticker_out(spark, tmp_path, location):
     assert tickers_after((0, 10.0), (1, 11.0), (2, 13.0)) == ["A"]
     assert tickers_after((1, None)) == []
     assert tickers_after((3, 12.0)) == ["A"]
+
+
+def test_run_metrics_read_a_batch_for_its_runs_its_history_and_its_scores(spark, awkward_data):
+    location = trial_store(spark, awkward_data, RUNS, PRICES)
+    stream = runs.stream_run_metrics(FORECASTS.read_stream(spark, awkward_data), location)
+    stream.awaitTermination()
+    n_read = sum(batch.numInputRows for batch in stream.recentProgress)
+    assert 0 < n_read <= 3 * FORECASTS.read(spark, awkward_data).count()
+
+
+def test_run_metrics_leave_the_model_parameters_unread(spark, awkward_data):
+    location = trial_store(spark, awkward_data, RUNS, PRICES)
+    arriving = FORECASTS.read_stream(spark, awkward_data)
+    unreadable = F.raise_error("omega was read").cast("double")
+    runs.stream_run_metrics(arriving.withColumn("omega", unreadable), location).awaitTermination()
+    expected = run_sql(streams_sql.STREAM_RUN_METRICS, awkward_data)
+    assert_same_rows(Store(spark, location).read(runs.LIVE_SCORES), expected)
+
+
+def test_run_metrics_with_null_keys_repeated_rows_and_an_empty_batch(spark, tmp_path):
+    add_file(tmp_path, RUNS, [{"run_id": 1, "ticker": "A"}, {"run_id": 2}, {"ticker": "A"}])
+    add_file(tmp_path, PRICES, price_rows("A", [0.01] * 4) + price_rows(None, [0.01] * 4))
+    location = trial_store(spark, str(tmp_path), RUNS, PRICES)
+
+    def scores_after(*keys: tuple[int | None, str | None, int]) -> list[tuple]:
+        rows = [{"run_id": r, "ticker": t, "date": day(n)} for r, t, n in keys]
+        add_file(tmp_path, FORECASTS, [row | {"forecasted_vol": 0.1} for row in rows])
+        arriving = FORECASTS.read_stream(spark, str(tmp_path))
+        runs.stream_run_metrics(arriving, location).awaitTermination()
+        scores = Store(spark, location).read(runs.LIVE_SCORES)
+        return [(row.run_id, row.n_days, row.annualized_return) for row in scores.collect()]
+
+    strays = [(*run, n) for run in [(2, None), (None, "A"), (1, "B"), (3, "A")] for n in (0, 1)]
+    yearly = pytest.approx(math.expm1(252 * 0.01))
+    assert scores_after((1, "A", 0), (1, "A", 1), (1, "A", 1), *strays) == [(1, 2, yearly)]
+    assert scores_after() == [(1, 2, yearly)]
+    assert scores_after((1, "A", 1), (1, "A", 2), (1, "A", 3), *strays) == [(1, 3, yearly)]
