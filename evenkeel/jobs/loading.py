@@ -140,7 +140,7 @@ def numbered_runs(store: Store, candidates: DataFrame, order: str) -> AbstractCo
 
     The ids exceed all that the store knows, even one that only forecasts or a deleted run had.
     """
-    highest = max(store.highest(RUNS), store.highest(FORECASTS))
+    highest = store.highest(FORECASTS, at_least=store.highest(RUNS))
     return frozen(registry.assign_run_ids(candidates, order, highest))
 
 

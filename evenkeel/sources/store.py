@@ -170,15 +170,16 @@ class Store:
         newest = [piece for piece in entry.pieces() if piece[0] == entry.last_write]
         return self._scan(entry, newest).where("_carried IS NULL").select(*entry.columns)
 
-    def highest(self, table: Table) -> int:
-        """A number, 0 or more, that no value of the table's first key column exceeds.
+    def highest(self, table: Table, at_least: int = 0) -> int:
+        """A number, `at_least` or more, that no value of the table's first key column exceeds.
 
-        The first call scans that column. From then on commits carry the number, and never lower it.
+        The first call searches that column for higher values. From then on commits carry the
+        number, and never lower it.
         """
         entry = self._entries.setdefault(table.name, self._entry(table))
         if entry.highest is None:
-            entry.highest = self._highest_in(entry, entry.pieces())
-        return entry.highest
+            entry.highest = self._highest_in(entry, entry.pieces(), at_least)
+        return max(entry.highest, at_least)
 
     def commit(self, *changes: Change, step: str | None = None) -> None:
         """Apply changes to different tables at once, creating absent tables and columns.
@@ -249,9 +250,13 @@ class Store:
         few = count <= _FEW_VALUES
         return F.broadcast(values) if few else broadcast_if_few(values.distinct()), rows
 
-    def _highest_in(self, entry: _Entry, pieces: Collection[Piece]) -> int:
-        found = self._scan(entry, pieces).agg(F.max(entry.key[0])).first()[0] if pieces else 0
-        return max(found or 0, entry.highest or 0)
+    def _highest_in(self, entry: _Entry, pieces: Collection[Piece], at_least: int) -> int:
+        if not pieces:
+            return at_least
+        # With the filter, Parquet skips the row groups whose statistics show no higher key.
+        higher = self._scan(entry, pieces).where(F.col(entry.key[0]) > at_least)
+        found = higher.agg(F.max(entry.key[0])).first()[0]
+        return at_least if found is None else found
 
     def _apply(self, change: Change, entry: _Entry) -> None:
         """Write one change, with the other rows of the pieces that it replaces."""
@@ -281,7 +286,8 @@ class Store:
         filled = {int(name.split("=")[1]) for name in Folder(self.spark, folder).names("_bucket=*")}
         entry.record(write, filled, replaced)
         if entry.highest is not None:
-            entry.highest = self._highest_in(entry, [(write, bucket) for bucket in filled])
+            written = [(write, bucket) for bucket in filled]
+            entry.highest = self._highest_in(entry, written, entry.highest)
 
     def _publish(self, changed: Collection[_Entry], step: str | None = None) -> None:
         number, steps = self._commit + 1, self._steps + ([step] if step else [])

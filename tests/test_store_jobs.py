@@ -1,6 +1,7 @@
 """Jobs that change the store: what they write, what they leave alone, and how they restart."""
 
 import datetime
+import re
 from unittest.mock import Mock
 
 import pytest
@@ -14,7 +15,7 @@ from evenkeel.plans.inputs import read_tables, trial_store
 from evenkeel.sources import tables
 from evenkeel.sources.store import Store
 from evenkeel.sources.tables import FORECASTS, PRICES, RUNS
-from tests.support import assert_same_rows, bar_rows, csv_rows, day, frame, run_sql
+from tests.support import add_file, assert_same_rows, bar_rows, csv_rows, day, frame, run_sql
 
 
 @pytest.fixture
@@ -262,3 +263,49 @@ def test_new_forecasts_are_sized_once(spark, awkward_data, seeded, monkeypatch):
     files = read_tables(spark, awkward_data, tables.PRICE_FILES, tables.FORECAST_FILES)
     assert not end_to_end.files_to_evaluation(*files, seeded).isEmpty()
     lag_weights.assert_called_once()
+
+
+@pytest.fixture
+def next_run_id(spark, tmp_path):
+    """The id of one more run in a store whose registry and forecasts hold the given ids."""
+
+    def after(registered: list[int | None], with_forecasts: list[int | None]) -> int:
+        add_file(tmp_path, RUNS, [{"run_id": run_id} for run_id in registered])
+        add_file(tmp_path, FORECASTS, [{"run_id": run_id} for run_id in with_forecasts])
+        store = Store(spark, trial_store(spark, str(tmp_path), RUNS, FORECASTS))
+        with loading.numbered_runs(store, spark.range(1, numPartitions=1), "id") as numbered:
+            return numbered.first().run_id
+
+    return after
+
+
+def test_forecasts_are_searched_only_for_ids_above_the_registry(
+    spark, next_run_id, monkeypatch, capsys
+):
+    frames = type(spark.range(0))
+    first = frames.first
+
+    def explain_and_run(rows):
+        rows.explain("formatted")
+        return first(rows)
+
+    monkeypatch.setattr(frames, "first", explain_and_run)
+    assert next_run_id(registered=[3, 41], with_forecasts=[3, 3, 41]) == 42
+    scan = r"garch_forecasts\.parquet]\nPushedFilters: .*GreaterThan\(run_id,41\)"
+    assert re.search(scan, capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    ("registered", "with_forecasts", "expected"),
+    [
+        ([5], [5, 9, 9, None], 10),
+        ([5, 5, None], [2, None], 6),
+        ([5], [], 6),
+        ([], [7], 8),
+        ([-3], [-2], 1),
+        ([None], [None], 1),
+        ([], [], 1),
+    ],
+)
+def test_a_new_run_id_exceeds_every_stored_one(next_run_id, registered, with_forecasts, expected):
+    assert next_run_id(registered, with_forecasts) == expected
